@@ -50,10 +50,11 @@ def pushes(points, k, radius=math.inf):
 
 
 def crossing_share(segments):
-    x1, y1, x2, y2 = np.array(segments, float).T[:, :, None]
-
-    def side(x, y):
-        return np.sign((x2 - x1) * (y.T - y1) - (y2 - y1) * (x.T - x1))
-
-    separates = side(x1, y1) * side(x2, y2) < 0
-    return (separates & separates.T).sum() / (len(segments) * (len(segments) - 1))
+    def separates(line, other):
+        (x1, y1, x2, y2), ends = line, (other[:2], other[2:])
+        first, second = (np.sign((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) for x, y in ends)
+        return first * second < 0
+
+    everything = np.array(segments, float).T.copy()
+    crossings = sum((separates(one, everything) & separates(everything, one)).sum() for one in segments)
+    return crossings / (len(segments) * (len(segments) - 1))

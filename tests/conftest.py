@@ -41,5 +41,5 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture
 def tiny_tasks(spark):
     """Make a few rows count as a full task, so that small inputs take the paths meant for hot keys."""
-    with overridden(spark, {MIN_TASK_ROWS: 4}):
+    with overridden(spark, {MIN_TASK_ROWS: 4, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -69,7 +69,8 @@ class Tables:
         self.folder, self.lifelike = str(folder), lifelike
         self._database = duckdb.connect()
         for path in Path(folder).glob("*.parquet"):
-            self._database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            self._database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
 
     def register(self, name, table):
         self._database.register(name, table)

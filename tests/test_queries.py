@@ -1,8 +1,11 @@
 """Every ready-made query against its SQL or its laws: on sample data, on corner cases and on no rows at all."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import laws
+from tests.support import assert_same_rows, plain_rows
 from triplescape.plans import curation, drawing, entities, graph, layout, learning, loading, ranking, releases, streams
 
 STATED_IN_SQL = {
@@ -91,29 +94,33 @@ BOUND_BY_LAWS = {
 }
 
 
-def check(query, spark, tables):
-    result = query(spark, tables.folder).toArrow()
-    tables.register("result", result)
-    if query in BOUND_BY_LAWS:
-        BOUND_BY_LAWS[query](tables)
-    else:
-        assert result.column_names == tables.arrow(f"FROM ({STATED_IN_SQL[query]}) LIMIT 0").column_names
-        tables.assert_same("FROM result", STATED_IN_SQL[query])
-
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results to come. Small queries mostly wait, so several run at once, a session each."""
 
-every_query = pytest.mark.parametrize("query", [*STATED_IN_SQL, *BOUND_BY_LAWS], ids=lambda query: query.__name__)
+    def run(query, folder):
+        return query(spark.newSession(), folder).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["query"], case["data"]): pool.submit(run, case["query"], request.getfixturevalue(case["data"]).folder)
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@every_query
-def test_sample_tables(query, spark, sample_tables):
-    check(query, spark, sample_tables)
 
-
-@every_query
-def test_odd_tables(query, spark, odd_tables):
-    check(query, spark, odd_tables)
+def check(query, result, tables):
+    tables.register("result", result)
+    if query in BOUND_BY_LAWS:
+        BOUND_BY_LAWS[query](tables)
+    else:
+        expected = tables.arrow(STATED_IN_SQL[query])
+        assert result.column_names == expected.column_names
+        assert_same_rows(plain_rows(result), plain_rows(expected))
 
 
-@every_query
-def test_empty_tables(query, spark, empty_tables):
-    check(query, spark, empty_tables)
+@pytest.mark.parametrize("query", [*STATED_IN_SQL, *BOUND_BY_LAWS], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("data", ["sample_tables", "odd_tables", "empty_tables"])
+def test_query(query, data, results, request):
+    check(query, results[query, data].result(), request.getfixturevalue(data))

@@ -49,7 +49,7 @@ def labelled_lines(vertices: DataFrame, edges: DataFrame, predicates: DataFrame)
         .groupBy("src", "dst")
         .agg(F.sum("count").alias("weight"), F.coalesce(main_name, F.lit("")).alias("edge_label"))
     )
-    return with_ends(pairs, placed(vertices).select("id", "x", "y")).select(
+    return with_ends(pairs, placed(vertices).select("id", "x", "y"), like=edges).select(
         "src", "dst", "weight", "edge_label", edge_length().alias("length"), linestring(*_END_POINTS).alias("position")
     )
 

@@ -45,12 +45,12 @@ def class_summary(triples: DataFrame) -> DataFrame:
     object_classes = classes.selectExpr("dataset", "s AS o", "o AS target_class")
     subject_classes = classes.selectExpr("dataset", "s", "o AS source_class")
     per_subject = (
-        lookup(distinct.where(F.col("p") != CLASS_PREDICATE), object_classes, ["dataset", "o"])
+        lookup(distinct.where(F.col("p") != CLASS_PREDICATE), object_classes, ["dataset", "o"], like=triples)
         .groupBy("dataset", "s", "p", "target_class")
         .count()
     )
     return (
-        lookup(per_subject, subject_classes, ["dataset", "s"])
+        lookup(per_subject, subject_classes, ["dataset", "s"], like=triples)
         .groupBy("dataset", "source_class", "p", "target_class")
         .agg(F.sum("count").alias("triples"), F.count("*").alias("subjects"))
     )

@@ -41,7 +41,7 @@ def hub_entities(triples: DataFrame, min_share: float = 0.005, buckets: int = 81
     named = mentions(triples).select("dataset", "name", F.pmod(F.xxhash64("name"), buckets).alias("bucket"))
     loads = named.groupBy("dataset", "bucket").count()
     bars = loads.groupBy("dataset").agg((F.sum("count") * F.lit(str(min_share)).cast("decimal(12,10)")).alias("bar"))
-    full = stored(lookup(loads, bars, "dataset").where("count >= bar").drop("count"))
+    full = stored(loads.join(bars, "dataset").where("count >= bar").drop("count"))
     return (
         lookup(named, full, ["dataset", "bucket"])
         .groupBy("dataset", "name", "bar")

@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from triplescape.runtime.scratch import checkpointed
 from triplescape.runtime.session import min_task_rows, overridden, partitions_for
@@ -36,35 +35,31 @@ class Adjacency:
         self.edge_count = edge_count
         self._lane_rows = max(math.ceil(edge_count / partitions), min_task_rows(edges.sparkSession))
         self._keys = ["src", *extra_keys]
-        self._source = F.xxhash64(*self._keys)
-        self._hubs = self._find_hubs(edges, self._source)
+        self._hubs = self._find_hubs(edges, self._keys)
         if self._hubs:
-            edges = self._hubs.deal(edges, self._source, F.xxhash64("dst"), "src_lane")
-            self._keys.append("src_lane")
+            edges, self._keys = self._hubs.left(edges, salt="xxhash64(dst)"), [*self._keys, "block"]
         self.edges = checkpointed(edges.repartition(partitions, *self._keys)).persist()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge whose source is in `values` (one row per `id`), with that row's other columns."""
         values = values.withColumnRenamed("id", "src")
         if self._hubs:
-            values = self._hubs.copy(values, self._source, "src_lane")
+            values = self._hubs.right(values)
         return self.edges.join(values.hint("shuffle_hash"), self._keys)
 
     def deliver(self, sent: DataFrame, values: DataFrame) -> DataFrame:
         """Each row of `sent` whose `dst` is in `values` (one row per `id`), with that row's other columns."""
-        values, keys = values.withColumnRenamed("id", "dst"), ["dst"]
-        if self._receiving_hubs:
-            sent = self._receiving_hubs.deal(sent, F.xxhash64("dst"), F.xxhash64("src"), "dst_lane")
-            values = self._receiving_hubs.copy(values, F.xxhash64("dst"), "dst_lane")
-            keys.append("dst_lane")
+        values, keys, hubs = values.withColumnRenamed("id", "dst"), ["dst"], self._receiving_hubs
+        if hubs:
+            sent, values, keys = hubs.left(sent.drop("block"), salt="xxhash64(src)"), hubs.right(values), ["dst", "block"]
         return sent.join(values.hint("shuffle_hash"), keys)
 
     @cached_property
     def _receiving_hubs(self) -> HotKeys:
-        return self._find_hubs(self.edges, F.xxhash64("dst"))
+        return self._find_hubs(self.edges, ["dst"])
 
-    def _find_hubs(self, edges: DataFrame, end) -> HotKeys:
-        return HotKeys.find(edges, end, self._lane_rows) if self.edge_count > self._lane_rows else HotKeys(None)
+    def _find_hubs(self, edges: DataFrame, end: Sequence[str]) -> HotKeys:
+        return HotKeys.find(edges, end, self._lane_rows) if self.edge_count > self._lane_rows else HotKeys(end)
 
 
 @contextmanager

@@ -17,31 +17,32 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     that is left. A vertex that neither merges nor is merged into has a smaller neighbour in the next step.
     """
     graph, merges = LoopState(), []
-    remaining, count = graph.save_counting(links(vertices, edges), F.lit(True))
-    while count:
-        merged = _flattened(remaining.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("component")))
-        merges.append(merged)
-        contracted = undirected(_followed(_followed(remaining, "src", merged), "dst", merged)).distinct()
-        remaining, count = graph.save_counting(contracted, F.lit(True))
-    members = vertices.select("id", F.col("id").alias("component"))
-    for merged in merges:
-        members = _followed(members, "component", merged)
-    members = stored(members)
+    remaining = graph.save(links(vertices, edges))
+    while not remaining.isEmpty():
+        merges.append(_flattened(remaining.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("component"))))
+        remaining = graph.save(undirected(_followed(remaining, merges[-1], "src", "dst")).distinct())
+    moved = vertices.select("id", F.col("id").alias("component")).limit(0)
+    for merged in reversed(merges):
+        moved = stored(_followed(merged, moved, "component").unionByName(moved))
+    members = stored(vertices.select("id").join(moved, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
     return lookup(members, sizes, "component").select("id", "component", "component_size")
 
 
-def _followed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace each id in `column` by the id it was merged into, if any."""
-    into = merges.select(F.col("id").alias(column), F.col("component").alias("into"))
-    return lookup(rows, into, column, "left").withColumn(column, F.coalesce("into", column)).drop("into")
+def _followed(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    """Replace each id in `columns` by the id it was merged into, if any."""
+    followed = rows
+    for column in columns:
+        into = merges.select(F.col("id").alias(column), F.col("component").alias("into"))
+        followed = lookup(followed, into, column, "left", like=rows)
+        followed = followed.withColumn(column, F.coalesce("into", column)).drop("into")
+    return followed
 
 
 def _flattened(merges: DataFrame) -> DataFrame:
     """Point every vertex straight at the end of its chain of merges, halving the chains in each step."""
     state = LoopState()
-    merges, moved = state.save(merges), True
-    while moved:
-        jumped = _followed(merges.withColumn("before", F.col("component")), "component", merges)
-        merges, moved = state.save_counting(jumped, F.col("component") != F.col("before"))
+    merges = state.save(merges.withColumn("before", F.col("id")))
+    while not merges.where("component <> before").isEmpty():
+        merges = state.save(_followed(merges.withColumn("before", F.col("component")), merges, "component"))
     return merges.select("id", "component")

@@ -12,19 +12,22 @@ from triplescape.runtime.skew import lookup
 
 def among(edges: DataFrame, vertices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The edges with both ends in `vertices`; with `by`, ends must also agree with the edge in those columns."""
+    kept = edges
     for end in ("src", "dst"):
-        known = vertices.select(F.col("id").alias(end), *by)
-        edges = lookup(edges, known, [end, *by], "left_semi").select(*edges.columns)
-    return edges
+        kept = lookup(kept, vertices.select(F.col("id").alias(end), *by), [end, *by], "left_semi", like=edges)
+    return kept.select(*edges.columns)
 
 
-def with_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges with both ends in `vertices`, with each end's columns as `source_*` and `target_*`."""
-    values = [name for name in vertices.columns if name != "id"]
+def with_ends(edges: DataFrame, vertices: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The edges with both ends in `vertices`, with each end's columns as `source_*` and `target_*`.
+
+    If the edges are costly to compute, `like` are cheaper ones with the same hubs.
+    """
+    joined, values = edges, [name for name in vertices.columns if name != "id"]
     for end, role in (("src", "source"), ("dst", "target")):
         renamed = vertices.select("id", *values).toDF(end, *(f"{role}_{name}" for name in values))
-        edges = lookup(edges, renamed, end)
-    return edges
+        joined = lookup(joined, renamed, end, like=edges if like is None else like)
+    return joined
 
 
 def weighted(edges: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The simple graph on `vertices`: one row, with src < dst, per pair joined in either direction."""
-    return among(undirected(edges).distinct(), vertices)
+    return among(undirected(edges), vertices).distinct()
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -56,11 +59,11 @@ def neighbour_counts(simple_links: DataFrame) -> DataFrame:
 
 def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Every vertex's outgoing and incoming edges, loops and distinct neighbours."""
-    pairs = edges.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
-        F.expr("count_if(src <= dst) AS upward"), F.expr("count_if(src > dst) AS downward")
-    )
-    ends = among(pairs.withColumnsRenamed({"low": "src", "high": "dst"}), vertices).selectExpr(
-        "src = dst AS is_loop", "stack(2, src, upward, downward, dst, downward, upward) AS (id, sent, received)"
+    ends = (
+        among(edges, vertices)
+        .groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+        .agg(F.expr("count_if(src <= dst) AS up"), F.expr("count_if(src > dst) AS down"))
+        .selectExpr("low = high AS is_loop", "stack(2, low, up, down, high, down, up) AS (id, sent, received)")
     )
     totals = ends.groupBy("id").agg(
         F.sum("sent").alias("out_degree"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.operators.graph.adjacency import adjacency
-from triplescape.operators.graph.structure import among, both_ways, links, weighted
+from triplescape.operators.graph.structure import among, both_ways, links
 from triplescape.runtime.scratch import checkpointed
 
 WAVES_PER_MERGE = 32
@@ -40,7 +40,7 @@ def waves(simple_links: DataFrame, seeds: DataFrame, inherit: Sequence[Column])
 
 def busiest_source(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The `id` of the vertex with the most outgoing edges, the smaller on a tie; no row without vertices."""
-    sent = among(weighted(edges), vertices).groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("sent"))
+    sent = among(edges, vertices).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("sent"))
     return vertices.join(sent, "id", "left").orderBy(F.desc_nulls_last("sent"), "id").limit(1).select("id")
 
 

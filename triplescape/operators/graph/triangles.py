@@ -17,9 +17,11 @@ def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     simple = stored(links(vertices, edges))
     counts = stored(neighbour_counts(simple))
-    upward = with_ends(simple, counts).selectExpr(
-        "if(source_neighbours <= target_neighbours, src, dst) AS src",
-        "if(source_neighbours <= target_neighbours, dst, src) AS dst",
+    upward = stored(
+        with_ends(simple, counts).selectExpr(
+            "if(source_neighbours <= target_neighbours, src, dst) AS src",
+            "if(source_neighbours <= target_neighbours, dst, src) AS dst",
+        )
     )
     above = stored(upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above")))
     corners = (

@@ -22,12 +22,11 @@ def closure(triples: DataFrame, predicates: Sequence[str] = HIERARCHY_PREDICATES
     links = triples.where(F.col("p").isin(*predicates)).where("s <> '' AND o <> '' AND s <> o")
     links = links.selectExpr("dataset", "p", "s AS descendant", "o AS ancestor", "1 AS depth").distinct()
     state, reach = LoopState(), 1
-    chains, longest = state.save_counting(links, F.col("depth") == reach)
-    while longest:
-        starts = chains.where(F.col("depth") == reach).selectExpr("dataset", "p", "descendant", "ancestor AS via")
+    chains = state.save(links)
+    while not (longest := chains.where(F.col("depth") == reach)).isEmpty():
+        starts = longest.selectExpr("dataset", "p", "descendant", "ancestor AS via")
         rests = chains.selectExpr("dataset", "p", "descendant AS via", "ancestor", f"depth + {reach} AS depth")
         longer = lookup(starts, rests, ["dataset", "p", "via"]).where("descendant <> ancestor").drop("via")
         shortest = chains.unionByName(longer).groupBy("dataset", "p", "descendant", "ancestor")
-        reach *= 2
-        chains, longest = state.save_counting(shortest.agg(F.min("depth").alias("depth")), F.col("depth") == reach)
+        chains, reach = state.save(shortest.agg(F.min("depth").alias("depth"))), 2 * reach
     return chains

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import seeded_hash
@@ -38,7 +38,7 @@ class ClassModel:
     @classmethod
     def fit(cls, features: DataFrame, labels: DataFrame) -> ClassModel:
         vocabulary = features.select("feature").distinct().count()
-        counts = stored(_count_for_other_folds(lookup(features, labels, ENTITY), "feature", "label"))
+        counts = stored(_count_for_other_folds(features.join(labels, ENTITY), "feature", "label"))
         totals = counts.groupBy("fold", "label").agg(F.sum("count").alias("total"))
         unseen = F.ln(_SMOOTHING / (F.col("total") + _SMOOTHING * vocabulary))
         classes = _count_for_other_folds(labels, "label").join(totals, ["fold", "label"])
@@ -58,13 +58,17 @@ class ClassModel:
     def predict(self, features: DataFrame) -> DataFrame:
         """(dataset, name, predicted): the best class that has met a feature of it, else the commonest."""
         features = features.withColumn("fold", _fold())
-        sizes = features.groupBy(*ENTITY, "fold").agg(F.count("*").alias("feature_count"))
-        bonuses = lookup(features, self.evidence, ["fold", "feature"]).groupBy(*ENTITY, "fold", "label").sum("bonus")
-        scored = lookup(lookup(bonuses, self.classes, ["fold", "label"]), sizes.drop("fold"), ENTITY)
-        best = scored.groupBy(*ENTITY).agg(_best_label("prior + feature_count * unseen + `sum(bonus)`").alias("best"))
+        evidence = stored(lookup(self.evidence, self.classes, ["fold", "label"]))
+        best = (
+            lookup(features, evidence, ["fold", "feature"])
+            .groupBy(*ENTITY, "label")
+            .agg(F.expr("max(prior + feature_count * unseen) + sum(bonus) AS score"))
+            .groupBy(*ENTITY)
+            .agg(_best_label("score").alias("best"))
+        )
         commonest = self.classes.groupBy("fold").agg(_best_label("prior").alias("commonest"))
-        guessed = lookup(sizes, commonest, "fold", "left").join(best, ENTITY, "left")
-        return guessed.select(*ENTITY, F.coalesce("best", "commonest").alias("predicted"))
+        guessed = lookup(features.select(*ENTITY, "fold").distinct(), commonest, "fold", "left")
+        return guessed.join(best, ENTITY, "left").select(*ENTITY, F.coalesce("best", "commonest").alias("predicted"))
 
 
 def _best_label(score: str) -> Column:
@@ -78,6 +82,13 @@ def _count_for_other_folds(rows: DataFrame, *keys: str) -> DataFrame:
     return others.groupBy("fold", *keys).agg(F.sum("count").alias("count"))
 
 
+def entity_features(triples: DataFrame) -> DataFrame:
+    """Per entity, one `feature` for each predicate that leaves or reaches it, and their `feature_count`."""
+    facts = triples.where(F.col("p") != CLASS_PREDICATE)
+    roles = facts.selectExpr("dataset", "stack(2, s, '>' || p, o, '<' || p) AS (name, feature)").distinct()
+    return roles.withColumn("feature_count", F.count("*").over(Window.partitionBy(*ENTITY)))
+
+
 def predict_classes(triples: DataFrame, model_path: str) -> DataFrame:
     """(dataset, name, label, predicted) for every subject with a fact other than its class.
 
@@ -90,8 +101,7 @@ def predict_classes(triples: DataFrame, model_path: str) -> DataFrame:
         .where("has_facts")
         .drop("has_facts")
     )
-    roles = triples.where(~gives_class).selectExpr("dataset", "stack(2, s, '>' || p, o, '<' || p) AS (name, feature)")
-    features = stored(lookup(roles.distinct(), subjects, ENTITY, "left_semi"))
+    features = stored(entity_features(triples).join(subjects, ENTITY, "left_semi"))
     ClassModel.fit(features, subjects.where("label IS NOT NULL")).save(model_path)
     predictions = ClassModel.load(triples.sparkSession, model_path).predict(features)
     # Only needed if one fold holds all the labelled names, which leaves its model empty.

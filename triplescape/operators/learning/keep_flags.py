@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,6 @@ def suggest_flags(triples: DataFrame, catalog: DataFrame, model_path: str, folds
     """
     labels = flags(catalog).selectExpr("dataset", "name AS p", "int(keep <> 0) AS label")
     rows = stored(predicate_features(triples).join(labels, PREDICATE, "left"))
-    rows = rows.withColumn("features", array_to_vector(F.col("features")))
     labelled, fold = rows.where("label IS NOT NULL"), F.pmod(seeded_hash(seed, "fold", "p"), folds)
     scored = [score(labelled.where(fold == n), _fit(labelled.where(fold != n))) for n in range(folds)]
     model = _fit(labelled)
@@ -50,10 +49,11 @@ def suggest_flags(triples: DataFrame, catalog: DataFrame, model_path: str, folds
 
 
 def score(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Without a model, for want of labels, every predicate gets an even chance."""
-    if model is None:
-        return rows.select(*PREDICATE, "label", F.lit(0.5).alias("score"))
-    return model.transform(rows).select(*PREDICATE, "label", vector_to_array(F.col("probability"))[1].alias("score"))
+    """Apply a model to `predicate_features`. Without one, for want of labels, every chance is even."""
+    log_odds = F.lit(model.intercept if model else 0.0)
+    for place, weight in enumerate(model.coefficients.toArray().tolist() if model else []):
+        log_odds += weight * F.col("features")[place]
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
 def held_out_auc(scored: DataFrame) -> float | None:
@@ -65,4 +65,7 @@ def held_out_auc(scored: DataFrame) -> float | None:
 
 
 def _fit(labelled: DataFrame) -> LogisticRegressionModel | None:
-    return None if labelled.isEmpty() else LogisticRegression(regParam=0.02, maxIter=20, tol=1e-3).fit(labelled)
+    if labelled.isEmpty():
+        return None
+    vectors = labelled.withColumn("features", array_to_vector(F.col("features")))
+    return LogisticRegression(regParam=0.02, maxIter=20, tol=1e-3).fit(vectors)

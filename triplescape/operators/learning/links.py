@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triplescape.operators.graph.structure import both_ways, neighbour_counts, undirected, with_ends
 from triplescape.operators.numbering import numbered, top_rows
-from triplescape.runtime.scratch import stored, stored_with_count
+from triplescape.runtime.scratch import stored
 from triplescape.runtime.session import shuffle_partitions
 from triplescape.runtime.skew import lookup
 
@@ -25,9 +25,9 @@ _PLACES_PER_TASK = 4096
 
 def suggest_links(simple_links: DataFrame, count: int = 10) -> DataFrame:
     """(id, place, suggested_id, score): each linked vertex's `count` best candidates it has no link to."""
-    simple_links, link_count = stored_with_count(simple_links)
-    degrees, vertex_count = stored_with_count(neighbour_counts(simple_links))
-    steps = with_ends(both_ways(simple_links), degrees)
+    degrees = stored(neighbour_counts(simple_links))
+    vertex_count, link_ends = degrees.agg(F.count("*"), F.sum("neighbours")).first()
+    steps = stored(with_ends(both_ways(simple_links), degrees))
     entries = steps.selectExpr("src AS via", "dst AS suggested_id", "-target_neighbours AS rarity")
     local = numbered(entries, order=["rarity", "suggested_id"], within=["via"], name="position")
     everyone = numbered(
@@ -46,7 +46,7 @@ def suggest_links(simple_links: DataFrame, count: int = 10) -> DataFrame:
         .unionByName(lookup(_positions(global_reads), everyone, "position"))
         .where("id <> suggested_id")
         .groupBy("id", "suggested_id")
-        .agg(F.max(F.col("closeness") - POPULARITY_WEIGHT / max(2 * link_count, 1) * F.col("rarity")).alias("score"))
+        .agg(F.max(F.col("closeness") - POPULARITY_WEIGHT / (link_ends or 1) * F.col("rarity")).alias("score"))
         .join(both_ways(simple_links).toDF("id", "suggested_id"), ["id", "suggested_id"], "left_anti")
     )
     best = top_rows(candidates, count, order=[F.desc("score"), "suggested_id"], within=["id"])

@@ -12,7 +12,6 @@ from triplescape.operators.catalog import curate, mark_kept
 from triplescape.operators.numbering import top_rows
 from triplescape.operators.triples import entities, mentions, parse
 from triplescape.runtime.scratch import stored
-from triplescape.runtime.skew import lookup
 
 PREDICATE = ["dataset", "p"]
 
@@ -21,7 +20,7 @@ def object_usage(triples: DataFrame) -> DataFrame:
     """Per predicate and object, its number of triples `n` and whether it `is_subject` in the dataset too."""
     subjects = triples.select("dataset", F.col("s").alias("o")).distinct().withColumn("is_subject", F.lit(True))
     per_object = triples.groupBy(*PREDICATE, "o").agg(F.count("*").alias("n"))
-    return lookup(per_object, subjects, ["dataset", "o"], "left").fillna({"is_subject": False})
+    return per_object.join(subjects, ["dataset", "o"], "left").fillna({"is_subject": False})
 
 
 def profile(triples: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triplescape.operators.numbering import numbered, top_rows
 from triplescape.runtime.scratch import stored
-from triplescape.runtime.skew import BLOCK, in_blocks, lookup
+from triplescape.runtime.skew import lookup, match
 
 SUBJECT = ["dataset", "s"]
 FACT = ["dataset", "p", "o"]
@@ -23,7 +23,9 @@ FACT = ["dataset", "p", "o"]
 # Subjects that can miss at most this many facts are signed with several facts at once; larger ones with one.
 _SMALL_SLACK = 4
 _SIGNATURE_FACTS = 4
-_BLOCK_ROWS = 2048
+
+_RAREST_FIRST = ["holders", "p", "o"]
+_ABOUT_SUBJECT = [*SUBJECT, "size", "spare_as_larger", "spare_as_smaller"]
 
 
 def similar_subjects(triples: DataFrame, threshold: Fraction = Fraction(4, 5), min_facts: int = 5) -> DataFrame:
@@ -32,11 +34,12 @@ def similar_subjects(triples: DataFrame, threshold: Fraction = Fraction(4, 5), m
         raise ValueError("the threshold must lie in (0, 1]")
     top, bottom = threshold.as_integer_ratio()
     facts = _shareable_facts(triples, top, bottom, min_facts)
-    candidates = _candidates(facts, top, bottom, min_facts)
+    candidates = stored(_candidates(facts, top, bottom, min_facts))
     own = facts.select("dataset", F.col("s").alias("smaller"), "p", "o")
     other = facts.select("dataset", F.col("s").alias("larger"), "p", "o")
     return (
-        lookup(lookup(candidates, own, ["dataset", "smaller"]), other, ["larger", *FACT], "left_semi")
+        match(candidates, own, ["dataset", "smaller"])
+        .join(other, ["larger", *FACT], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_facts"))
         .where(f"{bottom} * shared_facts >= {top} * (both_sizes - shared_facts)")
@@ -81,27 +84,17 @@ def _candidates(facts: DataFrame, top: int, bottom: int, min_facts: int) -> Data
         .withColumn("indexed", F.expr(small))
         .unionByName(_single_signatures(facts.where(f"NOT ({small})")).withColumn("indexed", F.lit(True)))
     )
-    smaller = signatures.where("indexed AND missed <= spare_as_smaller")
-    larger = signatures.where("missed <= spare_as_larger")
     key = ["dataset", "signature"]
-    smaller, larger = in_blocks(
-        smaller.selectExpr(*key, "s AS smaller", "size AS low"),
-        larger.selectExpr(*key, "s AS larger", "size AS high"),
-        key,
-        _BLOCK_ROWS,
-    )
+    smaller = signatures.where("indexed AND missed <= spare_as_smaller").selectExpr(*key, "s AS smaller", "size AS low")
+    larger = signatures.where("missed <= spare_as_larger").selectExpr(*key, "s AS larger", "size AS high")
     return (
-        smaller.join(larger, [*key, *BLOCK])
+        match(smaller, larger, key)
         .where(f"(low < high OR (low = high AND smaller < larger)) AND {bottom} * low >= {top} * high")
         .selectExpr("dataset", "smaller", "larger", "low + high AS both_sizes")
         .distinct()
     )
 
 
-_RAREST_FIRST = ["holders", "p", "o"]
-_ABOUT_SUBJECT = [*SUBJECT, "size", "spare_as_larger", "spare_as_smaller"]
-
-
 def _single_signatures(facts: DataFrame) -> DataFrame:
     """Each fact as a signature, with the number of facts `missed` if it is the first one shared."""
     ordered = numbered(facts, order=_RAREST_FIRST, within=SUBJECT, name="missed")

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self._resolve()

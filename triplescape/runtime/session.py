@@ -65,3 +65,9 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps too costly per row to let Spark merge small partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the frame's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -1,85 +1,123 @@
-"""Joins that stay balanced when one key, such as a hub entity, holds a large share of all rows."""
+"""Joins that stay balanced when one key, such as a hub entity, holds a large share of all rows.
+
+Spark's own skew handling goes by shuffled bytes. The rows of a hot key are often alike and compress so well
+that it overlooks them, so hot keys are found here by counting rows, and salted.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 200_000
-BLOCK = ["left_lane", "right_lane"]
-
+from triplescape.runtime.scratch import checkpointed
+from triplescape.runtime.session import fits_broadcast, min_task_rows, shuffle_partitions
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` with few rows per key.
+MAX_HOT_KEYS = 200_000
 
-    Spark broadcasts the table if it is small and otherwise splits oversized partitions at run time. It
-    only splits a join whose shuffles serve nothing else, though. Joining on a hash of the key as well gives
-    the join shuffles of its own, also next to an aggregation on the same key.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+# A key that fills the smallest worthwhile task shows up this often among the keys that `lookup` looks at.
+_SIGHTINGS_OF_A_HOT_KEY = 300
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, and the number of lanes each is salted into.
+    """The values of the columns `on` that have too many rows for one task, on either side of a join.
 
-    One side of a join deals its rows to the lanes, the other is copied to all of them. Ordinary keys have
-    the single lane 0 and are not copied. Keys are 64-bit hashes; a collision only adds needless lanes.
+    Each side's rows of such a key are dealt into lanes, and each pair of a left and a right lane is a block.
+    A left and a right row meet in exactly one block, so joining on the block as well loses and repeats
+    nothing. Other keys have the single block 0. Keys are hashed; a collision only adds needless lanes.
     """
 
-    lanes: DataFrame | None
+    on: Sequence[str]
+    lanes: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Column, lane_rows: int) -> HotKeys:
-        """Find the keys with more than `lane_rows` rows.
+    def find(cls, rows: DataFrame, on: Sequence[str], lane_rows: int, is_right: str = "false") -> HotKeys:
+        """Find the keys with more than `lane_rows` rows on a side; the expression `is_right` tells the sides apart.
 
         The list is broadcast, so lanes are widened until it has at most `MAX_HOT_KEYS` entries.
         """
-        sizes = rows.groupBy(key.alias("key")).count()
-        while len(hot := sizes.where(f"count > {lane_rows}").take(MAX_HOT_KEYS + 1)) > MAX_HOT_KEYS:
+        sizes = rows.groupBy(F.expr(_hash_of(on))).agg(
+            F.expr(f"count_if(NOT {is_right}) AS lefts"), F.expr(f"count_if({is_right}) AS rights")
+        )
+        while len(hot := sizes.where(f"greatest(lefts, rights) > {lane_rows}").take(MAX_HOT_KEYS + 1)) > MAX_HOT_KEYS:
             lane_rows *= 4
         if not hot:
-            return cls(None)
-        keys, counts = zip(*hot, strict=True)
-        lanes = pa.table({"_hot_key": keys, "_lanes": [-(-count // lane_rows) for count in counts]})
-        return cls(F.broadcast(rows.sparkSession.createDataFrame(lanes)))
+            return cls(on)
+        keys, *sides = zip(*hot, strict=True)
+        left, right = ([max(1, math.ceil(count / lane_rows)) for count in side] for side in sides)
+        lanes = pa.table({"_key": keys, "_left_lanes": left, "_right_lanes": right})
+        return cls(on, F.broadcast(rows.sparkSession.createDataFrame(lanes)))
 
     def __bool__(self) -> bool:
         return self.lanes is not None
 
-    def deal(self, rows: DataFrame, key: Column, salt: Column, lane: str) -> DataFrame:
-        """Put each row in one lane of its key, chosen by the hash `salt`."""
-        return self._with_lane(rows, key, lane, F.pmod(salt, F.expr("coalesce(_lanes, 1)")))
+    def left(self, rows: DataFrame, salt: str) -> DataFrame:
+        return self.split(rows, "false", salt)
 
-    def copy(self, rows: DataFrame, key: Column, lane: str) -> DataFrame:
-        """Repeat each row in every lane of its key."""
-        return self._with_lane(rows, key, lane, F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))"))
+    def right(self, rows: DataFrame, salt: str = "0") -> DataFrame:
+        return self.split(rows, "true", salt)
 
-    def _with_lane(self, rows: DataFrame, key: Column, lane: str, value: Column) -> DataFrame:
+    def split(self, rows: DataFrame, is_right: str, salt: str) -> DataFrame:
+        """Repeat each row for every `block` of its lane. The integer expression `salt` picks the lane."""
         if self.lanes is None:
-            return rows.withColumn(lane, F.expr("0L"))
-        marked = rows.withColumn("_hot_key", key).join(self.lanes, "_hot_key", "left")
-        return marked.select(*rows.columns, value.alias(lane))
-
-
-def in_blocks(
-    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cut the crowded groups of a many-to-many match into blocks of about `block_rows` rows a side.
-
-    Both results gain the `BLOCK` columns. A left and a right row with equal keys meet in exactly one block,
-    so matching on `on` plus `BLOCK` loses and repeats nothing. Rows must be distinct within a side.
+            return rows.selectExpr("*", "0L AS block")
+        lefts, rights = "coalesce(_left_lanes, 1)", "coalesce(_right_lanes, 1)"
+        start = f"pmod({salt}, {lefts}) * {rights}"
+        left_blocks = f"sequence({start}, {start} + {rights} - 1)"
+        right_blocks = f"sequence(pmod({salt}, {rights}), {lefts} * {rights} - 1, {rights})"
+        return (
+            rows.join(self.lanes, F.expr(f"_key = {_hash_of(self.on)}"), "left")
+            .selectExpr("*", f"explode(if({is_right}, {right_blocks}, {left_blocks})) AS block")
+            .drop("_key", "_left_lanes", "_right_lanes")
+        )
+
+
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of `rows`, whose keys may be hot, to a `table` with few rows per key.
+
+    A table within Spark's broadcast limit is broadcast. Beyond it, hot keys are estimated from a share of the
+    keys and salted; all rows are joined either way. If `rows` are costly to compute, `like` is a cheaper frame
+    with similar keys to estimate from.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    hot = _estimate_hot_keys(rows if like is None else like, keys)
+    if not hot:
+        return rows.join(table, keys, how)
+    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    # The partition id spreads even identical rows, and unlike a random salt it is the same in a retried task.
+    return hot.left(rows, "spark_partition_id()").join(hot.right(table), [*keys, "block"], how).drop("block")
+
+
+def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    spark = rows.sparkSession
+    sightings = min(_SIGHTINGS_OF_A_HOT_KEY, min_task_rows(spark))
+    seen = checkpointed(rows.select(*keys).sample(sightings / min_task_rows(spark), seed=0))
+    count = seen.count()
+    if count <= sightings:
+        return HotKeys(keys)
+    return HotKeys.find(seen, keys, max(sightings, math.ceil(count / shuffle_partitions(spark))))
+
+
+def match(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int = 2048) -> DataFrame:
+    """An inner join in which both sides may have many rows per key. Rows must be distinct within a side.
+
+    The work for a key is the product of its two sides, so keys count as hot much earlier than in `lookup`.
     """
-    left_key, right_key = (F.xxhash64(*on, F.lit(side)) for side in ("left", "right"))
-    keys = left.select(left_key.alias("key")).union(right.select(right_key.alias("key")))
-    hot = HotKeys.find(keys, F.col("key"), block_rows)
-    left = hot.deal(left, left_key, F.xxhash64(*left.columns), "left_lane")
-    right = hot.deal(right, right_key, F.xxhash64(*right.columns), "right_lane")
-    return hot.copy(left, right_key, "right_lane"), hot.copy(right, left_key, "left_lane")
+    keys = left.selectExpr(*on, "false AS is_right").union(right.selectExpr(*on, "true"))
+    hot = HotKeys.find(keys, on, lane_rows, "is_right")
+    sides = hot.left(left, _hash_of(left.columns)), hot.right(right, _hash_of(right.columns))
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *on, "block") for side in sides)
+    return left.join(right.hint("merge"), [*on, "block"]).drop("block")

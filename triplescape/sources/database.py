@@ -10,10 +10,11 @@ import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack, closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplescape.runtime.scratch import scratch_scope, stored_with_count
+from triplescape.runtime.scratch import scratch_scope, stored
 from triplescape.sources.tables import CANVAS_META, DRAWN_EDGES, PREDICATE_CATALOG, Table
 from triplescape.sources.target import Replace, Write
 
@@ -22,6 +23,9 @@ VIEWER_TABLES = {PREDICATE_CATALOG.name: "predict", CANVAS_META.name: "meta", DR
 
 _SPATIAL_TYPES = ("GEOMETRY", "LINESTRING")
 
+# SQL text, followed by the values of its parameters.
+_Statement = tuple[str, ...]
+
 
 class DatabaseTarget:
     """Tables behind a JDBC URL. Missing tables are created; spatial columns are filled from their text.
@@ -46,58 +50,73 @@ class DatabaseTarget:
 
     def read(self, table: Table) -> DataFrame:
         """A scan that pushes filters and column choices down to the database."""
-        self._create_if_missing(table)
-        return table.conform(self._scan(self._name(table)))
+        self._save(table.empty(self.spark), self._name(table), "ignore")
+        return table.conform(self._scan(self._name(table)).select(*table.types))
 
     def commit(self, *writes: Write) -> None:
-        for write in writes:
-            self._create_if_missing(write.table)
-        with closing(self._connect()) as connection, ExitStack() as cleanup:
+        with ExitStack() as cleanup:
             statements = []
             for write in writes:
                 staging = f"staging_{uuid.uuid4().hex[:16]}"
                 self._save(write.table.empty(self.spark).withColumn("row_no", F.expr("0L")), staging, "error")
-                cleanup.callback(_transact, connection, [f"DROP TABLE {staging}"])
-                statements += self._statements(connection, write, self._load(write, staging))
-            _transact(connection, statements)
+                cleanup.callback(self._transact, [(f"DROP TABLE {staging}",)])
+                statements += self._statements(write, self._load(write, staging))
+            self._transact(statements)
 
     def _load(self, write: Write, staging: str) -> str:
         """Fill the staging table and return a FROM item that yields each row once."""
         with scratch_scope():
             numbered = write.table.conform(write.rows).withColumn("row_no", F.monotonically_increasing_id())
-            rows, count = stored_with_count(numbered)
+            rows = stored(numbered)
+            count = rows.count()
             self._save(rows, staging, "append")
         staged = self._scan(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0]
         if staged < count:
             raise RuntimeError(f"the database took {staged} of {count} rows for {write.table.name}")
         return staging if staged == count else f"(SELECT DISTINCT * FROM {staging}) staged"
 
-    def _statements(self, connection, write: Write, staged: str) -> list[str | tuple[str, str]]:
+    def _statements(self, write: Write, staged: str) -> list[_Statement]:
         name = self._name(write.table)
-        mark = connection.getMetaData().getIdentifierQuoteString()
-        declared = _declared_columns(connection, name)
+        with closing(self._connect()) as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+            try:
+                declared = _declared_columns(connection, name)
+            except Py4JJavaError:
+                self._save(write.table.empty(self.spark), name, "ignore")
+                declared = _declared_columns(connection, name)
         columns, values = {}, []
         for column in write.table.conform(write.rows).columns:
             spelling, sql_type = declared[column]
             columns[column] = f"{mark}{spelling}{mark}"
             spatial = any(kind in sql_type.upper() for kind in _SPATIAL_TYPES)
             values.append(f"ST_GeomFromText({mark}{column}{mark})" if spatial else f"{mark}{column}{mark}")
-        insert = f"INSERT INTO {name} ({', '.join(columns.values())}) SELECT {', '.join(values)} FROM {staged}"
+        insert = (f"INSERT INTO {name} ({', '.join(columns.values())}) SELECT {', '.join(values)} FROM {staged}",)
         if not isinstance(write, Replace):
             return [insert]
         if write.dataset is None:
-            return [f"DELETE FROM {name}", insert]
+            return [(f"DELETE FROM {name}",), insert]
         return [(f"DELETE FROM {name} WHERE {columns['dataset']} = ?", write.dataset), insert]
 
+    def _transact(self, statements: list[_Statement]) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql, *parameters in statements:
+                    with closing(connection.prepareStatement(sql)) as prepared:
+                        for place, value in enumerate(parameters, start=1):
+                            prepared.setString(place, value)
+                        prepared.executeUpdate()
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
     def _name(self, table: Table) -> str:
         return self._table_names.get(table.name, table.name)
 
     def _scan(self, source: str) -> DataFrame:
         return self.spark.read.jdbc(self._url, source, properties=self._options)
 
-    def _create_if_missing(self, table: Table) -> None:
-        self._save(table.empty(self.spark), self._name(table), "ignore")
-
     def _save(self, rows: DataFrame, name: str, mode: str) -> None:
         options = dict(self._options)
         texts = [f"`{column}` {self._text_type}" for column, kind in rows.dtypes if kind == "string"]
@@ -120,18 +139,3 @@ def _declared_columns(connection, name: str) -> dict[str, tuple[str, str]]:
         places = range(1, about.getColumnCount() + 1)
         columns = [(about.getColumnName(place), about.getColumnTypeName(place)) for place in places]
     return {spelling.lower(): (spelling, sql_type) for spelling, sql_type in columns}
-
-
-def _transact(connection, statements: list[str | tuple[str, str]]) -> None:
-    """Run statements, each plain or paired with one text parameter, as a single transaction."""
-    connection.setAutoCommit(False)
-    try:
-        for statement in statements:
-            sql, *parameters = (statement,) if isinstance(statement, str) else statement
-            with closing(connection.prepareStatement(sql)) as prepared:
-                for place, value in enumerate(parameters, start=1):
-                    prepared.setString(place, value)
-                prepared.executeUpdate()
-        connection.commit()
-    finally:
-        connection.rollback()

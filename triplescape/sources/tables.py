@@ -35,9 +35,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in its order and types."""
-        left_out = set(self.optional) - set(rows.columns)
-        kept = {name: kind for name, kind in self.types.items() if name not in left_out}
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in kept.items()))
+        found = dict(rows.dtypes)
+        wanted = {name: kind for name, kind in self.types.items() if name in found or name not in self.optional}
+        # Text is never cast, which would keep filters on it from reaching a database.
+        return rows.selectExpr(
+            *(f"`{name}`" if kind in ("string", found.get(name)) else f"{kind}(`{name}`) AS `{name}`" for name, kind in wanted.items())
+        )
 
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
