@@ -62,7 +62,9 @@ def layout_given_canvas(tables):
 
 
 def layout_refresh_job(tables):
-    tables.assert_same("SELECT name, size FROM result", f"SELECT name, size FROM ({NODE_SIZES_SQL}) WHERE dataset = 'atlas'")
+    tables.assert_same(
+        "SELECT name, size FROM result", f"SELECT name, size FROM ({NODE_SIZES_SQL}) WHERE dataset = 'atlas'"
+    )
     tables.assert_none(
         """FROM result r LEFT JOIN vertices v USING (name)
         WHERE r.id <> v.id OR (v.id IS NULL AND r.id IN (SELECT id FROM vertices))
@@ -102,7 +104,8 @@ def remove_overlaps(tables):
     assert _overlapping_pairs(tables, "FROM result") <= 0.1 * len(tables.rows(OVERLAPS_SQL))
     if tables.lifelike:
         moved, size = tables.row(
-            "SELECT avg(sqrt((r.x - v.x) ** 2 + (r.y - v.y) ** 2)), avg(v.size) FROM result r JOIN vertices v USING (id)"
+            """SELECT avg(sqrt((r.x - v.x) ** 2 + (r.y - v.y) ** 2)), avg(v.size)
+            FROM result r JOIN vertices v USING (id)"""
         )
         assert moved <= 2 * size
 
@@ -114,7 +117,8 @@ def random_start_positions(tables):
     )
     tables.assert_none("FROM result WHERE NOT (x >= 0 AND x < side AND y >= 0 AND y < side)")
     tables.assert_none("SELECT x, y FROM result GROUP BY ALL HAVING count(*) > 1")
-    squares = [n for (n,) in tables.rows("SELECT count(*) FROM result GROUP BY floor(4 * x / side), floor(4 * y / side)")]
+    per_square = "SELECT count(*) FROM result GROUP BY floor(4 * x / side), floor(4 * y / side)"
+    squares = [count for (count,) in tables.rows(per_square)]
     fair = sum(squares) / 16
     assert all(abs(count - fair) <= 5 * math.sqrt(fair) + 1 for count in squares + [0] * (16 - len(squares)))
 
@@ -268,7 +272,9 @@ def preview_sample(tables):
         "SELECT dataset, p, count(*) FROM result GROUP BY ALL",
         "SELECT dataset, p, least(count(*), 20) FROM lines GROUP BY ALL",
     )
-    tables.assert_none("SELECT avg(depth) FROM result NATURAL JOIN lines HAVING abs(avg(depth) - 0.5) > 1.5 / sqrt(count(*))")
+    tables.assert_none(
+        "SELECT avg(depth) FROM result NATURAL JOIN lines HAVING abs(avg(depth) - 0.5) > 1.5 / sqrt(count(*))"
+    )
 
 
 def suggest_keep_flags(tables):

@@ -167,7 +167,13 @@ def _all_tables():
             ("muted", "born", 1, 0),
             *[("broken", None, None, None)] * 2,
         ],
-        tables.CANVAS_META: [("atlas", 1600, 700), ("atlas", 900, 800), ("atlas", 900, 800), ("flat", 9, 0), ("", 8, 8), ("undrawn", 5, 5)],
+        tables.CANVAS_META: [
+            ("atlas", 1600, 700),
+            *[("atlas", 900, 800)] * 2,
+            ("flat", 9, 0),
+            ("", 8, 8),
+            ("undrawn", 5, 5),
+        ],
         tables.DRAWN_EDGES: _drawn_edges(),
         tables.VERTICES: vertices,
         tables.PREDICATE_IDS: [(5, "knows"), (6, "is_a"), (8, "unused")],

@@ -19,7 +19,8 @@ NODES = "id bigint, size double, x double, y double"
 
 
 def drawing(spark, lines):
-    return frame(spark, "dataset string, position string", [("d", "LINESTRING({} {},{} {})".format(*line)) for line in lines])
+    rows = [("d", "LINESTRING({} {},{} {})".format(*line)) for line in lines]
+    return frame(spark, "dataset string, position string", rows)
 
 
 def distance(a, b):
@@ -63,7 +64,8 @@ def test_a_stack_is_spread_out_and_free_nodes_stay(spark):
 
 def test_positions_read_back_exactly(spark):
     lines = [(0.1 + 0.2, 1e-300, -1.2345678901234567e7, 1.7976931348623157e308), (5e-324, 2e-3, 1e23, 512000.0)]
-    written = frame(spark, "x1 double, y1 double, x2 double, y2 double", lines).select(linestring(*SEGMENT).alias("position"))
+    numbers = frame(spark, "x1 double, y1 double, x2 double, y2 double", lines)
+    written = numbers.select(linestring(*SEGMENT).alias("position"))
     assert rows_of(segments(written).select(*SEGMENT)) == sorted(lines)
 
 

@@ -31,8 +31,8 @@ def run(spark, tmp_path):
     return lambda command, *more: main([command, *common, *more])
 
 
-def drop_predicate(spark, target, name):
-    target.commit(Append(tables.PREDICATE_CATALOG, frame(spark, tables.PREDICATE_CATALOG.columns, [("d", name, None, 0)])))
+def append(target, table, *rows):
+    target.commit(Append(table, frame(target.spark, table.columns, rows)))
 
 
 def test_counts_are_appended_or_merged(spark, run, target):
@@ -40,7 +40,7 @@ def test_counts_are_appended_or_merged(spark, run, target):
     assert rows_of(target.read(tables.INVALID_LINES).select("dataset", "line")) == [("d", "too\tshort")]
     run("count")
     assert target.read(tables.PREDICATE_CATALOG).count() == 6
-    drop_predicate(spark, target, "born")
+    append(target, tables.PREDICATE_CATALOG, ("d", "born", None, 0))
     for _ in range(2):
         run("count", "--merge")
         merged = [("d", "born", 1, 0), ("d", "it's", 1, None), ("d", "knows", 2, None)]
@@ -56,10 +56,11 @@ def test_a_strict_run_fails_on_an_invalid_line_and_writes_nothing(run, tmp_path,
 
 def test_count_flag_and_draw_through_a_database(spark, run):
     url = "jdbc:derby:memory:viewer;create=true"
-    database, options = DatabaseTarget(spark, url, text_type="VARCHAR(500)"), ["--target", url, "--text-type", "VARCHAR(500)"]
+    database = DatabaseTarget(spark, url, text_type="VARCHAR(500)")
+    options = ["--target", url, "--text-type", "VARCHAR(500)"]
     run("count", *options)
-    drop_predicate(spark, database, "born")
-    database.commit(Append(tables.CANVAS_META, frame(spark, tables.CANVAS_META.columns, [("d", 1, 1), ("other", 2, 2)])))
+    append(database, tables.PREDICATE_CATALOG, ("d", "born", None, 0))
+    append(database, tables.CANVAS_META, ("d", 1, 1), ("other", 2, 2))
     run("layout", *options, "--iterations", "2", "--replace")
     assert rows_of(database.read(tables.CANVAS_META)) == [("d", 4000, 4000), ("other", 2, 2)]
     edges = database.read(tables.DRAWN_EDGES).select("source_id", "source_label", "target_id", "target_label")
@@ -87,7 +88,8 @@ def test_publishing_twice_equals_publishing_once(spark, odd_tables):
         publish("atlas", *stored_graph(spark, odd_tables.folder), 700, target)
         drawings.append(rows_of(target.read(tables.DRAWN_EDGES).select("dataset", "position")))
     assert drawings[0] == drawings[1]
-    assert rows_of(target.read(tables.CANVAS_META)) == [("", 8, 8), ("atlas", 700, 700), ("flat", 9, 0), ("undrawn", 5, 5)]
+    canvases = [("", 8, 8), ("atlas", 700, 700), ("flat", 9, 0), ("undrawn", 5, 5)]
+    assert rows_of(target.read(tables.CANVAS_META)) == canvases
 
 
 def test_loaded_and_quarantined_lines_add_up_and_decode_to_the_same_triples(spark, target):
@@ -100,7 +102,8 @@ def test_loaded_and_quarantined_lines_add_up_and_decode_to_the_same_triples(spar
 
 def test_exported_and_rejected_triples_add_up(spark, odd_tables, target, tmp_path):
     vertices, edges = stored_graph(spark, odd_tables.folder)
-    load.export_graph(edges, vertices, tables.PREDICATE_IDS.read(spark, odd_tables.folder), str(tmp_path / "files"), target)
+    predicates = tables.PREDICATE_IDS.read(spark, odd_tables.folder)
+    load.export_graph(edges, vertices, predicates, str(tmp_path / "files"), target)
     exported = parse(read_lines(spark, str(tmp_path / "files"), "d")).count()
     assert 0 < exported == edges.count() - target.read(load.UNEXPORTABLE_TRIPLES).count()
 
@@ -117,7 +120,7 @@ def test_a_feed_merged_in_pieces_and_again_leaves_the_same_release(spark, odd_ta
 
 
 def test_adding_names_again_changes_no_id(spark, target):
-    target.commit(Append(release.LASTING_IDS, frame(spark, release.LASTING_IDS.columns, [(7, "old"), (3, "unused")])))
+    append(target, release.LASTING_IDS, (7, "old"), (3, "unused"))
     for _ in range(2):
         release.add_names(frame(spark, "name string", [("old",), ("new",), ("",)]), target)
         assert rows_of(target.read(release.LASTING_IDS)) == [(3, "unused"), (7, "old"), (8, ""), (9, "new")]

@@ -84,7 +84,8 @@ def test_parallel_edges_pull_again_and_overlapping_ends_are_driven_apart(spark):
     points = points_frame(spark, [(10, 0, 0), (10, 100, 0), (10, 500, 0), (10, 500, 30)], 1000)
     edges = edges_frame(spark, [(0, 1), (1, 0), (1, 1), (2, 3)])
     pull, push = 2 * 100 * 60 / 150, 30 * 10 / 150
-    assert np.allclose(by_id(with_attraction(points, edges), "fx", "fy"), [(pull, 0), (-pull, 0), (0, -push), (0, push)])
+    forces = by_id(with_attraction(points, edges), "fx", "fy")
+    assert np.allclose(forces, [(pull, 0), (-pull, 0), (0, -push), (0, push)])
 
 
 def test_a_step_is_as_long_as_the_temperature_and_ends_within_the_margins(spark):
@@ -118,7 +119,7 @@ def test_a_stopped_layout_ends_where_an_unbroken_one_does(spark, tmp_path, tiny_
     settings, progress = LayoutSettings(iterations=3), FolderTarget(spark, str(tmp_path))
     resumable_layout(points, edges, settings, progress, stop_after=1)
     # Made-up debris of a save that was cut short.
-    (tmp_path / "points" / "0000000002-run-0.replace").mkdir()
+    (tmp_path / "points" / "commit=0000000002-run-0.replace").mkdir()
     (tmp_path / "_commits" / "_0000000002-run-0").write_text('{"itera')
     with pytest.raises(OtherRunError):
         resumable_layout(points, edges, replace(settings, iterations=4), progress)

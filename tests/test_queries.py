@@ -14,6 +14,7 @@ STATED_IN_SQL = {
     loading.filter_triples: loading.KEPT_TRIPLES_SQL,
     loading.distinct_triples: loading.DISTINCT_TRIPLES_SQL,
     loading.entity_dictionary: loading.ENTITY_DICTIONARY_SQL,
+    loading.predicate_dictionary: loading.PREDICATE_DICTIONARY_SQL,
     loading.encode_triples: loading.ENCODED_LINES_SQL,
     loading.export_triple_files: loading.EXPORTED_LINES_SQL,
     loading.tables_to_triples: loading.TRADE_TRIPLES_SQL,
@@ -47,6 +48,7 @@ STATED_IN_SQL = {
     layout.cutoff_layout: layout.CUTOFF_LAYOUT_SQL,
     layout.repulsion_forces: layout.REPULSION_SQL,
     layout.attraction_forces: layout.ATTRACTION_SQL,
+    layout.net_forces: layout.NET_FORCES_SQL,
     layout.place_new_vertices: layout.NEIGHBOUR_PLACEMENT_SQL,
     drawing.overview_subgraph: drawing.OVERVIEW_SQL,
     drawing.drawn_vertices: drawing.NODE_LIST_SQL,
@@ -59,6 +61,7 @@ STATED_IN_SQL = {
     drawing.nearest_vertices: drawing.NEAREST_VERTICES_SQL,
     drawing.drawing_audit: drawing.DAMAGE_REPORT_SQL,
     drawing.layout_drift: drawing.DRIFT_SQL,
+    drawing.drawing_tightness: drawing.TIGHTNESS_SQL,
     drawing.edge_length_stats: drawing.EDGE_LENGTHS_SQL,
     streams.stream_predicate_counts: curation.PREDICATE_COUNTS_SQL,
     streams.stream_curated_triples: loading.KEPT_TRIPLES_SQL,

@@ -82,7 +82,8 @@ def test_entity_ids_never_change(site):
     site.forget_last_batch()
     site.receive(TRIPLE_LINES, line(2, "a\tp\tz"), line(3, "m\tp\tm"))
     site.run(lines.keep_numbering)
-    assert rows_of(site.target.read(lines.ENTITY_DEGREES)) == [("d", "a", 2, 1, 0), ("d", "m", 0, 2, 1), ("d", "z", 1, 0, 2)]
+    grown = [("d", "a", 2, 1, 0), ("d", "m", 0, 2, 1), ("d", "z", 1, 0, 2)]
+    assert rows_of(site.target.read(lines.ENTITY_DEGREES)) == grown
 
 
 def test_late_and_redelivered_edits_count_once_and_revive_nothing(site):

@@ -92,7 +92,8 @@ def test_an_existing_catalog_keeps_its_own_columns_and_defaults(spark, url, data
         """CREATE TABLE predict (id INT GENERATED ALWAYS AS IDENTITY, dataset VARCHAR(9), name VARCHAR(9),
         "COUNT" BIGINT, keep SMALLINT NOT NULL DEFAULT 1)""",
     )
-    database.commit(Append(PREDICATE_CATALOG, frame(spark, "dataset string, name string, count bigint", [("d", "p", 2)])))
+    counts = frame(spark, "dataset string, name string, count bigint", [("d", "p", 2)])
+    database.commit(Append(PREDICATE_CATALOG, counts))
     flags = database.read(PREDICATE_CATALOG).where("dataset = 'd' AND keep = 1")
     assert rows_of(flags) == [("d", "p", 2, 1)]
     assert "*EqualTo(DATASET,d)" in flags._jdf.queryExecution().executedPlan().toString()

@@ -42,7 +42,9 @@ def encode_lines(triples: DataFrame, target: Target) -> None:
 
 
 @scratch_scope()
-def export_graph(encoded: DataFrame, entity_ids: DataFrame, predicate_ids: DataFrame, path: str, target: Target) -> None:
+def export_graph(
+    encoded: DataFrame, entity_ids: DataFrame, predicate_ids: DataFrame, path: str, target: Target
+) -> None:
     """Write one graph as triple files to the new folder `path`.
 
     Triples with an unknown id, or with names that a line cannot hold, go to a table of the target instead.

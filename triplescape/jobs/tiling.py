@@ -15,9 +15,9 @@ EDGE_TILES = Table("edge_tiles", f"{DRAWN_EDGES.columns}, tile_x int, tile_y int
 def cut_into_tiles(drawn: DataFrame, canvases: DataFrame, target: Target, tiles: int = 16) -> None:
     """Write each edge under every tile it touches.
 
-    Rows are clustered by tile, so a filter on (dataset, tile_x, tile_y) reads little more than that tile. A
-    serial number in the sort order lets the tile around a hub span many tasks and files.
+    Rows are clustered by tile, so a filter on (dataset, tile_x, tile_y) reads little more than that tile. The
+    input partition breaks ties, which lets the tile around a hub span many tasks and files.
     """
     tile = ["dataset", "tile_x", "tile_y"]
-    rows = tiled_edges(drawn.withColumn("serial", F.monotonically_increasing_id()), canvases, tiles)
-    target.commit(Replace(EDGE_TILES, rows.orderBy(*tile, "serial")))
+    rows = tiled_edges(drawn.withColumn("origin", F.spark_partition_id()), canvases, tiles)
+    target.commit(Replace(EDGE_TILES, rows.orderBy(*tile, "origin", "source_id")))

@@ -54,6 +54,19 @@ def drift(drawn: DataFrame, vertices: DataFrame) -> DataFrame:
     return old.join(new, "name", "full").select("name", status.alias("status"), moved.alias("moved"))
 
 
+def tightness(drawn: DataFrame) -> DataFrame:
+    """Per dataset, the mean line length, the root-mean-square distance between points, and their `ratio`.
+
+    Random points give a ratio near 0.9, and a settled layout far less. The mean square distance over all pairs
+    of the distinct points is twice their variance, so no pair is visited.
+    """
+    parsed = segments(drawn)
+    lengths = parsed.groupBy("dataset").agg(F.avg(distance(*SEGMENT)).alias("mean_length"))
+    points = edge_ends(parsed).select("dataset", "x", "y").distinct()
+    spreads = points.groupBy("dataset").agg(F.expr("sqrt(2 * (var_pop(x) + var_pop(y))) AS spread"))
+    return lengths.join(spreads, "dataset").withColumn("ratio", F.try_divide("mean_length", "spread"))
+
+
 def length_statistics(vertices: DataFrame, edges: DataFrame, predicates: DataFrame) -> DataFrame:
     """Per predicate, the mean, exact median, exact 95th percentile and maximum of its edges' lengths."""
     ends = with_ends(edges.where("src <> dst"), placed(vertices).select("id", "x", "y"))
@@ -84,9 +97,10 @@ def crossing_shares(drawn: DataFrame, tested_pairs: int = 2_000_000, seed: int =
     likely to be tested. Hands are as large as it takes to test about `tested_pairs`; the default keeps the
     standard error near 0.0007 sqrt(share). A drawing with fewer pairs is one hand, and its share exact.
     """
-    first, second = F.struct(F.col("x1").alias("x"), F.col("y1").alias("y")), F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))
-    ordered = segments(drawn).where(first != second).select("dataset", F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
-    lines = stored(ordered.select("dataset", "a.*", "b.*").toDF("dataset", *SEGMENT).distinct())
+    first, second = F.array("x1", "y1"), F.array("x2", "y2")
+    low, high = F.least(first, second), F.greatest(first, second)
+    ordered = segments(drawn).where(first != second).select("dataset", low[0], low[1], high[0], high[1])
+    lines = stored(ordered.toDF("dataset", *SEGMENT).distinct())
     counts = stored(lines.groupBy("dataset").agg(F.count("*").alias("segments")).where("segments > 1"))
     hands = F.expr(f"ceil(segments / greatest(8, {2 * tested_pairs} / segments))")
     hand = F.pmod(seeded_hash(seed, "hand", *SEGMENT), hands)

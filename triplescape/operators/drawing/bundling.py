@@ -53,7 +53,8 @@ def _with_corridor(rows: DataFrame) -> DataFrame:
     scale = F.round(F.log2(F.col("length") / 3))
     side = F.pow(F.lit(2), scale)
     first, second = (F.array(cell_index(x, side), cell_index(y, side)) for x, y in (SEGMENT[:2], SEGMENT[2:]))
-    corridor = F.struct(scale.alias("scale"), F.least(first, second).alias("low"), F.greatest(first, second).alias("high"))
+    low, high = F.least(first, second), F.greatest(first, second)
+    corridor = F.struct(scale.alias("scale"), low.alias("low"), high.alias("high"))
     return rows.withColumns({"corridor": corridor, "forward": first <= second})
 
 

@@ -33,7 +33,8 @@ def edges_in_view(
     drawn: DataFrame, canvases: DataFrame, across: tuple[float, float], up: tuple[float, float]
 ) -> DataFrame:
     """The edges with a point in the view, given as shares of each canvas. `inside` marks those wholly in it."""
-    (left, right), (bottom, top) = ([share * F.col(side) for share in span] for side, span in (("width", across), ("height", up)))
+    left, right = (share * F.col("width") for share in across)
+    bottom, top = (share * F.col("height") for share in up)
     inside = segment_within(left, bottom, right, top).alias("inside")
     visible = _segments_on_canvas(drawn, canvases).where(segment_meets(left, bottom, right, top))
     return visible.select("dataset", "source_id", "target_id", "position", inside)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from triplescape.runtime.scratch import checkpointed
 from triplescape.runtime.session import min_task_rows, overridden, partitions_for
-from triplescape.runtime.skew import HotKeys
+from triplescape.runtime.skew import BLOCK, HotKeys
 
 # A loop knows its sizes up front. Re-planning at run time would add a job to every step and make Spark
 # forget how checkpoints are partitioned; size estimates, which multiply with every join, are ignored too.
@@ -37,7 +37,7 @@ class Adjacency:
         self._keys = ["src", *extra_keys]
         self._hubs = self._find_hubs(edges, self._keys)
         if self._hubs:
-            edges, self._keys = self._hubs.left(edges, salt="xxhash64(dst)"), [*self._keys, "block"]
+            edges, self._keys = self._hubs.left(edges, salt="xxhash64(dst)"), [*self._keys, BLOCK]
         self.edges = checkpointed(edges.repartition(partitions, *self._keys)).persist()
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -49,10 +49,11 @@ class Adjacency:
 
     def deliver(self, sent: DataFrame, values: DataFrame) -> DataFrame:
         """Each row of `sent` whose `dst` is in `values` (one row per `id`), with that row's other columns."""
-        values, keys, hubs = values.withColumnRenamed("id", "dst"), ["dst"], self._receiving_hubs
-        if hubs:
-            sent, values, keys = hubs.left(sent.drop("block"), salt="xxhash64(src)"), hubs.right(values), ["dst", "block"]
-        return sent.join(values.hint("shuffle_hash"), keys)
+        values, hubs = values.withColumnRenamed("id", "dst"), self._receiving_hubs
+        if not hubs:
+            return sent.join(values.hint("shuffle_hash"), "dst")
+        salted = hubs.left(sent.drop(BLOCK), salt="xxhash64(src)")
+        return salted.join(hubs.right(values).hint("shuffle_hash"), ["dst", BLOCK])
 
     @cached_property
     def _receiving_hubs(self) -> HotKeys:

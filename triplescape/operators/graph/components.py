@@ -21,10 +21,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         merges.append(_flattened(remaining.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("component"))))
         remaining = graph.save(undirected(_followed(remaining, merges[-1], "src", "dst")).distinct())
-    moved = vertices.select("id", F.col("id").alias("component")).limit(0)
+    moved = vertices.select("id", F.col("id").alias("component")).where("false")
     for merged in reversed(merges):
         moved = stored(_followed(merged, moved, "component").unionByName(moved))
-    members = stored(vertices.select("id").join(moved, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+    members = vertices.select("id").join(moved, "id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "id")))
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
     return lookup(members, sizes, "component").select("id", "component", "component_size")
 

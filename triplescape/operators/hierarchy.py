@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.runtime.scratch import LoopState
-from triplescape.runtime.skew import lookup
+from triplescape.runtime.skew import match
 
 HIERARCHY_PREDICATES = ("part_of", "subclass_of")
 
@@ -26,7 +26,7 @@ def closure(triples: DataFrame, predicates: Sequence[str] = HIERARCHY_PREDICATES
     while not (longest := chains.where(F.col("depth") == reach)).isEmpty():
         starts = longest.selectExpr("dataset", "p", "descendant", "ancestor AS via")
         rests = chains.selectExpr("dataset", "p", "descendant AS via", "ancestor", f"depth + {reach} AS depth")
-        longer = lookup(starts, rests, ["dataset", "p", "via"]).where("descendant <> ancestor").drop("via")
+        longer = match(starts, rests, ["dataset", "p", "via"]).where("descendant <> ancestor").drop("via")
         shortest = chains.unionByName(longer).groupBy("dataset", "p", "descendant", "ancestor")
         chains, reach = state.save(shortest.agg(F.min("depth").alias("depth"))), 2 * reach
     return chains

@@ -24,13 +24,22 @@ _PAIRS_PER_STEP = 32_768
 Columns = dict[str, np.ndarray]
 
 
+def _select(columns: Columns, rows: np.ndarray) -> Columns:
+    return {name: values[rows] for name, values in columns.items()}
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """True where a run of equal values starts."""
+    return np.r_[True, values[1:] != values[:-1]][: len(values)]
+
+
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Regroup batches so that no block is cut, renumbering each piece's blocks from 0."""
 
     def columns(pieces: list[pa.RecordBatch]) -> Columns:
         table = pa.Table.from_batches(pieces)
         found = {name: table[name].to_numpy() for name in table.column_names}
-        return found | {"block": np.r_[0, np.cumsum(found["block"][1:] != found["block"][:-1])]}
+        return found | {"block": np.cumsum(_changes(found["block"])) - 1}
 
     waiting: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
@@ -47,45 +56,58 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def summed_pushes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each target row, the summed push (id, fx, fy) of the source rows in its block.
 
-    Targets are taken in strips, and strips with a similar number of sources are padded into one array, so
-    thousands of tiny blocks cost as few numpy calls as one large block.
+    A block's targets with the same `probe` all feel the push at their common centre.
     """
     for rows in _whole_blocks(batches):
-        sources = {name: values[rows["is_source"]] for name, values in rows.items()}
-        targets = {name: values[~rows["is_source"]] for name, values in rows.items()}
-        block = targets["block"]
-        forces = np.zeros((2, len(block)))
-        first_target = np.flatnonzero((np.arange(len(block)) - np.searchsorted(block, block)) % _STRIP == 0)
-        last_target = np.r_[first_target[1:], len(block)] - 1
-        first_source = np.searchsorted(sources["block"], block[first_target])
-        source_count = np.searchsorted(sources["block"], block[first_target], "right") - first_source
-        strips = np.argsort(-source_count, kind="stable")[: np.count_nonzero(source_count)]
-        while len(strips):
-            slots = np.arange(source_count[strips[0]])
-            step, strips = np.split(strips, [max(1, _PAIRS_PER_STEP // (_STRIP * len(slots)))])
-            filled = slots < source_count[step, None]
-            on = np.minimum(first_target[step, None] + np.arange(_STRIP), last_target[step, None])
-            by = first_source[step, None] + slots * filled
-            forces[:, on] = _pushes(targets, on[:, :, None], sources, by[:, None, :], filled[:, None, :])
-        fx, fy = np.nan_to_num(forces * targets["weight"])
+        sources = _select(rows, rows["is_source"])
+        targets = _select(rows, ~rows["is_source"])
+        targets = _select(targets, np.lexsort((targets["probe"], targets["block"])))
+        opens_probe = _changes(targets["block"]) | _changes(targets["probe"])
+        probe = np.cumsum(opens_probe) - 1
+        centres = {name: np.bincount(probe, targets[name]) / np.bincount(probe) for name in ("x", "y", "size")}
+        with np.errstate(all="ignore"):
+            field = _field(_select(targets, opens_probe) | centres, sources)
+            fx, fy = np.nan_to_num(field[:, probe] * targets["weight"])
         yield pa.record_batch({"id": targets["id"], "fx": fx, "fy": fy})
 
 
-def _pushes(targets: Columns, on: np.ndarray, sources: Columns, by: np.ndarray, filled: np.ndarray) -> list:
-    with np.errstate(all="ignore"):
-        dx, dy = (targets[axis][on] - sources[axis][by] for axis in "xy")
-        gap = np.sqrt(dx * dx + dy * dy)
-        weight = sources["weight"][by] * filled
-        if "reach" in targets:
-            weight = weight * (gap <= targets["reach"][on])
-        if "below_x" in targets:
-            # Offsets of 0 or 1 on both axes mark a source that already acted on this target one level down.
-            across, up = (targets[axis][on] - sources[axis][by] for axis in ("below_x", "below_y"))
-            weight = weight * ((across | up).view(np.uint32) > 1)
-        gap -= 2 * targets["size"][on] + 2 * sources["size"][by]
-        gap[gap == 0] = TOUCHING_GAP
-        strength = np.divide(weight, np.square(gap, out=gap), out=gap)
-        return [np.einsum("bts,bts->bt", delta, strength) for delta in (dx, dy)]
+def _field(probes: Columns, sources: Columns) -> np.ndarray:
+    """The push per unit of weight at each probe, from the sources in its block.
+
+    Probes are taken in strips, and strips with a similar number of sources are padded into one array, so
+    thousands of tiny blocks cost as few numpy calls as one large block.
+    """
+    block = probes["block"]
+    field = np.zeros((2, len(block)))
+    first_probe = np.flatnonzero((np.arange(len(block)) - np.searchsorted(block, block)) % _STRIP == 0)
+    last_probe = np.r_[first_probe[1:], len(block)] - 1
+    first_source = np.searchsorted(sources["block"], block[first_probe])
+    source_count = np.searchsorted(sources["block"], block[first_probe], "right") - first_source
+    strips = np.argsort(-source_count, kind="stable")[: np.count_nonzero(source_count)]
+    while len(strips):
+        slots = np.arange(source_count[strips[0]])
+        step, strips = np.split(strips, [max(1, _PAIRS_PER_STEP // (_STRIP * len(slots)))])
+        filled = slots < source_count[step, None]
+        on = np.minimum(first_probe[step, None] + np.arange(_STRIP), last_probe[step, None])
+        by = first_source[step, None] + slots * filled
+        field[:, on] = _pushes(probes, on[:, :, None], sources, by[:, None, :], filled[:, None, :])
+    return field
+
+
+def _pushes(probes: Columns, on: np.ndarray, sources: Columns, by: np.ndarray, filled: np.ndarray) -> list:
+    """The sums over the last axis of the pushes `by` those sources `on` those probes, for x and for y."""
+    dx, dy = (probes[axis][on] - sources[axis][by] for axis in "xy")
+    distance = np.sqrt(dx * dx + dy * dy)
+    gap = distance - (2 * probes["size"][on] + 2 * sources["size"][by])
+    gap[gap == 0] = TOUCHING_GAP
+    strength = np.divide(sources["weight"][by] * filled, np.square(gap, out=gap), out=gap)
+    if "reach" in probes:
+        strength *= distance <= probes["reach"][on]
+    if "below_x" in probes:
+        # Offsets of 0 or 1 on both axes mark a source that already acted on this target one level down.
+        across, up = (probes[axis][on] - sources[axis][by] for axis in ("below_x", "below_y"))
+        strength *= (across | up).view(np.uint32) > 1
+    return [np.einsum("bps,bps->bp", delta, strength) for delta in (dx, dy)]
 
 
 def crossing_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

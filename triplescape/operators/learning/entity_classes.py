@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triplescape.functions.columns import seeded_hash
 from triplescape.operators.triples import CLASS_PREDICATE
 from triplescape.runtime.scratch import stored
+from triplescape.runtime.session import shuffle_partitions
 from triplescape.runtime.skew import lookup
 
 ENTITY = ["dataset", "name"]
@@ -57,7 +58,9 @@ class ClassModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """(dataset, name, predicted): the best class that has met a feature of it, else the commonest."""
-        features = features.withColumn("fold", _fold())
+        # With an entity's features together, its scores for all classes are summed without a shuffle.
+        together = features.repartition(shuffle_partitions(features.sparkSession), *ENTITY)
+        features = together.withColumn("fold", _fold())
         evidence = stored(lookup(self.evidence, self.classes, ["fold", "label"]))
         best = (
             lookup(features, evidence, ["fold", "feature"])

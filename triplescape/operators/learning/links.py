@@ -39,7 +39,9 @@ def suggest_links(simple_links: DataFrame, count: int = 10) -> DataFrame:
         "1 / target_neighbours AS closeness",
         f"least(source_neighbours + {count + 1}, target_neighbours) AS depth",
     )
-    global_reads = degrees.selectExpr("id", "0d AS closeness", f"least(neighbours + {count + 1}, {vertex_count}) AS depth")
+    global_reads = degrees.selectExpr(
+        "id", "0d AS closeness", f"least(neighbours + {count + 1}, {vertex_count}) AS depth"
+    )
     candidates = (
         lookup(_positions(local_reads), local, ["via", "position"])
         .drop("via")
@@ -57,7 +59,8 @@ def _positions(reads: DataFrame) -> DataFrame:
     """One row per `position` below each read's `depth`. A hub's long reads are shared among tasks."""
     pieces = reads.withColumn("start", F.expr(f"explode(sequence(0, depth - 1, {_PLACES_PER_TASK}))"))
     spread = pieces.repartition(shuffle_partitions(reads.sparkSession), *pieces.columns)
-    return spread.withColumn("position", F.expr(f"explode(sequence(start, least(start + {_PLACES_PER_TASK}, depth) - 1))"))
+    last = F.least(F.col("start") + _PLACES_PER_TASK, "depth") - 1
+    return spread.withColumn("position", F.explode(F.sequence("start", last)))
 
 
 def share_found(suggestions: DataFrame, held_out_links: DataFrame) -> float | None:

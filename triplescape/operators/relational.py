@@ -21,7 +21,7 @@ def state_facts(rows: DataFrame, subject: ColumnOrName, predicate: str, value: C
 
 def follow(rows: DataFrame, foreign_key: str, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add the column `name` of the `table` row that the foreign key points to."""
-    return lookup(rows, table.select(F.col(key).cast(rows.schema[foreign_key].dataType).alias(foreign_key), name), foreign_key)
+    return lookup(rows, table.select(F.col(key).alias(foreign_key), name), foreign_key)
 
 
 def trade_triples(

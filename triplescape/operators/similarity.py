@@ -105,7 +105,8 @@ def _joint_signatures(facts: DataFrame, width: int) -> DataFrame:
     """Each choice of `width` leading facts as a signature, with the number of facts it passes over."""
     leading = top_rows(facts, _SMALL_SLACK + width, order=_RAREST_FIRST, within=SUBJECT)
     hashes = F.sort_array(F.collect_list(F.struct("place", F.xxhash64("p", "o").alias("hash"))))["hash"]
-    choices = ", ".join(f"array({', '.join(map(str, choice))})" for choice in combinations(range(_SMALL_SLACK + width), width))
+    places = [str(place) for place in range(_SMALL_SLACK + width)]
+    choices = ", ".join(f"array({', '.join(choice)})" for choice in combinations(places, width))
     return (
         leading.groupBy(*_ABOUT_SUBJECT)
         .agg(hashes.alias("hashes"))

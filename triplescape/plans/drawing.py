@@ -232,6 +232,19 @@ SELECT name, CASE WHEN a.x IS NULL THEN 'new_only' WHEN b.x IS NULL THEN 'old_on
 FROM a FULL JOIN b USING (name)"""
 
 
+def drawing_tightness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each published layout has settled: how short its lines are for the spread of its points."""
+    return audit.tightness(DRAWN_EDGES.read(spark, folder))
+
+
+TIGHTNESS_SQL = f"""
+WITH {SEGMENTS_CTE},
+points AS (SELECT DISTINCT dataset, x, y FROM ends),
+lengths AS (SELECT dataset, avg(sqrt((x1 - x2) ** 2 + (y1 - y2) ** 2)) AS mean_length FROM segments GROUP BY ALL)
+SELECT dataset, mean_length, sqrt(avg({_DISTANCE} ** 2)) AS spread, mean_length / nullif(spread, 0) AS ratio
+FROM lengths JOIN points a USING (dataset) JOIN points b USING (dataset) GROUP BY dataset, mean_length"""
+
+
 def edge_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Which predicates the stored layout leaves as long lines across the canvas."""
     return audit.length_statistics(*stored_graph(spark, folder), PREDICATE_IDS.read(spark, folder))

@@ -10,7 +10,7 @@ from triplescape.operators.graph.structure import among
 from triplescape.operators.layout import multilevel, overlap_removal
 from triplescape.operators.layout.canvas import among_neighbours, on_canvas, placed, scattered
 from triplescape.operators.layout.force_directed import LayoutSettings, lay_out, lay_out_edges
-from triplescape.operators.layout.forces import with_attraction, with_repulsion
+from triplescape.operators.layout.forces import with_all_forces, with_attraction, with_repulsion
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
 from triplescape.plans.inputs import (
     GRAPH_CTE,
@@ -186,6 +186,17 @@ SELECT id, coalesce(sum(fx), 0) AS fx, coalesce(sum(fy), 0) AS fy
 FROM at_0 LEFT JOIN ({_pulls_sql("at_0")}) USING (id) GROUP BY id"""
 
 
+def net_forces(spark: SparkSession, folder: str) -> DataFrame:
+    """The sum of all pushes and pulls on every excerpt vertex, which shows how far a start is from settled."""
+    return with_all_forces(*_excerpts(spark, folder), ExactRepulsion()).select("id", "excerpt_id", "fx", "fy")
+
+
+NET_FORCES_SQL = f"""
+WITH {_EXCERPT_START_CTE}
+SELECT id, g AS excerpt_id, sum(fx) AS fx, sum(fy) AS fy
+FROM at_0 JOIN ({_pushes_sql("at_0")} UNION ALL {_pulls_sql("at_0")}) USING (id) GROUP BY ALL"""
+
+
 def place_new_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Start vertices without a usable point among their neighbours, so that a layout can go on."""
     return among_neighbours(*stored_graph(spark, folder)).withColumnRenamed("wave", "placed_round")

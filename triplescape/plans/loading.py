@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triplescape.jobs import load
+from triplescape.operators.dictionary import predicate_ids
 from triplescape.operators.relational import trade_triples
 from triplescape.operators.triples import TRIPLE, collapse_copies, file_report, parse, to_lines
 from triplescape.plans.inputs import (
@@ -79,6 +80,16 @@ SELECT DISTINCT dataset, name, dense_rank() OVER (PARTITION BY dataset ORDER BY
 FROM kept_mentions"""
 
 
+def predicate_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Number each dataset's kept predicates densely in name order: the key to the encoded triples."""
+    return predicate_ids(kept_triples(spark, folder))
+
+
+PREDICATE_DICTIONARY_SQL = f"""
+WITH {KEPT_CTE}
+SELECT DISTINCT dataset, p AS name, dense_rank() OVER (PARTITION BY dataset ORDER BY p) - 1 AS id FROM kept"""
+
+
 def encode_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the curated triples into integer edges, written together with both dictionaries."""
     target = fresh_target(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +25,13 @@ class Location:
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self._resolve()
-        if not system.exists(path):
+        if not system.exists(path) or not (statuses := system.listStatus(path)):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        # Printed in the JVM as "{path,path}": a call per entry would be slow for a stream's many commits.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing}".split(f",{parent}/")[1:])
 
     def read_text(self) -> str:
         system, path = self._resolve()
@@ -52,7 +57,10 @@ class Location:
         if not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {other.path}")
 
-    def _resolve(self):
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path for this location."""
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark.sparkContext._jvm, name)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from triplescape.runtime.scratch import checkpointed
 from triplescape.runtime.session import fits_broadcast, min_task_rows, shuffle_partitions
 
+BLOCK = "_block"
 MAX_HOT_KEYS = 200_000
 
 # A key that fills the smallest worthwhile task shows up this often among the keys that `lookup` looks at.
@@ -63,16 +64,16 @@ class HotKeys:
         return self.split(rows, "true", salt)
 
     def split(self, rows: DataFrame, is_right: str, salt: str) -> DataFrame:
-        """Repeat each row for every `block` of its lane. The integer expression `salt` picks the lane."""
+        """Repeat each row for every `BLOCK` of its lane. The integer expression `salt` picks the lane."""
         if self.lanes is None:
-            return rows.selectExpr("*", "0L AS block")
+            return rows.selectExpr("*", f"0L AS {BLOCK}")
         lefts, rights = "coalesce(_left_lanes, 1)", "coalesce(_right_lanes, 1)"
         start = f"pmod({salt}, {lefts}) * {rights}"
         left_blocks = f"sequence({start}, {start} + {rights} - 1)"
         right_blocks = f"sequence(pmod({salt}, {rights}), {lefts} * {rights} - 1, {rights})"
         return (
             rows.join(self.lanes, F.expr(f"_key = {_hash_of(self.on)}"), "left")
-            .selectExpr("*", f"explode(if({is_right}, {right_blocks}, {left_blocks})) AS block")
+            .selectExpr("*", f"explode(if({is_right}, {right_blocks}, {left_blocks})) AS {BLOCK}")
             .drop("_key", "_left_lanes", "_right_lanes")
         )
 
@@ -98,7 +99,7 @@ def lookup(
         return rows.join(table, keys, how)
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     # The partition id spreads even identical rows, and unlike a random salt it is the same in a retried task.
-    return hot.left(rows, "spark_partition_id()").join(hot.right(table), [*keys, "block"], how).drop("block")
+    return hot.left(rows, "spark_partition_id()").join(hot.right(table), [*keys, BLOCK], how).drop(BLOCK)
 
 
 def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -119,5 +120,5 @@ def match(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int =
     keys = left.selectExpr(*on, "false AS is_right").union(right.selectExpr(*on, "true"))
     hot = HotKeys.find(keys, on, lane_rows, "is_right")
     sides = hot.left(left, _hash_of(left.columns)), hot.right(right, _hash_of(right.columns))
-    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *on, "block") for side in sides)
-    return left.join(right.hint("merge"), [*on, "block"]).drop("block")
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *on, BLOCK) for side in sides)
+    return left.join(right.hint("merge"), [*on, BLOCK]).drop(BLOCK)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack, closing
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +125,7 @@ class DatabaseTarget:
             options["createTableColumnTypes"] = ", ".join(texts)
         rows.write.jdbc(self._url, name, mode, options)
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         for key, value in self._options.items():
@@ -132,7 +133,7 @@ class DatabaseTarget:
         return java.sql.DriverManager.getConnection(self._url, properties)
 
 
-def _declared_columns(connection, name: str) -> dict[str, tuple[str, str]]:
+def _declared_columns(connection: JavaObject, name: str) -> dict[str, tuple[str, str]]:
     """The spelling and SQL type of a table's columns, by lower-case name."""
     with closing(connection.createStatement()) as statement:
         about = statement.executeQuery(f"SELECT * FROM {name} WHERE 1 = 0").getMetaData()

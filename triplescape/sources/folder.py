@@ -1,11 +1,12 @@
 """A folder of Parquet tables as the target of jobs.
 
-    <root>/<table>/<commit>.append/             rows added by a commit
-    <root>/<table>/<commit>.replace/            rows that supersede all earlier ones
-    <root>/<table>/<commit>.replace.<dataset>/  rows that supersede one dataset's earlier ones
-    <root>/_commits/<commit>                    written last; without it the commit's folders are ignored
+    <root>/<table>/commit=<id>.append/             rows that a commit added
+    <root>/<table>/commit=<id>.replace/            rows that supersede all earlier ones
+    <root>/<table>/commit=<id>.replace.<dataset>/  rows that supersede one dataset's earlier ones
+    <root>/_commits/<id>                           written last; without it the commit's folders are ignored
 
-Nothing is overwritten or deleted, so a run that stops halfway harms neither readers nor the next run.
+Nothing is overwritten or deleted, so a run that stops halfway harms neither readers nor the next run. Jobs may
+append or replace different datasets at the same time; a table that is read and rewritten needs a single writer.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,9 @@ from triplescape.sources.target import Append, Replace, Write
 # After this many upserts a table is rewritten in one piece, which keeps reading it cheap.
 UPSERTS_PER_REWRITE = 16
 
+# Stands for the id of a commit that is still to be made, and sorts after all real ones.
+_UNCOMMITTED = "9999999999"
+
 
 class FolderTarget:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -36,12 +39,13 @@ class FolderTarget:
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows. In a table with a key, the latest row of each key."""
-        return _combined(table, self._layers(table) or [table.empty(self.spark)])
+        parts = self._current_parts(table)
+        rows = self._in_force(table, parts)
+        return _latest_per_key(table, rows) if table.key and len(parts) > 1 else rows.drop("commit")
 
     def history(self, table: Table) -> DataFrame:
         """Every row ever committed to the table, superseded ones included."""
-        layers = [self._scan(table, name) for name in self._committed(table)]
-        return reduce(DataFrame.union, layers, table.empty(self.spark))
+        return self._scan(table, self._parts(table)).drop("commit")
 
     def notes(self) -> dict:
         """The notes of the latest commit; empty before the first."""
@@ -49,23 +53,25 @@ class FolderTarget:
         return json.loads((self._log / commits[-1]).read_text()) if commits else {}
 
     def has_commit(self, tag: str) -> bool:
-        return any(commit.partition("-")[2].startswith(f"{tag}-") for commit in self._commits())
+        return any(f"-{tag}-" in commit for commit in self._commits())
 
     def upsert(self, table: Table, rows: DataFrame) -> Write:
         """The write that makes `rows`, one per key, replace the table's rows with the same keys."""
-        if len(self._current(table)) < UPSERTS_PER_REWRITE:
+        parts = self._current_parts(table)
+        if len(parts) < UPSERTS_PER_REWRITE:
             return Append(table, rows)
-        return Replace(table, _combined(table, [*self._layers(table), table.conform(rows)]))
+        newest = table.conform(rows).withColumn("commit", F.lit(_UNCOMMITTED))
+        return Replace(table, _latest_per_key(table, self._in_force(table, parts).unionByName(newest)))
 
     def commit(self, *writes: Write, tag: str = "run", notes: Mapping[str, object] | None = None) -> None:
-        """Write the rows, then publish them together. `tag` (no dots) and `notes` serve restarts."""
+        """Write the rows, then publish them together. A `tag` (no dots) and `notes` help a restart."""
         earlier = self._commits()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
         commit = f"{number:010d}-{tag}-{uuid.uuid4().hex[:12]}"
         for write in writes:
             rows = write.table.conform(write.rows)
             writer = to_folder_names(rows).write.partitionBy("dataset") if write.table.by_dataset else rows.write
-            writer.parquet((self._root / write.table.name / f"{commit}.{_suffix(write)}").path)
+            writer.parquet(self._path(write.table, f"{commit}.{_kind(write)}"))
         draft = self._log / f"_{commit}"
         draft.write_text(json.dumps(dict(notes or {})))
         draft.move_to(self._log / commit)
@@ -73,42 +79,48 @@ class FolderTarget:
     def _commits(self) -> list[str]:
         return [name for name in self._log.names() if name[0].isdigit()]
 
-    def _committed(self, table: Table) -> list[str]:
+    def _parts(self, table: Table) -> list[str]:
+        """`<id>.<kind>` of each of the table's committed folders, oldest first."""
         commits = set(self._commits())
-        return [name for name in (self._root / table.name).names() if name.partition(".")[0] in commits]
-
-    def _current(self, table: Table) -> list[str]:
-        """The committed folders from the last full replacement on."""
-        names = self._committed(table)
-        replacements = [place for place, name in enumerate(names) if name.partition(".")[2] == "replace"]
-        return names[max(replacements, default=0) :]
-
-    def _layers(self, table: Table) -> list[DataFrame]:
-        """The rows still in force, one frame per commit, oldest first."""
-        layers, replaced = [], []
-        for name in reversed(self._current(table)):
-            rows = self._scan(table, name)
-            layers.insert(0, rows.where(~F.col("dataset").isin(replaced)) if replaced else rows)
-            _, replaces_dataset, dataset = name.partition(".replace.")
-            if replaces_dataset:
-                replaced.append(unquote(dataset))
-        return layers
-
-    def _scan(self, table: Table, name: str) -> DataFrame:
-        rows = table.scan(self.spark, (self._root / table.name / name).path)
-        return table.conform(from_folder_names(rows)) if table.by_dataset else rows
-
-
-def _suffix(write: Write) -> str:
+        parts = (name.removeprefix("commit=") for name in (self._root / table.name).names())
+        return [part for part in parts if part.partition(".")[0] in commits]
+
+    def _current_parts(self, table: Table) -> list[str]:
+        """The parts from the last full replacement on."""
+        parts = self._parts(table)
+        replacements = [place for place, part in enumerate(parts) if part.partition(".")[2] == "replace"]
+        return parts[max(replacements, default=0) :]
+
+    def _in_force(self, table: Table, parts: list[str]) -> DataFrame:
+        """The rows of `parts`, less those of datasets that a later part replaces."""
+        pieces = (part.partition(".replace.") for part in parts)
+        last_replaced = {unquote(dataset): commit for commit, replaces, dataset in pieces if replaces}
+        rows = self._scan(table, parts)
+        if not last_replaced:
+            return rows
+        since = F.map_from_arrays(F.lit(list(last_replaced)), F.lit(list(last_replaced.values())))
+        return rows.where(F.col("commit") >= F.coalesce(since[F.col("dataset")], F.lit("")))
+
+    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+        """The rows of `parts`, each with the `commit` it came from."""
+        if not parts:
+            return table.empty(self.spark).withColumn("commit", F.lit(_UNCOMMITTED))
+        reader = self.spark.read.schema(f"{table.columns}, commit string")
+        reader = reader.option("basePath", (self._root / table.name).path)
+        rows = reader.parquet(*(self._path(table, part) for part in parts))
+        return (from_folder_names(rows) if table.by_dataset else rows).select(*table.types, "commit")
+
+    def _path(self, table: Table, part: str) -> str:
+        return (self._root / table.name / f"commit={part}").path
+
+
+def _kind(write: Write) -> str:
     if isinstance(write, Append):
         return "append"
     return "replace" if write.dataset is None else f"replace.{quote(write.dataset, safe='')}"
 
 
-def _combined(table: Table, layers: list[DataFrame]) -> DataFrame:
-    if not table.key or len(layers) == 1:
-        return reduce(DataFrame.union, layers)
-    aged = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
-    values = [name for name in layers[0].columns if name not in table.key]
-    latest = aged.groupBy(*table.key).agg(*(F.max_by(name, "_layer").alias(name) for name in values))
-    return latest.select(*layers[0].columns)
+def _latest_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    number = F.substring_index("commit", "-", 1).cast("bigint")
+    values = [F.max_by(name, number).alias(name) for name in table.types if name not in table.key]
+    return rows.groupBy(*table.key).agg(*values).select(*table.types)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ class Table:
     by_dataset: bool = False
     optional: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def types(self) -> dict[str, str]:
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.columns)}
 
@@ -35,11 +36,13 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in its order and types."""
-        found = dict(rows.dtypes)
-        wanted = {name: kind for name, kind in self.types.items() if name in found or name not in self.optional}
         # Text is never cast, which would keep filters on it from reaching a database.
         return rows.selectExpr(
-            *(f"`{name}`" if kind in ("string", found.get(name)) else f"{kind}(`{name}`) AS `{name}`" for name, kind in wanted.items())
+            *(
+                f"`{name}`" if kind == "string" else f"CAST(`{name}` AS {kind}) AS `{name}`"
+                for name, kind in self.types.items()
+                if name in rows.columns or name not in self.optional
+            )
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:

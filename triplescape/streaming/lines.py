@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,8 +28,9 @@ ENTITY_DEGREES = Table(
 def keep_counting(feed: Feed, target: FolderTarget) -> list[StreamingQuery]:
     """Keep every predicate's number of triples current, and quarantine invalid lines."""
     lines = feed.read(target.spark, TRIPLE_LINES)
+    counts = predicate_counts(parse(lines))
     return [
-        feed.deliver("counts", predicate_counts(parse(lines)), target, lambda rows: [target.upsert(PREDICATE_COUNTS, rows)]),
+        feed.deliver("counts", counts, target, lambda rows: [target.upsert(PREDICATE_COUNTS, rows)]),
         feed.deliver("invalid", invalid_lines(lines), target, lambda rows: [Append(INVALID_LINES, rows)]),
     ]
 
@@ -46,18 +49,24 @@ def keep_numbering(feed: Feed, target: FolderTarget) -> list[StreamingQuery]:
     ends = parse(feed.read(target.spark, TRIPLE_LINES)).select("dataset", "s", "o")
 
     def writes(triples: DataFrame) -> list[Write]:
-        return [target.upsert(ENTITY_DEGREES, _updated_entities(triples, target.read(ENTITY_DEGREES)))]
+        # Read without its key, the table is only scanned, not merged.
+        versions = target.read(replace(ENTITY_DEGREES, key=()))
+        return [target.upsert(ENTITY_DEGREES, _updated_entities(triples, versions))]
 
     return [feed.deliver("entities", ends, target, writes)]
 
 
-def _updated_entities(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The new dictionary rows of the entities that a batch of triples mentions."""
-    key, totals = list(ENTITY_DEGREES.key), [F.sum(name).alias(name) for name in ("out_degree", "in_degree")]
+def _updated_entities(triples: DataFrame, versions: DataFrame) -> DataFrame:
+    """The new rows of the entities that a batch mentions, given any number of earlier `versions` of each."""
+    key, degrees = list(ENTITY_DEGREES.key), ("out_degree", "in_degree")
+    sums = [F.sum(name).alias(name) for name in degrees]
     roles = triples.selectExpr("dataset", "stack(2, s, 1, 0, o, 0, 1) AS (name, out_degree, in_degree)")
-    gains = stored(roles.groupBy(*key).agg(*totals))
-    before = dictionary.join(gains, key, "left_semi")
-    after = stored(before.unionByName(gains, allowMissingColumns=True).groupBy(*key).agg(F.max("id").alias("id"), *totals))
+    gains = stored(roles.groupBy(*key).agg(*sums))
+    # Ids never change and degrees only grow, so the greatest values are the current ones.
+    current = [F.max(name).alias(name) for name in ("id", *degrees)]
+    before = versions.join(gains, key, "left_semi").groupBy(*key).agg(*current)
+    both = before.unionByName(gains, allowMissingColumns=True)
+    after = stored(both.groupBy(*key).agg(F.max("id").alias("id"), *sums))
     newcomers = after.where("id IS NULL").drop("id")
-    first = first_unused_id(dictionary, newcomers.count())
+    first = first_unused_id(versions, newcomers.count())
     return after.where("id IS NOT NULL").unionByName(numbered(newcomers, key).withColumn("id", F.col("id") + first))

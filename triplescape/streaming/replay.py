@@ -14,7 +14,9 @@ from triplescape.streaming.feed import Feed, wait_for
 
 
 @scratch_scope()
-def replay(rows: DataFrame, start: Callable[[Feed], list[StreamingQuery]], runs: int = 2, batches_per_run: int = 2) -> None:
+def replay(
+    rows: DataFrame, start: Callable[[Feed], list[StreamingQuery]], runs: int = 2, batches_per_run: int = 2
+) -> None:
     """Let `rows` arrive as files, shuffled, while the job is started, used up and stopped `runs` times."""
     spark, folder = rows.sparkSession, ScratchFolder(rows.sparkSession)
     waiting, inbox = folder / "waiting", folder / "inbox"
