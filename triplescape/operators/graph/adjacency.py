@@ -13,13 +13,12 @@ from triplescape.runtime.scratch import checkpointed
 from triplescape.runtime.session import min_task_rows, overridden, partitions_for
 from triplescape.runtime.skew import BLOCK, HotKeys
 
-# A loop knows its sizes up front. Re-planning at run time would add a job to every step and make Spark
-# forget how checkpoints are partitioned; size estimates, which multiply with every join, are ignored too.
 _LOOP_SETTINGS = {
+    # A loop knows its sizes. Re-planning would add a job per step and forget how checkpoints are partitioned.
     "spark.sql.adaptive.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+    # These two make the same step cheap to plan and compile again and again.
+    "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.codegen.useIdInClassName": False,
 }
 

@@ -9,7 +9,7 @@ from triplescape.operators.graph.adjacency import adjacency
 from triplescape.operators.graph.structure import both_ways, links
 from triplescape.runtime.scratch import checkpointed
 
-_NARROW_ROW_BYTES = 128
+_NARROW_ROW_BYTES = 32
 
 
 def reach(vertices: DataFrame, edges: DataFrame, precision: int = 10) -> DataFrame:

@@ -29,7 +29,7 @@ def embed(vertices: DataFrame, edges: DataFrame, dimensions: int = 16, steps: in
     sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
     unit = [f"if(length > 0, {axis} / length, sqrt(1 / {dimensions})) AS {axis}" for axis in axes]
-    with adjacency(outward.unionByName(inward)) as graph:
+    with adjacency(outward.unionByName(inward), other_rows=degrees.count() * dimensions // 4) as graph:
         vectors = degrees.select("id", *((uniform(seed, axis, "id") - 0.5).alias(axis) for axis in axes))
         for _ in range(max(steps, 1)):
             summed = graph.send(vectors).groupBy(F.col("dst").alias("id")).agg(*sums)

@@ -14,9 +14,6 @@ MAX_TASK_ROWS = "spark.triplescape.maxRowsPerTask"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long loops would otherwise keep every checkpoint they ever took.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
