@@ -67,6 +67,16 @@ def test_count_flag_and_draw_through_a_database(spark, run):
     assert rows_of(edges) == [(0, "Ada", 1, "Bo"), (0, "Ada", 1, "Bo"), (1, "Bo", 2, "Cy")]
 
 
+def test_a_layout_whose_write_failed_is_not_computed_again(run, target, tmp_path):
+    options = ["--iterations", "2", "--side", "900", "--progress", str(tmp_path / "progress")]
+    (tmp_path / "a file").touch()
+    with pytest.raises(Exception, match="a file"):
+        run("layout", *options, "--target", str(tmp_path / "a file"))
+    run("layout", *options)
+    assert len(list((tmp_path / "progress" / "points").iterdir())) == 1
+    assert (target.read(tables.DRAWN_EDGES).count(), target.read(tables.CANVAS_META).count()) == (4, 0)
+
+
 def test_a_redraw_writes_vertices_edges_and_canvas(spark, run, target, odd_tables):
     run("redraw", "--side", "9000", "--vertices", f"{odd_tables.folder}/vertices.parquet")
     assert rows_of(target.read(DRAWN_VERTICES).where("pinned").select("name", "x")) == [("Ada", 1000), ("Bo", 1080)]

@@ -124,7 +124,7 @@ def test_a_stopped_layout_ends_where_an_unbroken_one_does(spark, tmp_path, tiny_
     with pytest.raises(OtherRunError):
         resumable_layout(points, edges, replace(settings, iterations=4), progress)
     resumed = resumable_layout(points, edges, settings, progress)
-    assert_same_rows(rows_of(resumed), rows_of(lay_out(points, edges, settings).select("id", "x", "y")))
+    assert_same_rows(rows_of(resumed), rows_of(lay_out(points, edges, settings)))
     assert dict(progress.history(SAVED_POINTS).groupBy("iteration").count().collect()) == {1: 30, 2: 30, 3: 30}
 
 

@@ -78,6 +78,7 @@ def _layout(spark: SparkSession, options: argparse.Namespace) -> None:
         side=options.side,
         strict=options.strict,
         replace_dataset=options.dataset if options.replace else None,
+        progress=FolderTarget(spark, options.progress) if options.progress else None,
     )
 
 
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     lay_out.add_argument("--coefficient", type=float, default=COEFFICIENT, help="scales the distance of nodes")
     lay_out.add_argument("--repulsion", choices=REPULSIONS, default="grid")
     lay_out.add_argument("--replace", action="store_true", help="replace the dataset's drawing instead of appending")
+    lay_out.add_argument("--progress", help="a folder to save the layout to at intervals, and to continue from")
 
     refresh = command("redraw", _redraw, "Draw a new release so that known entities keep their id and point.")
     _add_job_options(refresh)

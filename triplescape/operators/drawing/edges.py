@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.functions.columns import finite
+from triplescape.functions.columns import ColumnOrName, as_column, finite
 from triplescape.functions.geometry import SEGMENT, distance, linestring, segment_numbers
 from triplescape.operators.graph.structure import weighted, with_ends
 from triplescape.operators.layout.canvas import placed
@@ -20,13 +20,9 @@ def edge_length() -> Column:
     return distance(*_END_POINTS)
 
 
-def edge_rows(points: DataFrame, edges: DataFrame) -> DataFrame:
-    """The rows that a viewer draws: one per edge between placed `points` (dataset, id, name, size, x, y).
-
-    If the points have a `public_id`, the rows show it in place of the id that the edges use.
-    """
-    shown = F.col("public_id" if "public_id" in points.columns else "id").alias("shown")
-    ends = placed(points).select("id", shown, "dataset", "name", "size", "x", "y")
+def edge_rows(points: DataFrame, edges: DataFrame, shown_id: ColumnOrName = "id") -> DataFrame:
+    """The rows that a viewer draws: one per edge between placed `points` (dataset, id, name, size, x, y)."""
+    ends = placed(points).select("id", as_column(shown_id).alias("shown"), "dataset", "name", "size", "x", "y")
     return with_ends(edges.select("src", "dst"), ends).select(
         F.col("target_dataset").alias("dataset"),
         F.col("source_shown").alias("source_id"),

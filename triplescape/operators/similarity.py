@@ -28,11 +28,12 @@ _RAREST_FIRST = ["holders", "p", "o"]
 _ABOUT_SUBJECT = [*SUBJECT, "size", "spare_as_larger", "spare_as_smaller"]
 
 
-def similar_subjects(triples: DataFrame, threshold: Fraction = Fraction(4, 5), min_facts: int = 5) -> DataFrame:
+def similar_subjects(triples: DataFrame, threshold: float | Fraction = 0.8, min_facts: int = 5) -> DataFrame:
     """All pairs of a dataset's subjects, with `min_facts` distinct (p, o) each, at or above a Jaccard threshold."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
-    top, bottom = threshold.as_integer_ratio()
+    # As the fraction top / bottom, so that a pair exactly at the threshold is never lost to rounding.
+    top, bottom = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
     facts = _shareable_facts(triples, top, bottom, min_facts)
     candidates = stored(_candidates(facts, top, bottom, min_facts))
     own = facts.select("dataset", F.col("s").alias("smaller"), "p", "o")
