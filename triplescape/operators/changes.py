@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import all_of
 from triplescape.operators.triples import TRIPLE
+from triplescape.runtime.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _REQUIRED = ("change_id", "dataset", "op", *TRIPLE, "changed_at", "received_at")
 
@@ -25,6 +32,20 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
     return changes.where(~_is_usable())
 
 
+def without_redeliveries(changes: DataFrame) -> DataFrame:
+    """Each `change_id` once. Works on streams too.
+
+    A stream sends all copies of a change to one task, so tasks first drop the copies they can see themselves.
+    """
+    return changes.mapInArrow(_first_copies, changes.schema).dropDuplicates(["change_id"])
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch["change_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)
+
+
 def base_states(triples: DataFrame) -> DataFrame:
     """The distinct triples of a release as states that any change overrides."""
     never_changed = {"change_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp")}
@@ -53,10 +74,9 @@ def hourly_activity(changes: DataFrame) -> DataFrame:
     late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
     micros = F.unix_micros("changed_at")
     hour_start = F.timestamp_micros(micros - F.pmod(micros, 3_600_000_000))
+    timed = usable_changes(changes).withColumns({"hour_start": hour_start, "late": late})
     return (
-        usable_changes(changes)
-        .select("change_id", "dataset", "op", hour_start.alias("hour_start"), late.alias("late"))
-        .dropDuplicates(["change_id"])
+        without_redeliveries(timed.select("change_id", "dataset", "op", "hour_start", "late"))
         .groupBy("dataset", "hour_start")
         .agg(
             F.count_if(F.col("op") == "add").alias("adds"),

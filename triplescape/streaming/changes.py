@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplescape.operators.catalog import curate
-from triplescape.operators.changes import hourly_activity, ignored_changes, latest_states, usable_changes
+from triplescape.operators.changes import (
+    hourly_activity,
+    ignored_changes,
+    latest_states,
+    usable_changes,
+    without_redeliveries,
+)
 from triplescape.operators.drawing.tiles import touched_tiles
 from triplescape.sources.folder import FolderTarget
 from triplescape.sources.tables import IGNORED_CHANGES, TRIPLE_CHANGES, TRIPLE_STATES, Table
@@ -56,4 +62,4 @@ def watch_tiles(
         )
         return [target.upsert(STALE_TILES, after.withColumn("dataset", F.lit(dataset)))]
 
-    return [feed.deliver("tiles", edits.dropDuplicates(["change_id"]), target, writes)]
+    return [feed.deliver("tiles", without_redeliveries(edits), target, writes)]
