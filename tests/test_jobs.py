@@ -15,6 +15,7 @@ from triplescape.sources.database import DatabaseTarget
 from triplescape.sources.folder import FolderTarget
 from triplescape.sources.target import Append
 from triplescape.sources.text import read_lines
+from triplescape.streaming.lines import PREDICATE_COUNTS
 
 LINES = ["Ada\tknows\tBo", "Ada\tknows\tBo", "Bo\tit's\tCy", "Ada\tborn\t1815", "too\tshort"]
 
@@ -77,14 +78,29 @@ def test_a_layout_whose_write_failed_is_not_computed_again(run, target, tmp_path
     assert (target.read(tables.DRAWN_EDGES).count(), target.read(tables.CANVAS_META).count()) == (4, 0)
 
 
-def test_a_redraw_writes_vertices_edges_and_canvas(spark, run, target, odd_tables):
-    run("redraw", "--side", "9000", "--vertices", f"{odd_tables.folder}/vertices.parquet")
+def test_a_redraw_keeps_the_points_of_the_published_drawing(run, target):
+    with pytest.raises(SystemExit, match="no earlier drawing"):
+        run("redraw", "--side", "9000")
+    published = ("d", 4, 5, "Ada", "Bo", 10.0, 10.0, "", "LINESTRING(1000 1000,1080 1000)")
+    older_run = ("d", 5, 4, "Ada", "Cy", 10.0, 10.0, "", "LINESTRING(1 1,2 2)")
+    append(target, tables.DRAWN_EDGES, published, published, older_run)
+    run("redraw", "--side", "9000")
     assert rows_of(target.read(DRAWN_VERTICES).where("pinned").select("name", "x")) == [("Ada", 1000), ("Bo", 1080)]
     assert rows_of(target.read(tables.CANVAS_META)) == [("d", 9000, 9000)]
     positions = [row.position for row in target.read(tables.DRAWN_EDGES).collect()]
     assert len(positions) == 4 and positions.count("LINESTRING(1000.0 1000.0,1080.0 1000.0)") == 2
 
 
+def test_triple_files_are_counted_as_they_arrive(target, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    folders = [f"--{name}={tmp_path / name}" for name in ("inbox", "target", "progress")]
+    for name, text in (("first.tsv", "\r\n".join(LINES)), ("second.tsv", LINES[0])):
+        (tmp_path / "inbox" / name).write_text(text)
+        main(["stream", "counts", "--dataset", "d", *folders])
+    assert rows_of(target.read(PREDICATE_COUNTS)) == [("d", "born", 1), ("d", "it's", 1), ("d", "knows", 3)]
+    assert rows_of(target.read(tables.INVALID_LINES).select("line")) == [("too\tshort",)]
+
+
 def test_a_ready_made_query_writes_its_result(spark, odd_tables, tmp_path):
     main(["query", "canvas_plan", "--tables", odd_tables.folder, "--output", str(tmp_path / "plan")])
     expected = ready_made_queries()["canvas_plan"](spark, odd_tables.folder)

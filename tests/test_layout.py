@@ -35,12 +35,13 @@ def by_id(rows, *columns):
 
 @pytest.fixture(scope="module")
 def crowd():
-    """Scattered points, tight clusters, a stack on one point, two that just touch, and some off the canvas."""
+    """Scattered points, tight clusters, a stack on one point, two that just touch, giants and strays."""
     draw = np.random.default_rng(0)
     spots = [draw.uniform(0, SIDE, (400, 2)), draw.uniform(-9 * SIDE, 9 * SIDE, (10, 2))]
     spots += [draw.normal(draw.uniform(0, SIDE, 2), spread, (200, 2)) for spread in (30, 300, 3000)]
     points = np.column_stack([draw.uniform(5, 40, 1010), np.concatenate(spots)])
-    return np.concatenate([points, [[10, 5e4, 5e4]] * 300, [[10, 0, 0], [15, 30, 40]]])
+    touching, giants = [[10, 0, 0], [15, 30, 40]], [[900, 9, 9], [7000, 6e4, 0]]
+    return np.concatenate([points, [[10, 5e4, 5e4]] * 300, touching, giants])
 
 
 @pytest.mark.parametrize(

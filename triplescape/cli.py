@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.jobs.count import count_predicates, recount_predicates
-from triplescape.jobs.draw import DRAWN_VERTICES, draw, redraw
+from triplescape.jobs.draw import draw, redraw
+from triplescape.operators.drawing.edges import published_vertices
 from triplescape.operators.layout.canvas import COEFFICIENT
 from triplescape.operators.layout.force_directed import LayoutSettings
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
 from triplescape.plans import curation, drawing, entities, graph, layout, learning, loading, ranking, releases, streams
-from triplescape.runtime.scratch import scratch_scope
+from triplescape.runtime.scratch import scratch_scope, stored
 from triplescape.runtime.session import build_session
 from triplescape.sources.database import DatabaseTarget
 from triplescape.sources.folder import FolderTarget
-from triplescape.sources.tables import PREDICATE_CATALOG, VERTICES
+from triplescape.sources.tables import DRAWN_EDGES, PREDICATE_CATALOG, VERTICES
 from triplescape.sources.target import Target
 from triplescape.sources.text import read_lines
 from triplescape.streaming import changes, lines
@@ -82,6 +83,7 @@ def _layout(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+@scratch_scope()
 def _redraw(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.dataset is None:
         raise SystemExit("redraw needs --dataset")
@@ -89,13 +91,15 @@ def _redraw(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.vertices:
         earlier = VERTICES.scan(spark, options.vertices)
     else:
-        earlier = target.read(DRAWN_VERTICES).where(F.col("dataset") == options.dataset)
+        earlier = stored(published_vertices(target.read(DRAWN_EDGES).where(F.col("dataset") == options.dataset)))
+    if earlier.isEmpty():
+        raise SystemExit(f"there is no earlier drawing of {options.dataset}; run layout first")
     catalog = _catalog(spark, options, target)
     redraw(options.dataset, triple_lines, catalog, earlier, options.side, target, options.seed, options.strict)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    feed = Feed(options.inbox, options.progress, options.files_per_batch, options.interval)
+    feed = Feed(options.inbox, options.progress, options.files_per_batch, options.interval, options.dataset)
     wait_for(STREAMS[options.job](feed, FolderTarget(spark, options.target)))
 
 
@@ -148,11 +152,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_options(refresh)
     _add_drawing_options(refresh)
     refresh.add_argument("--side", type=int, required=True, help="the canvas side of the earlier drawing")
-    refresh.add_argument("--vertices", help="Parquet table of the earlier vertices; default: the target's")
+    refresh.add_argument("--vertices", help="Parquet table of the earlier vertices; default: those of the drawing")
 
-    stream = command("stream", _stream, "Keep a table current while Parquet files of lines or edits arrive.")
+    stream = command("stream", _stream, "Keep a table current while files of lines or edits arrive.")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder that files arrive in")
+    stream.add_argument("--dataset", help="the files are triple files of this dataset; default: they are Parquet")
     stream.add_argument("--target", required=True, help="the folder of result tables")
     stream.add_argument("--progress", required=True, help="the folder that a restart continues from")
     stream.add_argument("--files-per-batch", type=int)

@@ -9,6 +9,7 @@ from triplescape.functions.columns import ColumnOrName, as_column, finite
 from triplescape.functions.geometry import SEGMENT, distance, linestring, segment_numbers
 from triplescape.operators.graph.structure import weighted, with_ends
 from triplescape.operators.layout.canvas import placed
+from triplescape.operators.numbering import top_rows
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
@@ -83,3 +84,12 @@ def node_list(drawn: DataFrame) -> DataFrame:
     """The distinct ends of published edges, each with its `degree`."""
     ends = edge_ends(segments(drawn))
     return ends.groupBy(*ends.columns).agg(F.count("*").alias("degree"))
+
+
+def published_vertices(drawn: DataFrame) -> DataFrame:
+    """One dataset's drawing as vertices (id, name, size, x, y). Where reruns clash, the most used end wins."""
+    nodes = node_list(drawn).withColumnRenamed("label", "name")
+    columns = ["id", "name", "size", "x", "y"]
+    for unique in ("name", "id"):
+        nodes = top_rows(nodes, 1, order=[F.desc("degree"), *columns], within=[unique])
+    return nodes.select(*columns)

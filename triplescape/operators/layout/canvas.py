@@ -17,7 +17,7 @@ from triplescape.runtime.skew import lookup
 
 COEFFICIENT = 0.3
 
-MEASURES = ("graph", "vertex_count", "widest", "width", "height", "k")
+MEASURES = ("graph", "vertex_count", "widest", "usual_widest", "width", "height", "k")
 
 
 def placed(vertices: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def on_canvas(
 ) -> DataFrame:
     """Add the `MEASURES` that the forces need to sized vertices. With `by`, each value is its own graph.
 
-    They are the graph's smallest id, its vertex count and widest node, its canvas and the ideal distance k.
-    The width defaults to one that suits the vertex count, and the height to the width. A vertex that stands
-    for several may bring their number as `mass`; otherwise it is 1.
+    They are the graph's smallest id and vertex count, the sizes that all and that 99% of its nodes stay within,
+    its canvas, and the ideal distance k. The width defaults to one that suits the vertex count, and the height
+    to the width. A vertex that stands for several may bring their number as `mass`; otherwise it is 1.
     """
     if any(value is not None and not value > 0 for value in (width, height, coefficient)):
         raise ValueError("width, height and coefficient must be positive")
@@ -44,7 +44,12 @@ def on_canvas(
     vertices = vertices.withColumns({"mass": mass, "_group": F.struct(*by) if by else F.lit(0)})
     measures = (
         vertices.groupBy("_group")
-        .agg(F.min("id").alias("graph"), F.count("*").alias("vertex_count"), F.max(F.abs("size")).alias("widest"))
+        .agg(
+            F.min("id").alias("graph"),
+            F.count("*").alias("vertex_count"),
+            F.max(F.abs("size")).alias("widest"),
+            F.percentile_approx(F.abs("size"), 0.99, 1000).alias("usual_widest"),
+        )
         .withColumn("width", canvas_side("vertex_count") if width is None else F.lit(width))
         .withColumn("height", F.col("width") if height is None else F.lit(height))
         .withColumn("k", ideal_distance("width", "height", "vertex_count", coefficient))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import seeded_hash
@@ -17,13 +17,28 @@ from triplescape.runtime.scratch import stored
 from triplescape.runtime.session import shuffle_partitions
 from triplescape.runtime.skew import lookup
 
-ENTITY = ["dataset", "name"]
 FOLDS = 10
 _SMOOTHING = 0.3
 
 
-def _fold() -> Column:
-    return F.pmod(seeded_hash(0, "fold", "name"), FOLDS).cast("int")
+def describe_subjects(triples: DataFrame) -> DataFrame:
+    """(dataset, name, label, fold, features) for every subject with a fact other than its class.
+
+    The features are the predicates that leave or reach it: at most two per word of the vocabulary.
+    """
+    roles = triples.withColumn("gives_class", F.col("p") == CLASS_PREDICATE).selectExpr(
+        "*", "stack(2, s, true, '>', o, false, '<') AS (name, is_subject, direction)"
+    )
+    return (
+        roles.groupBy("dataset", "name")
+        .agg(
+            F.expr("min(o) FILTER (WHERE is_subject AND gives_class) AS label"),
+            F.expr("bool_or(is_subject AND NOT gives_class) AS has_facts"),
+            F.expr("sort_array(collect_set(direction || p) FILTER (WHERE NOT gives_class)) AS features"),
+        )
+        .where("has_facts")
+        .select("dataset", "name", "label", F.pmod(seeded_hash(0, "fold", "name"), FOLDS).alias("fold"), "features")
+    )
 
 
 @dataclass(frozen=True)
@@ -37,15 +52,15 @@ class ClassModel:
     evidence: DataFrame
 
     @classmethod
-    def fit(cls, features: DataFrame, labels: DataFrame) -> ClassModel:
-        vocabulary = features.select("feature").distinct().count()
-        counts = stored(_count_for_other_folds(features.join(labels, ENTITY), "feature", "label"))
-        totals = counts.groupBy("fold", "label").agg(F.sum("count").alias("total"))
-        unseen = F.ln(_SMOOTHING / (F.col("total") + _SMOOTHING * vocabulary))
-        classes = _count_for_other_folds(labels, "label").join(totals, ["fold", "label"])
+    def fit(cls, subjects: DataFrame) -> ClassModel:
+        occurrences = subjects.select("fold", "label", F.explode("features").alias("feature"))
+        vocabulary = occurrences.select("feature").distinct().count()
+        sightings = _sum_over_other_folds(occurrences, ["label", "feature"], count=F.lit(1))
+        sizes = _sum_over_other_folds(subjects, ["label"], members=F.lit(1), features=F.size("features"))
+        unseen = F.ln(_SMOOTHING / (F.col("features") + _SMOOTHING * vocabulary))
         return cls(
-            classes.select("fold", "label", F.ln("count").alias("prior"), unseen.alias("unseen")),
-            counts.select("fold", "feature", "label", F.ln(1 + F.col("count") / _SMOOTHING).alias("bonus")),
+            sizes.select("fold", "label", F.ln("members").alias("prior"), unseen.alias("unseen")),
+            sightings.select("fold", "feature", "label", F.ln(1 + F.col("count") / _SMOOTHING).alias("bonus")),
         )
 
     def save(self, path: str) -> None:
@@ -56,60 +71,50 @@ class ClassModel:
     def load(cls, spark: SparkSession, path: str) -> ClassModel:
         return cls(spark.read.parquet(f"{path}/classes"), spark.read.parquet(f"{path}/evidence"))
 
-    def predict(self, features: DataFrame) -> DataFrame:
-        """(dataset, name, predicted): the best class that has met a feature of it, else the commonest."""
-        # With an entity's features together, its scores for all classes are summed without a shuffle.
-        together = features.repartition(shuffle_partitions(features.sparkSession), *ENTITY)
-        features = together.withColumn("fold", _fold())
-        evidence = stored(lookup(self.evidence, self.classes, ["fold", "label"]))
+    def predict(self, subjects: DataFrame) -> DataFrame:
+        """Add `predicted`: the best class among those that have met one of the features, else the commonest.
+
+        Many entities have the same features, and each such `profile` is scored only once.
+        """
+        subjects = subjects.withColumn("profile", F.xxhash64("fold", "features"))
+        profiles = subjects.select("profile", "fold", "features").distinct()
+        # With a profile's rows together, its scores for all classes are summed without another shuffle.
+        features = profiles.repartition(shuffle_partitions(subjects.sparkSession), "profile").selectExpr(
+            "profile", "fold", "size(features) AS feature_count", "explode(features) AS feature"
+        )
         best = (
-            lookup(features, evidence, ["fold", "feature"])
-            .groupBy(*ENTITY, "label")
+            lookup(features, stored(self.evidence.join(self.classes, ["fold", "label"])), ["fold", "feature"])
+            .groupBy("profile", "label")
             .agg(F.expr("max(prior + feature_count * unseen) + sum(bonus) AS score"))
-            .groupBy(*ENTITY)
+            .groupBy("profile")
             .agg(_best_label("score").alias("best"))
         )
         commonest = self.classes.groupBy("fold").agg(_best_label("prior").alias("commonest"))
-        guessed = lookup(features.select(*ENTITY, "fold").distinct(), commonest, "fold", "left")
-        return guessed.join(best, ENTITY, "left").select(*ENTITY, F.coalesce("best", "commonest").alias("predicted"))
+        guessed = lookup(lookup(subjects, commonest, "fold", "left"), stored(best), "profile", "left", like=subjects)
+        return guessed.withColumn("predicted", F.coalesce("best", "commonest")).drop("profile", "best", "commonest")
 
 
 def _best_label(score: str) -> Column:
-    return F.min(F.struct(F.expr(f"-bround({score}, 9)"), "label"))["label"]
-
+    """The label with the top score. Scores are rounded, so that the order of summing cannot decide a tie."""
+    return F.min(F.struct(F.expr(f"-rint(({score}) * 1e9)"), "label"))["label"]
 
-def _count_for_other_folds(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per `fold` and key, the number of rows whose name lies in any other fold."""
-    own = rows.groupBy(_fold().alias("own"), *keys).count()
-    others = own.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), own))"))
-    return others.groupBy("fold", *keys).agg(F.sum("count").alias("count"))
 
-
-def entity_features(triples: DataFrame) -> DataFrame:
-    """Per entity, one `feature` for each predicate that leaves or reaches it, and their `feature_count`."""
-    facts = triples.where(F.col("p") != CLASS_PREDICATE)
-    roles = facts.selectExpr("dataset", "stack(2, s, '>' || p, o, '<' || p) AS (name, feature)").distinct()
-    return roles.withColumn("feature_count", F.count("*").over(Window.partitionBy(*ENTITY)))
+def _sum_over_other_folds(rows: DataFrame, keys: list[str], **amounts: Column) -> DataFrame:
+    """Per `fold` and key, the sums of `amounts` over the labelled rows of all other folds."""
+    labelled = rows.where("label IS NOT NULL")
+    own = labelled.groupBy("fold", *keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    others = own.withColumn("fold", F.expr(f"explode(array_remove(sequence(0L, {FOLDS - 1}), fold))"))
+    return others.groupBy("fold", *keys).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def predict_classes(triples: DataFrame, model_path: str) -> DataFrame:
-    """(dataset, name, label, predicted) for every subject with a fact other than its class.
-
-    The model is saved to the new folder `model_path` and predicts as loaded from there.
-    """
-    gives_class = F.col("p") == CLASS_PREDICATE
-    subjects = stored(
-        triples.groupBy("dataset", F.col("s").alias("name"))
-        .agg(F.min(F.when(gives_class, F.col("o"))).alias("label"), F.bool_or(~gives_class).alias("has_facts"))
-        .where("has_facts")
-        .drop("has_facts")
-    )
-    features = stored(entity_features(triples).join(subjects, ENTITY, "left_semi"))
-    ClassModel.fit(features, subjects.where("label IS NOT NULL")).save(model_path)
-    predictions = ClassModel.load(triples.sparkSession, model_path).predict(features)
+    """(dataset, name, label, predicted). The model is saved to the new folder `model_path` and used from there."""
+    subjects = stored(describe_subjects(triples))
+    ClassModel.fit(subjects).save(model_path)
+    predictions = ClassModel.load(triples.sparkSession, model_path).predict(subjects)
     # Only needed if one fold holds all the labelled names, which leaves its model empty.
-    any_label = subjects.agg(F.min("label")).first()[0]
-    return stored(subjects.join(predictions, ENTITY).withColumn("predicted", F.coalesce("predicted", F.lit(any_label))))
+    any_label = F.lit(subjects.agg(F.min("label")).first()[0])
+    return predictions.select("dataset", "name", "label", F.coalesce("predicted", any_label).alias("predicted"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from triplescape.runtime.scratch import ScratchFolder, scratch_scope
 from triplescape.runtime.session import overridden
 from triplescape.sources.folder import FolderTarget
-from triplescape.sources.tables import Table
+from triplescape.sources.tables import TRIPLE_LINES, Table
 from triplescape.sources.target import Write
+from triplescape.sources.text import stream_lines
 
 # Edits count however late they come, so no watermark may evict state. It is kept on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -25,19 +26,27 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files arriving in `inbox`, with the folder where streams keep their `progress` through them.
+    """Files arriving in `inbox`, with the folder where streams keep their `progress` through them.
 
-    With an `interval`, such as "1 minute", streams run until stopped. Without, they end once they caught up.
+    They are Parquet files, or plain triple files of the dataset named by `text_of`. With an `interval`, such as
+    "1 minute", streams run until stopped. Without, they end once they have caught up.
     """
 
     inbox: str
     progress: str
     files_per_batch: int | None = None
     interval: str | None = None
+    text_of: str | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(table.columns).options(**limit).parquet(self.inbox, recursiveFileLookup=True)
+        reader = spark.readStream
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.text_of is None:
+            return reader.schema(table.columns).parquet(self.inbox, recursiveFileLookup=True)
+        if table != TRIPLE_LINES:
+            raise ValueError(f"text files cannot hold {table.name}")
+        return stream_lines(reader, self.inbox, self.text_of)
 
     def deliver(
         self, name: str, stream: DataFrame, target: FolderTarget, writes: Callable[[DataFrame], Sequence[Write]]
