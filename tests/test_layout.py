@@ -14,7 +14,7 @@ from triplescape.operators.layout.canvas import on_canvas, scattered
 from triplescape.operators.layout.force_directed import LayoutSettings, lay_out
 from triplescape.operators.layout.forces import with_attraction, with_repulsion
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
-from triplescape.runtime.session import overridden
+from triplescape.runtime.session import MIN_TASK_ROWS, overridden
 from triplescape.sources.folder import FolderTarget
 
 SIDE = 100_000
@@ -48,9 +48,9 @@ def crowd():
     ("repulsion", "radius", "error"),
     [
         (ExactRepulsion(), math.inf, 1e-12),
-        (ExactRepulsion(block_rows=150), math.inf, 1e-12),
-        (CutoffRepulsion(radius=3, block_rows=50), 3, 1e-12),
-        (GridRepulsion.accurate(block_rows=150), math.inf, 0.01),
+        (ExactRepulsion(sources_per_block=150), math.inf, 1e-12),
+        (CutoffRepulsion(radius=3, sources_per_block=50), 3, 1e-12),
+        (GridRepulsion.accurate(sources_per_block=150), math.inf, 0.01),
         (GridRepulsion(), math.inf, 0.1),
     ],
     ids=["exact", "exact in blocks", "cutoff", "accurate grid", "fast grid"],
@@ -58,7 +58,7 @@ def crowd():
 def test_repulsion_matches_the_sum_over_all_pairs(spark, crowd, repulsion, radius, error):
     k = 0.3 * SIDE / math.sqrt(len(crowd))
     expected, lengths = brute_force.pushes(crowd, k, radius * k)
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97, MIN_TASK_ROWS: 400}):
         forces = by_id(with_repulsion(points_frame(spark, crowd, SIDE), repulsion), "fx", "fy")
     assert np.all(np.linalg.norm(forces - expected, axis=1) <= error * lengths)
 

@@ -17,6 +17,8 @@ _LOOP_SETTINGS = {
     # A loop knows its sizes. Re-planning would add a job per step and forget how checkpoints are partitioned.
     "spark.sql.adaptive.enabled": False,
     "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+    # Every step ends in a checkpoint or a table, so its shuffle files need not pile up on the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     # These two make the same step cheap to plan and compile again and again.
     "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.codegen.useIdInClassName": False,
@@ -37,7 +39,7 @@ class Adjacency:
         self._hubs = self._find_hubs(edges, self._keys)
         if self._hubs:
             edges, self._keys = self._hubs.left(edges, salt="xxhash64(dst)"), [*self._keys, BLOCK]
-        self.edges = checkpointed(edges.repartition(partitions, *self._keys)).persist()
+        self.edges = checkpointed(edges.repartition(partitions, *self._keys).sortWithinPartitions("src")).persist()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge whose source is in `values` (one row per `id`), with that row's other columns."""

@@ -37,22 +37,24 @@ class HotKeys:
     lanes: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, on: Sequence[str], lane_rows: int, is_right: str = "false") -> HotKeys:
-        """Find the keys with more than `lane_rows` rows on a side; the expression `is_right` tells the sides apart.
+    def find(
+        cls, rows: DataFrame, on: Sequence[str], left_rows: int, right_rows: int = 1, is_right: str = "false"
+    ) -> HotKeys:
+        """Find the keys with more rows on a side than its lanes take. The expression `is_right` tells the sides apart.
 
         The list is broadcast, so lanes are widened until it has at most `MAX_HOT_KEYS` entries.
         """
-        sizes = rows.groupBy(F.expr(_hash_of(on))).agg(
-            F.expr(f"count_if(NOT {is_right}) AS lefts"), F.expr(f"count_if({is_right}) AS rights")
+        needs = rows.groupBy(F.expr(f"{_hash_of(on)} AS _key")).agg(
+            F.expr(f"greatest(ceil(count_if(NOT {is_right}) / {left_rows}), 1) AS _left_lanes"),
+            F.expr(f"greatest(ceil(count_if({is_right}) / {right_rows}), 1) AS _right_lanes"),
         )
-        while len(hot := sizes.where(f"greatest(lefts, rights) > {lane_rows}").take(MAX_HOT_KEYS + 1)) > MAX_HOT_KEYS:
-            lane_rows *= 4
+        hot = needs.where("_left_lanes > 1 OR _right_lanes > 1").take(MAX_HOT_KEYS + 1)
+        if len(hot) > MAX_HOT_KEYS:
+            return cls.find(rows, on, 4 * left_rows, 4 * right_rows, is_right)
         if not hot:
             return cls(on)
-        keys, *sides = zip(*hot, strict=True)
-        left, right = ([max(1, math.ceil(count / lane_rows)) for count in side] for side in sides)
-        lanes = pa.table({"_key": keys, "_left_lanes": left, "_right_lanes": right})
-        return cls(on, F.broadcast(rows.sparkSession.createDataFrame(lanes)))
+        lanes = rows.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in hot]))
+        return cls(on, F.broadcast(lanes))
 
     def __bool__(self) -> bool:
         return self.lanes is not None
@@ -118,7 +120,7 @@ def match(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int =
     The work for a key is the product of its two sides, so keys count as hot much earlier than in `lookup`.
     """
     keys = left.selectExpr(*on, "false AS is_right").union(right.selectExpr(*on, "true"))
-    hot = HotKeys.find(keys, on, lane_rows, "is_right")
+    hot = HotKeys.find(keys, on, lane_rows, lane_rows, "is_right")
     sides = hot.left(left, _hash_of(left.columns)), hot.right(right, _hash_of(right.columns))
     left, right = (side.repartition(shuffle_partitions(side.sparkSession), *on, BLOCK) for side in sides)
     return left.join(right.hint("merge"), [*on, BLOCK]).drop(BLOCK)
