@@ -13,6 +13,7 @@ from triplescape.operators.drawing.audit import crossing_shares
 from triplescape.operators.drawing.bundling import bundle_edges
 from triplescape.operators.drawing.edges import segments
 from triplescape.operators.drawing.proximity import nearest, overlaps
+from triplescape.operators.drawing.tiles import tiled_edges
 from triplescape.operators.layout.overlap_removal import remove_overlaps
 
 NODES = "id bigint, size double, x double, y double"
@@ -69,6 +70,12 @@ def test_positions_read_back_exactly(spark):
     assert rows_of(segments(written).select(*SEGMENT)) == sorted(lines)
 
 
+def test_a_line_to_a_very_distant_point_touches_the_same_tiles_either_way(spark):
+    canvas = frame(spark, "dataset string, width bigint, height bigint", [("d", 400, 400)])
+    tiled = tiled_edges(drawing(spark, [(10, 10, 1e30, 2e30), (1e30, 2e30, 10, 10)]), canvas, tiles=4)
+    assert rows_of(tiled.select("tile_x", "tile_y")) == sorted([(0, 0), (0, 1), (1, 1), (1, 2), (1, 3), (2, 3)] * 2)
+
+
 def test_crossings_are_exact_for_few_lines_and_close_for_many(spark):
     draw = random.Random(0)
     lines = list({(draw.randrange(5), draw.randrange(9), draw.randrange(5, 9), draw.randrange(9)) for _ in range(900)})

@@ -48,6 +48,12 @@ def cell_index(coordinate: ColumnOrName, cell_side: Column | float) -> Column:
     return clamp(F.floor(as_column(coordinate) / cell_side), -_OUTERMOST_CELL, _OUTERMOST_CELL)
 
 
+def turned_unless(condition: ColumnOrName, x1: str, y1: str, x2: str, y2: str) -> list[Column]:
+    """The coordinates of two points, with the points swapped in rows that do not meet the condition."""
+    swaps = ((x1, x2), (y1, y2), (x2, x1), (y2, y1))
+    return [F.when(as_column(condition), F.col(kept)).otherwise(F.col(swapped)) for kept, swapped in swaps]
+
+
 def segment_within(left: Column, bottom: Column, right: Column, top: Column) -> Column:
     """Whether both ends of the row's `SEGMENT` lie in the box, borders included."""
     return (

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.functions.geometry import SEGMENT, cell_index, distance, linestring
+from triplescape.functions.geometry import SEGMENT, cell_index, distance, linestring, turned_unless
 from triplescape.operators.drawing.edges import with_segments
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
@@ -29,7 +29,7 @@ def bundle_edges(drawn: DataFrame, long_share: float = 0.25, min_lines: int = 3)
     is_long = F.coalesce((F.col("length") >= F.col("bar")) & (F.col("length") > 0), F.lit(False))
     trunks = (
         rows.where(is_long)
-        .select("dataset", "corridor", *_in_corridor_order(*SEGMENT))
+        .select("dataset", "corridor", *turned_unless("forward", *SEGMENT))
         .toDF("dataset", "corridor", *SEGMENT)
         .distinct()
         .groupBy("dataset", "corridor")
@@ -37,7 +37,7 @@ def bundle_edges(drawn: DataFrame, long_share: float = 0.25, min_lines: int = 3)
         .where(F.col("lines") >= min_lines)
         .withColumns({"bundle": F.xxhash64("dataset", "corridor"), "is_long": F.lit(True)})
     )
-    from_x, from_y, to_x, to_y = _in_corridor_order(*(f"trunk_{name}" for name in SEGMENT))
+    from_x, from_y, to_x, to_y = turned_unless("forward", *(f"trunk_{name}" for name in SEGMENT))
     joints = [
         near + _FAN * (far - near)
         for near, far in ((from_x, to_x), (from_y, to_y), (to_x, from_x), (to_y, from_y))
@@ -56,9 +56,3 @@ def _with_corridor(rows: DataFrame) -> DataFrame:
     low, high = F.least(first, second), F.greatest(first, second)
     corridor = F.struct(scale.alias("scale"), low.alias("low"), high.alias("high"))
     return rows.withColumns({"corridor": corridor, "forward": first <= second})
-
-
-def _in_corridor_order(x1: str, y1: str, x2: str, y2: str) -> list[Column]:
-    """The two points, swapped in rows that do not run forward."""
-    swaps = ((x1, x2), (y1, y2), (x2, x1), (y2, y1))
-    return [F.when(F.col("forward"), F.col(kept)).otherwise(F.col(swapped)) for kept, swapped in swaps]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import clamp, finite
-from triplescape.functions.geometry import segment_meets, segment_within, tile_index
+from triplescape.functions.geometry import SEGMENT, segment_meets, segment_within, tile_index, turned_unless
 from triplescape.operators.drawing.edges import edge_length, segments
 from triplescape.operators.graph.structure import with_ends
 from triplescape.operators.layout.canvas import placed
@@ -26,7 +26,10 @@ def canvas_extents(canvases: DataFrame) -> DataFrame:
 
 def _segments_on_canvas(drawn: DataFrame, canvases: DataFrame) -> DataFrame:
     extents = canvas_extents(canvases).where("width > 0 AND height > 0")
-    return lookup(segments(drawn), extents.selectExpr("dataset", "double(width)", "double(height)"), "dataset")
+    # Crossings are measured from a segment's first end, and would lose all digits if that lay far off the canvas.
+    outward = F.expr("abs(x1) + abs(y1) <= abs(x2) + abs(y2)")
+    turned = segments(drawn).withColumns(dict(zip(SEGMENT, turned_unless(outward, *SEGMENT), strict=True)))
+    return lookup(turned, extents.selectExpr("dataset", "double(width)", "double(height)"), "dataset")
 
 
 def edges_in_view(

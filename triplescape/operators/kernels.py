@@ -98,9 +98,9 @@ def _pushes(probes: Columns, on: np.ndarray, sources: Columns, by: np.ndarray, f
     """The sums over the last axis of the pushes `by` those sources `on` those probes, for x and for y."""
     dx, dy = (probes[axis][on] - sources[axis][by] for axis in "xy")
     distance = np.sqrt(dx * dx + dy * dy)
-    gap = distance - (2 * probes["size"][on] + 2 * sources["size"][by])
-    gap[gap == 0] = TOUCHING_GAP
-    strength = np.divide(sources["weight"][by] * filled, np.square(gap, out=gap), out=gap)
+    squared_gap = np.square(distance - (2 * probes["size"][on] + 2 * sources["size"][by]))
+    squared_gap[squared_gap == 0] = TOUCHING_GAP**2
+    strength = sources["weight"][by] * filled / squared_gap
     if "reach" in probes:
         strength *= distance <= probes["reach"][on]
     if "below_x" in probes:
