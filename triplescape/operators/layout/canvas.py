@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from triplescape.functions.canvas import canvas_side, ideal_distance
 from triplescape.functions.columns import finite, uniform
-from triplescape.operators.graph.structure import links
+from triplescape.operators.graph.structure import both_ways, links
 from triplescape.operators.graph.traversal import waves
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
@@ -80,7 +80,9 @@ def among_neighbours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Placing spreads in waves from the vertices that had a point (wave 0). Those it never reaches get nulls.
     """
-    seeds = vertices.where(finite("x", "y")).select("id", "x", "y")
-    simple = links(vertices, edges)
-    reached = waves(simple, seeds, [F.avg("x").alias("x"), F.avg("y").alias("y")])
+    has_point = finite("x", "y")
+    unplaced = vertices.where(~has_point).selectExpr("id AS dst")
+    to_unplaced = stored(lookup(both_ways(edges.select("src", "dst")), unplaced, "dst", "left_semi"))
+    seeds = vertices.where(has_point).select("id", "x", "y")
+    reached = waves(links(vertices, to_unplaced), seeds, [F.avg("x").alias("x"), F.avg("y").alias("y")])
     return vertices.select("id").join(reached, "id", "left")

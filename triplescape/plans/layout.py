@@ -9,7 +9,7 @@ from triplescape.jobs.resumable import SAVED_POINTS, resumable_layout
 from triplescape.operators.graph.structure import among
 from triplescape.operators.layout import multilevel, overlap_removal
 from triplescape.operators.layout.canvas import among_neighbours, on_canvas, placed, scattered
-from triplescape.operators.layout.force_directed import LayoutSettings, lay_out, lay_out_edges
+from triplescape.operators.layout.force_directed import LayoutSettings, lay_out_edges, lay_out_from
 from triplescape.operators.layout.forces import with_all_forces, with_attraction, with_repulsion
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
 from triplescape.plans.inputs import (
@@ -118,7 +118,8 @@ def multilevel_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def force_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Lay out every excerpt from its own start points, with exact repulsion."""
-    return lay_out(*_excerpts(spark, folder), EXCERPT).select("id", "excerpt_id", "name", "size", "x", "y")
+    vertices, edges = EXCERPT_VERTICES.read(spark, folder), EXCERPT_EDGES.read(spark, folder)
+    return lay_out_from(vertices, edges, EXCERPT, by=["excerpt_id"])
 
 
 EXCERPT_LAYOUT_SQL = f"""
@@ -143,8 +144,7 @@ EXCERPT_LAYOUT_HISTORY_SQL = f"WITH {_EXCERPT_START_CTE}, {_moves_cte(5)} " + "
 
 def cutoff_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Continue the stored layout for three iterations, with repulsion limited to nearby vertices."""
-    vertices, edges = stored_graph(spark, folder)
-    return lay_out(on_canvas(placed(vertices), STORED_SIDE), edges, NEARBY_ONLY).select("id", "x", "y")
+    return lay_out_from(*stored_graph(spark, folder), NEARBY_ONLY, STORED_SIDE).select("id", "x", "y")
 
 
 CUTOFF_LAYOUT_SQL = f"WITH {_STORED_START_CTE}, {_moves_cte(3, 'r <= 2 * k')} SELECT id, x, y FROM at_3"

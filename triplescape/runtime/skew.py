@@ -99,6 +99,7 @@ def lookup(
     hot = _estimate_hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, keys, how)
+    # Equal keys hash alike only if their types are equal too.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     # The partition id spreads even identical rows, and unlike a random salt it is the same in a retried task.
     return hot.left(rows, "spark_partition_id()").join(hot.right(table), [*keys, BLOCK], how).drop(BLOCK)
@@ -115,12 +116,16 @@ def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def match(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int = 2048) -> DataFrame:
-    """An inner join in which both sides may have many rows per key. Rows must be distinct within a side.
+    """An inner join in which both sides may have many rows per key. The keys must have the same types.
 
     The work for a key is the product of its two sides, so keys count as hot much earlier than in `lookup`.
+    Rows are spread by their content, so copies of a row should be merged beforehand.
     """
-    keys = left.selectExpr(*on, "false AS is_right").union(right.selectExpr(*on, "true"))
-    hot = HotKeys.find(keys, on, lane_rows, lane_rows, "is_right")
-    sides = hot.left(left, _hash_of(left.columns)), hot.right(right, _hash_of(right.columns))
-    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *on, BLOCK) for side in sides)
-    return left.join(right.hint("merge"), [*on, BLOCK]).drop(BLOCK)
+    sides = left.selectExpr(*on, "false AS is_right").union(right.selectExpr(*on, "true"))
+    hot, keys = HotKeys.find(sides, on, lane_rows, lane_rows, "is_right"), list(on)
+    if hot:
+        left, right = hot.left(left, _hash_of(left.columns)), hot.right(right, _hash_of(right.columns))
+        keys.append(BLOCK)
+    # A fixed width keeps Spark from merging partitions that are small in bytes but large in work.
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys).drop(BLOCK)
