@@ -13,6 +13,7 @@ from triplescape.jobs.resumable import SAVED_POINTS, OtherRunError, resumable_la
 from triplescape.operators.layout.canvas import on_canvas, scattered
 from triplescape.operators.layout.force_directed import LayoutSettings, lay_out
 from triplescape.operators.layout.forces import with_attraction, with_repulsion
+from triplescape.operators.layout.multilevel import multilevel_layout
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
 from triplescape.runtime.session import MIN_TASK_ROWS, overridden
 from triplescape.sources.folder import FolderTarget
@@ -114,6 +115,14 @@ def test_start_points_depend_on_the_seed_and_not_on_the_row_order(spark):
     assert not np.any(by_id(scattered(points, 1), "x", "y") == by_id(scattered(points, 2), "x", "y"))
 
 
+def test_gravity_keeps_thousands_of_unlinked_vertices_off_the_border(spark):
+    vertices = spark.range(4000).selectExpr("id", "string(id) AS name", "10d AS size")
+    points = by_id(multilevel_layout(vertices, edges_frame(spark, []), side=10 * SIDE, iterations=2), "x", "y")
+    assert len(np.unique(points, axis=0)) == 4000
+    assert np.mean((points < 100) | (points > 10 * SIDE - 100)) < 0.01
+    assert points.std() > SIDE
+
+
 def test_a_stopped_layout_ends_where_an_unbroken_one_does(spark, tmp_path, tiny_tasks):
     points = scattered(points_frame(spark, [(10, 0, 0)] * 30), seed=3)
     edges = edges_frame(spark, [(id, 15) for id in range(30)])

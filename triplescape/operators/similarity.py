@@ -7,6 +7,7 @@ compared, and facts that point at hubs, which come last, almost never bring two
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from itertools import combinations
 
@@ -20,7 +21,8 @@ from triplescape.runtime.skew import lookup, match
 SUBJECT = ["dataset", "s"]
 FACT = ["dataset", "p", "o"]
 
-# Subjects that can miss at most this many facts are signed with several facts at once; larger ones with one.
+# A subject is small if no partner of it can miss more than this many facts. Pairs with a small subject are found
+# by signatures of several facts, which are far more selective; the others by single facts.
 _SMALL_SLACK = 4
 _SIGNATURE_FACTS = 4
 
@@ -32,10 +34,9 @@ def similar_subjects(triples: DataFrame, threshold: float | Fraction = 0.8, min_
     """All pairs of a dataset's subjects, with `min_facts` distinct (p, o) each, at or above a Jaccard threshold."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
-    # As the fraction top / bottom, so that a pair exactly at the threshold is never lost to rounding.
-    top, bottom = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
-    facts = _shareable_facts(triples, top, bottom, min_facts)
-    candidates = stored(_candidates(facts, top, bottom, min_facts))
+    threshold = Fraction(threshold).limit_denominator(10_000)
+    facts = _shareable_facts(triples, threshold, min_facts)
+    candidates = stored(_candidates(facts, threshold, min_facts))
     own = facts.select("dataset", F.col("s").alias("smaller"), "p", "o")
     other = facts.select("dataset", F.col("s").alias("larger"), "p", "o")
     return (
@@ -43,7 +44,7 @@ def similar_subjects(triples: DataFrame, threshold: float | Fraction = 0.8, min_
         .join(other, ["larger", *FACT], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_facts"))
-        .where(f"{bottom} * shared_facts >= {top} * (both_sizes - shared_facts)")
+        .where(f"shared_facts >= {_share_of(threshold, 'both_sizes - shared_facts')}")
         .selectExpr(
             "dataset",
             "least(smaller, larger) AS name_a",
@@ -54,7 +55,12 @@ def similar_subjects(triples: DataFrame, threshold: float | Fraction = 0.8, min_
     )
 
 
-def _shareable_facts(triples: DataFrame, top: int, bottom: int, min_facts: int) -> DataFrame:
+def _share_of(share: Fraction, amount: str) -> str:
+    """SQL for ceil(share * amount). It uses integers, so a pair right at the threshold is never lost."""
+    return f"(({share.numerator} * ({amount}) + {share.denominator - 1}) div {share.denominator})"
+
+
+def _shareable_facts(triples: DataFrame, threshold: Fraction, min_facts: int) -> DataFrame:
     """The facts that have several `holders`, for the subjects that have enough of those to be similar to any.
 
     `spare_as_larger` and `spare_as_smaller` say how many of them the subject can miss in either role.
@@ -67,19 +73,19 @@ def _shareable_facts(triples: DataFrame, top: int, bottom: int, min_facts: int)
         .selectExpr(
             *SUBJECT,
             "size",
-            f"shareable - ({top} * size + {bottom - 1}) div {bottom} AS spare_as_larger",
-            f"shareable - ({2 * top} * size + {top + bottom - 1}) div {top + bottom} AS spare_as_smaller",
+            f"shareable - {_share_of(threshold, 'size')} AS spare_as_larger",
+            f"shareable - {_share_of(2 * threshold / (1 + threshold), 'size')} AS spare_as_smaller",
         )
         .where(f"size >= {min_facts} AND spare_as_larger >= 0")
     )
     return stored(lookup(facts.where("holders > 1"), subjects, SUBJECT))
 
 
-def _candidates(facts: DataFrame, top: int, bottom: int, min_facts: int) -> DataFrame:
+def _candidates(facts: DataFrame, threshold: Fraction, min_facts: int) -> DataFrame:
     """The distinct (smaller, larger) subjects of fitting sizes that have a signature in common."""
-    small = f"{bottom - top} * size <= {_SMALL_SLACK * top}"
-    may_meet_small = f"{bottom - top} * size <= {_SMALL_SLACK * bottom}"
-    width = min(_SIGNATURE_FACTS, -(-min_facts * top // bottom))
+    small = f"{_share_of(1 / threshold - 1, 'size')} <= {_SMALL_SLACK}"
+    may_meet_small = f"{_share_of(1 - threshold, 'size')} <= {_SMALL_SLACK}"
+    width = min(_SIGNATURE_FACTS, math.ceil(threshold * min_facts))
     signatures = stored(
         _joint_signatures(facts.where(may_meet_small), width)
         .withColumn("indexed", F.expr(small))
@@ -90,7 +96,7 @@ def _candidates(facts: DataFrame, top: int, bottom: int, min_facts: int) -> Data
     larger = signatures.where("missed <= spare_as_larger").selectExpr(*key, "s AS larger", "size AS high")
     return (
         match(smaller, larger, key)
-        .where(f"(low < high OR (low = high AND smaller < larger)) AND {bottom} * low >= {top} * high")
+        .where(f"(low < high OR (low = high AND smaller < larger)) AND low >= {_share_of(threshold, 'high')}")
         .selectExpr("dataset", "smaller", "larger", "low + high AS both_sizes")
         .distinct()
     )
