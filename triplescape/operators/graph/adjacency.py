@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from triplescape.runtime.scratch import checkpointed
 from triplescape.runtime.session import min_task_rows, overridden, partitions_for
-from triplescape.runtime.skew import BLOCK, HotKeys
+from triplescape.runtime.skew import BLOCK, LANES_PER_PARTITION, HotKeys
 
 _LOOP_SETTINGS = {
     # A loop knows its sizes. Re-planning would add a job per step and forget how checkpoints are partitioned.
@@ -34,7 +34,8 @@ class Adjacency:
     def __init__(self, edges: DataFrame, edge_count: int, partitions: int, extra_keys: Sequence[str]) -> None:
         self.partitions = partitions
         self.edge_count = edge_count
-        self._lane_rows = max(math.ceil(edge_count / partitions), min_task_rows(edges.sparkSession))
+        lane_rows = math.ceil(edge_count / (LANES_PER_PARTITION * partitions))
+        self._lane_rows = max(lane_rows, min_task_rows(edges.sparkSession))
         self._keys = ["src", *extra_keys]
         self._hubs = self._find_hubs(edges, self._keys)
         if self._hubs:

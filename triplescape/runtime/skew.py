@@ -20,6 +20,9 @@ from triplescape.runtime.session import fits_broadcast, min_task_rows, shuffle_p
 BLOCK = "_block"
 MAX_HOT_KEYS = 200_000
 
+# Lanes land on partitions by hash, sometimes several on one, so each is kept well below a partition's share.
+LANES_PER_PARTITION = 4
+
 # A key that fills the smallest worthwhile task shows up this often among the keys that `lookup` looks at.
 _SIGHTINGS_OF_A_HOT_KEY = 300
 
@@ -112,7 +115,8 @@ def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     count = seen.count()
     if count <= sightings:
         return HotKeys(keys)
-    return HotKeys.find(seen, keys, max(sightings, math.ceil(count / shuffle_partitions(spark))))
+    lane_rows = math.ceil(count / (LANES_PER_PARTITION * shuffle_partitions(spark)))
+    return HotKeys.find(seen, keys, max(lane_rows, sightings))
 
 
 def match(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int = 2048) -> DataFrame:
