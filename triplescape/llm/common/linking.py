@@ -1,9 +1,9 @@
 """From buckets of candidates to the connected components of the truly similar ones, without listing all pairs.
 
-Every member of a bucket is first compared with one leader. That settles a group of near copies in linear
-time, however large it is. Only members that are still in different components are then compared with each
-other, in blocks of bounded size. A pair is skipped only if it is connected already, so the components are
-those of all candidate pairs.
+Every bucket has a leader, and every text is first compared with its chief, the foremost of its leaders. That
+settles a group of near copies with one comparison each, however large it is. Only members of a bucket that are
+still in different components are then compared with each other, in blocks of bounded size. A pair is skipped only
+if it is connected already, so the components are those of all candidate pairs.
 """
 
 from __future__ import annotations
@@ -42,15 +42,16 @@ def repeated_texts(texts: DataFrame, postings: DataFrame, similarity: Similarity
     """
     members = _with_leaders(postings)
     candidates = stored(texts.select("node", "size", "text").join(members.select("node").distinct(), "node"))
-    near_leaders = component_labels(_links(_leaders_against_members(members), candidates, similarity))
-    further = _links(_unsettled_sides(members, near_leaders), candidates, similarity)
-    labels = component_labels(further.union(near_leaders.where("node <> component")))
+    chiefs = stored(members.where("node <> leader").groupBy("node").agg(F.max_by("leader", "standing").alias("chief")))
+    near_chiefs = component_labels(_links(_chiefs_against_followers(chiefs), candidates, similarity))
+    further = _links(_unsettled_sides(members, chiefs, near_chiefs), candidates, similarity)
+    labels = component_labels(further.union(near_chiefs.where("node <> component")))
     labelled = texts.drop("text").join(labels, "node", "left").where("copies > 1 OR component IS NOT NULL")
     return stored(labelled.withColumn("component", F.coalesce("component", "node")))
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:
-    """The postings of buckets that hold candidates, each with its bucket's `leader`.
+    """The postings of buckets that hold candidates, each with its bucket's `leader` and that one's `standing`.
 
     The node with the most postings leads, since the original shares more with its variants than they do with
     each other.
@@ -59,27 +60,31 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
     postings = stored(postings.withColumn("standing", F.shiftleft(count, 32) + F.hash("node")))
     buckets = postings.groupBy("bucket").agg(
         F.max_by("node", "standing").alias("leader"),
+        F.max("standing").alias("standing"),
         F.expr("bool_or(probes) AND bool_or(listed) AND min(node) < max(node) AS has_pairs"),
     )
-    leaders = stored(buckets.where("has_pairs").select("bucket", "leader"))
+    leaders = stored(buckets.where("has_pairs").drop("has_pairs"))
     return stored(lookup(postings.drop("standing"), leaders, "bucket"))
 
 
-def _leaders_against_members(members: DataFrame) -> DataFrame:
-    pairs = members.selectExpr("leader AS job", "node").distinct()
+def _chiefs_against_followers(chiefs: DataFrame) -> DataFrame:
+    pairs = chiefs.selectExpr("chief AS job", "explode(array(chief, node)) AS node").distinct()
     return pairs.selectExpr("job", "node = job AS is_left", "node", "node AS component", "array(0L) AS buckets")
 
 
-def _unsettled_sides(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _unsettled_sides(members: DataFrame, chiefs: DataFrame, labels: DataFrame) -> DataFrame:
     """Two jobs per leader: probers outside its component against all listed, and those inside against the rest."""
     labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    buckets = labelled.groupBy("bucket").agg(
+    buckets = labelled.join(chiefs, "node", "left").groupBy("bucket")
+    buckets = buckets.agg(
         F.expr("min(component) FILTER (WHERE node = leader) AS led"),
-        F.expr("min(component) FILTER (WHERE node <> leader) < max(component) FILTER (WHERE node <> leader) AS mixed"),
+        F.expr("min(component) FILTER (WHERE node <> leader) AS lowest"),
+        F.expr("max(component) FILTER (WHERE node <> leader) AS highest"),
+        F.expr("bool_and(node = leader OR chief = leader) AS all_met_leader"),
     )
-    unsettled = lookup(labelled, stored(buckets.where("mixed").select("bucket", "led")), "bucket", like=members)
-    followers = unsettled.where("node <> leader").withColumn("inside", F.expr("component = led"))
-    nodes = followers.groupBy("leader", "node", "component", "inside").agg(
+    mixed = stored(buckets.where("lowest < highest OR lowest <> led AND NOT all_met_leader").select("bucket", "led"))
+    unsettled = lookup(labelled, mixed, "bucket", like=members).withColumn("inside", F.expr("component = led"))
+    nodes = unsettled.groupBy("leader", "node", "component", "inside").agg(
         F.expr("collect_set(bucket) FILTER (WHERE probes) AS probed"),
         F.expr("collect_set(bucket) FILTER (WHERE listed) AS listing"),
     )
