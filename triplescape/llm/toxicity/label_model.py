@@ -1,7 +1,7 @@
 """A generative model of noisy, correlated voters, in the manner of Ratner et al., "Data Programming" (2016).
 
 A hidden class makes each voter fire with some probability. So that voters which repeat each other are not
-counted twice, each may also depend on one other voter: the dependencies are the Chow-Liu forest of their mutual
+counted twice, each may also depend on one other voter: the dependencies come from the Chow-Liu forest of their mutual
 information within the classes. Both are fitted by expectation maximisation on the counts of vote patterns.
 """
 
@@ -29,12 +29,17 @@ class LabelModel:
     parents: np.ndarray
     firing: np.ndarray
 
-    def posteriors(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that a text with each vote pattern is toxic."""
+    def log_joints(self, votes: np.ndarray) -> np.ndarray:
+        """By class, the log probability that a text is of it and gets each vote pattern."""
         fired = _bits(votes, len(self.parents))
         chances = self.firing[np.arange(len(self.parents)), :, _parent_votes(fired, self.parents)]
-        clean, toxic = np.log(np.where(fired[:, :, None], chances, 1 - chances)).sum(axis=1).T
-        return sigmoid(toxic - clean + np.log(self.prior / (1 - self.prior)))
+        likelihoods = np.log(np.where(fired[:, :, None], chances, 1 - chances)).sum(axis=1)
+        return (likelihoods + np.log([1 - self.prior, self.prior])).T
+
+    def posteriors(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that a text with each vote pattern is toxic."""
+        clean, toxic = self.log_joints(votes)
+        return sigmoid(toxic - clean)
 
     def accuracies(self, votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Per voter, the expected share of toxic texts among those it fires on; NaN if there are none."""
@@ -58,9 +63,19 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, v
             if counts @ np.abs(beliefs - before) <= _TOLERANCE * counts.sum():
                 return model
 
-    independent = converged(np.where(votes > 0, 0.9, 0.0), np.full(voters, INDEPENDENT))
-    beliefs = independent.posteriors(votes)
-    return converged(beliefs, _dependencies(fired, weights(beliefs)))
+    def merit(model: LabelModel) -> float:
+        """The log-likelihood, less the Bayesian information criterion's price of the dependencies."""
+        clean, toxic = model.log_joints(votes)
+        likelihood = np.where(labels == UNLABELLED, np.logaddexp(clean, toxic), np.where(labels, toxic, clean))
+        return counts @ likelihood - np.log(counts.sum() + 2) * np.sum(model.parents != INDEPENDENT)
+
+    # Dependencies are there from the start and pruned later, or two voters that agree would pass for the class.
+    first_guess = np.where(votes > 0, 0.9, 0.0)
+    best = converged(first_guess, _dependencies(fired, weights(first_guess)))
+    for voter in np.flatnonzero(best.parents != INDEPENDENT):
+        pruned = np.where(np.arange(voters) == voter, INDEPENDENT, best.parents)
+        best = max(best, converged(best.posteriors(votes), pruned), key=merit)
+    return best
 
 
 def _bits(votes: np.ndarray, voters: int) -> np.ndarray:
