@@ -56,7 +56,8 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def summed_pushes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each target row, the summed push (id, fx, fy) of the source rows in its block.
 
-    A block's targets with the same `probe` all feel the push at their common centre.
+    Targets with the same `probe` have the same point and size, and share one sum. If they have an offset from
+    that point, the sum's slope carries it over.
     """
     for rows in _whole_blocks(batches):
         sources = _select(rows, rows["is_source"])
@@ -64,21 +65,23 @@ def summed_pushes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         targets = _select(targets, np.lexsort((targets["probe"], targets["block"])))
         opens_probe = _changes(targets["block"]) | _changes(targets["probe"])
         probe = np.cumsum(opens_probe) - 1
-        centres = {name: np.bincount(probe, targets[name]) / np.bincount(probe) for name in ("x", "y", "size")}
+        offsets = targets["offset_x"] + 1j * targets["offset_y"] if "offset_x" in targets else np.zeros(len(probe))
+        probes = _select(targets, opens_probe) | {"needs_slope": np.bincount(probe, offsets != 0) > 0}
         with np.errstate(all="ignore"):
-            field = _field(_select(targets, opens_probe) | centres, sources)
-            fx, fy = np.nan_to_num(field[:, probe] * targets["weight"])
+            push, slope = _field(probes, sources)[:, probe]
+            push += np.where(offsets != 0, slope * offsets.conj(), 0)
+            fx, fy = np.nan_to_num(np.stack([push.real, push.imag]) * targets["weight"])
         yield pa.record_batch({"id": targets["id"], "fx": fx, "fy": fy})
 
 
 def _field(probes: Columns, sources: Columns) -> np.ndarray:
-    """The push per unit of weight at each probe, from the sources in its block.
+    """The push per unit of weight at each probe from the sources in its block, and its slope, as complex numbers.
 
     Probes are taken in strips, and strips with a similar number of sources are padded into one array, so
     thousands of tiny blocks cost as few numpy calls as one large block.
     """
     block = probes["block"]
-    field = np.zeros((2, len(block)))
+    field = np.zeros((2, len(block)), complex)
     first_probe = np.flatnonzero((np.arange(len(block)) - np.searchsorted(block, block)) % _STRIP == 0)
     last_probe = np.r_[first_probe[1:], len(block)] - 1
     first_source = np.searchsorted(sources["block"], block[first_probe])
@@ -95,7 +98,7 @@ def _field(probes: Columns, sources: Columns) -> np.ndarray:
 
 
 def _pushes(probes: Columns, on: np.ndarray, sources: Columns, by: np.ndarray, filled: np.ndarray) -> list:
-    """The sums over the last axis of the pushes `by` those sources `on` those probes, for x and for y."""
+    """The sums over the last axis of the pushes `by` those sources `on` those probes, and of their slopes."""
     dx, dy = (probes[axis][on] - sources[axis][by] for axis in "xy")
     distance = np.sqrt(dx * dx + dy * dy)
     squared_gap = np.square(distance - (2 * probes["size"][on] + 2 * sources["size"][by]))
@@ -107,7 +110,12 @@ def _pushes(probes: Columns, on: np.ndarray, sources: Columns, by: np.ndarray, f
         # Offsets of 0 or 1 on both axes mark a source that already acted on this target one level down.
         across, up = (probes[axis][on] - sources[axis][by] for axis in ("below_x", "below_y"))
         strength *= (across | up).view(np.uint32) > 1
-    return [np.einsum("bps,bps->bp", delta, strength) for delta in (dx, dy)]
+    push = np.vecdot(dx, strength) + 1j * np.vecdot(dy, strength)
+    if not probes["needs_slope"][on].any():
+        return [push, np.zeros_like(push)]
+    # From afar a push is 1 / conj(delta), which changes by -conj(offset) / conj(delta)^2.
+    strength /= np.maximum(distance * distance, TOUCHING_GAP)
+    return [push, -np.vecdot(dx * dx - dy * dy, strength) - 2j * np.vecdot(dx * dy, strength)]
 
 
 def crossing_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
