@@ -9,38 +9,42 @@ from triplescape.operators.graph.adjacency import Adjacency, adjacency
 from triplescape.operators.graph.structure import both_ways, links
 from triplescape.runtime.scratch import checkpointed
 
-STEPS_PER_CHECK = 4
-
 
 def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, neighbours, core) in the simple undirected graph.
 
-    Estimates start at the degree and only ever fall, so they are exact once their sum stops changing. All
-    depths settle at the same time, where peeling would take them one after another.
+    Estimates start at the degree and only ever fall, so they are exact once none does. All depths settle at the
+    same time, where peeling would take them one after another. A step recomputes only the vertices that a
+    neighbour has fallen past, so a long tail does not make the whole graph send again and again.
     """
     with adjacency(both_ways(links(vertices, edges))) as graph:
-        degrees = checkpointed(graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours")))
-        cores = degrees.withColumnRenamed("neighbours", "core")
-        previous, total = None, graph.edge_count
-        while total and total != previous:
-            for _ in range(STEPS_PER_CHECK):
-                cores = _h_indexes(graph, cores)
-            cores = checkpointed(cores)
-            previous, total = total, cores.agg(F.sum("core")).first()[0]
-    found = vertices.select("id").join(degrees, "id", "left").join(cores, "id", "left").fillna(0)
-    return found.withColumn("core", F.col("core").cast("int"))
+        degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
+        cores = checkpointed(degrees.selectExpr("*", "neighbours AS core", f"{graph.edge_count}L AS before"))
+        while not cores.where("core < before").isEmpty():
+            lowered = _h_indexes(_heard_by_unsettled(graph, cores))
+            updated = cores.join(lowered.hint("shuffle_hash"), "id", "left")
+            cores = checkpointed(updated.selectExpr("id", "neighbours", "least(core, h) AS core", "core AS before"))
+    found = vertices.select("id").join(cores, "id", "left").fillna(0)
+    return found.select("id", "neighbours", F.col("core").cast("int"))
+
+
+def _heard_by_unsettled(graph: Adjacency, cores: DataFrame) -> DataFrame:
+    """(src, core): all its neighbours' estimates, for each vertex that may just have lost a supporter."""
+    falls = graph.send(cores.where("core < before")).groupBy(F.col("dst").alias("id"))
+    falls = falls.agg(F.min("core").alias("lowest"), F.max("before").alias("highest"))
+    unsettled = cores.join(falls.hint("shuffle_hash"), "id").where("lowest < core AND core <= highest")
+    return graph.deliver(graph.send(unsettled.select("id")), cores.select("id", "core")).select("src", "core")
 
 
-def _h_indexes(graph: Adjacency, cores: DataFrame) -> DataFrame:
-    """Per vertex, the greatest h such that h neighbours have an estimate of h or more.
+def _h_indexes(heard: DataFrame) -> DataFrame:
+    """Per vertex, the greatest `h` such that h neighbours have an estimate of h or more.
 
     Neighbours are counted per estimate first, so even a hub's window holds only the distinct estimates.
     """
     return (
-        graph.send(cores)
-        .groupBy("dst", "core")
+        heard.groupBy("src", "core")
         .count()
-        .selectExpr("dst AS id", "least(core, sum(count) OVER (PARTITION BY dst ORDER BY core DESC)) AS h")
+        .selectExpr("src AS id", "least(core, sum(count) OVER (PARTITION BY src ORDER BY core DESC)) AS h")
         .groupBy("id")
-        .agg(F.expr("max(h) AS core"))
+        .agg(F.expr("max(h) AS h"))
     )
