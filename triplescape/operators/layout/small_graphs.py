@@ -1,0 +1,99 @@
+"""All iterations of an exact layout within one task, for graphs of bounded size.
+
+An iteration across the cluster takes most of a second however little there is to do, and a full layout has
+thousands. Spark therefore deals small graphs out whole, and each task runs the same forces, cooling and random
+margins as the distributed loop.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from triplescape.functions.columns import seeded_hash
+from triplescape.operators.kernels import TOUCHING_GAP
+from triplescape.runtime.session import shuffle_partitions
+from triplescape.runtime.shipping import ship_with_tasks
+from triplescape.runtime.skew import lookup
+
+ship_with_tasks(__name__)
+
+_PAIRS_PER_STRIP = 2**15
+
+# The primes of the XXH64 hash, by their numbers in its specification.
+_PRIMES = {1: 0x9E3779B185EBCA87, 2: 0xC2B2AE3D27D4EB4F, 3: 0x165667B19E3779F9, 5: 0x27D4EB2F165667C5}
+
+
+def settle(state: DataFrame, springs: DataFrame, seed: int, **motion: float) -> DataFrame:
+    """(id, x, y) after all iterations of the graphs in a layout's initial `state`.
+
+    `motion` is the `rate`, `margin`, `random_margin` and `gravity` of the layout's settings.
+    """
+    vertices = state.select("*", *(seeded_hash(seed, f"margin {axis}", "id").alias(f"draw_{axis}") for axis in "xy"))
+    links = lookup(springs, state.selectExpr("id AS src", "graph AS owner"), "src")
+    # A fixed width keeps Spark from merging partitions that are small in bytes but large in work.
+    tasks = shuffle_partitions(state.sparkSession)
+    vertices, links = vertices.repartition(tasks, "graph"), links.repartition(tasks, "owner")
+    graphs = vertices.groupBy("graph").cogroup(links.groupBy("owner"))
+    return graphs.applyInArrow(partial(_settled, **motion), "id bigint, x double, y double")
+
+
+def _settled(
+    vertices: pa.Table, springs: pa.Table, *, rate: float, margin: float, random_margin: bool, gravity: float
+) -> pa.Table:
+    # A fixed order of summing lets a retried task arrive at the very same points.
+    vertices, springs = vertices.sort_by("id"), springs.sort_by([("src", "ascending"), ("dst", "ascending")])
+
+    def columns(*names: str) -> np.ndarray:
+        return np.stack([vertices[name].to_numpy() for name in names])
+
+    points, extents, draws = columns("x", "y"), columns("width", "height"), columns("draw_x", "draw_y").view(np.uint64)
+    (mass, size), free = columns("mass", "size"), ~vertices["pinned"].fill_null(False).to_numpy()
+    k, iterations = vertices["k"][0].as_py(), vertices["iterations"][0].as_py()
+    ends = np.searchsorted(vertices["id"].to_numpy(), [springs["src"].to_numpy(), springs["dst"].to_numpy()])
+    stiffness = springs["weight"].to_numpy() / k
+    with np.errstate(all="ignore"):
+        for done in range(iterations):
+            force = np.nan_to_num(k * k * mass * _pushes(points, 2 * size, mass))
+            force += _pulls(points, 2 * size, ends, stiffness) + gravity * mass * (extents / 2 - points)
+            length = np.sqrt((force * force).sum(axis=0))
+            temperature = extents[0] / rate * (1 - (done + 1) / iterations)
+            step = np.where((length > 0) & (length < np.inf), force / length * np.minimum(length, temperature), 0)
+            margins = margin * _uniform(draws, done) if random_margin else margin
+            points = np.where(free, np.minimum(extents - margins, np.maximum(margins, points + step)), points)
+    return pa.table({"id": vertices["id"].cast(pa.int64()), "x": points[0], "y": points[1]})
+
+
+def _pushes(points: np.ndarray, radius: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """The push on each point per unit of weight. A strip of points meets itself and those after it, both ways."""
+    field, count = np.zeros_like(points), points.shape[1]
+    height = max(_PAIRS_PER_STRIP // count, 1)
+    for start in range(0, count, height):
+        strip = slice(start, start + height)
+        delta = points[:, strip, None] - points[:, None, start:]
+        gap = np.sqrt(np.einsum("ars,ars->rs", delta, delta))
+        gap -= radius[strip, None] + radius[start:]
+        gap[gap == 0] = TOUCHING_GAP
+        delta *= np.reciprocal(np.square(gap, out=gap), out=gap)
+        field[:, strip] += delta @ mass[start:]
+        field[:, start + height :] -= mass[strip] @ delta[:, :, height:]
+    return field
+
+
+def _pulls(points: np.ndarray, radius: np.ndarray, ends: np.ndarray, stiffness: np.ndarray) -> np.ndarray:
+    src, dst = ends
+    delta = points[:, src] - points[:, dst]
+    pulls = delta * (stiffness * (np.sqrt((delta * delta).sum(axis=0)) - (radius[src] + radius[dst])))
+    return np.stack([np.bincount(dst, pull, len(radius)) - np.bincount(src, pull, len(radius)) for pull in pulls])
+
+
+def _uniform(hashes: np.ndarray, iteration: int) -> np.ndarray:
+    """What the column function `uniform` draws when the iteration follows the keys that gave `hashes`."""
+    bits = hashes + np.uint64(_PRIMES[5] + 4) ^ np.uint64(iteration * _PRIMES[1] % 2**64)
+    bits = (bits << 23 | bits >> 41) * np.uint64(_PRIMES[2]) + np.uint64(_PRIMES[3])
+    bits = (bits ^ bits >> 33) * np.uint64(_PRIMES[2])
+    bits = (bits ^ bits >> 29) * np.uint64(_PRIMES[3])
+    return ((bits ^ bits >> 32) >> 11) / 2**53
