@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -55,6 +56,21 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Like `write_text`, but the file appears whole or not at all. Its draft's name starts with an underscore."""
+        draft = Location(self.spark, self.path.rpartition("/")[0]) / f"_{uuid.uuid4().hex}"
+        draft.write_text(text)
+        draft.move_to(self)
+
+    def make_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def move_to(self, other: Location) -> None:
         system, path = self._resolve()
         _, destination = other._resolve()

@@ -24,12 +24,15 @@ VIEWER_TABLES = {PREDICATE_CATALOG.name: "predict", CANVAS_META.name: "meta", DR
 
 _SPATIAL_TYPES = ("GEOMETRY", "LINESTRING")
 
+# The SQLSTATE of an unknown table: standard (MySQL, H2), Derby (table, schema), PostgreSQL, Db2, SQL Server, Oracle.
+_NO_SUCH_TABLE = ("42S02", "42X05", "42Y07", "42P01", "42704", "S0002", "42000")
+
 # SQL text, followed by the values of its parameters.
 _Statement = tuple[str, ...]
 
 
 class DatabaseTarget:
-    """Tables behind a JDBC URL. Missing tables are created; spatial columns are filled from their text.
+    """Tables behind a JDBC URL. Writing creates missing tables, and fills spatial columns from their text.
 
     `options` are Spark's JDBC options, such as `user`, `password`, `batchsize` and `numPartitions` (the
     most connections at a time). `text_type` overrides the SQL type of text columns in created tables.
@@ -49,10 +52,34 @@ class DatabaseTarget:
         self._table_names = table_names
         self._text_type = text_type
 
+    def has(self, table: Table) -> bool:
+        with closing(self._connect()) as connection:
+            try:
+                return bool(_declared_columns(connection, self._name(table)))
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                    return False
+                raise
+
     def read(self, table: Table) -> DataFrame:
-        """A scan that pushes filters and column choices down to the database."""
-        self._save(table.empty(self.spark), self._name(table), "ignore")
-        return table.conform(self._scan(self._name(table)).select(*table.types))
+        """A scan that pushes filters and column choices down to the database. It never creates anything."""
+        if not self.has(table):
+            return table.empty(self.spark)
+        return table.conform(self._scan(self._name(table), self._ranges(table)).select(*table.types))
+
+    def _ranges(self, table: Table) -> dict[str, str]:
+        """The options that divide a table's scan between connections. The database finds the bounds."""
+        if table.split_by is None:
+            return {}
+        name = self._name(table)
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+            spelling, _ = _declared_columns(connection, name)[table.split_by]
+            column = f"{mark}{spelling}{mark}"
+            bounds = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {name}")
+            bounds.next()
+            lower, upper = bounds.getLong(1), bounds.getLong(2)
+        return {"partitionColumn": spelling, "lowerBound": str(lower), "upperBound": str(upper)}
 
     def commit(self, *writes: Write) -> None:
         with ExitStack() as cleanup:
@@ -78,13 +105,11 @@ class DatabaseTarget:
 
     def _statements(self, write: Write, staged: str) -> list[_Statement]:
         name = self._name(write.table)
+        if not self.has(write.table):
+            self._save(write.table.empty(self.spark), name, "ignore")
         with closing(self._connect()) as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()
-            try:
-                declared = _declared_columns(connection, name)
-            except Py4JJavaError:
-                self._save(write.table.empty(self.spark), name, "ignore")
-                declared = _declared_columns(connection, name)
+            declared = _declared_columns(connection, name)
         columns, values = {}, []
         for column in write.table.conform(write.rows).columns:
             spelling, sql_type = declared[column]
@@ -115,8 +140,8 @@ class DatabaseTarget:
     def _name(self, table: Table) -> str:
         return self._table_names.get(table.name, table.name)
 
-    def _scan(self, source: str) -> DataFrame:
-        return self.spark.read.jdbc(self._url, source, properties=self._options)
+    def _scan(self, source: str, more_options: Mapping[str, str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self._url, source, properties={**self._options, **(more_options or {})})
 
     def _save(self, rows: DataFrame, name: str, mode: str) -> None:
         options = dict(self._options)

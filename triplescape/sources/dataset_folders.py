@@ -1,18 +1,71 @@
-"""Dataset names as `dataset=<name>` folder names.
+"""Dataset names as `dataset=<key>` folder names.
 
-Names are percent-encoded, so any text survives on any file system; plain names stay as they are.
+A short name's key is the name, percent-encoded, so plain names stay as they are. A longer one would not fit a
+folder name once it is escaped. Its key is a few of its letters and a hash, and the name itself is kept in the file
+`_dataset_names/<key>`.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterable
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplescape.runtime.files import Location
+
+# A byte takes up to five characters once Spark has escaped the escapes, and a folder name has room for 255.
+_LONGEST_SHORT_NAME = 48
+_NOT_PLAIN = "[^A-Za-z0-9]"
+_READABLE_CHARS = _HASH_CHARS = 32
+# Percent-encoding never leaves this character.
+_HASH_MARK = "@"
+
 
-def to_folder_names(rows: DataFrame) -> DataFrame:
+def to_folder_keys(rows: DataFrame) -> DataFrame:
     # A leading underscore is encoded too, or a name could pass for Spark's folder of empty values.
-    return rows.withColumn("dataset", F.regexp_replace(F.url_encode("dataset"), "^_", "%5F"))
+    short = F.regexp_replace(F.url_encode("dataset"), "^_", "%5F")
+    readable = F.substring(F.regexp_replace("dataset", _NOT_PLAIN, ""), 1, _READABLE_CHARS)
+    hashed = F.concat(readable, F.lit(_HASH_MARK), F.substring(F.sha2("dataset", 256), 1, _HASH_CHARS))
+    return rows.withColumn("dataset", F.when(F.octet_length("dataset") > _LONGEST_SHORT_NAME, hashed).otherwise(short))
+
+
+def key_of(name: str) -> str:
+    """A name's key for use in other file names."""
+    if len(name.encode()) <= _LONGEST_SHORT_NAME:
+        return quote(name, safe="")
+    readable = re.sub(_NOT_PLAIN, "", name)[:_READABLE_CHARS]
+    return f"{readable}{_HASH_MARK}{hashlib.sha256(name.encode()).hexdigest()[:_HASH_CHARS]}"
+
+
+class DatasetNames:
+    """The long names behind the keys that are used anywhere below `root`."""
+
+    def __init__(self, root: Location) -> None:
+        self._folder = root / "_dataset_names"
+
+    def record(self, names: Iterable[str]) -> None:
+        for name in names:
+            if _HASH_MARK in (key := key_of(name)) and not (self._folder / key).exists():
+                (self._folder / key).publish_text(name)
+
+    def record_written(self, rows: DataFrame, written: Location) -> None:
+        """Record the names of `rows` that were just written. They are read again only if a key is new."""
+        keys = (folder.removeprefix("dataset=") for folder in written.names() if _HASH_MARK in folder)
+        if not all((self._folder / key).exists() for key in keys):
+            names = rows.select("dataset").where(F.octet_length("dataset") > _LONGEST_SHORT_NAME).distinct()
+            self.record(name for (name,) in names.toLocalIterator())
 
+    def name_of(self, key: str) -> str:
+        return (self._folder / key).read_text() if _HASH_MARK in key else unquote(key)
 
-def from_folder_names(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("dataset", F.url_decode(F.coalesce("dataset", F.lit(""))))
+    def restored(self, rows: DataFrame) -> DataFrame:
+        """Put names in place of the keys. A filter on the name still skips the folders of other datasets."""
+        name = F.url_decode(F.coalesce("dataset", F.lit("")))
+        if keys := [key for key in self._folder.names() if not key.startswith("_")]:
+            long_names = F.map_from_arrays(F.lit(keys), F.lit([self.name_of(key) for key in keys]))
+            name = F.coalesce(long_names[F.col("dataset")], name)
+        return rows.withColumn("dataset", name)

@@ -4,9 +4,13 @@
     <root>/<table>/commit=<id>.replace/            rows that supersede all earlier ones
     <root>/<table>/commit=<id>.replace.<dataset>/  rows that supersede one dataset's earlier ones
     <root>/_commits/<id>                           written last; without it the commit's folders are ignored
+    <root>/_numbers/<number>/                      says that some commit's id starts with this number
 
 Nothing is overwritten or deleted, so a run that stops halfway harms neither readers nor the next run. Jobs may
 append or replace different datasets at the same time; a table that is read and rewritten needs a single writer.
+
+A long-running writer lists the log only when it starts. After that it probes for the next number, and remembers
+the parts of the tables that it upserts.
 """
 
 from __future__ import annotations
@@ -14,18 +18,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.runtime.files import Location
-from triplescape.sources.dataset_folders import from_folder_names, to_folder_names
+from triplescape.sources.dataset_folders import DatasetNames, key_of, to_folder_keys
 from triplescape.sources.tables import Table
 from triplescape.sources.target import Append, Replace, Write
 
-# After this many upserts a table is rewritten in one piece, which keeps reading it cheap.
+# A table is rewritten in one piece after this many upserts, provided that they add up to this share of its size.
+# So reading stays cheap, and the cost of rewriting follows the changes and not the table.
 UPSERTS_PER_REWRITE = 16
+_SHARE_PER_REWRITE = 0.5
 
 # Stands for the id of a commit that is still to be made, and sorts after all real ones.
 _UNCOMMITTED = "9999999999"
@@ -36,6 +41,13 @@ class FolderTarget:
         self.spark = spark
         self._root = Location(spark, path)
         self._log = self._root / "_commits"
+        self._names = DatasetNames(self._root)
+        self._last_number: int | None = None
+        # The current parts, with their sizes, of each table that this target upserts and so writes alone.
+        self._upserted: dict[str, dict[str, int]] = {}
+
+    def has(self, table: Table) -> bool:
+        return bool(self._current_parts(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows. In a table with a key, the latest row of each key."""
@@ -58,23 +70,45 @@ class FolderTarget:
     def upsert(self, table: Table, rows: DataFrame) -> Write:
         """The write that makes `rows`, one per key, replace the table's rows with the same keys."""
         parts = self._current_parts(table)
-        if len(parts) < UPSERTS_PER_REWRITE:
+        if table.name not in self._upserted:
+            self._upserted[table.name] = {part: self._folder(table, part).size() for part in parts}
+        sizes = list(self._upserted[table.name].values())
+        if len(parts) < UPSERTS_PER_REWRITE or sum(sizes[1:]) < _SHARE_PER_REWRITE * sizes[0]:
             return Append(table, rows)
         newest = table.conform(rows).withColumn("commit", F.lit(_UNCOMMITTED))
         return Replace(table, _latest_per_key(table, self._in_force(table, parts).unionByName(newest)))
 
     def commit(self, *writes: Write, tag: str = "run", notes: Mapping[str, object] | None = None) -> None:
         """Write the rows, then publish them together. A `tag` (no dots) and `notes` help a restart."""
-        earlier = self._commits()
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-        commit = f"{number:010d}-{tag}-{uuid.uuid4().hex[:12]}"
-        for write in writes:
-            rows = write.table.conform(write.rows)
-            writer = to_folder_names(rows).write.partitionBy("dataset") if write.table.by_dataset else rows.write
-            writer.parquet(self._path(write.table, f"{commit}.{_kind(write)}"))
-        draft = self._log / f"_{commit}"
-        draft.write_text(json.dumps(dict(notes or {})))
-        draft.move_to(self._log / commit)
+        commit = f"{self._next_number():010d}-{tag}-{uuid.uuid4().hex[:12]}"
+        parts = [(write, f"{commit}.{_kind(write)}") for write in writes]
+        for write, part in parts:
+            self._write(write, self._folder(write.table, part))
+        (self._log / commit).publish_text(json.dumps(dict(notes or {})))
+        for write, part in parts:
+            if (sizes := self._upserted.get(write.table.name)) is not None:
+                earlier = {} if _kind(write) == "replace" else sizes
+                self._upserted[write.table.name] = earlier | {part: self._folder(write.table, part).size()}
+
+    def _next_number(self) -> int:
+        if self._last_number is None:
+            self._last_number = max((int(commit.partition("-")[0]) for commit in self._commits()), default=0)
+        number = self._last_number + 1
+        while (claim := self._root / "_numbers" / str(number)).exists():
+            number += 1
+        claim.make_folder()
+        self._last_number = number
+        return number
+
+    def _write(self, write: Write, folder: Location) -> None:
+        rows = write.table.conform(write.rows)
+        if write.table.by_dataset:
+            to_folder_keys(rows).write.partitionBy("dataset").parquet(folder.path)
+            self._names.record_written(rows, folder)
+        else:
+            rows.write.parquet(folder.path)
+        if isinstance(write, Replace) and write.dataset is not None:
+            self._names.record([write.dataset])
 
     def _commits(self) -> list[str]:
         return [name for name in self._log.names() if name[0].isdigit()]
@@ -87,6 +121,8 @@ class FolderTarget:
 
     def _current_parts(self, table: Table) -> list[str]:
         """The parts from the last full replacement on."""
+        if table.name in self._upserted:
+            return list(self._upserted[table.name])
         parts = self._parts(table)
         replacements = [place for place, part in enumerate(parts) if part.partition(".")[2] == "replace"]
         return parts[max(replacements, default=0) :]
@@ -94,7 +130,7 @@ class FolderTarget:
     def _in_force(self, table: Table, parts: list[str]) -> DataFrame:
         """The rows of `parts`, less those of datasets that a later part replaces."""
         pieces = (part.partition(".replace.") for part in parts)
-        last_replaced = {unquote(dataset): commit for commit, replaces, dataset in pieces if replaces}
+        last_replaced = {self._names.name_of(key): commit for commit, replaces, key in pieces if replaces}
         rows = self._scan(table, parts)
         if not last_replaced:
             return rows
@@ -107,20 +143,21 @@ class FolderTarget:
             return table.empty(self.spark).withColumn("commit", F.lit(_UNCOMMITTED))
         reader = self.spark.read.schema(f"{table.columns}, commit string")
         reader = reader.option("basePath", (self._root / table.name).path)
-        rows = reader.parquet(*(self._path(table, part) for part in parts))
-        return (from_folder_names(rows) if table.by_dataset else rows).select(*table.types, "commit")
+        rows = reader.parquet(*(self._folder(table, part).path for part in parts))
+        return (self._names.restored(rows) if table.by_dataset else rows).select(*table.types, "commit")
 
-    def _path(self, table: Table, part: str) -> str:
-        return (self._root / table.name / f"commit={part}").path
+    def _folder(self, table: Table, part: str) -> Location:
+        return self._root / table.name / f"commit={part}"
 
 
 def _kind(write: Write) -> str:
     if isinstance(write, Append):
         return "append"
-    return "replace" if write.dataset is None else f"replace.{quote(write.dataset, safe='')}"
+    return "replace" if write.dataset is None else f"replace.{key_of(write.dataset)}"
 
 
 def _latest_per_key(table: Table, rows: DataFrame) -> DataFrame:
     number = F.substring_index("commit", "-", 1).cast("bigint")
-    values = [F.max_by(name, number).alias(name) for name in table.types if name not in table.key]
+    names = (name for name in table.types if name not in table.key)
+    values = ((F.max(name) if name in table.set_once else F.max_by(name, number)).alias(name) for name in names)
     return rows.groupBy(*table.key).agg(*values).select(*table.types)

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's name and columns.
 
-    `key` identifies a row for upserts. `by_dataset` asks for one folder per dataset when stored as files.
-    Writers may leave out the `optional` columns, which then get the target's default.
+    `key` identifies a row for upserts; only a row's first upsert gives its `set_once` columns, later ones leave
+    them null. `by_dataset` asks for one folder per dataset when stored as files. A database is read in parallel
+    by ranges of the integer column `split_by`. Writers may leave out the `optional` columns, which then get the
+    target's default.
     """
 
     name: str
@@ -22,6 +24,8 @@ class Table:
     key: tuple[str, ...] = ()
     by_dataset: bool = False
     optional: tuple[str, ...] = ()
+    set_once: tuple[str, ...] = ()
+    split_by: str | None = None
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -75,6 +79,7 @@ DRAWN_EDGES = Table(
     "dataset string, source_id bigint, target_id bigint, source_label string, target_label string,"
     " source_size double, target_size double, edge_label string, position string",
     by_dataset=True,
+    split_by="source_id",
 )
 
 VERTICES = Table("vertices", "id bigint, name string, size double, x double, y double")

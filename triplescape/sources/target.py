@@ -31,6 +31,9 @@ Write = Append | Replace
 
 
 class Target(Protocol):
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows; none if it was never written."""
 
