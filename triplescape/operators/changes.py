@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import all_of
 from triplescape.operators.triples import TRIPLE
-from triplescape.runtime.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 _REQUIRED = ("change_id", "dataset", "op", *TRIPLE, "changed_at", "received_at")
 
@@ -33,17 +26,8 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
 
 
 def without_redeliveries(changes: DataFrame) -> DataFrame:
-    """Each `change_id` once. Works on streams too.
-
-    A stream sends all copies of a change to one task, so tasks first drop the copies they can see themselves.
-    """
-    return changes.mapInArrow(_first_copies, changes.schema).dropDuplicates(["change_id"])
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first_rows = np.unique(batch["change_id"].to_numpy(), return_index=True)
-        yield batch.take(first_rows)
+    """Each `change_id` once. Works on streams too."""
+    return changes.dropDuplicates(["change_id"])
 
 
 def base_states(triples: DataFrame) -> DataFrame:

@@ -54,18 +54,21 @@ class Feed:
         """Start committing `writes(batch)` for each batch of new or updated rows.
 
         A commit carries the stream's id and the batch's number. After a crash between the commit and Spark's
-        own record of it, the batch comes again and is not committed twice.
+        own record of it, the batch comes again and is not committed twice. Only the first batch after a start
+        can be such a repeat, so only then is the target's log searched.
         """
-        spark = target.spark
+        spark, just_started = target.spark, True
 
         @scratch_scope()
         def commit(batch: DataFrame, number: int) -> None:
+            nonlocal just_started
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             tag = f"{name}_{stream_id.replace('-', '')}_{number}"
             # Even a repeated batch must run to its end, or the stream's state would miss it.
             rows = ScratchFolder(spark).hold(batch)
-            if not target.has_commit(tag):
+            if not (just_started and target.has_commit(tag)):
                 target.commit(*writes(rows), tag=tag)
+            just_started = False
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)

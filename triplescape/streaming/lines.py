@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplescape.operators.catalog import curate, predicate_counts
-from triplescape.operators.numbering import first_unused_id, numbered
+from triplescape.operators.numbering import numbered
 from triplescape.operators.triples import invalid_lines, parse
-from triplescape.runtime.scratch import stored
+from triplescape.runtime.files import Location
 from triplescape.sources.folder import FolderTarget
 from triplescape.sources.tables import INVALID_LINES, TRIPLE_LINES, TRIPLES, Table
 from triplescape.sources.target import Append, Write
@@ -22,7 +20,9 @@ ENTITY_DEGREES = Table(
     "entity_degrees",
     "dataset string, name string, id bigint, out_degree bigint, in_degree bigint",
     key=("dataset", "name"),
+    set_once=("id",),
 )
+NEXT_IDS = Table("next_ids", "name string, next_id bigint", key=("name",))
 
 
 def keep_counting(feed: Feed, target: FolderTarget) -> list[StreamingQuery]:
@@ -45,28 +45,27 @@ def keep_curating(feed: Feed, target: FolderTarget, catalog: DataFrame) -> list[
 
 
 def keep_numbering(feed: Feed, target: FolderTarget) -> list[StreamingQuery]:
-    """Give each entity an id when it first appears, which then never changes, and keep its degrees current."""
-    ends = parse(feed.read(target.spark, TRIPLE_LINES)).select("dataset", "s", "o")
-
-    def writes(triples: DataFrame) -> list[Write]:
-        # Read without its key, the table is only scanned, not merged.
-        versions = target.read(replace(ENTITY_DEGREES, key=()))
-        return [target.upsert(ENTITY_DEGREES, _updated_entities(triples, versions))]
-
-    return [feed.deliver("entities", ends, target, writes)]
-
-
-def _updated_entities(triples: DataFrame, versions: DataFrame) -> DataFrame:
-    """The new rows of the entities that a batch mentions, given any number of earlier `versions` of each."""
-    key, degrees = list(ENTITY_DEGREES.key), ("out_degree", "in_degree")
-    sums = [F.sum(name).alias(name) for name in degrees]
-    roles = triples.selectExpr("dataset", "stack(2, s, 1, 0, o, 0, 1) AS (name, out_degree, in_degree)")
-    gains = stored(roles.groupBy(*key).agg(*sums))
-    # Ids never change and degrees only grow, so the greatest values are the current ones.
-    current = [F.max(name).alias(name) for name in ("id", *degrees)]
-    before = versions.join(gains, key, "left_semi").groupBy(*key).agg(*current)
-    both = before.unionByName(gains, allowMissingColumns=True)
-    after = stored(both.groupBy(*key).agg(F.max("id").alias("id"), *sums))
-    newcomers = after.where("id IS NULL").drop("id")
-    first = first_unused_id(versions, newcomers.count())
-    return after.where("id IS NOT NULL").unionByName(numbered(newcomers, key).withColumn("id", F.col("id") + first))
+    """Give each entity an id when it first appears, which then never changes, and keep its degrees current.
+
+    The stream's keyed state knows the degrees and which entities are new, so a batch never reads the dictionary.
+    The dictionary therefore belongs to the feed's progress folder, and a start from another one is refused.
+    """
+    if target.has(ENTITY_DEGREES) and not Location(target.spark, f"{feed.progress}/entities/state").exists():
+        raise ValueError(f"the target's entities were not numbered by the stream in {feed.progress}")
+    triples = parse(feed.read(target.spark, TRIPLE_LINES))
+    # Within a stream, the current time is the start of the batch, and stays so if the batch is repeated.
+    roles = triples.selectExpr("dataset", "stack(2, s, 1, 0, o, 0, 1) AS (name, sent, received)", "now() AS batch")
+    entities = roles.groupBy(*ENTITY_DEGREES.key).agg(
+        F.expr("sum(sent) AS out_degree"),
+        F.expr("sum(received) AS in_degree"),
+        F.expr("min(batch) = max(batch) AS is_new"),
+    )
+
+    def writes(touched: DataFrame) -> list[Write]:
+        first = target.read(NEXT_IDS).agg(F.max("next_id")).first()[0] or 0
+        newcomers = numbered(touched.where("is_new"), ENTITY_DEGREES.key).withColumn("id", F.col("id") + first)
+        rows = newcomers.unionByName(touched.where("NOT is_new"), allowMissingColumns=True)
+        counter = touched.agg(F.lit(ENTITY_DEGREES.name).alias("name"), (F.count_if("is_new") + first).alias("next_id"))
+        return [target.upsert(ENTITY_DEGREES, rows), target.upsert(NEXT_IDS, counter)]
+
+    return [feed.deliver("entities", entities, target, writes)]
