@@ -16,6 +16,7 @@ from triplescape.jobs.draw import draw, redraw
 from triplescape.operators.drawing.edges import published_vertices
 from triplescape.operators.layout.canvas import COEFFICIENT
 from triplescape.operators.layout.force_directed import LayoutSettings
+from triplescape.operators.layout.incremental import SETTLING_ITERATIONS
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
 from triplescape.plans import curation, drawing, entities, graph, layout, learning, loading, ranking, releases, streams
 from triplescape.runtime.scratch import scratch_scope, stored
@@ -28,6 +29,8 @@ from triplescape.sources.text import read_lines
 from triplescape.streaming import changes, lines
 from triplescape.streaming.feed import Feed, wait_for
 
+log = logging.getLogger(__name__)
+
 PASSWORD_VARIABLE = "TRIPLESCAPE_DB_PASSWORD"
 
 REPULSIONS = {"grid": GridRepulsion(), "exact": ExactRepulsion(), "cutoff": CutoffRepulsion()}
@@ -95,7 +98,8 @@ def _redraw(spark: SparkSession, options: argparse.Namespace) -> None:
     if earlier.isEmpty():
         raise SystemExit(f"there is no earlier drawing of {options.dataset}; run layout first")
     catalog = _catalog(spark, options, target)
-    redraw(options.dataset, triple_lines, catalog, earlier, options.side, target, options.seed, options.strict)
+    choices = {"seed": options.seed, "strict": options.strict, "iterations": options.iterations}
+    redraw(options.dataset, triple_lines, catalog, earlier, options.side, target, **choices)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,7 +125,13 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace, target: Target) -> DataFrame:
-    return PREDICATE_CATALOG.scan(spark, options.catalog) if options.catalog else target.read(PREDICATE_CATALOG)
+    if options.catalog:
+        return PREDICATE_CATALOG.scan(spark, options.catalog)
+    if not target.has(PREDICATE_CATALOG):
+        if isinstance(target, DatabaseTarget):
+            raise SystemExit("the database has no predicate catalog; check the URL, run count first or pass --catalog")
+        log.warning("%s has no predicate catalog, so all predicates are drawn", options.target)
+    return target.read(PREDICATE_CATALOG)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("redraw", _redraw, "Draw a new release so that known entities keep their id and point.")
     _add_job_options(refresh)
     _add_drawing_options(refresh)
+    refresh.add_argument("--iterations", "--rounds", type=int, default=SETTLING_ITERATIONS, help="for new entities")
     refresh.add_argument("--side", type=int, required=True, help="the canvas side of the earlier drawing")
     refresh.add_argument("--vertices", help="Parquet table of the earlier vertices; default: those of the drawing")
 

@@ -33,6 +33,7 @@ def number_entities(triples: DataFrame, target: Target) -> None:
 @scratch_scope()
 def encode_lines(triples: DataFrame, target: Target) -> None:
     """Replace both dictionaries and the encoded triples together, so that they always fit each other."""
+    triples = stored(TRIPLES.conform(triples))
     entity_ids, predicate_ids = dictionary.entity_ids(triples), dictionary.predicate_ids(triples)
     target.commit(
         Replace(ENTITY_DICTIONARY, entity_ids),

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplescape.runtime.scratch import stored
+from triplescape.runtime.session import fits_broadcast
 from triplescape.runtime.skew import lookup
 
 
@@ -18,9 +20,14 @@ def predicate_counts(triples: DataFrame) -> DataFrame:
 
 
 def dropped_predicates(catalog: DataFrame) -> DataFrame:
-    """The distinct (dataset, p) that are not to be drawn."""
+    """The distinct (dataset, p) that are not to be drawn.
+
+    Spark knows no size for a catalog in a database. The list is then stored, so that its true size decides
+    whether it is broadcast.
+    """
     flagged = catalog.where((F.col("keep") == 0) & F.col("name").isNotNull())
-    return flagged.select("dataset", F.col("name").alias("p")).distinct()
+    dropped = flagged.select("dataset", F.col("name").alias("p")).distinct()
+    return dropped if fits_broadcast(dropped) else stored(dropped)
 
 
 def curate(triples: DataFrame, catalog: DataFrame) -> DataFrame:

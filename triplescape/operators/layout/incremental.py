@@ -14,12 +14,16 @@ from triplescape.runtime.scratch import stored
 # New vertices start close to where they belong, so the first step may be a small share of the canvas.
 _SETTLING_RATE = 200
 
+SETTLING_ITERATIONS = 4
 
-def fit_in(vertices: DataFrame, edges: DataFrame, side: float, iterations: int = 4, seed: int = 0) -> DataFrame:
+
+def fit_in(
+    vertices: DataFrame, edges: DataFrame, side: float, iterations: int = SETTLING_ITERATIONS, seed: int = 0
+) -> DataFrame:
     """The sized vertices, all with a point; `pinned` marks those that had a finite one, which stays.
 
     A new vertex starts among its neighbours, or with the rest of its island at a random spot if none of them
-    has a point. A short layout then settles the new vertices between the pinned ones.
+    has a point. A layout of `iterations` then settles the new vertices between the pinned ones.
     """
     starts = stored(among_neighbours(vertices, edges))
     islands = connected_components(starts.where("wave IS NULL"), edges)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.functions.lines import field, fits_a_line, has_fields, is_triple, triple_fields, triple_line
+from triplescape.runtime.scratch import stored
 
 TRIPLE = ("s", "p", "o")
 CLASS_PREDICATE = "is_a"
@@ -21,6 +22,14 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_triple("line"))
 
 
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The triples (dataset, s, p, o) and the `invalid_lines`, both stored in a single scan of the lines."""
+    valid = is_triple("line")
+    fields = (F.when(valid, field("line", number)).alias(name) for number, name in enumerate(TRIPLE, start=1))
+    rows = stored(lines.select("dataset", *fields, F.when(~valid, F.struct(*lines.columns)).alias("invalid")))
+    return rows.where("p IS NOT NULL").drop("invalid"), rows.where("p IS NULL").select("invalid.*")
+
+
 def to_lines(triples: DataFrame) -> DataFrame:
     """One `line` for each triple that a line can hold unchanged."""
     return triples.where(fits_a_line(*TRIPLE)).select(triple_line(*TRIPLE).alias("line"))
