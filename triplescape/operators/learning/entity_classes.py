@@ -112,9 +112,16 @@ def predict_classes(triples: DataFrame, model_path: str) -> DataFrame:
     subjects = stored(describe_subjects(triples))
     ClassModel.fit(subjects).save(model_path)
     predictions = ClassModel.load(triples.sparkSession, model_path).predict(subjects)
-    # Only needed if one fold holds all the labelled names, which leaves its model empty.
-    any_label = F.lit(subjects.agg(F.min("label")).first()[0])
-    return predictions.select("dataset", "name", "label", F.coalesce("predicted", any_label).alias("predicted"))
+    predicted = F.coalesce("predicted", _least_label_of_other_names(subjects))
+    return predictions.select("dataset", "name", "label", predicted.alias("predicted"))
+
+
+def _least_label_of_other_names(subjects: DataFrame) -> Column:
+    """The guess for a fold that holds all the labelled names and so has an empty model; null if there is none."""
+    labelled = subjects.where("label IS NOT NULL")
+    label, name = labelled.agg(F.min(F.struct("label", "name"))).first()[0] or (None, None)
+    runner_up = labelled.where(F.col("name") != F.lit(name)).agg(F.min("label")).first()[0]
+    return F.when(F.col("name") == F.lit(name), F.lit(runner_up)).otherwise(F.lit(label))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
