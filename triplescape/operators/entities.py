@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplescape.operators.catalog import mark_kept
 from triplescape.operators.triples import CLASS_PREDICATE, TRIPLE, mentions
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.shipping import ship_with_tasks
@@ -89,3 +90,21 @@ def _shared(owner_sets: DataFrame, name: str) -> DataFrame:
         .groupBy("dataset_a", "dataset_b")
         .agg(F.sum("count").alias(name))
     )
+
+
+def cards(triples: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(dataset, name, links_out, links_in, attributes) for each entity of the kept triples; repeats count once.
+
+    The attributes are the sorted (p, o) of the dropped triples that have the entity as their subject.
+    """
+    facts = mark_kept(triples.select("dataset", *TRIPLE), catalog).distinct()
+    roles = facts.selectExpr("*", "stack(2, s, true, o, false) AS (name, is_subject)").where("kept OR is_subject")
+    return (
+        roles.groupBy("dataset", "name")
+        .agg(
+            F.expr("count_if(kept AND is_subject) AS links_out"),
+            F.expr("count_if(NOT is_subject) AS links_in"),
+            F.expr("sort_array(collect_list(struct(p, o)) FILTER (WHERE NOT kept)) AS attributes"),
+        )
+        .where("links_out + links_in > 0")
+    )

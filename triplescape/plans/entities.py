@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplescape.jobs.cards import ENTITY_CARDS, publish_cards
 from triplescape.operators import entities, estimates, hierarchy, similarity
-from triplescape.plans.inputs import TRIPLES_CTE, all_triples
+from triplescape.plans.inputs import KEPT_CTE, TRIPLES_CTE, all_triples, fresh_target
+from triplescape.sources.tables import PREDICATE_CATALOG
 
 
 def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +104,23 @@ chains(dataset, p, descendant, ancestor, depth) USING KEY (dataset, p, descendan
         ON r.dataset = c.dataset AND r.p = c.p AND r.descendant = c.descendant AND r.ancestor = up.o
 )
 FROM chains WHERE descendant <> ancestor"""
+
+
+def entity_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """A record per drawn entity with the facts that are not drawn, such as dates, for a viewer to show on click."""
+    target = fresh_target(spark)
+    publish_cards(all_triples(spark, folder), PREDICATE_CATALOG.read(spark, folder), target)
+    return target.read(ENTITY_CARDS)
+
+
+ENTITY_CARDS_SQL = f"""
+WITH {KEPT_CTE},
+links AS (SELECT DISTINCT dataset, s, p, o FROM kept),
+facts AS (SELECT dataset, s, p, o FROM triples EXCEPT FROM links)
+SELECT dataset, name,
+    (SELECT count(*) FROM links l WHERE l.dataset = e.dataset AND s = name) AS links_out,
+    (SELECT count(*) FROM links l WHERE l.dataset = e.dataset AND o = name) AS links_in,
+    coalesce(
+        (SELECT list(struct_pack(p, o) ORDER BY p, o) FROM facts f WHERE f.dataset = e.dataset AND s = name), []
+    ) AS attributes
+FROM (SELECT DISTINCT dataset, name FROM kept_mentions) e"""

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from triplescape.jobs.draw import DRAWN_VERTICES, draw, redraw
 from triplescape.jobs.resumable import SAVED_POINTS, resumable_layout
 from triplescape.operators.graph.structure import among
-from triplescape.operators.layout import multilevel, overlap_removal
+from triplescape.operators.layout import islands, multilevel, overlap_removal
 from triplescape.operators.layout.canvas import among_neighbours, on_canvas, placed, scattered
-from triplescape.operators.layout.force_directed import LayoutSettings, lay_out_edges, lay_out_from
+from triplescape.operators.layout.force_directed import LayoutSettings, lay_out_edges, lay_out_from, lay_out_in_full
 from triplescape.operators.layout.forces import with_all_forces, with_attraction, with_repulsion
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
 from triplescape.plans.inputs import (
     GRAPH_CTE,
+    KEPT_CTE,
     STORED_DATASET,
     STORED_SIDE,
     fresh_target,
     stored_graph,
     through_text_files,
+    working_copy,
 )
 from triplescape.sources.tables import (
+    CANVAS_META,
     DRAWN_EDGES,
     EXCERPT_EDGES,
     EXCERPT_VERTICES,
@@ -98,6 +101,20 @@ def layout_job(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(DRAWN_EDGES)
 
 
+def layout_job_canvases(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the layout job on a copy of the canvas table; return the canvas rows that it appends."""
+    target = working_copy(spark, folder, CANVAS_META)
+    earlier = target.read(CANVAS_META)
+    draw(through_text_files(TRIPLE_LINES.read(spark, folder)), PREDICATE_CATALOG.read(spark, folder), target, DRAFT)
+    return target.read(CANVAS_META).exceptAll(earlier)
+
+
+NEW_CANVASES_SQL = f"""
+WITH {KEPT_CTE}
+SELECT dataset, ((ceil(count(DISTINCT name) / 1000) + 1) * 2000)::BIGINT AS width, width AS height
+FROM kept_mentions GROUP BY dataset"""
+
+
 def layout_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Redraw the stored graph's dataset so that old entities keep id and point; return the new vertices."""
     lines, catalog = TRIPLE_LINES.read(spark, folder), PREDICATE_CATALOG.read(spark, folder)
@@ -127,6 +144,13 @@ WITH {_EXCERPT_START_CTE}, {_moves_cte(5)}
 SELECT id, excerpt_id, name, p.size, p.x, p.y FROM at_5 p JOIN excerpt_vertices USING (id)"""
 
 
+def full_length_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Let every excerpt settle from a random start, for the full number of iterations that its size calls for."""
+    vertices, edges = EXCERPT_VERTICES.read(spark, folder), EXCERPT_EDGES.read(spark, folder)
+    settled = lay_out_in_full(vertices, edges, by=["excerpt_id"])
+    return settled.selectExpr("id", "excerpt_id", "side", "iterations AS rounds", "x", "y")
+
+
 def force_layout_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Lay out the excerpts in two runs, stopping after two iterations; return every saved iteration."""
     points, edges = _excerpts(spark, folder)
@@ -216,3 +240,8 @@ SELECT id, r.x, r.y, placed_round FROM vertices LEFT JOIN reached r USING (id)""
 def remove_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Nudge the stored drawing's overlapping nodes apart while keeping it recognisable."""
     return overlap_removal.remove_overlaps(VERTICES.read(spark, folder), STORED_SIDE)
+
+
+def pack_islands(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the stored drawing's small components, each as a whole, into free room next to the giant one."""
+    return islands.pack_islands(*stored_graph(spark, folder), STORED_SIDE)
