@@ -11,6 +11,7 @@ from tests import brute_force
 from triplescape.plans.drawing import OVERLAPS_SQL, SEGMENTS_CTE
 from triplescape.plans.graph import COMPONENTS_SQL
 from triplescape.plans.inputs import GRAPH_CTE, KEPT_CTE, PLACED_CTE, STORED_SIDE, TRIPLES_CTE
+from triplescape.plans.layout import NET_FORCES_SQL
 from triplescape.plans.ranking import NODE_SIZES_SQL
 
 _NUMBERS = "regexp_split_to_array(position[12:-2], '[ ,]')::DOUBLE[]"
@@ -110,6 +111,43 @@ def remove_overlaps(tables):
         assert moved <= 2 * size
 
 
+def pack_islands(tables):
+    tables.register("components", tables.arrow(COMPONENTS_SQL))
+    tables.assert_same(
+        "SELECT id, component, in_giant, size FROM result",
+        f"""WITH {PLACED_CTE}
+        SELECT id, component, component = (SELECT first(component ORDER BY component_size DESC, id) FROM components),
+            size FROM placed JOIN components USING (id)""",
+    )
+    shifts = "SELECT component, in_giant, r.x - v.x AS dx, r.y - v.y AS dy FROM result r JOIN vertices v USING (id)"
+    tables.assert_none(f"FROM ({shifts}) WHERE in_giant AND (dx <> 0 OR dy <> 0)")
+    tables.assert_none(f"SELECT component FROM ({shifts}) GROUP BY ALL HAVING stddev_pop(dx) + stddev_pop(dy) > 1e-6")
+    tables.assert_none(f"FROM result WHERE NOT in_giant AND {_OFF_CANVAS}")
+    apart = "sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2)"
+    tables.assert_none(f"FROM result a, result b WHERE a.component <> b.component AND {apart} < 2 * (a.size + b.size)")
+    if tables.lifelike:
+        well_placed = f"""
+            SELECT min({apart}) <= 1000 AND min(least(a.x, a.y)) >= 100 AND max(greatest(a.x, a.y)) <= 511900 AS good
+            FROM result a, result b WHERE b.in_giant AND NOT a.in_giant GROUP BY a.component"""
+        assert tables.row(f"SELECT avg(good::INT) FROM ({well_placed})")[0] >= 0.99
+
+
+def full_length_layout(tables):
+    used = "SELECT *, count(*) OVER (PARTITION BY excerpt_id) AS n FROM excerpt_vertices WHERE isfinite(size)"
+    tables.assert_same(
+        "SELECT id, excerpt_id, side, rounds FROM result WHERE x BETWEEN 0 AND side AND y BETWEEN 0 AND side",
+        f"SELECT id, excerpt_id, ((ceil(n / 1000) + 1) * 2000)::BIGINT, floor(500 * ln(n))::INT FROM ({used})",
+    )
+    if tables.lifelike:
+        final = f"SELECT r.*, size, 0.3 * side / sqrt(n) AS k FROM result r JOIN ({used}) USING (id)"
+        tables.register("final", tables.arrow(final))
+        (settled,) = tables.row(
+            f"""WITH excerpt_vertices AS (SELECT id, excerpt_id, size, x, y FROM final)
+            SELECT avg((sqrt(fx * fx + fy * fy) < k / 10)::INT) FROM ({NET_FORCES_SQL}) JOIN final USING (id)"""
+        )
+        assert settled >= 0.5
+
+
 def random_start_positions(tables):
     tables.assert_same(
         "SELECT id, name, size, side FROM result",
@@ -294,7 +332,7 @@ def predict_entity_class(tables):
         f"""WITH {TRIPLES_CTE}
         SELECT dataset, s, min(o) FILTER (p = 'is_a') FROM triples GROUP BY dataset, s HAVING bool_or(p <> 'is_a')""",
     )
-    tables.assert_none("FROM result r WHERE NOT EXISTS (FROM result WHERE label = r.predicted)")
+    tables.assert_none("FROM result r WHERE NOT EXISTS (FROM result WHERE label = r.predicted AND name <> r.name)")
     if tables.lifelike:
         (accuracy,) = tables.row("SELECT avg((predicted = label)::INT) FROM result")
         (commonest,) = tables.row("SELECT avg((label = (SELECT mode(label) FROM result))::INT) FROM result")

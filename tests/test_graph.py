@@ -1,14 +1,16 @@
 """Graph algorithms on the shapes that are hardest for them: long chains, cycles and cliques."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 from tests import brute_force
 from tests.support import frame, graph, rows_of
-from triplescape.operators.graph import traversal
-from triplescape.operators.graph.communities import communities
+from triplescape.operators.graph import cores, traversal
+from triplescape.operators.graph.communities import communities, hierarchy
 from triplescape.operators.graph.components import connected_components
 from triplescape.operators.graph.cores import core_numbers
+from triplescape.operators.graph.cycles import rank_traps
 from triplescape.operators.hierarchy import closure
 
 
@@ -25,6 +27,40 @@ def test_cores_settle_along_a_long_tail(spark):
     assert found == brute_force.core_numbers(range(26), edges)
 
 
+def test_late_core_steps_involve_only_the_vertices_next_to_a_change(spark, monkeypatch):
+    heard, h_indexes = [], cores._h_indexes
+    monkeypatch.setattr(cores, "_h_indexes", lambda messages: heard.append(messages.count()) or h_indexes(messages))
+    core_numbers(*graph(spark, range(36), [*combinations(range(30), 2), *pairwise(range(29, 36))]))
+    assert heard[0] > 0 and len(heard) > 4
+    assert max(heard[2:]) <= 2
+
+
+def test_only_the_last_of_a_chain_of_cycles_is_a_trap(spark):
+    rings = [(id, id - id % 10 + (id + 1) % 10) for id in range(40)]
+    edges = [*rings, (0, 10), (0, 10), (11, 20), (21, 30), (40, 40), (5, 41)]
+    groups = rank_traps(*graph(spark, range(42), edges)).drop("id").distinct()
+    rings = [(0, 10, 0, 3, False), (10, 10, 2, 1, False), (20, 10, 1, 1, False), (30, 10, 1, 0, True)]
+    assert rows_of(groups) == [*rings, (40, 1, 0, 0, True), (41, 1, 1, 0, False)]
+
+
+def test_one_more_sweep_would_gain_next_to_nothing(spark):
+    draw = random.Random(0)
+    pairs = [(id, id - id % 25 + draw.randrange(25)) for id in [*range(400)] * 4]
+    links = {tuple(sorted(pair)) for pair in pairs + [draw.sample(range(400), 2) for _ in range(500)]}
+    links = [(a, b) for a, b in links if a != b]
+    finest, *_ = hierarchy(frame(spark, "src bigint, dst bigint", links), min_gain=100)
+    community, neighbours = dict(finest.members.select("id", "community").collect()), brute_force.neighbours_of(links)
+    volumes, gain = Counter(community[id] for link in links for id in link), 0
+    for id, linked in neighbours.items():
+        volumes[community[id]] -= len(linked)
+        shared = Counter(community[other] for other in linked)
+        worth = {to: shared[to] - len(linked) * volumes[to] / (2 * len(links)) for to in [community[id], *shared]}
+        gain += (max(worth.values()) - worth[community[id]]) / len(links)
+        community[id] = max(worth, key=worth.get)
+        volumes[community[id]] += len(linked)
+    assert gain < 0.01
+
+
 def test_paths_meet_on_the_far_side_of_a_ring(spark, monkeypatch):
     monkeypatch.setattr(traversal, "WAVES_PER_MERGE", 3)
     vertices, edges = graph(spark, range(17), [(id, (id + 1) % 16) for id in range(16)])

@@ -1,15 +1,21 @@
 """The batch jobs, run the way a user runs them: from the command line or on one target, more than once."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import frame, lines_frame, rows_of
 from triplescape.cli import main, ready_made_queries
 from triplescape.jobs import load, release
-from triplescape.jobs.draw import DRAWN_VERTICES, publish
+from triplescape.jobs.draw import DRAWN_VERTICES, draw, publish
 from triplescape.jobs.quarantine import InvalidLineError
+from triplescape.jobs.tiling import cut_into_tiles
+from triplescape.operators.catalog import curate
 from triplescape.operators.dictionary import decode
+from triplescape.operators.layout import incremental
+from triplescape.operators.layout.force_directed import LayoutSettings, lay_out
 from triplescape.operators.triples import parse
 from triplescape.plans.inputs import all_triples, stored_graph, working_copy
+from triplescape.runtime.session import fits_broadcast, overridden
 from triplescape.sources import tables
 from triplescape.sources.database import DatabaseTarget
 from triplescape.sources.folder import FolderTarget
@@ -36,6 +42,18 @@ def append(target, table, *rows):
     target.commit(Append(table, frame(target.spark, table.columns, rows)))
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 def test_counts_are_appended_or_merged(spark, run, target):
     run("count")
     assert rows_of(target.read(tables.INVALID_LINES).select("dataset", "line")) == [("d", "too\tshort")]
@@ -59,6 +77,8 @@ def test_count_flag_and_draw_through_a_database(spark, run):
     url = "jdbc:derby:memory:viewer;create=true"
     database = DatabaseTarget(spark, url, text_type="VARCHAR(500)")
     options = ["--target", url, "--text-type", "VARCHAR(500)"]
+    with pytest.raises(SystemExit, match="no predicate catalog"):
+        run("layout", *options)
     run("count", *options)
     append(database, tables.PREDICATE_CATALOG, ("d", "born", None, 0))
     append(database, tables.CANVAS_META, ("d", 1, 1), ("other", 2, 2))
@@ -68,6 +88,40 @@ def test_count_flag_and_draw_through_a_database(spark, run):
     assert rows_of(edges) == [(0, "Ada", 1, "Bo"), (0, "Ada", 1, "Bo"), (1, "Bo", 2, "Cy")]
 
 
+def test_flags_from_a_catalog_of_unknown_size_do_not_shuffle_the_triples(spark):
+    catalog = spark.createDataFrame([("d", "born", 1, 0)], tables.PREDICATE_CATALOG.columns)
+    assert not fits_broadcast(catalog)
+    kept = curate(parse(lines_frame(spark, LINES)), catalog)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 3
+
+
+def test_a_layout_reads_its_lines_once_and_appends_one_canvas_per_drawn_dataset(spark, target):
+    append(target, tables.CANVAS_META, ("d", 4000, 4000))
+    catalog = frame(spark, tables.PREDICATE_CATALOG.columns, [("muted", "born", 1, 0)])
+    others = lines_frame(spark, ["me\tlikes\tme"], "solo").union(lines_frame(spark, LINES[3:], "muted"))
+    lines, reads = counting_reads(lines_frame(spark, LINES).union(others))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        draw(lines, catalog, target, LayoutSettings(iterations=1))
+    assert reads.value == 8
+    assert rows_of(target.read(tables.CANVAS_META)) == [("d", 4000, 4000), ("d", 4000, 4000), ("solo", 4000, 4000)]
+    assert rows_of(target.read(tables.INVALID_LINES).select("line_id", "dataset")) == [(1, "muted"), (4, "d")]
+
+
+def test_encoding_reads_its_lines_once(spark, target, tiny_tasks):
+    lines, reads = counting_reads(lines_frame(spark, LINES))
+    load.encode_lines(parse(lines), target)
+    assert (reads.value, target.read(load.ENCODED_LINES).count()) == (5, 4)
+
+
+def test_tile_files_are_sorted_by_tile(spark, sample_tables, target, tmp_path):
+    drawn, canvases = (table.read(spark, sample_tables.folder) for table in (tables.DRAWN_EDGES, tables.CANVAS_META))
+    cut_into_tiles(drawn, canvases, target)
+    files = [pq.ParquetFile(file).read() for file in sorted(tmp_path.glob("target/*/*/dataset=atlas/*.parquet"))]
+    tiles = [(row["tile_x"], row["tile_y"]) for file in files for row in file.to_pylist()]
+    assert tiles and tiles == sorted(tiles)
+
+
 def test_a_layout_whose_write_failed_is_not_computed_again(run, target, tmp_path):
     options = ["--iterations", "2", "--side", "900", "--progress", str(tmp_path / "progress")]
     (tmp_path / "a file").touch()
@@ -78,13 +132,16 @@ def test_a_layout_whose_write_failed_is_not_computed_again(run, target, tmp_path
     assert (target.read(tables.DRAWN_EDGES).count(), target.read(tables.CANVAS_META).count()) == (4, 0)
 
 
-def test_a_redraw_keeps_the_points_of_the_published_drawing(run, target):
+def test_a_redraw_keeps_the_points_of_the_published_drawing(run, target, monkeypatch):
+    lengths = []
+    monkeypatch.setattr(incremental, "lay_out", lambda *given: lengths.append(given[2].iterations) or lay_out(*given))
     with pytest.raises(SystemExit, match="no earlier drawing"):
         run("redraw", "--side", "9000")
     published = ("d", 4, 5, "Ada", "Bo", 10.0, 10.0, "", "LINESTRING(1000 1000,1080 1000)")
     older_run = ("d", 5, 4, "Ada", "Cy", 10.0, 10.0, "", "LINESTRING(1 1,2 2)")
     append(target, tables.DRAWN_EDGES, published, published, older_run)
-    run("redraw", "--side", "9000")
+    run("redraw", "--side", "9000", "--iterations", "2")
+    assert lengths == [2]
     assert rows_of(target.read(DRAWN_VERTICES).where("pinned").select("name", "x")) == [("Ada", 1000), ("Bo", 1080)]
     assert rows_of(target.read(tables.CANVAS_META)) == [("d", 9000, 9000)]
     positions = [row.position for row in target.read(tables.DRAWN_EDGES).collect()]

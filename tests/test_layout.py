@@ -8,12 +8,15 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, graph, rows_of
 from triplescape.jobs.resumable import SAVED_POINTS, OtherRunError, resumable_layout
+from triplescape.operators.drawing.proximity import overlaps
 from triplescape.operators.layout.canvas import on_canvas, scattered
-from triplescape.operators.layout.force_directed import LayoutSettings, lay_out
+from triplescape.operators.layout.force_directed import TASK_VERTICES, LayoutSettings, lay_out
 from triplescape.operators.layout.forces import with_attraction, with_repulsion
+from triplescape.operators.layout.islands import pack_islands
 from triplescape.operators.layout.multilevel import multilevel_layout
+from triplescape.operators.layout.overlap_removal import CanvasTooFullError, remove_overlaps
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
 from triplescape.runtime.session import MIN_TASK_ROWS, overridden
 from triplescape.sources.folder import FolderTarget
@@ -64,6 +67,33 @@ def test_repulsion_matches_the_sum_over_all_pairs(spark, crowd, repulsion, radiu
     assert np.all(np.linalg.norm(forces - expected, axis=1) <= error * lengths)
 
 
+def test_cutting_crowded_tiles_changes_no_force(spark, crowd):
+    points, grid, forces = points_frame(spark, crowd, SIDE), GridRepulsion(), []
+    for rows in (50, 30_000):
+        with overridden(spark, {MIN_TASK_ROWS: rows}):
+            assert bool(grid.crowded_tiles(points)) == (rows == 50)
+            forces.append(by_id(with_repulsion(points, grid), "fx", "fy"))
+    assert np.allclose(*forces, rtol=1e-9, atol=1e-6)
+
+
+@pytest.mark.parametrize("count", [30, 1024, 1025])
+def test_the_grid_groups_far_vertices_in_graphs_of_any_size(spark, count):
+    spots = np.random.default_rng(0).uniform(0, SIDE, (count, 2))
+    _, sources = GridRepulsion().meetings(points_frame(spark, [(10, *spot) for spot in spots], SIDE))
+    assert not sources.where("weight > 1").isEmpty()
+
+
+def test_large_nodes_meet_only_the_vertices_around_them_singly(spark):
+    def pairs(large_size):
+        vertices = spark.range(40_000).selectExpr("id", f"if(id % 120 = 0, {large_size}d, 10d) AS size")
+        sides = GridRepulsion.accurate().meetings(scattered(on_canvas(vertices, 10 * SIDE), seed=0))
+        targets, sources = (side.groupBy("tile").count().toDF("tile", name) for side, name in zip(sides, "ab"))
+        return targets.join(sources, "tile").selectExpr("sum(a * b)").first()[0]
+
+    # Meeting all vertices both ways would add 2 * 334 * 40,000 pairs.
+    assert 0 < abs(pairs(large_size=150) - pairs(large_size=10)) < 0.01 * 2 * 334 * 40_000
+
+
 def test_the_accurate_grid_keeps_its_bound_for_the_worst_cells():
     """The worst cell holds two clumps of opposite sizes in its corners, as near to the target as is allowed."""
     grid = GridRepulsion.accurate()
@@ -109,6 +139,24 @@ def test_a_single_vertex_needs_no_iterations(spark):
     assert rows_of(alone.select("x", "y", "width")) == [(3, 4, 4000)]
 
 
+def test_a_graph_moves_alike_within_a_task_and_across_the_cluster(spark):
+    vertices = spark.range(260).selectExpr("id", "id < 250 AS large", "5d + id % 9 AS size", "1 + id % 3 AS mass")
+    points = scattered(on_canvas(vertices, 3000, 2000, by=["large"]), seed=2).selectExpr("*", "id % 7 = 0 AS pinned")
+    edges = edges_frame(spark, [*((id, id // 4) for id in range(150)), (1, 0), (250, 251)])
+    settings = LayoutSettings(iterations=3, gravity=0.1, seed=5, repulsion=ExactRepulsion())
+    within_tasks = by_id(lay_out(points, edges, settings), "x", "y")
+    with overridden(spark, {TASK_VERTICES: 10}):
+        assert np.allclose(by_id(lay_out(points, edges, settings), "x", "y"), within_tasks, rtol=0, atol=1e-3)
+
+
+def test_a_layout_of_the_default_length_ends_in_balance(spark):
+    points = scattered(points_frame(spark, [(10, 0, 0)] * 3), seed=0)
+    triangle = edges_frame(spark, [(0, 1), (1, 2), (2, 0)])
+    corners = by_id(lay_out(points, triangle, LayoutSettings(repulsion=ExactRepulsion())), "x", "y")
+    gaps = np.linalg.norm(corners - np.roll(corners, 1, axis=0), axis=1) - 40
+    assert np.allclose(gaps, 0.3 * 4000 / math.sqrt(3), rtol=0.01)
+
+
 def test_start_points_depend_on_the_seed_and_not_on_the_row_order(spark):
     points = points_frame(spark, [(1, 0, 0)] * 50)
     assert rows_of(scattered(points, 1)) == rows_of(scattered(points.repartition(3), 1))
@@ -123,6 +171,45 @@ def test_gravity_keeps_thousands_of_unlinked_vertices_off_the_border(spark):
     assert points.std() > SIDE
 
 
+def test_a_multilevel_layout_shows_communities_better_than_a_draft(spark):
+    """The measure is the share of vertices whose nearest vertex is of their own community."""
+    draw = np.random.default_rng(0)
+    pairs = [(id, id - id % 20 + int(other)) for id in range(600) for other in draw.integers(20, size=3)]
+    vertices, edges = graph(spark, range(600), pairs + draw.integers(600, size=(250, 2)).tolist())
+    vertices = vertices.selectExpr("id", "string(id) AS name", "10d AS size")
+
+    def purity(drawing):
+        points = by_id(drawing, "x", "y")
+        nearest = np.linalg.norm(points[:, None] - points, axis=2).argsort(axis=1)[:, 1]
+        return np.mean(nearest // 20 == np.arange(600) // 20)
+
+    draft = lay_out(scattered(on_canvas(vertices, SIDE), seed=0), edges, LayoutSettings(iterations=20))
+    assert purity(multilevel_layout(vertices, edges, SIDE)) > max(0.9, purity(draft) + 0.2)
+
+
+def test_a_dense_cluster_is_spread_until_its_overlaps_are_gone(spark):
+    cluster = np.random.default_rng(0).normal(250_000, 200, (2000, 2))
+    nodes = points_frame(spark, [(10, *spot) for spot in [*cluster, (9000, 9000)]])
+    tidy = remove_overlaps(nodes, 512_000)
+    assert overlaps(tidy).count() <= 0.02 * overlaps(nodes).count()
+    *spread, bystander = by_id(tidy, "x", "y")
+    assert bystander.tolist() == [9000, 9000]
+    assert np.linalg.norm(spread - cluster, axis=1).max() < 5000
+    assert min(np.corrcoef(np.array(spread)[:, axis], cluster[:, axis])[0, 1] for axis in (0, 1)) > 0.8
+
+
+@pytest.mark.parametrize("points", [[(10, id, id) for id in range(200)], [(80, 0, 0), (80, 200, 200)]])
+def test_nodes_that_cannot_fit_the_canvas_are_an_error(spark, points):
+    with pytest.raises(CanvasTooFullError):
+        remove_overlaps(points_frame(spark, points), 200)
+
+
+def test_an_island_that_fits_nowhere_is_an_error(spark):
+    nodes = points_frame(spark, [(400, 500, 500), (1, 0, 0), (1, 9, 9)])
+    with pytest.raises(CanvasTooFullError):
+        pack_islands(nodes, edges_frame(spark, [(0, 1)]), side=1000, reach=3000)
+
+
 def test_a_stopped_layout_ends_where_an_unbroken_one_does(spark, tmp_path, tiny_tasks):
     points = scattered(points_frame(spark, [(10, 0, 0)] * 30), seed=3)
     edges = edges_frame(spark, [(id, 15) for id in range(30)])
@@ -133,6 +220,8 @@ def test_a_stopped_layout_ends_where_an_unbroken_one_does(spark, tmp_path, tiny_
     (tmp_path / "_commits" / "_0000000002-run-0").write_text('{"itera')
     with pytest.raises(OtherRunError):
         resumable_layout(points, edges, replace(settings, iterations=4), progress)
+    with pytest.raises(OtherRunError, match="size"):
+        resumable_layout(points.withColumn("size", points["size"] + 1), edges, settings, progress)
     resumed = resumable_layout(points, edges, settings, progress)
     assert_same_rows(rows_of(resumed), rows_of(lay_out(points, edges, settings)))
     assert dict(progress.history(SAVED_POINTS).groupBy("iteration").count().collect()) == {1: 30, 2: 30, 3: 30}

@@ -40,6 +40,7 @@ def test_lines_end_at_line_feeds_in_plain_nested_and_compressed_files(spark, tmp
 
 def test_any_dataset_name_survives_as_a_folder(spark, tmp_path):
     names = ["", "007", "a/b", "a b+c", "100%", "..", "\N{GRINNING FACE}", "__HIVE_DEFAULT_PARTITION__", "*"]
+    names += ["a@b", "\u6f22" * 16, "\u6f22" * 17, "\u6f22" * 300, "\u6f22" * 301, "x" * 300]
     lines = frame(spark, "dataset string, line string", [(name, f"of {name}") for name in names])
     write_lines(lines, str(tmp_path / "out"))
     assert rows_of(read_lines(spark, str(tmp_path / "out")).select("dataset", "line")) == rows_of(lines)
@@ -51,6 +52,13 @@ def test_a_line_may_start_with_a_byte_order_mark(spark, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path / "out"), "d").select("line")) == rows_of(lines)
 
 
+def test_the_first_line_of_any_datasets_file_may_start_with_a_byte_order_mark(spark, tmp_path):
+    marked = [(dataset, f"\N{BYTE ORDER MARK}{line}") for dataset in "abc" for line in "xxyz" * 3]
+    lines = frame(spark, "dataset string, line string", [("a", "plain"), *marked]).repartition(9)
+    write_lines(lines, str(tmp_path / "out"))
+    assert rows_of(read_lines(spark, str(tmp_path / "out")).select("dataset", "line")) == rows_of(lines)
+
+
 def test_files_of_no_known_dataset_are_refused(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("a\tb\tc\n")
     for path in (tmp_path, tmp_path / "missing"):

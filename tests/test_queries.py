@@ -32,6 +32,7 @@ STATED_IN_SQL = {
     entities.dataset_overlap: entities.DATASET_OVERLAP_SQL,
     entities.class_summary_graph: entities.CLASS_SUMMARY_SQL,
     entities.hierarchy_closure: entities.HIERARCHY_CLOSURE_SQL,
+    entities.entity_cards: entities.ENTITY_CARDS_SQL,
     releases.apply_changes: releases.NEXT_RELEASE_SQL,
     releases.release_diff: releases.RELEASE_DIFF_SQL,
     ranking.pagerank: ranking.PAGERANK_SQL,
@@ -41,8 +42,10 @@ STATED_IN_SQL = {
     ranking.rank_shift_by_curation: ranking.RANK_SHIFT_SQL,
     graph.vertex_degrees: graph.VERTEX_DEGREES_SQL,
     graph.connected_components: graph.COMPONENTS_SQL,
+    graph.rank_traps: graph.RANK_TRAPS_SQL,
     graph.hop_distances: graph.HOP_DISTANCES_SQL,
     graph.triangle_counts: graph.TRIANGLE_COUNTS_SQL,
+    layout.layout_job_canvases: layout.NEW_CANVASES_SQL,
     layout.force_layout: layout.EXCERPT_LAYOUT_SQL,
     layout.force_layout_resume: layout.EXCERPT_LAYOUT_HISTORY_SQL,
     layout.cutoff_layout: layout.CUTOFF_LAYOUT_SQL,
@@ -85,6 +88,8 @@ BOUND_BY_LAWS = {
     layout.random_start_positions: laws.random_start_positions,
     layout.approx_repulsion: laws.approx_repulsion,
     layout.remove_overlaps: laws.remove_overlaps,
+    layout.full_length_layout: laws.full_length_layout,
+    layout.pack_islands: laws.pack_islands,
     drawing.republish_dataset: laws.republish_dataset,
     drawing.labelled_edge_geometry: laws.labelled_edge_geometry,
     drawing.edge_bundling: laws.edge_bundling,

@@ -1,5 +1,6 @@
 """Streams across restarts, including a crash between the target's commit and Spark's own."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -86,6 +87,20 @@ def test_entity_ids_never_change(site):
     assert rows_of(site.target.read(lines.ENTITY_DEGREES)) == grown
 
 
+def test_later_batches_read_neither_the_dictionary_nor_the_log(site, monkeypatch):
+    events, scan, commits, commit = [], FolderTarget._scan, FolderTarget._commits, FolderTarget.commit
+    monkeypatch.setattr(FolderTarget, "_scan", lambda *given: events.append(given[1].name) or scan(*given))
+    monkeypatch.setattr(FolderTarget, "_commits", lambda self: events.append("log") or commits(self))
+    monkeypatch.setattr(FolderTarget, "commit", lambda *given, **tag: commit(*given, **tag) or events.append("commit"))
+    for number in range(3):
+        site.receive(TRIPLE_LINES, line(number, f"hub\tp\t{number}"))
+    wait_for(lines.keep_numbering(replace(site.feed, files_per_batch=1), site.target))
+    assert events[events.index("commit") :] == ["commit", "next_ids", "commit", "next_ids", "commit"]
+    assert rows_of(site.target.read(lines.ENTITY_DEGREES).select("id")) == [(0,), (1,), (2,), (3,)]
+    with pytest.raises(ValueError, match="not numbered by the stream"):
+        lines.keep_numbering(replace(site.feed, progress=f"{site.progress} of another stream"), site.target)
+
+
 def test_late_and_redelivered_edits_count_once_and_revive_nothing(site):
     def both(feed, target):
         return changes.watch_hours(feed, target) + changes.watch_triples(feed, target)

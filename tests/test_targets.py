@@ -85,6 +85,49 @@ def test_reading_one_dataset_opens_only_its_folder(spark, tmp_path):
     assert rows_of(target.read(NOTES).where("dataset = 'a'")) == [("a", "wanted")]
 
 
+def test_long_dataset_names_are_kept_apart_replaced_and_pruned(spark, tmp_path):
+    first, second = "\u6f22" * 300, "\u6f22" * 300 + "!"
+    target = FolderTarget(spark, str(tmp_path))
+    target.commit(Append(NOTES, notes(spark, (first, "old"), (second, "kept"), ("b", "other"))))
+    canvas = frame(spark, CANVAS_META.columns, [(first, 1, 1)])
+    for _ in range(2):
+        target.commit(Replace(NOTES, notes(spark, (first, "new")), first), Replace(CANVAS_META, canvas, first))
+    assert rows_of(target.read(NOTES)) == [("b", "other"), (first, "new"), (second, "kept")]
+    assert rows_of(target.read(CANVAS_META)) == [(first, 1, 1)]
+    for file in tmp_path.glob("notes/*/dataset=b/*.parquet"):
+        # Made-up damage: reading this file would fail.
+        file.write_bytes(b"not parquet")
+    assert rows_of(target.read(NOTES).where(F.col("dataset") == second)) == [(second, "kept")]
+
+
+def test_writers_that_take_turns_keep_their_order(spark, tmp_path):
+    one, other = FolderTarget(spark, str(tmp_path)), FolderTarget(spark, str(tmp_path))
+    for number, target in enumerate([one, other, other, one]):
+        target.commit(Replace(NOTES, notes(spark, ("d", str(number))), "d"))
+    assert rows_of(other.read(NOTES)) == [("d", "3")]
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder, "UPSERTS_PER_REWRITE", 2)
+    table, target = Table("latest", NOTES.columns, key=("dataset",)), FolderTarget(spark, str(tmp_path))
+    for count in (5000, 1, 1, 1):
+        target.commit(target.upsert(table, spark.range(count).selectExpr("string(id) AS dataset", "uuid() AS note")))
+    assert not list((tmp_path / "latest").glob("*.replace"))
+    assert target.read(table).count() == 5000
+
+
+def test_reading_creates_no_table(spark, url, database):
+    assert database.read(PREDICATE_CATALOG).isEmpty() and not database.has(PREDICATE_CATALOG)
+    assert not run_sql(spark, url, "SELECT 1 FROM sys.systables WHERE tabletype = 'T'").next()
+
+
+def test_a_drawing_is_read_over_several_connections(spark, database):
+    edges = [("d", id, 0, "a", "b", 10.0, 11.0, "", "LINESTRING(0 1,2 3)") for id in range(64)]
+    database.commit(Append(DRAWN_EDGES, frame(spark, DRAWN_EDGES.columns, edges)))
+    assert rows_of(database.read(DRAWN_EDGES)) == edges
+    assert len(set(rows_of(database.read(DRAWN_EDGES).select(F.spark_partition_id())))) == 16
+
+
 def test_an_existing_catalog_keeps_its_own_columns_and_defaults(spark, url, database):
     run_sql(
         spark,
