@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import zlib
 from array import array
 from itertools import pairwise
@@ -11,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -21,7 +23,7 @@ from triplescape.llm.common.words import Words
 _CACHED_WORDS = 600_000
 
 # The text preparation of word-level BPE vocabularies. No token of theirs depends on anything beyond its word,
-# and a run of ASCII letters reaches the model in lower case and otherwise unchanged.
+# and a run of plain (Latin-1) letters reaches the model as one piece, in lower case and spelled by its bytes.
 _WORD_LEVEL_STEPS = {
     "normalizer": {
         "type": "Sequence",
@@ -44,7 +46,8 @@ _WORD_LEVEL_STEPS = {
         ],
     },
 }
-_SIMPLE_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"[{_LETTERS.lower()}]+")
 _MARKER_TOKEN = re.compile(r"<\S+>")
 
 
@@ -87,29 +90,45 @@ class _ByText:
 
 
 class _ByWord(dict):
-    """Encodes each distinct word once, and remembers the first words met, among which are the frequent ones."""
+    """Encodes each distinct word once, and remembers the first words met, among which are the frequent ones.
+
+    A word of plain letters shares its entry with its variants in case and trailing punctuation.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__({"": b""})
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        simple = _SIMPLE_WORD.fullmatch(word)
-        if simple is None:
-            ids = _encoded(self._tokenizer, word)
-        elif simple[2] or not word.islower():
-            ids = self[simple[1].lower()] + self[simple[2]]
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        spelled = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): spelled(letter)[0][0] for letter in _LETTERS}
+
+    def __missing__(self, part: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(part):
+            ids = _encoded(self._tokenizer, part)
         else:
-            ids = array("i", [token.id for token in self._model.tokenize(word)]).tobytes()
-        if len(self) < _CACHED_WORDS and len(word) < 64:
-            self[word] = ids
+            tokens = self._tokenize(part if part.isascii() else part.translate(self._spelling))
+            ids = array("i", [token.id for token in tokens]).tobytes()
+        if len(self) < _CACHED_WORDS and len(part) < 64:
+            self[part] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        ids, counts = _joined(list(map(self.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False))))
-        per_word = counts[words.codes]
-        return ids[ranges(bounds_of(counts)[words.codes], per_word)], sums(per_word, words.bounds)
+        parts = pa.concat_arrays(_heads_and_tails(words.vocabulary)).dictionary_encode()
+        per_part = _joined(list(map(self.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False))))
+        ids, counts = _gathered(*per_part, parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        ids, counts = _gathered(ids, counts[::2] + counts[1::2], words.codes)
+        return ids, sums(counts, words.bounds)
+
+
+def _heads_and_tails(words: pa.Array) -> list[pa.Array]:
+    """Words of plain letters and then punctuation as those two parts, in lower case. Others are all head."""
+    heads, tails = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+    simple = pc.equal(pc.add(pc.binary_length(heads), pc.binary_length(tails)), pc.binary_length(words))
+    return [pc.if_else(simple, pc.utf8_lower(heads), words), pc.if_else(simple, tails, "")]
+
+
+def _gathered(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return ids[ranges(bounds_of(counts)[chosen], counts[chosen])], counts[chosen]
 
 
 def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
