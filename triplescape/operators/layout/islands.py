@@ -75,12 +75,12 @@ def _spots(
 
 def _shifts(spots: DataFrame, side: float, reach: float, margin: float) -> DataFrame:
     """(component, trial, dx, dy) towards each spot as far as the margins allow, if that is still within reach."""
-    # A hair wider than asked, so that rounding cannot put a point into the margin.
-    border = margin + 1e-9 * side
 
     def shift(axis: str) -> Column:
-        wanted = F.col(f"spot_{axis}") - F.col(f"handle_{axis}")
-        return clamp(wanted, border - F.col(f"low_{axis}"), side - border - F.col(f"high_{axis}"))
+        low, high, spot, handle = (F.col(f"{name}_{axis}") for name in ("low", "high", "spot", "handle"))
+        # A hair wider than asked, because of rounding. An island too wide for that is centred.
+        border = F.least(F.lit(margin + 1e-9 * side), (side - (high - low)) / 2)
+        return clamp(spot - handle, border - low, side - border - high)
 
     shifted = spots.withColumns({"dx": shift("x"), "dy": shift("y")})
     near = F.expr("hypot(handle_x + dx - anchor_x, handle_y + dy - anchor_y)") < reach

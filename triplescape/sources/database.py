@@ -24,8 +24,10 @@ VIEWER_TABLES = {PREDICATE_CATALOG.name: "predict", CANVAS_META.name: "meta", DR
 
 _SPATIAL_TYPES = ("GEOMETRY", "LINESTRING")
 
-# The SQLSTATE of an unknown table: standard (MySQL, H2), Derby (table, schema), PostgreSQL, Db2, SQL Server, Oracle.
-_NO_SUCH_TABLE = ("42S02", "42X05", "42Y07", "42P01", "42704", "S0002", "42000")
+# The SQLSTATE of an unknown table: standard (MySQL, H2), Derby (table, schema), PostgreSQL, Db2, SQL Server.
+_NO_SUCH_TABLE = ("42S02", "42X05", "42Y07", "42P01", "42704", "S0002")
+# Oracle gives a general state, and tells by its own error code.
+_NO_SUCH_TABLE_IN_ORACLE = ("42000", 942)
 
 # SQL text, followed by the values of its parameters.
 _Statement = tuple[str, ...]
@@ -57,7 +59,8 @@ class DatabaseTarget:
             try:
                 return bool(_declared_columns(connection, self._name(table)))
             except Py4JJavaError as error:
-                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                state, code = error.java_exception.getSQLState(), error.java_exception.getErrorCode()
+                if state in _NO_SUCH_TABLE or (state, code) == _NO_SUCH_TABLE_IN_ORACLE:
                     return False
                 raise
 
