@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tests.llm.support import DOCUMENTS, awkward_documents, edited, in_any_order
 from tests.support import frame
 from triplescape.llm.common import linking
 from triplescape.llm.common.similarity import Similarity
-from triplescape.llm.jaccard_join import Partitioning, drop_near_duplicates, jaccard_components
+from triplescape.llm.jaccard_join import Partitioning, drop_near_duplicates, jaccard_components, jaccard_pairs
 
 
 def borderline_documents():
@@ -32,6 +33,18 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, deletion_s
     assert in_any_order(found.collect()) == in_any_order(brute_force.jaccard_components(documents, width, threshold))
 
 
+def test_pairs_are_all_links_between_different_texts_and_one_link_per_copy(spark):
+    documents = [*awkward_documents(), *borderline_documents()]
+    named = sorted({(id, text) for id, text in documents if id is not None and brute_force.words_of(text)})
+    firsts = {text: id for id, text in reversed(named)}
+    expected = [(id, firsts[text], 1.0, True) for id, text in named if id != firsts[text]]
+    sets = sorted((id, brute_force.shingles_of(text, 5)) for text, id in firsts.items())
+    for (low, a), (high, b) in combinations(sets, 2):
+        if (shared := len(a & b)) and 5 * shared >= 4 * len(a | b):
+            expected.append((high, low, shared / len(a | b), False))
+    assert in_any_order(jaccard_pairs(with_clashes(spark, DOCUMENTS, documents)).collect()) == in_any_order(expected)
+
+
 def test_awkward_rows_and_groups_cut_into_lanes(spark, tiny_groups):
     documents = [*awkward_documents(), *borderline_documents(), (10_000, edited(words(30_000, 7), 300, 0))]
     found = jaccard_components(with_clashes(spark, DOCUMENTS, documents))

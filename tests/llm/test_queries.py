@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.support import awkward_documents, in_any_order, prose, words
+from tests.llm.support import awkward_documents, in_any_order, words
 from tests.support import Tables, arrow_table
 from triplescape.llm import queries
 

@@ -29,11 +29,12 @@ class Signatures(NamedTuple):
 
 
 def colliding(texts: DataFrame, sign: Callable[[pa.Array], Signatures]) -> DataFrame:
-    """(key, node, tag) for each signature of the stored texts (node, text, size) whose key occurs twice or more.
+    """(key, node, tag) for each signature of the texts (node, text, size) whose key occurs twice or more.
 
     Nearly all keys are unique, so they cross the shuffle packed in arrays and never become rows. Of a key that
     repeats within a slice only one witness goes to the key's shard; the other occurrences are already known to
     collide and are spread over all shards. A frequent key thus costs no more than in a partial aggregate.
+    The texts must be a scan of a table, so that a retried task sees the same slices.
     """
     total = texts.agg(F.sum("size")).first()[0] or 0
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(total / SHARD_TEXT_BYTES))

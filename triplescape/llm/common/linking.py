@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from triplescape.llm.common.batches import map_partitions
 from triplescape.llm.common.components import component_labels
 from triplescape.llm.common.corpus import digest
-from triplescape.llm.common.similarity import Similarity, verified_links
+from triplescape.llm.common.similarity import Similarity, verified_links, verified_pairs
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.session import shuffle_partitions
 from triplescape.runtime.skew import lookup
 
 LANE_TEXTS = "spark.triplescape.llm.textsPerLane"
 
+_LINK = "src bigint, dst bigint"
+
 # A text counts once for each so many bytes, which bounds a lane's memory as well as its number of pairs.
 _TEXT_UNIT_BYTES = 2048
 
@@ -41,7 +43,7 @@ def repeated_texts(texts: DataFrame, postings: DataFrame, similarity: Similarity
     other is listed.
     """
     members = _with_leaders(postings)
-    candidates = stored(texts.select("node", "size", "text").join(members.select("node").distinct(), "node"))
+    candidates = _texts_of(members, texts)
     chiefs = stored(members.where("node <> leader").groupBy("node").agg(F.max_by("leader", "standing").alias("chief")))
     near_chiefs = component_labels(_links(_chiefs_against_followers(chiefs), candidates, similarity))
     further = _links(_unsettled_sides(members, chiefs, near_chiefs), candidates, similarity)
@@ -50,6 +52,20 @@ def repeated_texts(texts: DataFrame, postings: DataFrame, similarity: Similarity
     return stored(labelled.withColumn("component", F.coalesce("component", "node")))
 
 
+def similar_nodes(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every similar pair (src < dst, jaccard) among the candidates, for callers who need more than components."""
+    members = _with_leaders(postings)
+    roles = members.selectExpr("*", "stack(2, true, probes, false, listed) AS (is_left, applies)").where("applies")
+    sides = roles.groupBy(F.col("leader").alias("job"), "is_left", "node").agg(F.collect_set("bucket").alias("buckets"))
+    blocks = _blocks(sides.withColumn("component", F.col("node")), _texts_of(members, texts))
+    pairs = map_partitions(blocks, partial(verified_pairs, similarity=similarity), f"{_LINK}, jaccard double")
+    return pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard").distinct()
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return stored(texts.select("node", "size", "text").join(members.select("node").distinct(), "node"))
+
+
 def _with_leaders(postings: DataFrame) -> DataFrame:
     """The postings of buckets that hold candidates, each with its bucket's `leader` and that one's `standing`.
 
@@ -95,7 +111,11 @@ def _unsettled_sides(members: DataFrame, chiefs: DataFrame, labels: DataFrame) -
 
 
 def _links(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify the left against the right side of each job. Sides are cut into lanes; two lanes make a block."""
+    return map_partitions(_blocks(sides, texts), partial(verified_links, similarity=similarity), _LINK)
+
+
+def _blocks(sides: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bring the left and the right side of each job together. Sides are cut into lanes; two lanes make a block."""
     spark = sides.sparkSession
     lane_texts = int(spark.conf.get(LANE_TEXTS, "256"))
     sides = stored(sides.join(texts.select("node", F.ceil(F.col("size") / _TEXT_UNIT_BYTES).alias("units")), "node"))
@@ -114,5 +134,4 @@ def _links(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     block = F.expr("if(is_left, xxhash64(job, own, other), xxhash64(job, other, own)) AS block")
     blocks = meetings.join(texts, "node").select(block, "is_left", "node", "component", "buckets", "text")
     # A fixed width keeps Spark from merging partitions that are small in bytes but large in work.
-    blocks = blocks.repartition(shuffle_partitions(spark), "block").sortWithinPartitions("block")
-    return map_partitions(blocks, partial(verified_links, similarity=similarity), "src bigint, dst bigint")
+    return blocks.repartition(shuffle_partitions(spark), "block").sortWithinPartitions("block")

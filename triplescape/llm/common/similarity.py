@@ -41,10 +41,16 @@ class Similarity:
 
 
 def verified_links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
-    """Links (src, dst) between components, from rows (block, is_left, node, component, buckets, text) by block.
+    """A spanning forest (src, dst) of the `verified_pairs`, which connects the same with far fewer rows."""
+    for pairs in verified_pairs(batches, similarity):
+        ends, roots = local_components(pairs["src"], pairs["dst"])
+        yield {"src": ends[ends != roots], "dst": roots[ends != roots]}
 
-    A left and a right row of a block are compared if they share a bucket and differ in their component. Only a
-    spanning forest of the links is returned, so the output is never larger than the input.
+
+def verified_pairs(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
+    """(src, dst, jaccard) between components, from rows (block, is_left, node, component, buckets, text) by block.
+
+    A left and a right row of a block are compared if they share a bucket and differ in their component.
     """
     numerator, denominator = similarity.ratio
     for rows in _whole_blocks(batches):
@@ -56,9 +62,10 @@ def verified_links(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
             possible = denominator * sizes.min(axis=0) >= numerator * sizes.max(axis=0)
             pairs = pairs[:, possible & (components[pairs[0]] != components[pairs[1]])]
             shared = sets.overlaps(*pairs)
-            similar = denominator * shared >= numerator * (sets.sizes[pairs].sum(axis=0) - shared)
-            ends, roots = local_components(*components[pairs[:, similar]])
-            yield {"src": ends[ends != roots], "dst": roots[ends != roots]}
+            united = sets.sizes[pairs].sum(axis=0) - shared
+            similar = denominator * shared >= numerator * united
+            src, dst = components[pairs[:, similar]]
+            yield {"src": src, "dst": dst, "jaccard": shared[similar] / united[similar]}
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

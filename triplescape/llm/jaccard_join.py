@@ -19,12 +19,15 @@ from triplescape.llm.common.arrays import bounds_of, mixed, owners_of, ranges, s
 from triplescape.llm.common.batches import SLICE_ROWS, annotate
 from triplescape.llm.common.collisions import Signatures, colliding
 from triplescape.llm.common.corpus import digest, doc_key, plain, texts_of, workspace
-from triplescape.llm.common.linking import distinct_texts, repeated_texts
+from triplescape.llm.common.linking import distinct_texts, repeated_texts, similar_nodes
 from triplescape.llm.common.similarity import Similarity
 from triplescape.llm.common.words import LOWER_CASE, WORD_PATTERN, Shingles, Words
+from triplescape.operators.graph.structure import with_ends
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
+DELETION_SHARE = 1 / 16
+
 # A signature's tag holds these flags, its segment above them, and its set's spare units in the upper half.
 _INDEXED, _DELETION, _DEEP = 1, 2, 4
 _FLAG_BITS = 3
@@ -35,7 +38,7 @@ _FEWEST_DEEP_SEGMENTS = 3
 
 
 def jaccard_components(
-    documents: DataFrame, similarity: Similarity = Similarity(), deletion_share: float = 1 / 16
+    documents: DataFrame, similarity: Similarity = Similarity(), deletion_share: float = DELETION_SHARE
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row: its set's size, and the least id that similar texts lead to.
 
@@ -57,8 +60,28 @@ def jaccard_components(
         return save(grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def jaccard_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), deletion_share: float = DELETION_SHARE
+) -> DataFrame:
+    """(doc_id, other_id, jaccard, is_copy) with other_id < doc_id: the links behind `jaccard_components`.
+
+    Equal texts are represented by their least id, and each copy is linked to that alone. Every similar pair of
+    representatives is listed, so unlike the components this grows with the square of a group of near copies.
+    Rows without an id or without words have no links, and repeated rows count once.
+    """
+    named = documents.where("doc_id IS NOT NULL")
+    with workspace(documents.sparkSession) as save:
+        texts, postings = _indexed(named, similarity, deletion_share)
+        ends = with_ends(stored(similar_nodes(texts, postings, similarity)), texts.selectExpr("node AS id", "first_id"))
+        ids = (f"{pick}(source_first_id, target_first_id)" for pick in ("greatest", "least"))
+        copied = texts.where("copies > 1").select("digest", "first_id")
+        copies = lookup(stored(named.select("doc_id", digest(plain()))), copied, "digest")
+        links = copies.selectExpr("doc_id", "first_id AS other_id", "1d AS jaccard", "true AS is_copy")
+        return save(links.union(ends.selectExpr(*ids, "jaccard", "false")).where("doc_id <> other_id").distinct())
+
+
 def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), deletion_share: float = 1 / 16
+    documents: DataFrame, similarity: Similarity = Similarity(), deletion_share: float = DELETION_SHARE
 ) -> DataFrame:
     """One row of each component of `jaccard_components`, with all its columns: the one with the least id.
 
@@ -77,12 +100,16 @@ def drop_near_duplicates(
     return single.union(judged.where("stays AND rows > 1").dropDuplicates(["doc_key"]).select("row.*"))
 
 
-def _groups(documents: DataFrame, similarity: Similarity, deletion_share: float) -> DataFrame:
-    """(digest, component, component_id) of the texts that have a copy or a similar text."""
+def _indexed(documents: DataFrame, similarity: Similarity, deletion_share: float) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts that have words, each with its `first_id`, and their postings."""
     worded = texts_of(documents).where(F.col("text").rlike(WORD_PATTERN))
     texts = distinct_texts(worded, F.min("doc_id").alias("first_id"))
-    signatures = stored(colliding(texts, Partitioning(similarity, deletion_share).signatures))
-    repeated = repeated_texts(texts, _allocated(signatures), similarity)
+    return texts, _allocated(stored(colliding(texts, Partitioning(similarity, deletion_share).signatures)))
+
+
+def _groups(documents: DataFrame, similarity: Similarity, deletion_share: float) -> DataFrame:
+    """(digest, component, component_id) of the texts that have a copy or a similar text."""
+    repeated = repeated_texts(*_indexed(documents, similarity, deletion_share), similarity)
     names = stored(repeated.groupBy("component").agg(F.min("first_id").alias("component_id")))
     return stored(lookup(repeated, names, "component").select("digest", "component", "component_id"))
 
