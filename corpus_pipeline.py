@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of Parquet tables that also holds the labels
-and the benchmark. All stages but the last return the columns of `docs`. What each does with nulls, empty texts
-and repeated rows is stated by its operator.
+and the benchmark. All stages but the last return the columns of `docs`, whatever their names, and pass
+nulls in them through. Texts of any length are processed whole, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +22,30 @@ from triplescape.llm.packing import pack_documents
 from triplescape.llm.quality_rules import drop_low_quality
 from triplescape.llm.queries import BENCHMARK, DOCUMENTS, END_ID, SEQUENCE_TOKENS, tokenizer_file, training_labels
 from triplescape.llm.substring_dedup import remove_repeats
+from triplescape.runtime.scratch import scratch_scope
+from triplescape.runtime.session import build_session
 
 NEAR_DUPLICATE = Similarity(shingle_words=5, threshold=0.8)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and anomalous documents."""
+    """Drop short, repetitive and anomalous documents, and so null and empty texts. Repeated rows share one fate."""
     return drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep one row of each group of copies and near copies: that with the least id, where null comes last.
+
+    Texts without words are in no group and stay.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATE)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long paragraphs and passages seen earlier, and drop the documents that consist of nothing else."""
+    """Cut out long paragraphs and passages seen earlier, and drop the documents that consist of nothing else.
+
+    `n_chars` follows a changed text. Null and empty texts stay as they are, and repeated rows are cut alike.
+    """
     others = F.struct("*").dropFields("text").alias("row")
     cut = remove_repeats(docs.select("doc_id", "text", others), similarity=NEAR_DUPLICATE)
     changed = F.col("n_removed_words") > 0
@@ -45,12 +55,15 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text. Null and empty texts and clean repeats stay."""
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a training sequence."""
+    """Tokenise the documents and give each piece, with its ids, a place in a training sequence.
+
+    Every row is packed, also with a null or repeated id; a null or empty text is the end id alone.
+    """
     return with_checksums(pack_documents(docs, tokenizer_file(), END_ID, SEQUENCE_TOKENS), keep_ids=True)
 
 
@@ -70,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with workspace(spark) as save:
             docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+@scratch_scope()
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed pieces of training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
