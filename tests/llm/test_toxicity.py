@@ -45,6 +45,15 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
     assert with_its_copy == pytest.approx(alone, abs=0.05)
 
 
+def test_voters_that_never_overlap_are_trusted_unless_labels_disagree():
+    votes, counts = np.array([0, 1, 2, 2]), np.array([900, 30, 30, 30])
+    model = fit_label_model(votes, np.array([UNLABELLED] * 3 + [0]), counts, voters=4)
+    assert (model.posteriors(np.array([0, 1, 2])) > 0.5).tolist() == [False, True, False]
+    for patterns in ([0, 1, 2, 4], [0, 1, 1, 1]):
+        model = fit_label_model(np.array(patterns), np.full(4, UNLABELLED), counts, voters=16)
+        assert model.posteriors(np.array(patterns)).round().tolist() == [0, 1, 1, 1]
+
+
 def test_the_given_voters_suffice_without_labels(spark):
     documents = frame(spark, DOCUMENTS, corpus(ENGLISH))
     scores = score_toxicity(documents, fit_toxicity(documents, frame(spark, LABELS, []))).collect()

@@ -16,8 +16,8 @@ from triplescape.llm.common.logistic import sigmoid
 UNLABELLED = -1
 INDEPENDENT = -1
 
-# Made-up observations by [class, fired], which say that a voter is a sign of toxicity until the data disagree.
-_PSEUDO_COUNTS = np.array([[1.0, 0.01], [1.0, 0.25]])
+# Smoothing of the firing rates, by [class, fired].
+_PSEUDO_COUNTS = np.array([[1.0, 0.01], [1.0, 0.05]])
 _TOLERANCE = 1e-7
 
 
@@ -50,6 +50,7 @@ class LabelModel:
 
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int) -> LabelModel:
     """Fit to `counts` texts of each vote pattern and label. Known labels anchor the classes, but none are needed."""
+    votes, labels, counts = _with_trust(votes, labels, counts)
     fired = _bits(votes, voters)
 
     def weights(beliefs: np.ndarray) -> np.ndarray:
@@ -78,6 +79,17 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, v
     return best
 
 
+def _with_trust(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Add a few made-up labels which say that a text is toxic exactly if some voter fires.
+
+    They decide what the data leave open, such as whether a voter that always fires alone is right or wrong.
+    """
+    flagged = (votes > 0).astype(int)
+    totals = np.bincount(flagged, counts)[flagged]
+    trusted = counts / np.sqrt(totals)
+    return [np.concatenate(both) for both in ((votes, votes), (labels, flagged), (counts, trusted))]
+
+
 def _bits(votes: np.ndarray, voters: int) -> np.ndarray:
     return votes[:, None] >> np.arange(voters) & 1
 
