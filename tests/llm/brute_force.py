@@ -63,14 +63,13 @@ def words_left_by_dedup(documents, min_words, width=5, threshold=0.8):
     long = [index for index, (_, line) in enumerate(lines) if len(words_of(line)) >= min_words]
     groups = similar_groups([lines[index][1] for index in long], width, threshold)
     removed = {index for place, index in enumerate(long) if groups[place] != place}
-    left = {doc_id: [] for doc_id, _ in lines}
+    left, seen = defaultdict(list), set()
     for index, (doc_id, line) in enumerate(lines):
-        left[doc_id] += [] if index in removed else words_of(line)
-    seen = set()
+        left[doc_id] += [(word, index in removed) for word in words_of(line)]
     for doc_id, words in left.items():
-        windows = [hash(window) for window in windows_of(words, min_words)]
+        windows = [hash(window) for window in windows_of([word for word, _ in words], min_words)]
         cut = {start + step for start, window in enumerate(windows) if window in seen for step in range(min_words)}
-        left[doc_id] = [word for position, word in enumerate(words) if position not in cut]
+        left[doc_id] = [word for position, (word, gone) in enumerate(words) if not gone and position not in cut]
         seen.update(windows)
     return left
 

@@ -12,6 +12,8 @@ from triplescape.functions.columns import ColumnOrName, as_column, uniform
 from triplescape.runtime.scratch import ScratchFolder, scratch_scope, stored
 from triplescape.runtime.session import overridden
 
+DOC_KEY = "doc_key struct<doc_id: bigint, text_hash: bigint>"
+
 
 def plain(text: ColumnOrName = "text") -> Column:
     """The text as valid UTF-8, and empty if it is null."""

@@ -7,7 +7,6 @@ Only windows whose signature collides are compared.
 
 from __future__ import annotations
 
-import re
 from functools import partial
 
 import numpy as np
@@ -16,39 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.llm.common.arrays import as_lists, flattened, mixed, positions_in, run_starts, stretch_hashes
-from triplescape.llm.common.batches import Columns, annotate, map_slices
+from triplescape.llm.common.batches import Columns, map_slices
 from triplescape.llm.common.collisions import Signatures, colliding
-from triplescape.llm.common.corpus import plain, workspace
-from triplescape.llm.common.words import WORD_PATTERN, Shingles, Words
+from triplescape.llm.common.corpus import DOC_KEY, doc_key, plain, workspace
+from triplescape.llm.common.words import Shingles, Words
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
 # The document with the least value keeps what it shares with others.
-SENIORITY = f"coalesce(doc_key.doc_id, {2**63 - 1}) AS seniority"
+SENIORITY = f"coalesce(doc_key.doc_id, {2**63 - 1})"
 
 
-def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
-    """(node, starts): where windows of `width` words begin that an earlier document also has.
-
-    `texts` are stored rows (node, doc_key, text, size).
-    """
-    texts = texts.select("node", F.expr(SENIORITY), plain().alias("text"), "size")
-    with workspace(texts.sparkSession) as save:
+def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
+    """(doc_key, starts): the words at which windows of `width` words begin that an earlier document also has."""
+    texts = documents.select(doc_key(), plain().alias("text"))
+    # Should two documents share a node, they merely have each other's signatures checked as well.
+    texts = texts.withColumns({"node": F.xxhash64("doc_key"), "size": F.octet_length("text")})
+    with workspace(documents.sparkSession) as save:
         collisions = colliding(texts, partial(_signatures, width=width))
-        suspects = stored(collisions.groupBy("node").agg(F.collect_set("key").alias("keys")))
-        schema = "key bigint, window bigint, node bigint, seniority bigint, starts array<int>"
-        windows = stored(map_slices(texts.join(suspects, "node"), partial(_suspect_windows, width=width), schema))
+        suspects = texts.join(stored(collisions.groupBy("node").agg(F.collect_set("key").alias("keys"))), "node")
+        schema = f"key bigint, window bigint, {DOC_KEY}, starts array<int>"
+        windows = stored(map_slices(suspects, partial(_suspect_windows, width=width), schema))
         same = ["key", "window"]
-        owners = windows.groupBy(*same).agg(F.min("seniority").alias("first"), F.max("seniority").alias("last"))
-        shared = lookup(windows, stored(owners.where("first < last").drop("last")), same)
-        starts = F.sort_array(F.flatten(F.collect_list("starts")))
-        return save(shared.where("seniority > first").groupBy("node").agg(starts.alias("starts")))
-
-
-def cut_passages(texts: DataFrame, passages: DataFrame, width: int) -> DataFrame:
-    """Cut the windows of `repeated_passages` out of `text`, and list them as `removed_passages`."""
-    added = "text string, removed_passages array<struct<start: int, n_words: int>>"
-    return annotate(texts.join(passages, "node", "left"), partial(_cut, width=width), added, drop=["starts"])
+        owners = windows.groupBy(*same).agg(F.expr(f"min({SENIORITY}) AS first"), F.expr(f"max({SENIORITY}) AS last"))
+        later = lookup(windows, stored(owners.where("first < last").drop("last")), same).where(f"{SENIORITY} > first")
+        return save(later.groupBy("doc_key").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")))
 
 
 def _min_hashes(windows: Shingles, word_hashes: np.ndarray) -> np.ndarray:
@@ -62,9 +53,12 @@ def _min_hashes(windows: Shingles, word_hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: pa.Array, width: int) -> Signatures:
+    """Each text's distinct signatures, so that a text does not collide with itself."""
     windows = Shingles(Words(texts), width, short=False)
     keys = _min_hashes(windows, windows.words.hashes())
-    fresh = run_starts(keys) | run_starts(windows.owners)
+    fresh = np.flatnonzero(run_starts(keys) | run_starts(windows.owners))
+    fresh = fresh[np.argsort(keys[fresh], kind="stable")]
+    fresh = fresh[run_starts(keys[fresh]) | run_starts(windows.owners[fresh])]
     return Signatures(keys[fresh], windows.owners[fresh])
 
 
@@ -75,45 +69,13 @@ def _suspect_windows(batch: pa.RecordBatch, width: int) -> Columns:
     keys = _min_hashes(windows, word_hashes)
     chosen = np.flatnonzero(positions_in(np.sort(flattened(batch["keys"])[0].view(np.uint64)), keys) >= 0)
     hashes = stretch_hashes(mixed(word_hashes), windows.starts[chosen], width)
-    order = np.lexsort((hashes, windows.owners[chosen]))
+    order = np.lexsort((hashes, keys[chosen], windows.owners[chosen]))
     chosen, hashes = chosen[order], hashes[order]
     owners = windows.owners[chosen]
     firsts = np.flatnonzero(run_starts(hashes) | run_starts(owners))
     return {
         "key": keys[chosen[firsts]],
         "window": hashes[firsts],
-        "node": batch["node"].take(owners[firsts]),
-        "seniority": batch["seniority"].take(owners[firsts]),
+        "doc_key": batch["doc_key"].take(owners[firsts]),
         "starts": as_lists(windows.starts[chosen] - windows.words.bounds[owners], np.diff(firsts, append=len(chosen))),
     }
-
-
-def _cut(batch: pa.RecordBatch, width: int) -> Columns:
-    texts = batch["text"].cast(pa.large_binary()).to_pylist()
-    passages = [_merged(starts or [], width) for starts in batch["starts"].to_pylist()]
-    texts = [None if text is None else text.decode(errors="replace") for text in texts]
-    return {
-        "text": [_without(text, spans) if spans else text for text, spans in zip(texts, passages, strict=True)],
-        "removed_passages": [[(start, end - start) for start, end in spans] for spans in passages],
-    }
-
-
-def _merged(starts: list[int], width: int) -> list[list[int]]:
-    spans: list[list[int]] = []
-    for start in starts:
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = start + width
-        else:
-            spans.append([start, start + width])
-    return spans
-
-
-def _without(text: str, spans: list[list[int]]) -> str:
-    """Drop spans of words. Of the two gaps around a span one stays: the text's own edge, or else a line break."""
-    parts = re.split(f"({WORD_PATTERN})", text)
-    for start, end in spans:
-        before, after = parts[2 * start], parts[2 * end]
-        at_end = 2 * end == len(parts) - 1
-        gap = after if start and (at_end or after.count("\n") > before.count("\n")) else before
-        parts[2 * start : 2 * end + 1] = [gap] + [""] * (2 * (end - start))
-    return "".join(parts)

@@ -2,33 +2,34 @@
 
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard index and clustered by connected
 components. A verbatim passage that starts within a paragraph, or spans several short ones, is invisible at that
-level, so `passages` then looks for those in what is left.
+level, so `passages` looks for those as well.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from triplescape.llm.common.arrays import bounds_of, mixed, owners_of, ranges
-from triplescape.llm.common.batches import Columns, map_slices
+from triplescape.llm.common.arrays import bounds_of, mixed, owners_of
+from triplescape.llm.common.batches import Columns, annotate, map_slices
 from triplescape.llm.common.collisions import Signatures, colliding
-from triplescape.llm.common.corpus import digest, doc_key, plain, workspace
+from triplescape.llm.common.corpus import DOC_KEY, digest, doc_key, plain, workspace
 from triplescape.llm.common.linking import distinct_texts, repeated_texts
-from triplescape.llm.common.passages import SENIORITY, cut_passages, repeated_passages
+from triplescape.llm.common.passages import SENIORITY, repeated_passages
 from triplescape.llm.common.similarity import Similarity
-from triplescape.llm.common.words import LOWER_CASE, Shingles, Words, word_counts
+from triplescape.llm.common.words import LOWER_CASE, WORD_PATTERN, Shingles, Words, word_counts
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
-_REPORT = ("removed_paragraphs", "removed_passages", "n_removed_words")
+_REPORT = ("removed_paragraphs", "removed_spans", "n_removed_words")
 
 
 @dataclass(frozen=True)
@@ -78,71 +79,92 @@ def remove_repeats(
 
     A paragraph is a line. Of each cluster of similar paragraphs the first stays, in order of doc_id and then of
     line; of a verbatim passage, the occurrences in the first document stay. Three columns are added, replacing
-    any of the same name; all other columns pass through:
+    any of the same name; all other columns pass through. Lines and words of the original text count from 0.
 
-    - `removed_paragraphs`: (line, n_words, kept_doc_id, kept_line), with lines counted from 0;
-    - `removed_passages`: (start, n_words), in words of the text that the paragraphs left;
-    - `n_removed_words`: the words of both.
+    - `removed_paragraphs`: (line, start, n_words, kept_doc_id, kept_line);
+    - `removed_spans`: (start, n_words) of everything that was cut, paragraphs and passages merged;
+    - `n_removed_words`: the words in those spans.
 
     A text without repeats comes back unchanged, also if it is null or empty; one made only of repeats comes back
-    empty. Texts and lines of any length are processed whole. Rows with one id count as one document, so repeated
-    rows get equal results; rows with a null id count as one last document.
+    without words. Texts and lines of any length are processed whole. Rows with one id count as one document, so
+    repeated rows get equal results; rows with a null id count as one last document. No rows give no rows.
     """
-    banding = Banding.tuned(similarity, recall, max_hashes)
-    removals = _paragraph_removals(documents, min_words, similarity, banding)
+    if min_words < 1:
+        raise ValueError("a repeat has at least one word")
+    paragraphs = _paragraph_removals(documents, min_words, similarity, Banding.tuned(similarity, recall, max_hashes))
+    removals = paragraphs.join(repeated_passages(documents, min_words), "doc_key", "full")
     documents = documents.drop(*_REPORT)
-    rows = documents.select(F.struct("*").dropFields("text").alias("others"), doc_key(), "text")
-    with workspace(documents.sparkSession) as save:
-        shortened = save(_without_paragraphs(rows.join(removals, "doc_key", "left")))
-    finished = cut_passages(shortened, repeated_passages(shortened, min_words), min_words)
-    total = F.expr("aggregate(concat(removed_paragraphs.n_words, removed_passages.n_words), 0L, (a, b) -> a + b)")
+    rows = documents.select(F.struct("*").dropFields("text").alias("others"), doc_key(), F.col("text").cast("string"))
+    added = "text string, removed_spans array<struct<start: int, n_words: int>>, n_removed_words bigint"
+    finished = annotate(rows.join(removals, "doc_key", "left"), partial(_cut, width=min_words), added, drop=["starts"])
     columns = (name if name == "text" else F.col("others")[name].alias(name) for name in documents.columns)
-    return finished.withColumn("n_removed_words", total).select(*columns, *_REPORT)
+    return finished.select(*columns, *_REPORT)
 
 
 def _paragraph_removals(documents: DataFrame, min_words: int, similarity: Similarity, banding: Banding) -> DataFrame:
     """(doc_key, removed_paragraphs) for the documents that lose a paragraph."""
-    paragraphs = _paragraphs(documents, min_words)
+    split = partial(_paragraphs, min_words=min_words)
+    schema = f"{DOC_KEY}, line int, start int, n_words int, text string"
+    paragraphs = map_slices(documents.select(doc_key(), plain().alias("text")), split, schema)
     with workspace(documents.sparkSession) as save:
         texts = distinct_texts(paragraphs)
         collisions = colliding(texts, banding.signatures)
         buckets = collisions.selectExpr("key AS bucket", "node", "true AS probes", "true AS listed")
         clusters = repeated_texts(texts, buckets, similarity).select("digest", "component")
-        places = stored(paragraphs.select("doc_key", "line", "n_words", digest()))
+        places = stored(paragraphs.withColumn("digest", digest()).drop("text"))
         order = F.expr(f"struct({SENIORITY}, line, doc_key.doc_id)")
         members = stored(lookup(places, clusters, "digest").withColumn("order", order))
         firsts = stored(members.groupBy("component").agg(F.min("order").alias("first")))
-        removal = F.expr("struct(line, n_words, first.doc_id AS kept_doc_id, first.line AS kept_line)")
+        removal = F.expr("struct(line, start, n_words, first.doc_id AS kept_doc_id, first.line AS kept_line)")
         later = lookup(members, firsts, "component").where("order <> first")
         return save(later.groupBy("doc_key").agg(F.sort_array(F.collect_set(removal)).alias("removed_paragraphs")))
 
 
-def _paragraphs(documents: DataFrame, min_words: int) -> DataFrame:
-    """(doc_key, line, n_words, text) of the lines that are long enough to count."""
-
-    def split(batch: pa.RecordBatch) -> Columns:
-        lists = pc.split_pattern(batch["text"], "\n")
-        lines, per_text = lists.flatten(), np.diff(lists.offsets.to_numpy())
-        counts = word_counts(lines)
-        long = np.flatnonzero(counts >= max(min_words, 1))
-        keys = batch["doc_key"].take(owners_of(per_text)[long])
-        return {"doc_key": keys, "line": ranges(0, per_text)[long], "n_words": counts[long], "text": lines.take(long)}
-
-    texts = documents.select(doc_key(), plain().alias("text"))
-    fields = [texts.schema.toNullable()["doc_key"], *StructType.fromDDL("line int, n_words int, text string")]
-    return map_slices(texts, split, StructType(fields))
-
-
-def _without_paragraphs(rows: DataFrame) -> DataFrame:
-    """Drop the lines in `removed_paragraphs` from `text`, and add the `node` and `size` of what is left."""
-    kept = "array_except(sequence(0, size(lines) - 1), removed_paragraphs.line)"
-    # The outer transform binds the split text to a name, so that it is split once and not once per line.
-    rebuilt = f"transform(array(split(text, '\\n')), lines -> array_join(transform({kept}, n -> lines[n]), '\\n'))[0]"
-    rows = rows.withColumn("text", F.expr(f"if(removed_paragraphs IS NULL, string(text), {rebuilt})"))
-    return rows.withColumns(
-        {
-            "removed_paragraphs": F.expr("coalesce(removed_paragraphs, array())"),
-            "node": F.monotonically_increasing_id(),
-            "size": F.octet_length("text"),
-        }
-    )
+def _paragraphs(batch: pa.RecordBatch, min_words: int) -> Columns:
+    """The lines that are long enough to count."""
+    split = pc.split_pattern(batch["text"], "\n")
+    lines, first_lines = split.flatten(), split.offsets.to_numpy()
+    counts = word_counts(lines)
+    long = np.flatnonzero(counts >= min_words)
+    owners, words_before = owners_of(np.diff(first_lines))[long], bounds_of(counts)
+    return {
+        "doc_key": batch["doc_key"].take(owners),
+        "line": long - first_lines[owners],
+        "start": words_before[long] - words_before[first_lines[owners]],
+        "n_words": counts[long],
+        "text": lines.take(long),
+    }
+
+
+def _cut(batch: pa.RecordBatch, width: int) -> Columns:
+    texts, removed = [], []
+    columns = (batch["text"].cast(pa.large_binary()), batch["removed_paragraphs"], batch["starts"])
+    for text, paragraphs, starts in zip(*columns, strict=True):
+        stretches = [(found["start"], found["n_words"]) for found in paragraphs.as_py() or []]
+        if starts.is_valid:
+            stretches += ((start, width) for start in starts.values.to_numpy().tolist())
+        removed.append(_merged(stretches))
+        texts.append(_without(text.as_py().decode(errors="replace"), removed[-1]) if text.is_valid else None)
+    totals = [sum(length for _, length in spans) for spans in removed]
+    return {"text": texts, "removed_spans": removed, "n_removed_words": totals}
+
+
+def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join the stretches (start, length) that overlap or touch."""
+    spans: list[list[int]] = []
+    for start, length in sorted(stretches):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], start + length)
+        else:
+            spans.append([start, start + length])
+    return [(start, end - start) for start, end in spans]
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """Drop spans of words. Of the two gaps around a span one stays: the text's own edge, or else a line break."""
+    parts = re.split(f"({WORD_PATTERN})", text) if spans else [text]
+    for start, length in spans:
+        first, last = 2 * start, 2 * (start + length)
+        keeps_last = start and (last == len(parts) - 1 or parts[last].count("\n") > parts[first].count("\n"))
+        parts[first : last + 1] = [parts[last if keeps_last else first]] + [""] * (last - first)
+    return "".join(parts)
