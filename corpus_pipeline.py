@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from triplescape.llm.common.corpus import workspace
 from triplescape.llm.common.similarity import Similarity
-from triplescape.llm.common.tokens import with_checksums
 from triplescape.llm.common.words import WORD_PATTERN
 from triplescape.llm.decontamination import drop_contaminated
 from triplescape.llm.jaccard_join import drop_near_duplicates
@@ -64,7 +63,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, also with a null or repeated id; a null or empty text is the end id alone.
     """
-    return with_checksums(pack_documents(docs, tokenizer_file(), END_ID, SEQUENCE_TOKENS), keep_ids=True)
+    return pack_documents(docs, tokenizer_file(), END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

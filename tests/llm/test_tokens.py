@@ -3,6 +3,7 @@
 import os
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, awkward_documents, in_any_order, prose, with_clashes
 from tests.support import frame
-from triplescape.llm.common.tokens import Encoder, with_checksums
+from triplescape.llm.common.tokens import Encoder
 from triplescape.llm.packing import OpenBins, pack_documents, sequences
 from triplescape.llm.queries import tokenizer_file
 from triplescape.llm.token_files import read_token_files, write_token_files
@@ -42,9 +43,9 @@ def test_awkward_rows_read_back_in_order_from_several_shards(spark, tmp_path, ti
     with overridden(spark, {"spark.sql.adaptive.enabled": False}):
         write_token_files(with_clashes(spark, DOCUMENTS, rows), folder, tokenizer_file(), end_id=1)
     assert len(list(tmp_path.glob("tokens/*.orc"))) == 4
-    found = sorted(with_checksums(read_token_files(spark, folder), keep_ids=True).collect(), key=lambda row: row.start)
+    found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     encoded = brute_force.token_ids([text for _, text in rows], tokenizer_file())
-    expected = [(id, len(ids), ids, brute_force.checksum(ids)) for (id, _), ids in zip(rows, encoded, strict=True)]
+    expected = [(id, len(ids), ids) for (id, _), ids in zip(rows, encoded, strict=True)]
     assert in_any_order((row.doc_id, *row[2:]) for row in found) == in_any_order(expected)
     assert [row.doc_id for row in found] == sorted((id for id, _ in rows), key=lambda id: (id is None, id))
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
@@ -102,8 +103,8 @@ def test_awkward_rows_are_packed_whole_tightly_and_repeatably(spark, tiny_slices
     assert in_any_order(found) == in_any_order(again.collect())
     encoded = zip(rows, brute_force.token_ids([text for _, text in rows], tokenizer_file()), strict=True)
     cuts = [(id, at // 256, at, ids[at : at + 256]) for (id, _), ids in encoded for at in range(0, len(ids), 256)]
-    assert in_any_order((*row[:3], row.ids) for row in found) == in_any_order(cuts)
+    assert in_any_order((*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in found) == in_any_order(cuts)
     packed = {row.sequence_id: row.ids for row in sequences(pieces).collect()}
-    assert all(packed[row.sequence_id][row.offset : row.offset + row.length] == row.ids for row in found)
-    assert max(map(len, packed.values())) == 256
+    assert all(packed[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)] == row.ids for row in found)
+    assert max(map(len, packed.values())) == 4 * 256
     assert len(packed) <= 1.03 * sum(row.length for row in found) / 256

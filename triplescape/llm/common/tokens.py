@@ -5,19 +5,16 @@ from __future__ import annotations
 import json
 import re
 import string
-import zlib
 from array import array
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from triplescape.llm.common.arrays import bounds_of, flattened, ranges, sums
-from triplescape.llm.common.batches import Columns, annotate
+from triplescape.llm.common.arrays import bounds_of, ranges, sums
 from triplescape.llm.common.words import Words
 
 _CACHED_WORDS = 600_000
@@ -137,14 +134,3 @@ def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
 
 def _joined(encodings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(encodings), np.int32), np.fromiter(map(len, encodings), np.int64, len(encodings)) // 4
-
-
-def with_checksums(rows: DataFrame, keep_ids: bool = False) -> DataFrame:
-    """Add `ids_crc32`, the CRC-32 of `ids` as little-endian unsigned 32-bit integers."""
-
-    def checksums(batch: pa.RecordBatch) -> Columns:
-        ids, sizes = flattened(batch["ids"])
-        ids = ids.astype("<i4", copy=False)
-        return {"ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds_of(sizes).tolist())]}
-
-    return annotate(rows, checksums, "ids_crc32 bigint", drop=[] if keep_ids else ["ids"])

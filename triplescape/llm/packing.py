@@ -16,13 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.llm.common.arrays import as_lists, owners_of, ranges
+from triplescape.llm.common.arrays import bounds_of, owners_of, ranges
 from triplescape.llm.common.batches import Columns, map_partitions
 from triplescape.llm.common.corpus import texts_of
 from triplescape.llm.common.tokens import Encoder
 from triplescape.runtime.session import shuffle_partitions
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids array<int>"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 
 # A sequence id holds its lane above these bits and its number within the lane below.
 _SEQUENCE_BITS = 36
@@ -76,7 +76,8 @@ def pack_documents(
     """(doc_id, piece, start, length, sequence_id, offset, ids) for each piece of each document.
 
     A document is its token ids and `end_id`. Only one longer than `capacity` is cut, into full pieces and a
-    rest; `start` is a piece's place in its document and `offset` its place in its sequence.
+    rest; `start` is a piece's place in its document and `offset` its place in its sequence. `ids` are
+    little-endian unsigned 32-bit integers, as training loaders read them.
 
     Documents are dealt by hash into lanes, one per task, each with its own `open_bins`. A lane ends with a few
     unfilled sequences, so there is at most one per `min_lane_bytes` of text. It offers its documents in waves of
@@ -100,9 +101,11 @@ def pack_documents(
 
 def sequences(pieces: DataFrame) -> DataFrame:
     """(sequence_id, ids, doc_ids, offsets): the training rows, with where each piece begins for attention masks."""
-    parts = pieces.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
-    columns = ["flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"]
-    return parts.selectExpr("sequence_id", *columns)
+    joined = pieces.groupBy("sequence_id").agg(
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
+        F.expr("sort_array(collect_list(struct(offset, doc_id))) AS parts"),
+    )
+    return joined.selectExpr("sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 
 
 def _lane(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int, open_bins: int) -> Iterator[Columns]:
@@ -120,5 +123,5 @@ def _lane(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int, op
             "length": lengths,
             "sequence_id": first_id + numbers,
             "offset": offsets,
-            "ids": as_lists(ids, lengths),
+            "ids": [piece.tobytes() for piece in np.split(ids.astype("<u4"), bounds_of(lengths)[1:-1])],
         }

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.llm.common.similarity import Similarity
-from triplescape.llm.common.tokens import with_checksums
 from triplescape.llm.decontamination import find_contamination
 from triplescape.llm.jaccard_join import jaccard_components
 from triplescape.llm.packing import pack_documents
 from triplescape.llm.quality_classifier import score_quality
 from triplescape.llm.quality_rules import judge_quality
 from triplescape.llm.substring_dedup import remove_repeats
-from triplescape.llm.token_files import read_token_files, write_token_files
+from triplescape.llm.token_files import read_token_files, with_checksums, write_token_files
 from triplescape.llm.toxicity.classifier import fit_toxicity, score_toxicity
 from triplescape.llm.warc.archives import read_archives, resolve_revisits, write_archives
 from triplescape.runtime.scratch import ScratchFolder
@@ -104,8 +103,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the corpus into training sequences, and report each piece's place and checksum."""
-    pieces = with_checksums(pack_documents(DOCUMENTS.read(spark, folder), tokenizer_file(), END_ID, SEQUENCE_TOKENS))
-    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    pieces = pack_documents(DOCUMENTS.read(spark, folder), tokenizer_file(), END_ID, SEQUENCE_TOKENS)
+    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
 CONTAMINATION_REPORT_SQL = r"""

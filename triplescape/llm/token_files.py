@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplescape.llm.common.arrays import as_lists, bounds_of
-from triplescape.llm.common.batches import Columns, map_partitions
+from triplescape.llm.common.arrays import as_lists, bounds_of, flattened
+from triplescape.llm.common.batches import Columns, annotate, map_partitions
 from triplescape.llm.common.corpus import texts_of
 from triplescape.llm.common.tokens import Encoder
 from triplescape.runtime.files import Location
@@ -75,6 +76,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, folder).select("doc_id", start.alias("start"), "n_tokens", "ids")
 
 
+def with_checksums(rows: DataFrame) -> DataFrame:
+    """Put `ids_crc32` in place of `ids`: their CRC-32 as little-endian unsigned 32-bit integers."""
+
+    def checksums(batch: pa.RecordBatch) -> Columns:
+        ids, sizes = flattened(batch["ids"])
+        ids = ids.astype("<i4", copy=False)
+        return {"ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds_of(sizes).tolist())]}
+
+    return annotate(rows, checksums, "ids_crc32 bigint", drop=["ids"])
+
+
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_FILE_COLUMNS).orc(folder)
 
