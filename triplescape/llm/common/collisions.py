@@ -1,9 +1,10 @@
-"""Finding the few signatures that occur more than once among very many."""
+"""Sifting very many keyed entries, such as signatures, for the few that matter."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -12,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.llm.common.arrays import as_lists, mixed, run_starts
+from triplescape.llm.common.arrays import as_lists, run_starts
 from triplescape.llm.common.batches import Columns, map_partitions, map_slices
 from triplescape.runtime.session import shuffle_partitions
 
-# A task holds the signatures of about this much text in memory.
-SHARD_TEXT_BYTES = 32 * 2**20
+Entries = dict[str, np.ndarray]
+
+# A task holds the entries of about this much text in memory.
+SHARD_TEXT_BYTES = 16 * 2**20
 
 
 class Signatures(NamedTuple):
@@ -28,50 +31,75 @@ class Signatures(NamedTuple):
     tags: np.ndarray | int = 0
 
 
-def colliding(texts: DataFrame, sign: Callable[[pa.Array], Signatures]) -> DataFrame:
-    """(key, node, tag) for each signature of the texts (node, text, size) whose key occurs twice or more.
+@dataclass(frozen=True)
+class Sieve:
+    """`entries_of` turns rows into entries with the 64-bit `columns`, one of which is `key`.
 
-    Nearly all keys are unique, so they cross the shuffle packed in arrays and never become rows. Of a key that
-    repeats within a slice only one witness goes to the key's shard; the other occurrences are already known to
-    collide and are spread over all shards. A frequent key thus costs no more than in a partial aggregate.
-    The texts must be a scan of a table, so that a retried task sees the same slices.
+    Given some entries, `judge` says which of them others with their key already prove to be wanted, and which
+    must go on as witnesses: few per key. `report` turns wanted entries into rows of `schema`.
     """
+
+    columns: Sequence[str]
+    entries_of: Callable[[pa.RecordBatch], Entries]
+    judge: Callable[[Entries], tuple[np.ndarray, np.ndarray]]
+    schema: str
+    report: Callable[[Entries], Columns] = dict
+
+
+def shard_count(texts: DataFrame) -> int:
     total = texts.agg(F.sum("size")).first()[0] or 0
-    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(total / SHARD_TEXT_BYTES))
-    packed = map_slices(
-        texts.select("node", "text"),
-        partial(_packed, sign=sign, shards=shards),
-        "shard int, key array<bigint>, node array<bigint>, tag array<bigint>, known array<boolean>",
-    )
-    return map_partitions(packed.repartitionById(shards, "shard"), _repeated, "key bigint, node bigint, tag bigint")
-
-
-def _occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and one witness of each distinct key."""
-    order = np.argsort(keys)
-    first = run_starts(keys[order])
-    repeats, witness = np.empty(len(keys), bool), np.empty(len(keys), bool)
+    return max(shuffle_partitions(texts.sparkSession), math.ceil(total / SHARD_TEXT_BYTES))
+
+
+def sifted(rows: DataFrame, sieve: Sieve, shards: int) -> DataFrame:
+    """The report on the wanted entries of all rows. Entries cross the shuffle packed in arrays, not as rows.
+
+    Only witnesses go to their key's shard; what a slice can judge by itself is spread over all shards. A frequent
+    key thus costs no more than in a partial aggregate. The rows must come in a repeatable order, as from a scan,
+    so that a retried task sees the same slices.
+    """
+    arrays = ", ".join(f"{name} array<bigint>" for name in sieve.columns)
+    packed = map_slices(rows, partial(_packed, sieve, shards), f"shard int, known array<boolean>, {arrays}")
+    return map_partitions(packed.repartitionById(shards, "shard"), partial(_reported, sieve), sieve.schema)
+
+
+def colliding(texts: DataFrame, sign: Callable[[pa.Array], Signatures], shards: int | None = None) -> DataFrame:
+    """(key, node, tag) for each signature of the texts (node, text, size) whose key occurs twice or more."""
+
+    def entries_of(batch: pa.RecordBatch) -> Entries:
+        keys, owners, tags = sign(batch["text"])
+        return {"key": keys, "node": batch["node"].to_numpy()[owners], "tag": np.broadcast_to(tags, len(keys))}
+
+    sieve = Sieve(["key", "node", "tag"], entries_of, _repeats, "key bigint, node bigint, tag bigint")
+    return sifted(texts.select("node", "text"), sieve, shards or shard_count(texts))
+
+
+def _repeats(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(entries["key"])
+    first = run_starts(entries["key"][order])
+    repeats, witness = np.empty((2, len(order)), bool)
     repeats[order], witness[order] = ~(first & np.roll(first, -1)), first
     return repeats, witness
 
 
-def _packed(batch: pa.RecordBatch, sign: Callable[[pa.Array], Signatures], shards: int) -> Columns:
-    keys, owners, tags = sign(batch["text"])
-    nodes = batch["node"].to_numpy()[owners]
-    known, witness = _occurrences(keys)
-    shard = (np.where(witness, keys, mixed(nodes)) % shards).astype(np.min_scalar_type(shards))
+def _packed(sieve: Sieve, shards: int, batch: pa.RecordBatch) -> Columns:
+    entries = sieve.entries_of(batch)
+    known, witness = sieve.judge(entries)
+    # Neighbouring entries stay together, which keeps them compressible.
+    anywhere = entries["key"][:1] + np.arange(len(known), dtype=np.uint64) // 64
+    shard = (np.where(witness, entries["key"], anywhere) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     used, sizes = np.unique(shard, return_counts=True)
-    columns = {"key": keys.view(np.int64), "node": nodes, "tag": np.broadcast_to(tags, len(keys)), "known": known}
-    return {"shard": used.astype(np.int32)} | {name: as_lists(each[order], sizes) for name, each in columns.items()}
+    columns = {name: values[order].view(np.int64) for name, values in entries.items()} | {"known": known[order]}
+    return {"shard": used.astype(np.int32)} | {name: as_lists(values, sizes) for name, values in columns.items()}
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _reported(sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     if not (shard := list(batches)):
         return
-
-    def column(name: str) -> np.ndarray:
-        return np.concatenate([batch[name].flatten().to_numpy(zero_copy_only=False) for batch in shard])
-
-    collides = _occurrences(column("key"))[0] | column("known")
-    yield {name: column(name)[collides] for name in ("key", "node", "tag")}
+    entries = {
+        name: np.concatenate([batch[name].flatten().to_numpy(zero_copy_only=False) for batch in shard])
+        for name in (*sieve.columns, "known")
+    }
+    wanted = entries.pop("known") | sieve.judge(entries)[0]
+    yield sieve.report({name: values[wanted] for name, values in entries.items()})

@@ -7,6 +7,7 @@ Only windows whose signature collides are compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,32 +15,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.llm.common.arrays import as_lists, flattened, mixed, positions_in, run_starts, stretch_hashes
-from triplescape.llm.common.batches import Columns, map_slices
-from triplescape.llm.common.collisions import Signatures, colliding
+from triplescape.llm.common.arrays import bounds_of, flattened, mixed, positions_in, ranges, run_starts, stretch_hashes
+from triplescape.llm.common.batches import Columns
+from triplescape.llm.common.collisions import Entries, Sieve, Signatures, colliding, shard_count, sifted
 from triplescape.llm.common.corpus import DOC_KEY, doc_key, plain, workspace
 from triplescape.llm.common.words import Shingles, Words
 from triplescape.runtime.scratch import stored
-from triplescape.runtime.skew import lookup
+
+_LAST = 2**63 - 1
 
 # The document with the least value keeps what it shares with others.
-SENIORITY = f"coalesce(doc_key.doc_id, {2**63 - 1})"
+SENIORITY = f"coalesce(doc_key.doc_id, {_LAST})"
 
 
 def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
-    """(doc_key, starts): the words at which windows of `width` words begin that an earlier document also has."""
+    """(doc_key, runs) of the windows of `width` words that an earlier document also has.
+
+    A run is `count` consecutive windows from the word `start` on. Only a window's first occurrence is listed.
+    """
     texts = documents.select(doc_key(), plain().alias("text"))
     # Should two documents share a node, they merely have each other's signatures checked as well.
     texts = texts.withColumns({"node": F.xxhash64("doc_key"), "size": F.octet_length("text")})
     with workspace(documents.sparkSession) as save:
-        collisions = colliding(texts, partial(_signatures, width=width))
+        shards = shard_count(texts)
+        collisions = colliding(texts, partial(_signatures, width=width), shards)
         suspects = texts.join(stored(collisions.groupBy("node").agg(F.collect_set("key").alias("keys"))), "node")
-        schema = f"key bigint, window bigint, {DOC_KEY}, starts array<int>"
-        windows = stored(map_slices(suspects, partial(_suspect_windows, width=width), schema))
-        same = ["key", "window"]
-        owners = windows.groupBy(*same).agg(F.expr(f"min({SENIORITY}) AS first"), F.expr(f"max({SENIORITY}) AS last"))
-        later = lookup(windows, stored(owners.where("first < last").drop("last")), same).where(f"{SENIORITY} > first")
-        return save(later.groupBy("doc_key").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")))
+        columns = ["key", "window", "seniority", "has_id", "text_hash", "start"]
+        windows_of = partial(_suspect_windows, width=width)
+        sieve = Sieve(columns, windows_of, _juniors, f"{DOC_KEY}, start int, count int", _runs)
+        later = sifted(suspects.sortWithinPartitions("node"), sieve, shards)
+        return save(later.groupBy("doc_key").agg(F.collect_set(F.struct("start", "count")).alias("runs")))
+
+
+def passage_stretches(texts: pa.Array, runs: pa.ListArray, width: int) -> Iterator[tuple[int, int, int]]:
+    """(row, start, n_words) of the stretches that hold every occurrence of the windows from `repeated_passages`."""
+    rows = np.flatnonzero(runs.is_valid())
+    windows = Shingles(Words(texts.take(rows)), width, short=False)
+    hashes = windows.hashes() + mixed(windows.owners)
+    listed, counts = (field.to_numpy() for field in runs.flatten().flatten())
+    listed = listed + np.repeat(bounds_of(windows.counts)[:-1], runs.take(rows).value_lengths().to_numpy())
+    found = positions_in(np.sort(hashes[ranges(listed, counts)]), hashes) >= 0
+    owners, starts = windows.owners[found], ranges(0, windows.counts)[found]
+    firsts = np.flatnonzero(run_starts(starts - np.arange(len(starts))) | run_starts(owners))
+    lengths = np.diff(firsts, append=len(starts)) + width - 1
+    return zip(rows[owners[firsts]].tolist(), starts[firsts].tolist(), lengths.tolist(), strict=True)
 
 
 def _min_hashes(windows: Shingles, word_hashes: np.ndarray) -> np.ndarray:
@@ -62,20 +81,40 @@ def _signatures(texts: pa.Array, width: int) -> Signatures:
     return Signatures(keys[fresh], windows.owners[fresh])
 
 
-def _suspect_windows(batch: pa.RecordBatch, width: int) -> Columns:
-    """Each text's distinct windows whose signature collides, with the places where they start."""
+def _suspect_windows(batch: pa.RecordBatch, width: int) -> Entries:
+    """The first occurrence in each text of every window whose signature collides."""
     windows = Shingles(Words(batch["text"]), width, short=False)
     word_hashes = windows.words.hashes()
-    keys = _min_hashes(windows, word_hashes)
-    chosen = np.flatnonzero(positions_in(np.sort(flattened(batch["keys"])[0].view(np.uint64)), keys) >= 0)
+    signatures = _min_hashes(windows, word_hashes)
+    chosen = np.flatnonzero(positions_in(np.sort(flattened(batch["keys"])[0].view(np.uint64)), signatures) >= 0)
     hashes = stretch_hashes(mixed(word_hashes), windows.starts[chosen], width)
-    order = np.lexsort((hashes, keys[chosen], windows.owners[chosen]))
-    chosen, hashes = chosen[order], hashes[order]
+    firsts = np.sort(np.unique(hashes + mixed(windows.owners[chosen]), return_index=True)[1])
+    chosen, (ids, text_hashes) = chosen[firsts], batch["doc_key"].flatten()
     owners = windows.owners[chosen]
-    firsts = np.flatnonzero(run_starts(hashes) | run_starts(owners))
     return {
-        "key": keys[chosen[firsts]],
+        "key": signatures[chosen],
         "window": hashes[firsts],
-        "doc_key": batch["doc_key"].take(owners[firsts]),
-        "starts": as_lists(windows.starts[chosen] - windows.words.bounds[owners], np.diff(firsts, append=len(chosen))),
+        "seniority": ids.fill_null(_LAST).to_numpy()[owners],
+        "has_id": ids.is_valid().cast(pa.int64()).to_numpy()[owners],
+        "text_hash": text_hashes.to_numpy()[owners],
+        "start": windows.starts[chosen] - windows.words.bounds[owners],
     }
+
+
+def _juniors(windows: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows an earlier document has too, and which not. Equal ones agree in both of their hashes."""
+    order = np.lexsort((windows["seniority"], windows["window"]))
+    fresh = run_starts(windows["key"][order]) | run_starts(windows["window"][order])
+    seniority, junior = windows["seniority"][order], np.empty(len(order), bool)
+    junior[order] = seniority > seniority[fresh][np.cumsum(fresh) - 1]
+    return junior, ~junior
+
+
+def _runs(windows: Entries) -> Columns:
+    """Windows that follow each other in a text share a signature and so arrive in a row. Report them as one."""
+    has_id, text_hash, seniority, start = (windows[name] for name in ("has_id", "text_hash", "seniority", "start"))
+    breaks = [run_starts(part) for part in (has_id, text_hash, seniority, start - np.arange(len(start)))]
+    firsts = np.flatnonzero(np.any(breaks, axis=0))
+    ids = pa.array(seniority[firsts], mask=has_id[firsts] == 0)
+    keys = pa.StructArray.from_arrays([ids, text_hash[firsts]], ["doc_id", "text_hash"])
+    return {"doc_key": keys, "start": start[firsts], "count": np.diff(firsts, append=len(start))}

@@ -23,7 +23,7 @@ from triplescape.llm.common.batches import Columns, annotate, map_slices
 from triplescape.llm.common.collisions import Signatures, colliding
 from triplescape.llm.common.corpus import DOC_KEY, digest, doc_key, plain, workspace
 from triplescape.llm.common.linking import distinct_texts, repeated_texts
-from triplescape.llm.common.passages import SENIORITY, repeated_passages
+from triplescape.llm.common.passages import SENIORITY, passage_stretches, repeated_passages
 from triplescape.llm.common.similarity import Similarity
 from triplescape.llm.common.words import LOWER_CASE, WORD_PATTERN, Shingles, Words, word_counts
 from triplescape.runtime.scratch import stored
@@ -94,9 +94,10 @@ def remove_repeats(
     paragraphs = _paragraph_removals(documents, min_words, similarity, Banding.tuned(similarity, recall, max_hashes))
     removals = paragraphs.join(repeated_passages(documents, min_words), "doc_key", "full")
     documents = documents.drop(*_REPORT)
-    rows = documents.select(F.struct("*").dropFields("text").alias("others"), doc_key(), F.col("text").cast("string"))
+    text = F.when(F.isnotnull("text"), plain()).alias("text")
+    rows = documents.select(F.struct("*").dropFields("text").alias("others"), doc_key(), text)
     added = "text string, removed_spans array<struct<start: int, n_words: int>>, n_removed_words bigint"
-    finished = annotate(rows.join(removals, "doc_key", "left"), partial(_cut, width=min_words), added, drop=["starts"])
+    finished = annotate(rows.join(removals, "doc_key", "left"), partial(_cut, width=min_words), added, drop=["runs"])
     columns = (name if name == "text" else F.col("others")[name].alias(name) for name in documents.columns)
     return finished.select(*columns, *_REPORT)
 
@@ -137,16 +138,18 @@ def _paragraphs(batch: pa.RecordBatch, min_words: int) -> Columns:
 
 
 def _cut(batch: pa.RecordBatch, width: int) -> Columns:
-    texts, removed = [], []
-    columns = (batch["text"].cast(pa.large_binary()), batch["removed_paragraphs"], batch["starts"])
-    for text, paragraphs, starts in zip(*columns, strict=True):
-        stretches = [(found["start"], found["n_words"]) for found in paragraphs.as_py() or []]
-        if starts.is_valid:
-            stretches += ((start, width) for start in starts.values.to_numpy().tolist())
-        removed.append(_merged(stretches))
-        texts.append(_without(text.as_py().decode(errors="replace"), removed[-1]) if text.is_valid else None)
-    totals = [sum(length for _, length in spans) for spans in removed]
-    return {"text": texts, "removed_spans": removed, "n_removed_words": totals}
+    paragraphs = batch["removed_paragraphs"].to_pylist()
+    stretches = [[(found["start"], found["n_words"]) for found in own or []] for own in paragraphs]
+    for row, start, length in passage_stretches(batch["text"], batch["runs"], width):
+        stretches[row].append((start, length))
+    removed = list(map(_merged, stretches))
+    texts = zip(batch["text"].to_pylist(), removed, strict=True)
+    return {
+        "text": [_without(text, spans) if spans else text for text, spans in texts],
+        "removed_paragraphs": [own or [] for own in paragraphs],
+        "removed_spans": removed,
+        "n_removed_words": [sum(length for _, length in spans) for spans in removed],
+    }
 
 
 def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -162,7 +165,7 @@ def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
     """Drop spans of words. Of the two gaps around a span one stays: the text's own edge, or else a line break."""
-    parts = re.split(f"({WORD_PATTERN})", text) if spans else [text]
+    parts = re.split(f"({WORD_PATTERN})", text)
     for start, length in spans:
         first, last = 2 * start, 2 * (start + length)
         keeps_last = start and (last == len(parts) - 1 or parts[last].count("\n") > parts[first].count("\n"))
