@@ -89,7 +89,11 @@ def _chiefs_against_followers(chiefs: DataFrame) -> DataFrame:
 
 
 def _unsettled_sides(members: DataFrame, chiefs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Two jobs per leader: probers outside its component against all listed, and those inside against the rest."""
+    """The sides of two jobs per leader, which hold every candidate pair with a node outside its component.
+
+    In the first, the outsiders that probe meet everyone, in either role: a bucket with the roles swapped has its
+    bits flipped. In the second, the insiders probe the remaining outsiders, which thus never meet each other.
+    """
     labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     buckets = labelled.join(chiefs, "node", "left").groupBy("bucket")
     buckets = buckets.agg(
@@ -104,10 +108,14 @@ def _unsettled_sides(members: DataFrame, chiefs: DataFrame, labels: DataFrame) -
         F.expr("collect_set(bucket) FILTER (WHERE probes) AS probed"),
         F.expr("collect_set(bucket) FILTER (WHERE listed) AS listing"),
     )
-    roles = "stack(3, inside, true, probed, false, false, listing, true, false, if(inside, NULL, listing))"
-    sides = nodes.selectExpr("leader", "node", "component", f"{roles} AS (from_inside, is_left, buckets)")
-    sides = sides.where("size(buckets) > 0")
-    return sides.selectExpr("xxhash64(leader, from_inside) AS job", "is_left", "node", "component", "buckets")
+    roles = """stack(4,
+        1, true, if(inside OR size(probed) = 0, NULL, probed || transform(listing, bucket -> ~bucket)),
+        1, false, if(inside, listing || transform(probed, bucket -> ~bucket), listing),
+        2, true, if(inside, probed, NULL),
+        2, false, if(inside OR size(probed) > 0, NULL, listing)
+    ) AS (job, is_left, buckets)"""
+    sides = nodes.selectExpr("leader", "node", "component", roles).where("size(buckets) > 0")
+    return sides.selectExpr("xxhash64(leader, job) AS job", "is_left", "node", "component", "buckets")
 
 
 def _links(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -115,23 +123,28 @@ def _links(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _blocks(sides: DataFrame, texts: DataFrame) -> DataFrame:
-    """Bring the left and the right side of each job together. Sides are cut into lanes; two lanes make a block."""
+    """Bring the left and the right side of each job together. Sides are cut into lanes; two lanes make a block.
+
+    A job's blocks go to consecutive tasks. One that would not keep half of them busy gets narrower lanes.
+    """
     spark = sides.sparkSession
-    lane_texts = int(spark.conf.get(LANE_TEXTS, "256"))
+    widest, tasks = int(spark.conf.get(LANE_TEXTS, "256")), shuffle_partitions(spark)
     sides = stored(sides.join(texts.select("node", F.ceil(F.col("size") / _TEXT_UNIT_BYTES).alias("units")), "node"))
     jobs = sides.groupBy("job").agg(
-        F.expr(f"ceil(sum(units) FILTER (WHERE is_left) / {lane_texts}) AS left_need"),
-        F.expr(f"ceil(sum(units) FILTER (WHERE NOT is_left) / {lane_texts}) AS right_need"),
+        F.expr("sum(units) FILTER (WHERE is_left) AS left_units"),
+        F.expr("sum(units) FILTER (WHERE NOT is_left) AS right_units"),
         F.expr("count_if(is_left) AS left_rows"),
         F.expr("count_if(NOT is_left) AS right_rows"),
     )
-    lanes = jobs.selectExpr("job", "least(left_need, left_rows) AS lefts", "least(right_need, right_rows) AS rights")
-    meetings = lookup(sides, stored(lanes.where("lefts > 0 AND rights > 0")), "job").selectExpr(
+    width = f"least({widest}, greatest(sqrt(2d * left_units * right_units / {tasks}), {widest} / 4))"
+    counts = (f"least(ceil({side}_units / {width}), {side}_rows) AS {side}s" for side in ("left", "right"))
+    lanes = stored(jobs.where("left_rows > 0 AND right_rows > 0").selectExpr("job", *counts))
+    meetings = lookup(sides, lanes, "job").selectExpr(
         "*",
         "pmod(xxhash64(node), if(is_left, lefts, rights)) AS own",
         "explode(sequence(0L, if(is_left, rights, lefts) - 1)) AS other",
     )
-    block = F.expr("if(is_left, xxhash64(job, own, other), xxhash64(job, other, own)) AS block")
-    blocks = meetings.join(texts, "node").select(block, "is_left", "node", "component", "buckets", "text")
-    # A fixed width keeps Spark from merging partitions that are small in bytes but large in work.
-    return blocks.repartition(shuffle_partitions(spark), "block").sortWithinPartitions("block")
+    number = "if(is_left, own * rights + other, other * rights + own)"
+    place = [f"xxhash64(job, {number}) AS block", f"int(pmod(hash(job) + {number}, {tasks})) AS task"]
+    blocks = meetings.join(texts, "node").selectExpr(*place, "is_left", "node", "component", "buckets", "text")
+    return blocks.repartitionById(tasks, "task").sortWithinPartitions("block")
