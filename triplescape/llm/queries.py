@@ -14,7 +14,7 @@ from triplescape.llm.packing import pack_documents
 from triplescape.llm.quality_classifier import score_quality
 from triplescape.llm.quality_rules import judge_quality
 from triplescape.llm.substring_dedup import remove_repeats
-from triplescape.llm.token_files import read_token_files, with_checksums, write_token_files
+from triplescape.llm.token_files import read_token_files, with_crc32, write_token_files
 from triplescape.llm.toxicity.classifier import fit_toxicity, score_toxicity
 from triplescape.llm.warc.archives import read_archives, resolve_revisits, write_archives
 from triplescape.runtime.scratch import ScratchFolder
@@ -66,7 +66,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, and report each document's place and checksum as it reads back."""
     files = ScratchFolder(spark).path
     write_token_files(DOCUMENTS.read(spark, folder), files, tokenizer_file(), END_ID)
-    return with_checksums(read_token_files(spark, files))
+    return with_crc32(read_token_files(spark, files))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

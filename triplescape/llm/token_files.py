@@ -76,7 +76,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, folder).select("doc_id", start.alias("start"), "n_tokens", "ids")
 
 
-def with_checksums(rows: DataFrame) -> DataFrame:
+def with_crc32(rows: DataFrame) -> DataFrame:
     """Put `ids_crc32` in place of `ids`: their CRC-32 as little-endian unsigned 32-bit integers."""
 
     def checksums(batch: pa.RecordBatch) -> Columns:
