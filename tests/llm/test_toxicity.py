@@ -54,6 +54,12 @@ def test_voters_that_never_overlap_are_trusted_unless_labels_disagree():
         assert model.posteriors(np.array(patterns)).round().tolist() == [0, 1, 1, 1]
 
 
+def test_a_few_labels_outweigh_many_unlabelled_copies_with_the_same_votes():
+    votes, counts = np.array([0, 0, 1, 2, 3, 12, 12]), np.array([9000, 900, 300, 300, 900, 2000, 20])
+    model = fit_label_model(votes, np.array([UNLABELLED, 0, 1, 1, 1, UNLABELLED, 1]), counts, voters=4)
+    assert np.all(model.posteriors(votes[2:]) > 0.9)
+
+
 def test_the_given_voters_suffice_without_labels(spark):
     documents = frame(spark, DOCUMENTS, corpus(ENGLISH))
     scores = score_toxicity(documents, fit_toxicity(documents, frame(spark, LABELS, []))).collect()

@@ -50,7 +50,7 @@ class LabelModel:
 
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int) -> LabelModel:
     """Fit to `counts` texts of each vote pattern and label. Known labels anchor the classes, but none are needed."""
-    votes, labels, counts = _with_trust(votes, labels, counts)
+    votes, labels, counts = _with_trust(votes, labels, _extrapolated(votes, labels, counts))
     fired = _bits(votes, voters)
 
     def weights(beliefs: np.ndarray) -> np.ndarray:
@@ -79,6 +79,16 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, v
     return best
 
 
+def _extrapolated(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Let a pattern's n labelled texts speak for n / (n + 1) of its unlabelled ones.
+
+    Otherwise the many copies of one toxic text, all with one odd pattern, are best explained as a kind of clean text.
+    """
+    patterns, known = np.unique(votes, return_inverse=True)[1], labels != UNLABELLED
+    labelled, unlabelled = (np.bincount(patterns, counts * part)[patterns] for part in (known, ~known))
+    return counts * np.where(known, labelled + 1 + unlabelled, 1) / (labelled + 1)
+
+
 def _with_trust(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """Add a few made-up labels which say that a text is toxic exactly if some voter fires.
 
