@@ -36,15 +36,15 @@ COUNTS = (
 )
 
 RATIOS = {
-    "word_length": "word_chars / greatest(n_words, 1)",
-    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
-    "punctuation_per_word": "n_punctuation / greatest(n_words, 1)",
-    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
-    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
-    "upper_share": "n_upper_words / greatest(n_words, 1)",
-    "short_share": "n_short_words / greatest(n_words, 1)",
-    "alphabetic_share": "n_alphabetic_words / greatest(n_words, 1)",
-    "doubled_share": "n_doubled_words / greatest(n_words, 1)",
+    "word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "punctuation_per_word": ("n_punctuation", "n_words"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "upper_share": ("n_upper_words", "n_words"),
+    "short_share": ("n_short_words", "n_words"),
+    "alphabetic_share": ("n_alphabetic_words", "n_words"),
+    "doubled_share": ("n_doubled_words", "n_words"),
 }
 
 
@@ -55,7 +55,16 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     line. `n_repeat_words` counts the words in any window of three that the text has twice or more.
     `n_doubled_words` counts the words that equal the word before them.
     """
-    return annotate(texts_of(documents, doc_key()), _counts, ", ".join(f"{name} bigint" for name in COUNTS))
+    return annotate(texts_of(documents, doc_key()), text_counts, ", ".join(f"{name} bigint" for name in COUNTS))
+
+
+def ratio_sql(name: str) -> str:
+    return "{} / greatest({}, 1)".format(*RATIOS[name])
+
+
+def ratio_matrix(counts: Columns | pa.RecordBatch | pa.Table, names: Iterable[str]) -> np.ndarray:
+    pairs = (RATIOS[name] for name in names)
+    return np.column_stack([np.asarray(counts[part]) / np.maximum(counts[whole], 1) for part, whole in pairs])
 
 
 def feature_vector(expressions: Iterable[str]) -> Column:
@@ -66,7 +75,7 @@ def feature_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, width)
 
 
-def _counts(batch: pa.RecordBatch) -> Columns:
+def text_counts(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
     vocabulary = words.vocabulary
     lengths = pc.utf8_length(vocabulary).to_numpy()

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from triplescape.llm.common.batches import Columns, annotate, map_partitions
 from triplescape.llm.common.corpus import binary_labels
 from triplescape.llm.common.logistic import sigmoid
-from triplescape.llm.common.statistics import RATIOS, feature_matrix, feature_vector, text_statistics
+from triplescape.llm.common.statistics import RATIOS, feature_matrix, feature_vector, ratio_sql, text_statistics
 from triplescape.runtime.scratch import stored
 
 # Logarithms for open-ended ratios and the angular transform for shares bring both closer to a Gaussian.
 FEATURES = (
     "ln(1 + n_words)",
-    *(f"asin(sqrt({ratio}))" if name.endswith("_share") else f"ln(1 + {ratio})" for name, ratio in RATIOS.items()),
+    *(f"asin(sqrt({ratio_sql(name)}))" if name.endswith("_share") else f"ln(1 + {ratio_sql(name)})" for name in RATIOS),
 )
 
 _VARIANCE_FLOOR = 1e-6

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.llm.common.batches import annotate
-from triplescape.llm.common.corpus import binary_labels, bounded_sample, without, workspace
-from triplescape.llm.common.statistics import RATIOS, feature_matrix, feature_vector, text_statistics
+from triplescape.llm.common.batches import Columns, annotate, slices
+from triplescape.llm.common.corpus import binary_labels, bounded_sample, plain, workspace
+from triplescape.llm.common.statistics import ratio_matrix, text_counts, text_statistics
 from triplescape.runtime.scratch import stored
 
 # Repeated lines are left out: good documents have them too, rarely enough to be isolated for it.
@@ -52,13 +54,16 @@ class QualityRules:
     default_threshold: float = 0.7
     seed: int = 0
 
+    def base_failed(self, words: Column | np.ndarray, repeat_words: Column | np.ndarray) -> Column | np.ndarray:
+        return (words < self.min_words) | (100 * repeat_words > self.max_repeat_percent * words)
+
 
 class IsolationForest:
     """Trees as complete binary heaps: the children of node i are 2i and 2i + 1, and a leaf sends all rows left."""
 
     def __init__(self, sample: np.ndarray, trees: int, tree_rows: int, seed: int) -> None:
         random = np.random.default_rng(seed)
-        self.width, rows = sample.shape[1], min(tree_rows, len(sample))
+        rows = min(tree_rows, len(sample))
         self._depth = math.ceil(math.log2(max(rows, 1)))
         self._usual_length = _mean_path_length(rows)
         self._features = np.zeros((trees, 2**self._depth), np.intp)
@@ -84,7 +89,7 @@ class IsolationForest:
         """From 0 to 1, where one half is unremarkable; so is everything to a forest of fewer than two rows."""
         if not self._usual_length:
             return np.full(len(rows), 0.5)
-        total, values, starts = np.zeros(len(rows)), rows.ravel(), np.arange(len(rows)) * self.width
+        total, values, starts = np.zeros(len(rows)), rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         for features, cuts, lengths in zip(self._features, self._cuts, self._lengths, strict=True):
             nodes = np.ones(len(rows), np.intp)
             for _ in range(self._depth):
@@ -109,26 +114,44 @@ def judge_quality(documents: DataFrame, labels: DataFrame, rules: QualityRules =
     are ignored, and no rows give no rows.
     """
     with workspace(documents.sparkSession) as save:
-        failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-        features = feature_vector(RATIOS[name] for name in FEATURES)
-        measured = stored(text_statistics(documents)).select("*", failed.alias("base_failed"), features)
-        sample = bounded_sample(measured.where("NOT base_failed"), rules.trees * rules.tree_rows, "doc_key")
-        sample = feature_matrix(sample.select("features").toArrow()["features"].combine_chunks(), len(FEATURES))
-        forest = IsolationForest(sample, rules.trees, rules.tree_rows, rules.seed)
-        scored = annotate(
-            measured,
-            lambda batch: {"anomaly_score": forest.scores(feature_matrix(batch["features"], forest.width))},
-            "anomaly_score double",
-            drop=["features"],
-        )
-        scored = stored(scored).withColumn("step", F.ceil(F.col("anomaly_score") * _SCORE_STEPS))
-        highest = _highest_kept_step(scored.where("NOT base_failed"), binary_labels(labels, "quality"), rules)
-        return save(scored.withColumn("kept", F.expr(f"NOT base_failed AND step <= {highest}")).drop("step"))
+        _, assessed, highest = _fitted(documents, labels, rules)
+        return save(assessed.withColumn("kept", F.expr(f"NOT base_failed AND step <= {highest}")).drop("step"))
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    return without(documents, judge_quality(documents, labels, rules).where("NOT kept"))
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    Texts are measured a second time, which costs less than shuffling them to their verdicts.
+    """
+    with workspace(documents.sparkSession):
+        forest, _, highest = _fitted(documents, labels, rules)
+
+    def keeps(texts: pa.Array) -> pa.Array:
+        pieces = (_assessed(text_counts(piece), forest, rules) for piece in slices([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([~found["base_failed"] & (found["step"] <= highest) for found in pieces]))
+
+    return documents.where(F.arrow_udf(keeps, "boolean")(plain()))
+
+
+def _fitted(documents: DataFrame, labels: DataFrame, rules: QualityRules) -> tuple[IsolationForest, DataFrame, int]:
+    """The forest, every document's statistics and assessment, and the threshold."""
+    measured = stored(text_statistics(documents))
+    passing = measured.where(~rules.base_failed(F.col("n_words"), F.col("n_repeat_words")))
+    sample = bounded_sample(passing, rules.trees * rules.tree_rows, "doc_key").toArrow()
+    forest = IsolationForest(ratio_matrix(sample, FEATURES), rules.trees, rules.tree_rows, rules.seed)
+    assess = partial(_assessed, forest=forest, rules=rules)
+    assessed = stored(annotate(measured, assess, "base_failed boolean, anomaly_score double, step bigint"))
+    highest = _highest_kept_step(assessed.where("NOT base_failed"), binary_labels(labels, "quality"), rules)
+    return forest, assessed, highest
+
+
+def _assessed(counts: Columns | pa.RecordBatch, forest: IsolationForest, rules: QualityRules) -> Columns:
+    scores = forest.scores(ratio_matrix(counts, FEATURES))
+    return {
+        "base_failed": rules.base_failed(np.asarray(counts["n_words"]), np.asarray(counts["n_repeat_words"])),
+        "anomaly_score": scores,
+        "step": np.ceil(scores * _SCORE_STEPS).astype(np.int64),
+    }
 
 
 def _highest_kept_step(scored: DataFrame, labels: DataFrame, rules: QualityRules) -> int:
