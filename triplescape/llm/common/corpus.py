@@ -14,6 +14,12 @@ from triplescape.runtime.session import overridden
 
 DOC_KEY = "doc_key struct<doc_id: bigint, text_hash: bigint>"
 
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Larger batches would only be cut into slices, after taking memory in both the JVM and the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def plain(text: ColumnOrName = "text") -> Column:
     """The text as valid UTF-8, and empty if it is null."""
@@ -66,5 +72,5 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     Each step's shuffle files are freed once it is stored, and the stored steps when the block ends.
     """
     result = ScratchFolder(spark)
-    with scratch_scope(), overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    with scratch_scope(), overridden(spark, _WORKSPACE_SETTINGS):
         yield result.hold
