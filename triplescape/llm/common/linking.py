@@ -26,7 +26,7 @@ LANE_TEXTS = "spark.triplescape.llm.textsPerLane"
 _LINK = "src bigint, dst bigint"
 
 # A text counts once for each so many bytes, which bounds a lane's memory as well as its number of pairs.
-_TEXT_UNIT_BYTES = 2048
+_TEXT_UNIT_BYTES = 1024
 
 
 def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -125,10 +125,11 @@ def _links(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 def _blocks(sides: DataFrame, texts: DataFrame) -> DataFrame:
     """Bring the left and the right side of each job together. Sides are cut into lanes; two lanes make a block.
 
-    A job's blocks go to consecutive tasks. One that would not keep half of them busy gets narrower lanes.
+    A text is copied once per lane of the other side, so lanes are as wide as memory allows. A job's blocks go to
+    consecutive tasks.
     """
     spark = sides.sparkSession
-    widest, tasks = int(spark.conf.get(LANE_TEXTS, "256")), shuffle_partitions(spark)
+    width, tasks = int(spark.conf.get(LANE_TEXTS, "512")), shuffle_partitions(spark)
     sides = stored(sides.join(texts.select("node", F.ceil(F.col("size") / _TEXT_UNIT_BYTES).alias("units")), "node"))
     jobs = sides.groupBy("job").agg(
         F.expr("sum(units) FILTER (WHERE is_left) AS left_units"),
@@ -136,7 +137,6 @@ def _blocks(sides: DataFrame, texts: DataFrame) -> DataFrame:
         F.expr("count_if(is_left) AS left_rows"),
         F.expr("count_if(NOT is_left) AS right_rows"),
     )
-    width = f"least({widest}, greatest(sqrt(2d * left_units * right_units / {tasks}), {widest} / 4))"
     counts = (f"least(ceil({side}_units / {width}), {side}_rows) AS {side}s" for side in ("left", "right"))
     lanes = stored(jobs.where("left_rows > 0 AND right_rows > 0").selectExpr("job", *counts))
     meetings = lookup(sides, lanes, "job").selectExpr(
