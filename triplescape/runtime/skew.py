@@ -103,7 +103,8 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
     # Equal keys hash alike only if their types are equal too.
-    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    fields = rows.schema.toNullable()
+    table = table.withColumns({key: F.col(key).try_cast(fields[key].dataType) for key in keys})
     # The partition id spreads even identical rows, and unlike a random salt it is the same in a retried task.
     return hot.left(rows, "spark_partition_id()").join(hot.right(table), [*keys, BLOCK], how).drop(BLOCK)
 
