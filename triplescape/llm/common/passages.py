@@ -21,6 +21,7 @@ from triplescape.llm.common.collisions import Entries, Sieve, Signatures, collid
 from triplescape.llm.common.corpus import DOC_KEY, doc_key, plain, workspace
 from triplescape.llm.common.words import Shingles, Words
 from triplescape.runtime.scratch import stored
+from triplescape.runtime.skew import lookup
 
 _LAST = 2**63 - 1
 
@@ -39,7 +40,7 @@ def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
     with workspace(documents.sparkSession) as save:
         shards = shard_count(texts)
         collisions = colliding(texts, partial(_signatures, width=width), shards)
-        suspects = texts.join(stored(collisions.groupBy("node").agg(F.collect_set("key").alias("keys"))), "node")
+        suspects = lookup(texts, stored(collisions.groupBy("node").agg(F.collect_set("key").alias("keys"))), "node")
         columns = ["key", "window", "seniority", "has_id", "text_hash", "start"]
         windows_of = partial(_suspect_windows, width=width)
         sieve = Sieve(columns, windows_of, _juniors, f"{DOC_KEY}, start int, count int", _runs)

@@ -64,7 +64,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
         rows = stored(annotate(texts_of(documents, doc_key()), sight, f"n_words bigint, sightings array<{_SIGHTING}>"))
         sightings = rows.select("doc_key", "n_words", F.inline("sightings"))
         hits = _hits(_occurrences(lookup(sightings, prefixes, "shingle")))
-        judged = rows.drop("sightings").join(hits, "doc_key", "left")
+        judged = lookup(rows.drop("sightings"), hits, "doc_key", "left")
         return save(
             judged.selectExpr(
                 "doc_id",

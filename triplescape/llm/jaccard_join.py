@@ -89,11 +89,12 @@ def drop_near_duplicates(
     """
     with workspace(documents.sparkSession) as save:
         groups = _groups(documents, similarity, deletion_share)
-        members = stored(lookup(stored(documents.select(doc_key(), digest(plain()))), groups, "digest"))
+        keys = stored(documents.select(doc_key(), digest(plain())))
+        members = stored(lookup(keys, groups, "digest"))
         first = F.min(F.struct(F.col("doc_key.doc_id").isNull(), "doc_key"))["doc_key"]
         keepers = members.groupBy("component").agg(first.alias("doc_key")).select("doc_key", F.lit(True).alias("stays"))
         fates = save(members.groupBy("doc_key").agg(F.count("*").alias("rows")).join(keepers, "doc_key", "left"))
-    judged = documents.select(F.struct("*").alias("row"), doc_key()).join(fates, "doc_key", "left")
+        judged = lookup(documents.select(F.struct("*").alias("row"), doc_key()), fates, "doc_key", "left", like=keys)
     single = judged.where("rows IS NULL OR stays AND rows = 1").select("row.*")
     if fates.where("stays AND rows > 1").isEmpty():
         return single

@@ -20,6 +20,7 @@ from triplescape.llm.common.corpus import binary_labels
 from triplescape.llm.common.logistic import sigmoid
 from triplescape.llm.common.statistics import RATIOS, feature_matrix, feature_vector, ratio_sql, text_statistics
 from triplescape.runtime.scratch import stored
+from triplescape.runtime.skew import lookup
 
 # Logarithms for open-ended ratios and the angular transform for shares bring both closer to a Gaussian.
 FEATURES = (
@@ -76,7 +77,7 @@ def fit_discriminant(features: DataFrame, labels: DataFrame, pooling: float, shr
     Each class covariance moves by `pooling` towards the pooled one, and then by `shrinkage` towards its diagonal.
     """
     size = len(FEATURES) + 1
-    labelled = features.join(binary_labels(labels, "quality"), "doc_id").select("label", "features")
+    labelled = lookup(features, binary_labels(labels, "quality"), "doc_id").select("label", "features")
     totals = map_partitions(labelled, _moments, "cell int, total double").groupBy("cell").agg(F.sum("total"))
     moments = np.zeros(2 * size * size)
     for cell, total in totals.collect():

@@ -19,6 +19,7 @@ from triplescape.llm.common.batches import Columns, annotate, slices
 from triplescape.llm.common.corpus import binary_labels, bounded_sample, plain, workspace
 from triplescape.llm.common.statistics import ratio_matrix, text_counts, text_statistics
 from triplescape.runtime.scratch import stored
+from triplescape.runtime.skew import lookup
 
 # Repeated lines are left out: good documents have them too, rarely enough to be isolated for it.
 FEATURES = (
@@ -157,7 +158,7 @@ def _assessed(counts: Columns | pa.RecordBatch, forest: IsolationForest, rules:
 def _highest_kept_step(scored: DataFrame, labels: DataFrame, rules: QualityRules) -> int:
     """The threshold with the least cost over all labelled documents; of several, the middle one."""
     counts = np.zeros((2, _SCORE_STEPS + 1))
-    for label, step, count in scored.join(labels, "doc_id").groupBy("label", "step").count().collect():
+    for label, step, count in lookup(scored, labels, "doc_id").groupBy("label", "step").count().collect():
         counts[label, step] = count
     bad, good = counts
     if not (bad.any() and good.any()):

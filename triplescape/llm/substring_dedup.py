@@ -97,7 +97,8 @@ def remove_repeats(
     text = F.when(F.isnotnull("text"), plain()).alias("text")
     rows = documents.select(F.struct("*").dropFields("text").alias("others"), doc_key(), text)
     added = "text string, removed_spans array<struct<start: int, n_words: int>>, n_removed_words bigint"
-    finished = annotate(rows.join(removals, "doc_key", "left"), partial(_cut, width=min_words), added, drop=["runs"])
+    marked = lookup(rows, removals, "doc_key", "left")
+    finished = annotate(marked, partial(_cut, width=min_words), added, drop=["runs"])
     columns = (name if name == "text" else F.col("others")[name].alias(name) for name in documents.columns)
     return finished.select(*columns, *_REPORT)
 

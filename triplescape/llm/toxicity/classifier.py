@@ -18,6 +18,7 @@ from triplescape.llm.common.logistic import LinearModel, SparseRows, fit_logisti
 from triplescape.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model
 from triplescape.llm.toxicity.voters import LEXICONS, PATTERNS, Terms, Voters, hashed_lexicons
 from triplescape.runtime.scratch import stored
+from triplescape.runtime.skew import lookup
 
 # A toxic text vouches only for its best-attested terms, or a much copied one would bring in all its rare words.
 _TERMS_VOUCHED_PER_TEXT = 3
@@ -112,8 +113,9 @@ def _vote_counts(documents: DataFrame, labels: DataFrame, voters: Voters) -> lis
     def vote(batch: pa.RecordBatch) -> Columns:
         return {"votes": voters.votes(batch["text"], Terms(batch["text"]))}
 
-    voted = annotate(texts_of(documents), vote, "votes bigint")
-    counts = voted.join(labels, "doc_id", "left").fillna({"label": UNLABELLED}).groupBy("votes", "label").count()
+    texts = texts_of(documents)
+    voted = lookup(annotate(texts, vote, "votes bigint"), labels, "doc_id", "left", like=texts)
+    counts = voted.fillna({"label": UNLABELLED}).groupBy("votes", "label").count()
     return [column.to_numpy() for column in counts.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])]
 
 
