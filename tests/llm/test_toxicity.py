@@ -75,3 +75,18 @@ def test_unknown_insults_are_mined_from_a_bounded_sample_and_found_in_any_text(s
     scores = score_toxicity(documents.union(with_clashes(spark, DOCUMENTS, [buried])), model).collect()
     assert len(scores) == documents.count() + 1 and all(0 <= score <= 1 for _, score in scores)
     assert {id for id, score in scores if score > 0.5} == {0, *range(100, 700, 5)}
+
+
+def test_copies_of_long_toxic_texts_do_not_crowd_out_insults(spark):
+    texts = [[f"rare{text}x{word}" for word in range(2200)] + ENGLISH[:3] for text in range(2)]
+    copies = [" ".join([*text, f"edit{max(copy, 150)}"]) for text in texts for copy in range(300)]
+    documents = frame(spark, DOCUMENTS, corpus(ENGLISH) + list(enumerate(copies, 1000)))
+    model = fit_toxicity(documents, frame(spark, LABELS, []))
+    assert np.isin(Terms(pa.array([*ENGLISH, *map(" ".join, texts)])).hashes(), model.terms).all()
+    assert all((score > 0.5) == (id % 5 == 0 or id >= 1000) for id, score in score_toxicity(documents, model).collect())
+
+
+def test_a_copied_text_counts_once_for_its_terms(spark):
+    copies = [(id, f"teapot {' '.join(ENGLISH[:3])}") for id in range(1000, 1300)]
+    model = fit_toxicity(frame(spark, DOCUMENTS, corpus(ENGLISH) + copies), frame(spark, LABELS, []))
+    assert set(model.terms) == set(Terms(pa.array(ENGLISH)).hashes())

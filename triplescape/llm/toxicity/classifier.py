@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from triplescape.functions.columns import uniform
 from triplescape.llm.common.arrays import as_lists, bounds_of, flattened, owners_of, positions_in, sums
 from triplescape.llm.common.batches import Columns, annotate
-from triplescape.llm.common.corpus import binary_labels, bounded_sample, doc_key, texts_of, workspace
+from triplescape.llm.common.corpus import binary_labels, bounded_sample, texts_of, workspace
 from triplescape.llm.common.logistic import LinearModel, SparseRows, fit_logistic
 from triplescape.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model
 from triplescape.llm.toxicity.voters import LEXICONS, PATTERNS, Terms, Voters, hashed_lexicons
@@ -29,7 +29,7 @@ class WeakSupervision:
     """The given `lexicons` and `patterns` vote, and so do `mined_voters` lexicons found in labelled documents.
 
     A term is mined if `mined_precision` of the documents that have it are toxic, even with one more clean one.
-    Mining and the classifier each read at most `max_training_rows` documents and keep at most `max_terms` terms.
+    Mining and the classifier each read at most `max_training_rows` documents and keep every term that qualifies.
     The label model sees the votes on all documents.
     """
 
@@ -38,7 +38,6 @@ class WeakSupervision:
     mined_voters: int = 8
     mined_precision: float = 0.75
     max_training_rows: int = 50_000
-    max_terms: int = 4096
     penalty: float = 0.05
 
 
@@ -98,10 +97,9 @@ def _mined_lexicons(documents: DataFrame, labels: DataFrame, settings: WeakSuper
     listed = annotate(labelled, lambda batch: {"terms": _term_lists(Terms(batch["text"]))}, "terms array<bigint>")
     mentions = stored(listed.dropDuplicates(["text_hash", "label"])).select("*", F.explode("terms").alias("term"))
     counts = mentions.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-    telling = counts.where(f"toxic >= {settings.mined_precision} * (total + 1)")
-    telling = F.broadcast(stored(telling.orderBy(F.desc("toxic"), "term").limit(settings.max_terms)))
+    telling = stored(counts.where(f"toxic >= {settings.mined_precision} * (total + 1)"))
     place = F.row_number().over(Window.partitionBy("text_hash").orderBy(F.desc("toxic"), "term"))
-    ranked = mentions.where("label = 1").join(telling, "term").withColumn("place", place)
+    ranked = lookup(mentions.where("label = 1"), telling, "term").withColumn("place", place)
     vouched = ranked.where(F.col("place") <= _TERMS_VOUCHED_PER_TEXT).select("term").distinct()
     terms = vouched.toArrow()["term"].to_numpy()
     return {f"mined_{part}": terms[terms % settings.mined_voters == part] for part in range(settings.mined_voters)}
@@ -122,14 +120,15 @@ def _vote_counts(documents: DataFrame, labels: DataFrame, voters: Voters) -> lis
 def _weakly_labelled(
     documents: DataFrame, count: int, voters: Voters, label_model: LabelModel, settings: WeakSupervision
 ) -> DataFrame:
-    """The stored (doc_key, posterior, terms) of about `max_training_rows` of the `count` documents."""
+    """The stored (text_hash, posterior, terms) of the distinct texts in about `max_training_rows` documents."""
 
     def label(batch: pa.RecordBatch) -> Columns:
         terms = Terms(batch["text"])
         return {"posterior": label_model.posteriors(voters.votes(batch["text"], terms)), "terms": _term_lists(terms)}
 
-    drawn = texts_of(documents, doc_key()).where(uniform(0, "toxicity", "doc_key") * count < settings.max_training_rows)
-    return stored(annotate(drawn, label, "posterior double, terms array<bigint>"))
+    texts = texts_of(documents).select("text", F.xxhash64("text").alias("text_hash"))
+    drawn = texts.where(uniform(0, "toxicity", "text_hash") * count < settings.max_training_rows)
+    return stored(annotate(drawn, label, "posterior double, terms array<bigint>").dropDuplicates(["text_hash"]))
 
 
 def _distilled(rows: DataFrame, settings: WeakSupervision) -> tuple[np.ndarray, LinearModel]:
@@ -137,8 +136,7 @@ def _distilled(rows: DataFrame, settings: WeakSupervision) -> tuple[np.ndarray,
     counts = rows.select("posterior", F.explode("terms").alias("term")).groupBy("term")
     # Three made-up clean documents per term keep out rare terms that go with high posteriors by chance.
     rates = counts.agg(F.round(F.sum("posterior") / (F.count("*") + 3), 6).alias("rate"))
-    strongest = rates.where("rate > 0.5").orderBy(F.desc("rate"), "term").limit(settings.max_terms)
-    terms = np.sort(strongest.toArrow()["term"].to_numpy())
+    terms = np.sort(rates.where("rate > 0.5").toArrow()["term"].to_numpy())
 
     def restrict(batch: pa.RecordBatch) -> Columns:
         hashes, sizes = flattened(batch["terms"])
@@ -146,7 +144,7 @@ def _distilled(rows: DataFrame, settings: WeakSupervision) -> tuple[np.ndarray,
         return {"terms": as_lists(positions[positions >= 0], sums(positions >= 0, bounds_of(sizes)))}
 
     restricted = stored(annotate(rows, restrict, "terms array<int>"))
-    sample = bounded_sample(restricted, settings.max_training_rows, "doc_key").toArrow()
+    sample = bounded_sample(restricted, settings.max_training_rows, "text_hash").toArrow()
     columns, sizes = flattened(sample["terms"].combine_chunks())
     features = SparseRows((len(sample), len(terms)), owners_of(sizes), columns)
     return terms, fit_logistic(features, sample["posterior"].to_numpy(), settings.penalty)
