@@ -90,3 +90,13 @@ def test_a_copied_text_counts_once_for_its_terms(spark):
     copies = [(id, f"teapot {' '.join(ENGLISH[:3])}") for id in range(1000, 1300)]
     model = fit_toxicity(frame(spark, DOCUMENTS, corpus(ENGLISH) + copies), frame(spark, LABELS, []))
     assert set(model.terms) == set(Terms(pa.array(ENGLISH)).hashes())
+
+
+def test_rare_insults_get_a_weight_in_a_corpus_far_larger_than_the_sample(spark):
+    rare = LEXICONS["profanity"]
+    insulting = [(1000 + id, f"{prose(40, 1000 + id)} {word}") for id, word in enumerate(rare * 6)]
+    documents = frame(spark, DOCUMENTS, corpus(ENGLISH) + insulting)
+    labels = frame(spark, LABELS, [(id, None, int(id % 5 == 0 or id >= 1000)) for id in range(600, 1010)])
+    model = fit_toxicity(documents, labels, WeakSupervision(max_training_rows=25))
+    assert np.isin(Terms(pa.array(rare)).hashes(), model.terms).all()
+    assert all((score > 0.5) == (id % 5 == 0 or id >= 1000) for id, score in score_toxicity(documents, model).collect())

@@ -40,9 +40,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(features: SparseRows, targets: np.ndarray, penalty: float) -> LinearModel:
+def fit_logistic(
+    features: SparseRows, targets: np.ndarray, penalty: float, counts: np.ndarray | float = 1.0
+) -> LinearModel:
     """Minimise cross-entropy against `targets` in [0, 1], plus a ridge `penalty`, by truncated Newton steps.
 
+    Each row stands for as many examples as `counts` says.
     The bias is penalised too, so a single class gives a finite model, and no rows give probability one half.
     """
 
@@ -50,11 +53,12 @@ def fit_logistic(features: SparseRows, targets: np.ndarray, penalty: float) -> L
         return features.times(point[:-1]) + point[-1]
 
     def gathered(per_row: np.ndarray, point: np.ndarray) -> np.ndarray:
-        return np.append(features.transposed_times(per_row), per_row.sum()) + penalty * point
+        weighted = counts * per_row
+        return np.append(features.transposed_times(weighted), weighted.sum()) + penalty * point
 
     def loss(point: np.ndarray) -> float:
         scores = margins(point)
-        return np.sum(np.logaddexp(0, scores) - targets * scores) + penalty * np.sum(point * point) / 2
+        return np.sum(counts * (np.logaddexp(0, scores) - targets * scores)) + penalty * np.sum(point * point) / 2
 
     point = np.zeros(features.shape[1] + 1)
     while True:

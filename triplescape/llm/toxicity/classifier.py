@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import uniform
-from triplescape.llm.common.arrays import as_lists, bounds_of, flattened, owners_of, positions_in, sums
-from triplescape.llm.common.batches import Columns, annotate
+from triplescape.llm.common.arrays import as_lists, bounds_of, flattened, owners_of
+from triplescape.llm.common.batches import Columns, annotate, map_slices
 from triplescape.llm.common.corpus import binary_labels, bounded_sample, texts_of, workspace
 from triplescape.llm.common.logistic import LinearModel, SparseRows, fit_logistic
 from triplescape.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model
@@ -29,8 +29,9 @@ class WeakSupervision:
     """The given `lexicons` and `patterns` vote, and so do `mined_voters` lexicons found in labelled documents.
 
     A term is mined if `mined_precision` of the documents that have it are toxic, even with one more clean one.
-    Mining and the classifier each read at most `max_training_rows` documents and keep every term that qualifies.
-    The label model sees the votes on all documents.
+    Mining reads at most `max_training_rows` labelled documents. The label model sees the votes on all documents,
+    and the classifier's terms are rated on all distinct texts. Every term that qualifies is kept. Texts with equal
+    votes and terms make one example; beyond `max_training_rows` examples, a weighted draw of about so many is fitted.
     """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
@@ -65,8 +66,13 @@ def fit_toxicity(
         voters = Voters(lexicons, settings.patterns)
         votes, known, counts = _vote_counts(documents, labels, voters)
         label_model = fit_label_model(votes, known, counts, len(voters.names))
-        examples = _weakly_labelled(documents, int(counts.sum()), voters, label_model, settings)
-        terms, linear = _distilled(examples, settings)
+        texts = _with_shares(documents)
+        terms, frequencies = _telling_terms(texts, voters, label_model)
+        sample = _stratified(_examples(texts, voters, terms, frequencies), settings.max_training_rows)
+    columns, sizes = flattened(sample["terms"].combine_chunks())
+    features = SparseRows((len(sample), len(terms)), owners_of(sizes), columns)
+    posteriors = label_model.posteriors(sample["votes"].to_numpy())
+    linear = fit_logistic(features, posteriors, settings.penalty, sample["weight"].to_numpy())
     accuracies = dict(zip(voters.names, label_model.accuracies(votes, counts).tolist(), strict=True))
     parents = {voters.names[i]: voters.names[parent] for i, parent in enumerate(label_model.parents) if parent >= 0}
     return ToxicityModel(terms, linear, accuracies, parents)
@@ -117,34 +123,53 @@ def _vote_counts(documents: DataFrame, labels: DataFrame, voters: Voters) -> lis
     return [column.to_numpy() for column in counts.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])]
 
 
-def _weakly_labelled(
-    documents: DataFrame, count: int, voters: Voters, label_model: LabelModel, settings: WeakSupervision
-) -> DataFrame:
-    """The stored (text_hash, posterior, terms) of the distinct texts in about `max_training_rows` documents."""
+def _with_shares(documents: DataFrame) -> DataFrame:
+    """(text, share) for each row. The shares of a text's copies add up to 1, so that it counts once."""
+    texts = texts_of(documents).select("text", F.xxhash64("text").alias("text_hash"))
+    copied = stored(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    return lookup(texts, copied, "text_hash", "left").selectExpr("text", "1 / coalesce(copies, 1) AS share")
 
-    def label(batch: pa.RecordBatch) -> Columns:
-        terms = Terms(batch["text"])
-        return {"posterior": label_model.posteriors(voters.votes(batch["text"], terms)), "terms": _term_lists(terms)}
 
-    texts = texts_of(documents).select("text", F.xxhash64("text").alias("text_hash"))
-    drawn = texts.where(uniform(0, "toxicity", "text_hash") * count < settings.max_training_rows)
-    return stored(annotate(drawn, label, "posterior double, terms array<bigint>").dropDuplicates(["text_hash"]))
+def _telling_terms(texts: DataFrame, voters: Voters, label_model: LabelModel) -> list[np.ndarray]:
+    """The sorted terms that go with high posteriors, and how many distinct texts have each."""
 
+    def tally(batch: pa.RecordBatch) -> Columns:
+        terms, shares = Terms(batch["text"]), batch["share"].to_numpy()
+        posteriors = label_model.posteriors(voters.votes(batch["text"], terms))
+        return {"term": terms.vocabulary, "toxic": terms.totals(shares * posteriors), "total": terms.totals(shares)}
 
-def _distilled(rows: DataFrame, settings: WeakSupervision) -> tuple[np.ndarray, LinearModel]:
-    """Choose the terms that go with high posteriors, and fit the classifier on those."""
-    counts = rows.select("posterior", F.explode("terms").alias("term")).groupBy("term")
+    tallies = map_slices(texts, tally, "term bigint, toxic double, total double")
+    counts = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.round(F.sum("total")).alias("total"))
     # Three made-up clean documents per term keep out rare terms that go with high posteriors by chance.
-    rates = counts.agg(F.round(F.sum("posterior") / (F.count("*") + 3), 6).alias("rate"))
-    terms = np.sort(rates.where("rate > 0.5").toArrow()["term"].to_numpy())
+    telling = counts.where("round(toxic / (total + 3), 6) > 0.5").select("term", "total")
+    return [column.to_numpy() for column in telling.toArrow().sort_by("term")]
 
-    def restrict(batch: pa.RecordBatch) -> Columns:
-        hashes, sizes = flattened(batch["terms"])
-        positions = positions_in(terms, hashes)
-        return {"terms": as_lists(positions[positions >= 0], sums(positions >= 0, bounds_of(sizes)))}
 
-    restricted = stored(annotate(rows, restrict, "terms array<int>"))
-    sample = bounded_sample(restricted, settings.max_training_rows, "text_hash").toArrow()
-    columns, sizes = flattened(sample["terms"].combine_chunks())
-    features = SparseRows((len(sample), len(terms)), owners_of(sizes), columns)
-    return terms, fit_logistic(features, sample["posterior"].to_numpy(), settings.penalty)
+def _examples(texts: DataFrame, voters: Voters, terms: np.ndarray, frequencies: np.ndarray) -> DataFrame:
+    """The stored (votes, terms, texts): how many distinct texts have those votes and term positions, rarest first."""
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        found = Terms(batch["text"])
+        owners, positions = found.among(terms)
+        positions = positions[np.lexsort((positions, frequencies[positions], owners))]
+        sizes = np.bincount(owners, minlength=len(batch))
+        return {"votes": voters.votes(batch["text"], found), "terms": as_lists(positions, sizes)}
+
+    described = annotate(texts, describe, "votes bigint, terms array<int>")
+    return stored(described.groupBy("votes", "terms").agg(F.round(F.sum("share")).alias("texts")))
+
+
+def _stratified(examples: DataFrame, size: int) -> pa.Table:
+    """(votes, terms, weight) of all examples, or of about `size` whose weights make up for the others.
+
+    An example's stratum is its rarest term, or else its votes. Small strata are taken whole and the others share
+    the remaining places equally, so that rare signs of abuse are not left to chance.
+    """
+    examples = examples.withColumn("stratum", F.expr("coalesce(get(terms, 0), ~votes)"))
+    strata = stored(examples.groupBy("stratum").agg(F.count("*").alias("members"), F.sum("texts").alias("total")))
+    members = np.sort(strata.select("members").toArrow()["members"].to_numpy())
+    quota = float(np.max((size - bounds_of(members)[:-1]) / np.arange(len(members), 0, -1), initial=0))
+    chance = F.when(F.col("members") <= quota, 1.0).otherwise(F.least(F.lit(1.0), quota * F.expr("texts / total")))
+    drawn = lookup(examples, strata, "stratum").withColumn("draw", uniform(0, "toxicity", "votes", "terms"))
+    weighted = drawn.where(F.col("draw") < chance).withColumn("weight", F.col("texts") / chance)
+    return weighted.select("votes", "terms", "weight", "draw").toArrow().sort_by("draw").drop_columns("draw")

@@ -40,16 +40,20 @@ class Terms:
         words = Words(texts, ALPHANUMERIC)
         encoded = pa.array(term_hashes(words.vocabulary)).dictionary_encode()
         pairs = sorted_distinct(owners_of(words.counts) << 32 | encoded.indices.to_numpy()[words.codes])
-        self._vocabulary, self._codes = encoded.dictionary.to_numpy(), pairs & 2**32 - 1
+        self.vocabulary, self._codes = encoded.dictionary.to_numpy(), pairs & 2**32 - 1
         self.owners = pairs >> 32
         self.counts = np.bincount(self.owners, minlength=len(texts))
 
     def hashes(self) -> np.ndarray:
-        return self._vocabulary[self._codes]
+        return self.vocabulary[self._codes]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each term of the `vocabulary`, the sum of the `values` of the texts that have it."""
+        return np.bincount(self._codes, values[self.owners], len(self.vocabulary))
 
     def among(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each term that is in the sorted `table`: its text, and its position in the table."""
-        positions = positions_in(table, self._vocabulary)[self._codes]
+        positions = positions_in(table, self.vocabulary)[self._codes]
         return self.owners[positions >= 0], positions[positions >= 0]
 
 
