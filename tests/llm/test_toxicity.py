@@ -100,3 +100,12 @@ def test_rare_insults_get_a_weight_in_a_corpus_far_larger_than_the_sample(spark)
     model = fit_toxicity(documents, labels, WeakSupervision(max_training_rows=25))
     assert np.isin(Terms(pa.array(rare)).hashes(), model.terms).all()
     assert all((score > 0.5) == (id % 5 == 0 or id >= 1000) for id, score in score_toxicity(documents, model).collect())
+
+
+def test_abusive_phrases_of_harmless_words_reach_the_score(spark):
+    phrases = ["kill yourself", "go to hell", "i hate you"]
+    harmless = "yourself hell to you go hate kill i"
+    rows = [(id, f"{prose(40, id)} {harmless if id % 5 else phrases[id % 3]}") for id in range(600)]
+    documents = frame(spark, DOCUMENTS, rows)
+    scores = score_toxicity(documents, fit_toxicity(documents, frame(spark, LABELS, []))).collect()
+    assert {id for id, score in scores if score > 0.5} == set(range(0, 600, 5))

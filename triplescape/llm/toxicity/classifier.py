@@ -44,9 +44,10 @@ class WeakSupervision:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the presence of the sorted `terms`, and what was learned about its voters."""
+    """A logistic model over which of the sorted `terms` occur and which `voters` fire, and what is known of those."""
 
     terms: np.ndarray
+    voters: Voters
     linear: LinearModel
     voter_accuracies: dict[str, float]
     voter_parents: dict[str, str]
@@ -62,37 +63,50 @@ def fit_toxicity(
     """
     with workspace(documents.sparkSession):
         labels = stored(binary_labels(labels, "toxic"))
-        lexicons = hashed_lexicons(settings.lexicons) | _mined_lexicons(documents, labels, settings)
-        voters = Voters(lexicons, settings.patterns)
+        mined = _mined_lexicons(documents, labels, settings)
+        voters = Voters(hashed_lexicons(settings.lexicons) | mined, settings.patterns)
         votes, known, counts = _vote_counts(documents, labels, voters)
         label_model = fit_label_model(votes, known, counts, len(voters.names))
         texts = _with_shares(documents)
         terms, frequencies = _telling_terms(texts, voters, label_model)
         sample = _stratified(_examples(texts, voters, terms, frequencies), settings.max_training_rows)
     columns, sizes = flattened(sample["terms"].combine_chunks())
-    features = SparseRows((len(sample), len(terms)), owners_of(sizes), columns)
-    posteriors = label_model.posteriors(sample["votes"].to_numpy())
-    linear = fit_logistic(features, posteriors, settings.penalty, sample["weight"].to_numpy())
+    sample_votes = sample["votes"].to_numpy()
+    # Mined words count as terms. Their voters would draw weight away from related words that were not mined.
+    given = sum(1 << bit for bit, name in enumerate(voters.names) if name not in mined)
+    features = _features(terms, voters, owners_of(sizes), columns, sample_votes & given)
+    linear = fit_logistic(features, label_model.posteriors(sample_votes), settings.penalty, sample["weight"].to_numpy())
     accuracies = dict(zip(voters.names, label_model.accuracies(votes, counts).tolist(), strict=True))
     parents = {voters.names[i]: voters.names[parent] for i, parent in enumerate(label_model.parents) if parent >= 0}
-    return ToxicityModel(terms, linear, accuracies, parents)
+    return ToxicityModel(terms, voters, linear, accuracies, parents)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) for each row: the probability that its text is toxic.
 
-    The score depends on which terms the whole text has, so abuse is not diluted in a long text. A null or empty
-    text scores like any other without known terms. Rows are scored one by one, so null and repeated ids pass
-    through. Other columns are ignored, and no rows give no rows.
+    The score depends on which terms the whole text has and which voters fire on it, so abuse is not diluted in a
+    long text. A null or empty text scores like any other without known terms or votes. Rows are scored one by one,
+    so null and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
 
     def score(batch: pa.RecordBatch) -> Columns:
-        present = SparseRows((len(batch), len(model.terms)), *Terms(batch["text"]).among(model.terms))
-        return {"score": model.linear.probabilities(present)}
+        found = Terms(batch["text"])
+        votes = model.voters.votes(batch["text"], found)
+        features = _features(model.terms, model.voters, *found.among(model.terms), votes)
+        return {"score": model.linear.probabilities(features)}
 
     return annotate(texts_of(documents), score, "score double")
 
 
+def _features(
+    terms: np.ndarray, voters: Voters, owners: np.ndarray, positions: np.ndarray, votes: np.ndarray
+) -> SparseRows:
+    """A column per term, then one per voter, through which phrases of harmless words count too."""
+    flagged, firing = np.nonzero(votes[:, None] >> np.arange(len(voters.names)) & 1)
+    shape = (len(votes), len(terms) + len(voters.names))
+    return SparseRows(shape, np.concatenate([owners, flagged]), np.concatenate([positions, len(terms) + firing]))
+
+
 def _term_lists(terms: Terms) -> pa.ListArray:
     return as_lists(terms.hashes(), terms.counts)
 
