@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
+from itertools import groupby
 
 from tokenizers import Tokenizer
 
@@ -57,9 +58,14 @@ def jaccard_components(documents, width, threshold):
     ]
 
 
+def paragraphs_of(text, min_words):
+    for long, lines in groupby((text or "").split("\n"), lambda line: len(words_of(line)) >= min_words):
+        yield from lines if long else ["\n".join(lines)]
+
+
 def words_left_by_dedup(documents, min_words, width=5, threshold=0.8):
     """The remaining words by id, for documents with distinct ids."""
-    lines = [(doc_id, line) for doc_id, text in sorted(documents) for line in (text or "").split("\n")]
+    lines = [(doc_id, line) for doc_id, text in sorted(documents) for line in paragraphs_of(text, min_words)]
     long = [index for index, (_, line) in enumerate(lines) if len(words_of(line)) >= min_words]
     groups = similar_groups([lines[index][1] for index in long], width, threshold)
     removed = {index for place, index in enumerate(long) if groups[place] != place}

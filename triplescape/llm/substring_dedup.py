@@ -1,7 +1,7 @@
 """Removal of repeated paragraphs and passages from documents.
 
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard index and clustered by connected
-components. A verbatim passage that starts within a paragraph, or spans several short ones, is invisible at that
+components. A verbatim passage that starts or ends within a paragraph may be invisible at that
 level, so `passages` looks for those as well.
 """
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.llm.common.arrays import bounds_of, mixed, owners_of
+from triplescape.llm.common.arrays import as_lists, bounds_of, mixed, owners_of, run_starts
 from triplescape.llm.common.batches import Columns, annotate, map_slices
 from triplescape.llm.common.collisions import Signatures, colliding
 from triplescape.llm.common.corpus import DOC_KEY, digest, doc_key, plain, workspace
@@ -77,8 +77,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Every row of `documents`, with repeats of `min_words` words or more cut out of its `text`.
 
-    A paragraph is a line. Of each cluster of similar paragraphs the first stays, in order of doc_id and then of
-    line; of a verbatim passage, the occurrences in the first document stay. Three columns are added, replacing
+    A paragraph is a line of at least `min_words` words, or a whole run of shorter lines, which goes by its first line.
+    Of each cluster of similar paragraphs the first stays, in order of doc_id and then of line;
+    of a verbatim passage, the occurrences in the first document stay. Three columns are added, replacing
     any of the same name; all other columns pass through. Lines and words of the original text count from 0.
 
     - `removed_paragraphs`: (line, start, n_words, kept_doc_id, kept_line);
@@ -123,18 +124,22 @@ def _paragraph_removals(documents: DataFrame, min_words: int, similarity: Simila
 
 
 def _paragraphs(batch: pa.RecordBatch, min_words: int) -> Columns:
-    """The lines that are long enough to count."""
+    """The long lines, and the runs of short lines that are long enough to count together."""
     split = pc.split_pattern(batch["text"], "\n")
     lines, first_lines = split.flatten(), split.offsets.to_numpy()
-    counts = word_counts(lines)
-    long = np.flatnonzero(counts >= min_words)
-    owners, words_before = owners_of(np.diff(first_lines))[long], bounds_of(counts)
+    counts, owners = word_counts(lines), owners_of(np.diff(first_lines))
+    long, words_before = counts >= min_words, bounds_of(counts)
+    bounds = np.append(np.flatnonzero(long | run_starts(long) | run_starts(owners)), len(lines))
+    sizes = np.diff(words_before[bounds])
+    chosen = np.flatnonzero(sizes >= min_words)
+    firsts = bounds[chosen]
+    owners = owners[firsts]
     return {
         "doc_key": batch["doc_key"].take(owners),
-        "line": long - first_lines[owners],
-        "start": words_before[long] - words_before[first_lines[owners]],
-        "n_words": counts[long],
-        "text": lines.take(long),
+        "line": firsts - first_lines[owners],
+        "start": words_before[firsts] - words_before[first_lines[owners]],
+        "n_words": sizes[chosen],
+        "text": pc.binary_join(as_lists(lines, np.diff(bounds)).take(chosen), pa.scalar("\n", lines.type)),
     }
 
 
