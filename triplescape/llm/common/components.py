@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from triplescape.llm.common.batches import Columns, map_partitions
 from triplescape.operators.graph.components import connected_components
 from triplescape.runtime.scratch import stored
+from triplescape.runtime.session import shuffle_partitions
 from triplescape.runtime.skew import lookup
 
 TASK_LINKS = "spark.triplescape.llm.linksPerTask"
@@ -39,9 +40,8 @@ def component_labels(links: DataFrame) -> DataFrame:
     """
     links = stored(links)
     shares = math.ceil(links.count() / int(links.sparkSession.conf.get(TASK_LINKS, "1000000")))
-    stars = stored(map_partitions(links.repartition(max(shares, 1)), _contracted, "node bigint, component bigint"))
-    if shares <= 1:
-        return stars
+    tasks = max(shares, shuffle_partitions(links.sparkSession))
+    stars = stored(map_partitions(links.repartition(tasks), _contracted, "node bigint, component bigint"))
     least = stored(stars.groupBy("node").agg(F.min("component").alias("id")))
     seams = stars.join(least, "node").selectExpr("component AS src", "id AS dst")
     roots = stored(stars.selectExpr("component AS id").distinct())
