@@ -1,5 +1,6 @@
 """The corpus operators' results, worked out as plainly as possible."""
 
+import hashlib
 import re
 import string
 import struct
@@ -9,6 +10,7 @@ from fractions import Fraction
 from functools import cache
 from itertools import groupby
 
+import numpy as np
 from tokenizers import Tokenizer
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -129,3 +131,45 @@ def best_fit_loads(sizes, capacity, limit):
         loads += [load + size] if load + size < capacity else []
         before.append(load)
     return before
+
+
+def periodic_runs(words, min_words=6, min_repeats=4):
+    """(start, length, period) by start and period, from comparing the words with themselves at every lag."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        borders = np.flatnonzero(np.diff(np.r_[False, codes[period:] == codes[:-period], False])).reshape(-1, 2)
+        for start, end in borders[np.diff(borders)[:, 0] + period >= max(min_words, min_repeats * period)].tolist():
+            periods.setdefault((start, end - start + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def words_outside_repeats(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def periodic_run_report(doc_id, words):
+    runs = periodic_runs(words)
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    texts = "".join("%d,%d,%d\n" % run for run in runs), " ".join(words_outside_repeats(words, runs))
+    strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return doc_id, len(runs), *strongest, *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
+
+
+def without_common_lines(documents, min_chars, min_documents):
+    """(doc_id, text, n_lines, dropped_lines) for each document."""
+
+    def key(line):
+        return line.strip(" \t\n\v\f\r").translate(_LOWER)
+
+    split = [(-(2**63) if doc_id is None else doc_id, (text or "").split("\n")) for doc_id, text in documents]
+    holders, results = defaultdict(list), []
+    for rank, lines in split:
+        for long in {key(line) for line in lines if len(key(line)) >= min_chars}:
+            holders[long].append(rank)
+    for (doc_id, text), (rank, lines) in zip(documents, split, strict=True):
+        ranks = (holders[key(line)] for line in lines)
+        dropped = {n: len(own) for n, own in enumerate(ranks) if len(own) >= min_documents and max(own) != rank}
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in dropped)
+        results.append((doc_id, text and kept, len(lines), list(dropped.items())))
+    return results

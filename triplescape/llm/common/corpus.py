@@ -41,6 +41,18 @@ def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(doc_id(), plain().alias("text"), *more)
 
 
+def wrapped(documents: DataFrame, *more: Column) -> DataFrame:
+    """For operators that rewrite texts: the plain `text`, but null if it was, `more`, and all else inside `others`."""
+    others = F.struct("*").dropFields("text").alias("others")
+    return documents.select(others, F.when(F.isnotnull("text"), plain()).alias("text"), *more)
+
+
+def unwrapped(rows: DataFrame, documents: DataFrame, *added: str) -> DataFrame:
+    """`wrapped` rows with the columns of `documents` again, and then the `added` ones, which replace namesakes."""
+    names = [name for name in documents.columns if name.lower() not in added]
+    return rows.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in names), *added)
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not a `doc_key` of `unwanted`."""
     keyed = documents.select(F.struct("*").alias("row"), doc_key())
