@@ -97,6 +97,14 @@ def packing_plan(tables):
     _assert_packed(tables)
 
 
+def common_line_report(tables):
+    tables.assert_same("FROM result", queries.COMMON_LINE_REPORT_SQL)
+
+
+def infilling_report(tables):
+    tables.assert_same("FROM result", queries.INFILLING_REPORT_SQL)
+
+
 def pipeline(tables):
     _assert_packed(tables)
     if tables.lifelike:
@@ -116,6 +124,8 @@ CHECKS = {
     queries.contamination_report: contamination_report,
     queries.near_duplicate_components: near_duplicate_components,
     queries.packing_plan: packing_plan,
+    queries.common_line_report: common_line_report,
+    queries.infilling_report: infilling_report,
 }
 
 

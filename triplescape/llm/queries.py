@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.llm.common.similarity import Similarity
+from triplescape.llm.common.words import WORD_PATTERN
 from triplescape.llm.decontamination import find_contamination
+from triplescape.llm.fill_in_middle import Infilling, fill_in_middle, restored_text
 from triplescape.llm.jaccard_join import jaccard_components
+from triplescape.llm.line_dedup.removal import remove_common_lines
 from triplescape.llm.packing import pack_documents
+from triplescape.llm.periodic_runs import Periodicity, collapse_runs, strongest_run
 from triplescape.llm.quality_classifier import score_quality
 from triplescape.llm.quality_rules import judge_quality
 from triplescape.llm.substring_dedup import remove_repeats
@@ -107,6 +111,95 @@ def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repetitive one, and checksums of all runs and of the words that stay."""
+    collapsed = collapse_runs(documents.select("doc_id", "text"), Periodicity(min_words=6, min_repeats=4))
+    listing = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return collapsed.withColumn("strongest", strongest_run()).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period AS exponent_milli"),
+        _sha256(F.array_join(listing, "")).alias("runs_sha256"),
+        _sha256(F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), " ")).alias("collapsed_sha256"),
+    )
+
+
+def common_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because five or more documents have them, and a checksum of what stays."""
+    cleaned = remove_common_lines(DOCUMENTS.read(spark, folder).select("doc_id", "text"), min_chars=40, min_documents=5)
+    dropped = F.size("dropped_lines").cast("bigint").alias("n_dropped")
+    return cleaned.select("doc_id", "n_lines", dropped, _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def infilling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for infilling; report the cuts, and checksums of each text and its way back."""
+    settings = Infilling(percent=50, suffix_first_percent=80, seed=42)
+    return fill_in_middle(DOCUMENTS.read(spark, folder).select("doc_id", "text"), settings).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256(F.col("text")).alias("output_sha256"),
+        _sha256(restored_text()).alias("restored_sha256"),
+    )
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
+COMMON_LINE_REPORT_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+),
+keyed AS MATERIALIZED (
+    SELECT *, coalesce(doc_id, -9223372036854775808) AS holder, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM (SELECT row, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS i FROM texts)
+),
+common AS (
+    SELECT key, max(holder) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT row) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (holder <> keeper) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY i) FILTER (keeper IS NULL OR holder = keeper), '')) AS kept_sha256
+FROM keyed LEFT JOIN common USING (key)
+GROUP BY row, doc_id
+"""
+
+INFILLING_REPORT_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, sha256(concat('42:', doc_id)) AS hashed,
+        [('0x' || substr(hashed, start, 8))::BIGINT FOR start IN [1, 9, 17, 25]] AS h,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(units[1:low], ''), '') AS prefix,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:], ''), '') AS suffix,
+        CASE
+            WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+        ELSE whole
+    END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 CONTAMINATION_REPORT_SQL = r"""
 WITH texts AS (
     SELECT 'document' AS kind, doc_id AS id, text FROM documents
