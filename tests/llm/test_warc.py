@@ -2,16 +2,17 @@
 
 import base64
 import hashlib
-import io
+import random
 import struct
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tests.llm.support import PAGES, in_any_order, prose, with_clashes
 from tests.support import frame, rows_of
 from triplescape.llm.warc.archives import read_archives, resolve_revisits, write_archives
-from triplescape.llm.warc.frames import DICTIONARY_MAGIC, FrameReader, write_frames
+from triplescape.llm.warc.frames import DICTIONARY_MAGIC, FRAME_MAGIC, PADDING, FrameReader, compressed, sections
 from triplescape.llm.warc.records import DamagedArchive, parsed
 
 RECORD = (
@@ -22,7 +23,7 @@ RECORD = (
 
 
 def contents_of(data, limit=2**20):
-    return [found.content for found in FrameReader(io.BytesIO(data), len(data), limit)]
+    return [found.content for found in FrameReader(data, limit)]
 
 
 def test_awkward_pages_read_back_with_revisits(spark, tmp_path, tiny_tasks):
@@ -57,14 +58,13 @@ def test_small_payloads_are_stored_again(spark, tmp_path):
 
 
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary():
-    records, file = [f"<html>{prose(100, seed)}</html>".encode() for seed in range(300)], io.BytesIO()
-    assert write_frames(file, records, level=3) == 300
-    data = file.getvalue()
+    records = [f"<html>{prose(100, seed)}</html>".encode() for seed in range(300)]
+    data = b"".join(compressed(records, level=3))
     magic, length = struct.unpack_from("<II", data)
     assert magic == DICTIONARY_MAGIC
     dictionary = zstandard.decompress(data[8 : 8 + length])
     plain = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    frames = list(FrameReader(file, len(data), 2**20))
+    frames = list(FrameReader(data, 2**20))
     assert [found.content for found in frames] == records
     assert [plain.decompress(data[found.offset : found.offset + found.length]) for found in frames] == records
     uncompressed = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
@@ -73,6 +73,29 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary():
     assert all(isinstance(content, DamagedArchive) for content in contents_of(data[8 + length :]))
 
 
+def test_a_large_archive_on_a_path_that_only_spark_opens_is_decoded_by_several_tasks(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    pages, folder = [(id, "u", prose(200, id)) for id in range(600)], "viewfs://crawls/mounted/archives"
+    write_archives(frame(spark, PAGES, pages).coalesce(1), folder)
+    records = read_archives(spark, folder, split_bytes=10_000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.page_id, row.url, row.payload.decode()) for row in records) == pages
+    assert len({row.task for row in records}) == 4
+    (file,) = tmp_path.glob("archives/*.warc.zst")
+    places = [(found.offset, found.length) for found in FrameReader(file.read_bytes(), 2**20)]
+    assert sorted((row.offset, row.length) for row in records) == places
+
+
+@pytest.mark.parametrize("size", [1, 5000])
+def test_sections_end_between_frames_even_if_records_hold_the_magic_number(size):
+    draw = random.Random(0)
+    records = [prose(100, seed).encode() for seed in range(300)]
+    records += [draw.randbytes(150_000) + FRAME_MAGIC + draw.randbytes(99), bytes(300_000), b""]
+    data = PADDING.join(compressed(records, level=3))
+    cut = list(sections((data[start : start + 777] for start in range(0, len(data), 777)), size))
+    assert len(cut) > 10 and b"".join(section.data for section in cut) == data
+    assert [found.content for section in cut for found in section.frames(2**20)] == records
+
+
 def test_a_frame_that_expands_beyond_the_limit_is_refused():
     bomb, after = contents_of(zstandard.compress(bytes(10**6)) + zstandard.compress(b"next"), limit=1000)
     assert "more than 1000 bytes" in str(bomb) and after == b"next"
@@ -108,5 +131,6 @@ def test_damage_fails_a_strict_read_and_is_skipped_by_a_lenient_one(spark, tmp_p
     with pytest.raises(Exception, match=f"a.warc.zst at byte {len(good)}"):
         read_archives(spark, str(tmp_path)).collect()
     rows = read_archives(spark, str(tmp_path), strict=False).collect()
+    assert rows == read_archives(spark, str(tmp_path), strict=False, split_bytes=1).orderBy("offset").collect()
     assert [row.url for row in rows] == ["http://example.org/", None, "http://example.org/", None, None]
     assert [row.error is None for row in rows] == [True, False, True, False, False]

@@ -1,36 +1,46 @@
 """Writing crawled pages to Zstandard WARC files, and reading such files.
 
-Tasks stream the files through Arrow's file systems (mounted disks, HDFS, S3, GCS), so an archive of any size
-needs the memory of one record.
+All bytes go through Spark's own text reader and writer, so archives can lie on any file system that Spark can
+reach, and a task streams them in bounded memory.
 """
 
 from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.llm.common.batches import SLICE_BYTES, SLICE_ROWS, Columns, map_partitions
 from triplescape.llm.common.corpus import plain
-from triplescape.llm.warc.frames import Frame, FrameReader, write_frames
+from triplescape.llm.warc.frames import FRAME_MAGIC, PADDING, Frame, Section, compressed, sections
 from triplescape.llm.warc.records import REVISIT_PROFILE, DamagedArchive, http_header, parsed, serialised, sha1_base32
 from triplescape.runtime.files import Location
 from triplescape.runtime.scratch import scratch_scope, stored
+from triplescape.runtime.session import shuffle_partitions
 from triplescape.runtime.skew import lookup
 
 SUFFIX = ".warc.zst"
 UNKNOWN_URL = "about:blank"
 
+# Under these options a "line" is raw bytes. Hadoop's pass-through codec keeps it from decompressing by file name.
+_RAW_LINES = {
+    "encoding": "ISO-8859-1",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same setting, by the name that it has in Hadoop's shaded client.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
+
 _RECORD_COLUMNS = {
     "file": "string",
     "offset": "bigint",
@@ -53,12 +63,13 @@ def write_archives(
 
     The payload is the html in UTF-8. Of pages with equal payloads of at least `min_revisit_bytes`, the one with
     the largest id is a response, and the others are revisits that refer to it and omit the payload. Each task
-    writes one file under a hidden name and renames it when it is complete, so a retry leaves no partial archive.
+    writes one file, which gets its name once Spark has committed them all, so a retry leaves no partial archive.
 
     Null html is an empty payload. A null or empty URL is written as `about:blank`, and white space, control
     characters and anything beyond ASCII in a URL are percent-encoded. A null id counts as the smallest. Repeated
     rows repeat their record, so rows that tie for the largest id are all responses. Other columns are ignored. No
-    rows give a folder without archives, and a folder that already holds files is an error.
+    rows give a folder without archives, and a folder that already holds files is an error. A record of over 1 GiB is
+    written too, but `read_archives` refuses it unless its limit is raised.
     """
     target = Location(pages.sparkSession, folder)
     if target.names():
@@ -72,14 +83,21 @@ def write_archives(
         contents = stored(rows.where(F.length("payload") >= min_revisit_bytes).select("content", "page_id"))
         groups = contents.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         routed = lookup(rows, stored(groups.where("copies > 1").drop("copies")), "content", "left", like=contents)
-        write = partial(_write_archive, folder=target.qualified(), date=date, level=level)
-        count = map_partitions(routed, write, "records bigint").agg(F.sum("records")).first()[0]
-    (target / "_SUCCESS").write_text("")
-    return count or 0
+        frames = map_partitions(routed, partial(_archived, date=date, level=level), "frames binary")
+        writer = frames.select(F.col("frames").cast("string")).write.mode("append").option("maxRecordsPerFile", 0)
+        writer.options(**_RAW_LINES).text(folder, compression="none", lineSep=PADDING.decode(_RAW_LINES["encoding"]))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(_name_archive, target), target.names()))
+    return pages.count()
+
 
+def read_archives(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 2**30, split_bytes: int = 2**27
+) -> DataFrame:
+    """A row per record of the `.warc.zst` files at or below `path`.
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 2**30) -> DataFrame:
-    """A row per record of the `.warc.zst` files at or below `path`, each file read by its own task.
+    A file of up to `split_bytes` is decoded by the task that scans it. A larger one is only cut there, between frames
+    and without decompressing, and its sections are decoded by all tasks.
 
     The columns are where its frame lies (file, offset, length), its main fields (record_type, record_id,
     refers_to_record, url, page_id), all `headers` by lower-case name, its `payload`, and that payload's SHA-1 in
@@ -89,12 +107,19 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
     digests. Anything else fails the job if `strict` is set. If not, it becomes a row with only its place and an
     `error`, and reading goes on at the next frame. Empty files and folders give no rows.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(path)
-    paths = pa.array(sorted(map(unquote, listing.inputFiles())), pa.string())
-    files = spark.createDataFrame(pa.table({"path": paths, "task": pa.array(range(len(paths)), pa.int32())}))
-    read = partial(_read_archives, strict=strict, max_record_bytes=max_record_bytes)
+    reader = spark.read.options(**_RAW_LINES, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    lines = reader.text(path, lineSep=FRAME_MAGIC.decode(_RAW_LINES["encoding"]))
+    pieces = lines.selectExpr("_metadata.file_path AS file", "_metadata.file_size AS size", "binary(value) AS piece")
+    cut = partial(_sections, size=min(split_bytes, SLICE_BYTES))
+    decode = partial(_decoded, strict=strict, max_record_bytes=max_record_bytes)
+    large = map_partitions(
+        pieces.where(F.col("size") > split_bytes),
+        lambda batches: ({name: [value] for name, value in section.items()} for section in cut(batches)),
+        "file string, offset bigint, dictionary binary, data binary",
+    ).repartition(shuffle_partitions(spark), "file", "offset")
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
-    records = map_partitions(files.repartitionById(max(len(paths), 1), "task"), read, schema)
+    records = map_partitions(pieces.where(F.col("size") <= split_bytes), lambda batches: decode(cut(batches)), schema)
+    records = records.union(map_partitions(large, lambda batches: decode(_rows_of(batches)), schema))
     return records.withColumn("page_id", F.expr("try_cast(headers['page-id'] AS bigint)"))
 
 
@@ -113,25 +138,30 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return both.selectExpr("page_id", "size AS payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
-def _opened(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop prints it, which is without escapes."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _portions[T](items: Iterable[T], size_of: Callable[[T], int]) -> Iterator[list[T]]:
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
+        if size >= SLICE_BYTES or len(portion) >= SLICE_ROWS:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
-def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[Columns]:
-    records = (_record(date, **page) for batch in batches for page in batch.to_pylist())
-    if (first := next(records, None)) is None:
-        return
-    system, path = _opened(folder)
-    name = f"part-{TaskContext.get().partitionId():05}{SUFFIX}"
-    unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
-    system.create_dir(path)
-    with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
-        count = write_frames(file, chain([first], records), level)
-    system.move(unfinished, f"{path}/{name}")
-    yield {"records": [count]}
+def _archived(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterator[Columns]:
+    frames = compressed((_record(date, **page) for page in _rows_of(batches)), level)
+    return ({"frames": [b"".join(portion)]} for portion in _portions(frames, len))
+
+
+def _name_archive(folder: Location, name: str) -> None:
+    if name.endswith(".txt") and (folder / name).size():
+        (folder / name).move_to(folder / (name.removesuffix(".txt") + SUFFIX))
 
 
 def _record(date: str, page_id: int | None, url: str, payload: bytes, content: bytes, original: int | None) -> bytes:
@@ -153,22 +183,24 @@ def _record(date: str, page_id: int | None, url: str, payload: bytes, content: b
     return serialised(fields, http_header(len(payload)) + (b"" if revisit else payload))
 
 
-def _read_archives(batches: Iterator[pa.RecordBatch], strict: bool, max_record_bytes: int) -> Iterator[Columns]:
-    rows, size = [], 0
-    for archive in (archive for batch in batches for archive in batch.to_pylist()):
-        system, path = _opened(archive["path"])
-        with system.open_input_file(path) as file:
-            for frame in FrameReader(file, file.size(), max_record_bytes):
-                rows.append(_row(archive["path"], frame, strict))
-                size += len(rows[-1].get("payload", b""))
-                if size >= SLICE_BYTES or len(rows) >= SLICE_ROWS:
-                    yield _columns(rows)
-                    rows, size = [], 0
-    yield _columns(rows)
+def _sections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dict]:
+    for (file, file_size), rows in groupby(_rows_of(batches), itemgetter("file", "size")):
+        for section in sections(_rejoined(map(itemgetter("piece"), rows), file_size), size):
+            yield {"file": unquote(file)} | vars(section)
+
+
+def _rejoined(pieces: Iterable[bytes], file_size: int) -> Iterator[bytes]:
+    """Put back the magic numbers at which Spark split a file; the size tells whether the file ended with one."""
+    for piece in pieces:
+        yield (piece + FRAME_MAGIC)[:file_size]
+        file_size -= len(piece) + len(FRAME_MAGIC)
 
 
-def _columns(rows: list[dict[str, object]]) -> Columns:
-    return {name: [row.get(name) for row in rows] for name in _RECORD_COLUMNS}
+def _decoded(cut: Iterable[dict], strict: bool, max_record_bytes: int) -> Iterator[Columns]:
+    located = ((row.pop("file"), Section(**row)) for row in cut)
+    rows = (_row(file, frame, strict) for file, section in located for frame in section.frames(max_record_bytes))
+    for portion in _portions(rows, lambda row: len(row.get("payload", b""))):
+        yield {name: [row.get(name) for row in portion] for name in _RECORD_COLUMNS}
 
 
 def _row(file: str, frame: Frame, strict: bool) -> dict[str, object]:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import chain
-from typing import BinaryIO
 
 import zstandard
 
@@ -19,13 +18,19 @@ DICTIONARY_MAGIC = 0x184D2A5D
 
 _SKIPPABLE_HEADER = "<II"
 _HEADER_BYTES = 8
-_READ_BYTES = 2**20
+_LONGEST_FRAME_HEADER = 18
+# In the frame header's descriptor; its value is also the checksum's length.
+_CHECKSUM_FLAG = 4
+_REPEATED_BYTE_BLOCK = 1
 # Input is fed in small portions, since a few bytes of it can expand to 128 kB.
 _FEED_BYTES = 2**12
 _DICTIONARY_BYTES = 2**15
 _MAX_DICTIONARY_BYTES = 2**24
 _TRAINING_BYTES = 2**20
 
+# A skippable frame without content, which every reader passes over.
+PADDING = struct.pack(_SKIPPABLE_HEADER, SKIPPABLE_MAGIC, 0)
+
 
 @dataclass(frozen=True)
 class Frame:
@@ -36,8 +41,22 @@ class Frame:
     content: bytes | DamagedArchive
 
 
-def write_frames(file: BinaryIO, records: Iterable[bytes], level: int) -> int:
-    """Write the records with a dictionary trained on the first of them, or without if those are too few."""
+@dataclass(frozen=True)
+class Section:
+    """Whole frames from `offset` in their file on. With the file's `dictionary` frame, they can be read anywhere."""
+
+    offset: int
+    dictionary: bytes
+    data: bytes
+
+    def frames(self, max_frame_bytes: int) -> Iterator[Frame]:
+        for frame in FrameReader(self.dictionary + self.data, max_frame_bytes):
+            if frame.offset >= len(self.dictionary):
+                yield replace(frame, offset=self.offset + frame.offset - len(self.dictionary))
+
+
+def compressed(records: Iterable[bytes], level: int) -> Iterator[bytes]:
+    """A frame per record. A dictionary trained on the first ones leads the first frame, unless those are too few."""
     records, first, size = iter(records), [], 0
     while size < _TRAINING_BYTES and (record := next(records, None)) is not None:
         first.append(record)
@@ -45,22 +64,85 @@ def write_frames(file: BinaryIO, records: Iterable[bytes], level: int) -> int:
     try:
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, first, k=256, d=8, steps=1, level=level)
     except zstandard.ZstdError:
-        dictionary = None
+        dictionary, lead = None, b""
     else:
         packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
-        file.write(struct.pack(_SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed)
-    compressor, count = zstandard.ZstdCompressor(level, dictionary, write_checksum=True), 0
-    for count, record in enumerate(chain(first, records), 1):
-        file.write(compressor.compress(record))
-    return count
+        lead = struct.pack(_SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
+    compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
+    for record in chain(first, records):
+        yield lead + compressor.compress(record)
+        lead = b""
+
+
+def sections(pieces: Iterable[bytes], size: int) -> Iterator[Section]:
+    """Cut a file, given as its bytes in pieces, into sections of about `size` bytes. Nothing is decompressed."""
+    stream, offset, dictionary = _Stream(pieces), 0, b""
+    while stream.peek(0, 1):
+        end = stream.next_frame(0)
+        while end < size and stream.peek(end, 1):
+            end = stream.next_frame(end)
+        section = Section(offset, dictionary, stream.take(end))
+        magic, length = struct.unpack_from(_SKIPPABLE_HEADER, section.data.ljust(_HEADER_BYTES))
+        if offset == 0 and magic == DICTIONARY_MAGIC:
+            dictionary = section.data[: _HEADER_BYTES + length]
+        offset += len(section.data)
+        yield section
+
+
+class _Stream:
+    """Bytes that arrive in pieces, with offsets counted from the first one not yet taken."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._buffer = iter(pieces), bytearray()
+
+    def peek(self, offset: int, length: int) -> bytes:
+        while len(self._buffer) < offset + length and (piece := next(self._pieces, None)) is not None:
+            self._buffer += piece
+        return bytes(self._buffer[offset : offset + length])
+
+    def take(self, length: int) -> bytes:
+        taken = self.peek(0, length)
+        del self._buffer[:length]
+        return taken
+
+    def next_frame(self, offset: int) -> int:
+        """Where the first frame with a record begins after the frame, or the damage, at `offset`."""
+        header = self.peek(offset, _LONGEST_FRAME_HEADER).ljust(_LONGEST_FRAME_HEADER)
+        magic, length = struct.unpack_from(_SKIPPABLE_HEADER, header)
+        if header.startswith(FRAME_MAGIC):
+            offset = self._after_blocks(offset + zstandard.frame_header_size(header)) + (header[4] & _CHECKSUM_FLAG)
+        elif magic & ~0xF == SKIPPABLE_MAGIC and length <= _MAX_DICTIONARY_BYTES:
+            offset += _HEADER_BYTES + length
+        else:
+            offset += 1
+        return _next_magic(self.peek, offset)
+
+    def _after_blocks(self, offset: int) -> int:
+        """Hop from one block header to the next. That passes over any magic number that lies within a block."""
+        while len(header := self.peek(offset, 3)) == 3:
+            bits = int.from_bytes(header, "little")
+            is_last, kind, length = bits & 1, bits >> 1 & 3, bits >> 3
+            if length > zstandard.BLOCKSIZE_MAX:
+                break
+            offset += len(header) + (1 if kind == _REPEATED_BYTE_BLOCK else length)
+            if is_last:
+                break
+        return offset
+
+
+def _next_magic(read: Callable[[int, int], bytes], offset: int) -> int:
+    while portion := read(offset, _FEED_BYTES + len(FRAME_MAGIC) - 1):
+        if (found := portion.find(FRAME_MAGIC)) >= 0:
+            return offset + found
+        offset += min(len(portion), _FEED_BYTES)
+    return offset
 
 
 class FrameReader:
-    """Streams the frames of a seekable file of `size` bytes. After a damaged one it goes on at the next magic."""
+    """Decompresses the frames of `data` one by one. After a damaged one it goes on at the next magic."""
 
-    def __init__(self, file: BinaryIO, size: int, max_frame_bytes: int) -> None:
-        self._file, self._size, self._max_frame_bytes = file, size, max_frame_bytes
-        self._buffer, self._buffer_offset = b"", 0
+    def __init__(self, data: bytes, max_frame_bytes: int) -> None:
+        self._data, self._size, self._max_frame_bytes = data, len(data), max_frame_bytes
         self._decompressor = zstandard.ZstdDecompressor()
 
     def __iter__(self) -> Iterator[Frame]:
@@ -69,7 +151,7 @@ class FrameReader:
             try:
                 content, end = self._frame_at(offset)
             except (DamagedArchive, zstandard.ZstdError) as error:
-                content, end = DamagedArchive(str(error)), self._next_magic(offset + 1)
+                content, end = DamagedArchive(str(error)), _next_magic(self._read, offset + 1)
             if content is not None:
                 yield Frame(offset, end - offset, content)
             offset = end
@@ -107,16 +189,5 @@ class FrameReader:
                 raise DamagedArchive(f"the frame holds more than {limit} bytes")
         return bytes(content), offset - len(stream.unused_data)
 
-    def _next_magic(self, offset: int) -> int:
-        while offset < self._size:
-            if (found := self._read(offset, _FEED_BYTES + len(FRAME_MAGIC) - 1).find(FRAME_MAGIC)) >= 0:
-                return offset + found
-            offset += _FEED_BYTES
-        return self._size
-
     def _read(self, offset: int, length: int) -> bytes:
-        if offset < self._buffer_offset or min(offset + length, self._size) > self._buffer_offset + len(self._buffer):
-            self._file.seek(offset)
-            self._buffer, self._buffer_offset = self._file.read(max(length, _READ_BYTES)), offset
-        start = offset - self._buffer_offset
-        return self._buffer[start : start + length]
+        return self._data[offset : offset + length]
