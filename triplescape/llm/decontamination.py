@@ -3,6 +3,9 @@
 A window of a benchmark item is a set of n word shingles. A stretch of a document that contains m of them must
 have one of the n - m + 1 rarest, so only that prefix is joined with the corpus. A sighting of a prefix shingle
 fixes where the window would lie; if it fits into the document there, the words are compared.
+
+Each distinct window is looked for once, however often it recurs and however many items share it. Items are
+joined only to what was found.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 from triplescape.llm.common.arrays import as_lists, owners_of, ranges, stretch_hashes
 from triplescape.llm.common.batches import Columns, annotate, map_slices
 from triplescape.llm.common.corpus import doc_key, plain, texts_of, without, workspace
+from triplescape.llm.common.filters import HashFilter
 from triplescape.llm.common.words import ALPHANUMERIC, Shingles, Words
 from triplescape.runtime.scratch import stored
-from triplescape.runtime.skew import lookup
+from triplescape.runtime.skew import lookup, match
 
 _SIGHTING = "struct<shingle: bigint, position: int, first: int, context: array<string>>"
 
@@ -57,13 +61,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
     rows, and an empty benchmark leaves all documents clean.
     """
     with workspace(documents.sparkSession) as save:
-        windows = _windows(benchmark, rule)
+        windows, item_sets = _windows(benchmark, rule)
         widths = [width for (width,) in windows.select("width").distinct().collect()]
         prefixes = stored(_prefixes(windows, texts_of(documents), widths, rule))
-        sight = partial(_sightings, wanted=ShingleFilter.of(prefixes), widths=widths, reach=rule.window_words)
+        sight = partial(_sightings, wanted=HashFilter.of(prefixes, "shingle"), widths=widths, reach=rule.window_words)
         rows = stored(annotate(texts_of(documents, doc_key()), sight, f"n_words bigint, sightings array<{_SIGHTING}>"))
         sightings = rows.select("doc_key", "n_words", F.inline("sightings"))
-        hits = _hits(_occurrences(lookup(sightings, prefixes, "shingle")))
+        hits = _hits(_occurrences(sightings, prefixes, rule), item_sets)
         judged = lookup(rows.drop("sightings"), hits, "doc_key", "left")
         return save(
             judged.selectExpr(
@@ -83,41 +87,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamin
     return without(documents, find_contamination(documents, benchmark, rule).where("contaminated"))
 
 
-@dataclass(frozen=True)
-class ShingleFilter:
-    """A blocked Bloom filter that keeps most of the corpus's shingles from becoming rows.
+def _windows(benchmark: DataFrame, rule: Contamination) -> tuple[DataFrame, DataFrame]:
+    """The stored distinct windows (words, width, shingles, item_set, window), and the (item_set, item_id) of their items.
 
-    It takes at most 32 MB whatever the benchmark's size. A crowded filter only passes more rows on to the join.
+    `width` is the number of words per shingle. Windows that the same items hold have the same `item_set`.
     """
 
-    blocks: np.ndarray
-
-    MAX_BLOCKS = 2**22
-    BIT_SHIFTS = (0, 6, 12, 18)
-    BLOCK_SHIFT = 24
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> ShingleFilter:
-        size = min(4 * rows.count() + 1, cls.MAX_BLOCKS)
-        mask = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in cls.BIT_SHIFTS)
-        block = F.expr(f"shiftrightunsigned(shingle, {cls.BLOCK_SHIFT}) % {size} AS block")
-        used = rows.groupBy(block).agg(F.expr(f"bit_or({mask}) AS bits")).toArrow()
-        blocks = np.zeros(size, np.int64)
-        blocks[used["block"].to_numpy()] = used["bits"].to_numpy()
-        return cls(blocks.view(np.uint64))
-
-    def passing(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of the hashes that may be in the filter."""
-        blocks, passed = self.blocks[(hashes >> self.BLOCK_SHIFT) % len(self.blocks)], np.arange(len(hashes))
-        for shift in self.BIT_SHIFTS:
-            still = np.flatnonzero(blocks >> (hashes >> shift & 63) & 1)
-            blocks, hashes, passed = blocks[still], hashes[still], passed[still]
-        return passed
-
-
-def _windows(benchmark: DataFrame, rule: Contamination) -> DataFrame:
-    """The stored (window, item_id, words, width, shingles), where `width` is the number of words per shingle."""
-
     def split(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"], ALPHANUMERIC)
         windows = Shingles(words, rule.window_words)
@@ -132,15 +107,20 @@ def _windows(benchmark: DataFrame, rule: Contamination) -> DataFrame:
         }
 
     items = benchmark.select(F.col("item_id").cast("string"), plain().alias("text")).distinct()
-    windows = map_slices(items, split, "item_id string, words array<string>, width int, shingles array<bigint>")
-    return stored(windows.withColumn("window", F.monotonically_increasing_id()))
+    held = map_slices(items, split, "item_id string, words array<string>, width int, shingles array<bigint>")
+    held = stored(held.distinct())
+    item_set = F.expr("array(bit_xor(xxhash64(1, item_id)), bit_xor(xxhash64(2, item_id))) AS item_set")
+    windows = held.groupBy("words", "width", "shingles").agg(item_set)
+    windows = stored(windows.withColumn("window", F.monotonically_increasing_id()))
+    members = lookup(held.select("words", "item_id"), windows.select("words", "item_set"), "words")
+    return windows, stored(members.select("item_set", "item_id").distinct())
 
 
 def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int], rule: Contamination) -> DataFrame:
     """Each window's rarest shingles, by their counts in all documents, with their `offset` in the window."""
     needed = F.expr(f"(size(shingles) * {rule.containment_percent} + 99) div 100 AS needed")
     shingles = windows.select("*", needed, F.posexplode("shingles").alias("offset", "shingle"))
-    wanted = ShingleFilter.of(shingles)
+    wanted = HashFilter.of(shingles, "shingle")
 
     def count(batch: pa.RecordBatch) -> Columns:
         hashes, counts = np.unique(_passing(Words(batch["text"], ALPHANUMERIC), wanted, widths)[1], return_counts=True)
@@ -151,10 +131,10 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int], rule:
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset"))
     ranked = lookup(shingles, counts, "shingle", "left").withColumn("rarity", rarity)
     prefixes = ranked.where("rarity <= size(shingles) - needed + 1 AND count IS NOT NULL")
-    return prefixes.select("shingle", "offset", "item_id", "words", "width", "needed")
+    return prefixes.selectExpr("shingle", "offset", "size(words) AS length", "words", "width", "needed", "item_set")
 
 
-def _passing(words: Words, wanted: ShingleFilter, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def _passing(words: Words, wanted: HashFilter, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the hashes of the shingles that pass the filter, in text order."""
     word_hashes = words.hashes()
     starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
@@ -168,7 +148,7 @@ def _passing(words: Words, wanted: ShingleFilter, widths: Sequence[int]) -> tupl
     return np.concatenate(starts)[order], np.concatenate(hashes)[order]
 
 
-def _sightings(batch: pa.RecordBatch, wanted: ShingleFilter, widths: Sequence[int], reach: int) -> Columns:
+def _sightings(batch: pa.RecordBatch, wanted: HashFilter, widths: Sequence[int], reach: int) -> Columns:
     """Where each text has a prefix shingle, with the words around it from position `first` on."""
     words = Words(batch["text"], ALPHANUMERIC)
     starts, hashes = _passing(words, wanted, widths)
@@ -186,26 +166,31 @@ def _word_lists(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Lis
     return as_lists(words.vocabulary.take(words.codes[ranges(starts, lengths)]), lengths)
 
 
-def _occurrences(candidates: DataFrame) -> DataFrame:
-    """Keep the candidates that pass the length and position bounds and then the comparison of their words."""
-    placed = candidates.withColumns({"start": F.expr("position - offset"), "length": F.size("words")})
-    stretch = "slice(context, start - first + 1, length)"
-    same_shingle = "slice(words, i, width) = slice(context, start - first + i, width)"
-    return placed.where(
-        f"""CASE
-            WHEN length > n_words OR start < 0 OR start + length > n_words THEN false
-            WHEN words = {stretch} THEN true
-            ELSE size(filter(sequence(1, length - width + 1), i -> {same_shingle})) >= needed
-        END"""
-    )
+def _occurrences(sightings: DataFrame, prefixes: DataFrame, rule: Contamination) -> DataFrame:
+    """The stretches around sightings that pass the length and position bounds, and then the comparison of words.
 
-
-def _hits(occurrences: DataFrame) -> DataFrame:
+    Few places in a window are possible, however many windows have a shingle in their prefix.
+    """
+    place = ["shingle", "offset", "length"]
+    placed = lookup(sightings, stored(prefixes.select(*place).distinct()), "shingle")
+    stretch = "if(start >= 0 AND start + length <= n_words, slice(context, start - first + 1, length), NULL)"
+    placed = placed.withColumn("start", F.expr("position - offset"))
+    candidates = placed.selectExpr("doc_key", "start", *place, f"{stretch} AS stretch").where("stretch IS NOT NULL")
+    if rule.containment_percent == 100:
+        return lookup(candidates, prefixes.withColumnRenamed("words", "stretch"), [*place, "stretch"])
+    in_place = "filter(sequence(1, length - width + 1), i -> slice(words, i, width) = slice(stretch, i, width))"
+    return match(candidates.distinct(), prefixes, place).where(f"size({in_place}) >= needed")
+
+
+def _hits(occurrences: DataFrame, item_sets: DataFrame) -> DataFrame:
     found = occurrences.groupBy("doc_key").agg(
         F.expr("sort_array(array_distinct(flatten(collect_set(sequence(start, start + length - 1))))) AS hit"),
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+        F.collect_set("item_set").alias("item_sets"),
     )
+    found = stored(found)
+    items = match(found.select("doc_key", F.explode("item_sets").alias("item_set")), item_sets, ["item_set"])
+    found = found.join(items.groupBy("doc_key").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids")), "doc_key")
     starts = "filter(hit, (word, i) -> get(hit, i - 1) IS DISTINCT FROM word - 1)"
     lasts = "filter(hit, (word, i) -> get(hit, i + 1) IS DISTINCT FROM word + 1)"
     spans = f"zip_with({starts}, {lasts}, (start, last) -> named_struct('start', start, 'end', last + 1))"
-    return found.selectExpr("doc_key", "bigint(size(hit)) AS n_hit", f"{spans} AS spans", "item_ids")
+    return stored(found.selectExpr("doc_key", "bigint(size(hit)) AS n_hit", f"{spans} AS spans", "item_ids"))
