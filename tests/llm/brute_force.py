@@ -61,24 +61,33 @@ def jaccard_components(documents, width, threshold):
 
 
 def paragraphs_of(text, min_words):
-    for long, lines in groupby((text or "").split("\n"), lambda line: len(words_of(line)) >= min_words):
-        yield from lines if long else ["\n".join(lines)]
+    def gathered(pieces, apart=lambda piece: None):
+        for (long, _), run in groupby(pieces, lambda piece: (len(words_of(piece)) >= min_words, apart(piece))):
+            yield from run if long else ["\n".join(run)]
+
+    return gathered(gathered((text or "").split("\n"), apart=lambda line: not words_of(line)))
 
 
 def words_left_by_dedup(documents, min_words, width=5, threshold=0.8):
     """The remaining words by id, for documents with distinct ids."""
-    lines = [(doc_id, line) for doc_id, text in sorted(documents) for line in paragraphs_of(text, min_words)]
-    long = [index for index, (_, line) in enumerate(lines) if len(words_of(line)) >= min_words]
-    groups = similar_groups([lines[index][1] for index in long], width, threshold)
+    parts = [(doc_id, part) for doc_id, text in sorted(documents) for part in paragraphs_of(text, min_words)]
+    long = [index for index, (_, part) in enumerate(parts) if len(words_of(part)) >= min_words]
+    groups = similar_groups([parts[index][1] for index in long], width, threshold)
     removed = {index for place, index in enumerate(long) if groups[place] != place}
-    left, seen = defaultdict(list), set()
-    for index, (doc_id, line) in enumerate(lines):
-        left[doc_id] += [(word, index in removed) for word in words_of(line)]
-    for doc_id, words in left.items():
-        windows = [hash(window) for window in windows_of([word for word, _ in words], min_words)]
-        cut = {start + step for start, window in enumerate(windows) if window in seen for step in range(min_words)}
-        left[doc_id] = [word for position, (word, gone) in enumerate(words) if not gone and position not in cut]
-        seen.update(windows)
+    corpus = [(id, word, index in removed) for index, (id, part) in enumerate(parts) for word in words_of(part)]
+    owners, words, lost = zip(*corpus, strict=True)
+    windows = {n: own for n, own in enumerate(windows_of(words, min_words)) if owners[n] == owners[n + min_words - 1]}
+    keepers = {own: start for start, own in reversed(windows.items()) if not any(lost[start : start + min_words])}
+    surplus = {start: keepers[own] for start, own in windows.items() if abs(keepers.get(own, start) - start) >= min_words}
+
+    def covered(starts):
+        return {start + step for start in starts for step in range(min_words)}
+
+    at_risk = covered(surplus)
+    cut = covered(start for start, keeper in surplus.items() if at_risk.isdisjoint(covered([keeper])))
+    left = {doc_id: [] for doc_id, _ in documents}
+    for position, (doc_id, word, gone) in enumerate(corpus):
+        left[doc_id] += [] if gone or position in cut else [word]
     return left
 
 

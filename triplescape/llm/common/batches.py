@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from triplescape.llm.common.arrays import bounds_of
+from triplescape.llm.common.arrays import bounds_of, run_starts
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -33,6 +33,20 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start += rows
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup slices in which the rows of each `key` are adjacent, so that none ends within a key."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_start = int(np.flatnonzero(run_starts(keys))[-1])
+        if last_start or (pending and pending[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*pending, batch.slice(0, last_start)])
+            pending = []
+        pending.append(batch.slice(last_start))
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:

@@ -1,26 +1,22 @@
-"""Sifting very many keyed entries, such as signatures, for the few that matter."""
+"""Sifting very many signatures for the few that collide."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from triplescape.llm.common.arrays import as_lists, run_starts
-from triplescape.llm.common.batches import Columns, map_partitions, map_slices
+from triplescape.llm.common.batches import Columns, map_partitions, map_slices, whole_groups
 from triplescape.runtime.session import shuffle_partitions
 
 Entries = dict[str, np.ndarray]
 
-# A task holds the entries of about this much text in memory.
-SHARD_TEXT_BYTES = 16 * 2**20
+_COLUMNS = ("key", "node", "tag")
 
 
 class Signatures(NamedTuple):
@@ -31,75 +27,63 @@ class Signatures(NamedTuple):
     tags: np.ndarray | int = 0
 
 
-@dataclass(frozen=True)
-class Sieve:
-    """`entries_of` turns rows into entries with the 64-bit `columns`, one of which is `key`.
-
-    Given some entries, `judge` says which of them others with their key already prove to be wanted, and which
-    must go on as witnesses: few per key. `report` turns wanted entries into rows of `schema`.
-    """
-
-    columns: Sequence[str]
-    entries_of: Callable[[pa.RecordBatch], Entries]
-    judge: Callable[[Entries], tuple[np.ndarray, np.ndarray]]
-    schema: str
-    report: Callable[[Entries], Columns] = dict
-
-
-def shard_count(texts: DataFrame) -> int:
-    total = texts.agg(F.sum("size")).first()[0] or 0
-    return max(shuffle_partitions(texts.sparkSession), math.ceil(total / SHARD_TEXT_BYTES))
-
-
-def sifted(rows: DataFrame, sieve: Sieve, shards: int) -> DataFrame:
-    """The report on the wanted entries of all rows. Entries cross the shuffle packed in arrays, not as rows.
-
-    Only witnesses go to their key's shard; what a slice can judge by itself is spread over all shards. A frequent
-    key thus costs no more than in a partial aggregate. The rows must come in a repeatable order, as from a scan,
-    so that a retried task sees the same slices.
-    """
-    arrays = ", ".join(f"{name} array<bigint>" for name in sieve.columns)
-    packed = map_slices(rows, partial(_packed, sieve, shards), f"shard int, known array<boolean>, {arrays}")
-    return map_partitions(packed.repartitionById(shards, "shard"), partial(_reported, sieve), sieve.schema)
-
-
-def colliding(texts: DataFrame, sign: Callable[[pa.Array], Signatures], shards: int | None = None) -> DataFrame:
-    """(key, node, tag) for each signature of the texts (node, text, size) whose key occurs twice or more."""
+def colliding(texts: DataFrame, sign: Callable[[pa.Array], Signatures]) -> DataFrame:
+    """The distinct signatures (key, node, tag) of the texts (node, text) that share their key with another one."""
 
     def entries_of(batch: pa.RecordBatch) -> Entries:
-        keys, owners, tags = sign(batch["text"])
-        return {"key": keys, "node": batch["node"].to_numpy()[owners], "tag": np.broadcast_to(tags, len(keys))}
+        nodes, firsts = np.unique(batch["node"].to_numpy(), return_index=True)
+        keys, owners, tags = sign(batch["text"].take(firsts))
+        return {"key": keys, "node": nodes[owners], "tag": np.broadcast_to(tags, len(keys))}
 
-    sieve = Sieve(["key", "node", "tag"], entries_of, _repeats, "key bigint, node bigint, tag bigint")
-    return sifted(texts.select("node", "text"), sieve, shards or shard_count(texts))
+    # Copies of a text repeat its signatures, but once per slice at most.
+    found = colliding_entries(texts.select("node", "text"), entries_of)
+    return found.repartition(shuffle_partitions(texts.sparkSession), "key", "node").distinct()
 
 
-def _repeats(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(entries["key"])
-    first = run_starts(entries["key"][order])
-    repeats, witness = np.empty((2, len(order)), bool)
-    repeats[order], witness[order] = ~(first & np.roll(first, -1)), first
-    return repeats, witness
+def colliding_entries(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries]) -> DataFrame:
+    """The entries (key, node, tag) of all rows that share their key with a different entry.
 
+    Entries cross the shuffle packed in arrays, one shard per shuffle partition. Spark sorts each shard, spilling if
+    it must, and its keys stream past one by one, so no shard has to fit into memory.
 
-def _packed(sieve: Sieve, shards: int, batch: pa.RecordBatch) -> Columns:
-    entries = sieve.entries_of(batch)
-    known, witness = sieve.judge(entries)
+    Only one witness per key and slice goes to the key's shard; what a slice can judge by itself is spread over all
+    shards. A frequent key thus costs no more than in a partial aggregate. The rows must come in a repeatable order,
+    as from a scan, so that a retried task sees the same slices.
+    """
+    shards = shuffle_partitions(rows.sparkSession)
+    schema = ", ".join(["shard int", "known array<boolean>", *(f"{name} array<bigint>" for name in _COLUMNS)])
+    packed = map_slices(rows, partial(_packed, entries_of, shards), schema).repartitionById(shards, "shard")
+    others = ("node", "tag", "known")
+    entries = packed.selectExpr("posexplode(key) AS (place, key)", *others)
+    entries = entries.selectExpr("key", *(f"{name}[place] AS {name}" for name in others))
+    return map_partitions(entries.sortWithinPartitions("key"), _sifted, "key bigint, node bigint, tag bigint")
+
+
+def _packed(entries_of: Callable[[pa.RecordBatch], Entries], shards: int, batch: pa.RecordBatch) -> Columns:
+    entries = entries_of(batch)
+    by_key = np.argsort(entries["key"])
+    known, witness = np.empty((2, len(by_key)), bool)
+    known[by_key], witness[by_key] = _judged({name: values[by_key] for name, values in entries.items()})
     # Neighbouring entries stay together, which keeps them compressible.
     anywhere = entries["key"][:1] + np.arange(len(known), dtype=np.uint64) // 64
-    shard = (np.where(witness, entries["key"], anywhere) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
+    sent = np.flatnonzero(known | witness)
+    shard = (np.where(witness, entries["key"], anywhere)[sent] % shards).astype(np.min_scalar_type(shards))
+    order = sent[np.argsort(shard, kind="stable")]
     used, sizes = np.unique(shard, return_counts=True)
     columns = {name: values[order].view(np.int64) for name, values in entries.items()} | {"known": known[order]}
     return {"shard": used.astype(np.int32)} | {name: as_lists(values, sizes) for name, values in columns.items()}
 
 
-def _reported(sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if not (shard := list(batches)):
-        return
-    entries = {
-        name: np.concatenate([batch[name].flatten().to_numpy(zero_copy_only=False) for batch in shard])
-        for name in (*sieve.columns, "known")
-    }
-    wanted = entries.pop("known") | sieve.judge(entries)[0]
-    yield sieve.report({name: values[wanted] for name, values in entries.items()})
+def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in whole_groups(batches, "key"):
+        entries = {name: batch[name].to_numpy() for name in _COLUMNS}
+        wanted = batch["known"].to_numpy(zero_copy_only=False) | _judged(entries)[0]
+        yield {name: values[wanted] for name, values in entries.items()}
+
+
+def _judged(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """For entries in key order: which share their key with a different one, and which are the first of their key."""
+    first = run_starts(entries["key"])
+    keys = np.cumsum(first) - 1
+    differs = ~first & (run_starts(entries["node"]) | run_starts(entries["tag"]))
+    return np.bincount(keys[differs], minlength=len(keys))[keys] > 0, first

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import ColumnOrName, as_column, uniform
+from triplescape.llm.common.filters import lookup_few
 from triplescape.runtime.scratch import ScratchFolder, scratch_scope, stored
 from triplescape.runtime.session import overridden
-from triplescape.runtime.skew import lookup
 
 DOC_KEY = "doc_key struct<doc_id: bigint, text_hash: bigint>"
 
@@ -56,7 +56,7 @@ def unwrapped(rows: DataFrame, documents: DataFrame, *added: str) -> DataFrame:
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not a `doc_key` of `unwanted`."""
     keyed = documents.select(F.struct("*").alias("row"), doc_key())
-    return lookup(keyed, stored(unwanted.select("doc_key").distinct()), "doc_key", "left_anti").select("row.*")
+    return lookup_few(keyed, stored(unwanted.select("doc_key").distinct()), "doc_key", "left_anti").select("row.*")
 
 
 def digest(text: ColumnOrName = "text") -> Column:

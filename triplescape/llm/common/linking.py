@@ -9,13 +9,14 @@ if it is connected already, so the components are those of all candidate pairs.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplescape.llm.common.batches import map_partitions
 from triplescape.llm.common.components import component_labels
-from triplescape.llm.common.corpus import digest
+from triplescape.llm.common.filters import lookup_few
 from triplescape.llm.common.similarity import Similarity, verified_links, verified_pairs
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.session import shuffle_partitions
@@ -28,16 +29,34 @@ _LINK = "src bigint, dst bigint"
 # A text counts once for each so many bytes, which bounds a lane's memory as well as its number of pairs.
 _TEXT_UNIT_BYTES = 1024
 
+_NODE_BYTES = 8
 
-def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """The stored (node, digest, size, text, copies, *aggregates) of each distinct `text`."""
-    texts = rows.groupBy("text").agg(F.count("*").alias("copies"), *aggregates)
-    added = {"node": F.monotonically_increasing_id(), "digest": digest(), "size": F.octet_length("text")}
-    return stored(texts.withColumns(added))
 
+class Texts(NamedTuple):
+    """`nodes` is a stored table with a row per distinct text. `rows` scans every text with its node, copies too."""
 
-def repeated_texts(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of `distinct_texts` that have a copy or a similar text, with their `component` in place of the text.
+    nodes: DataFrame
+    rows: DataFrame
+
+
+def distinct_texts(rows: DataFrame, *aggregates: Column) -> Texts:
+    """Tell rows (digest, text) apart without moving a text. The nodes are (digest, copies, *aggregates, node).
+
+    A node is the first half of a digest, so a scan can name it without a join. Where two digests begin alike, which
+    happens to some 500 of 10^11 texts, it is the second half.
+    """
+
+    def number(start: int, length: int) -> Column:
+        return F.conv(F.hex(F.substring("digest", start, length)), 16, -10).cast("bigint")
+
+    nodes, node = stored(rows.groupBy("digest").agg(F.count("*").alias("copies"), *aggregates)), number(1, _NODE_BYTES)
+    if clashes := [value for value, _ in nodes.groupBy(node).count().where("count > 1").collect()]:
+        node = F.when(node.isin(clashes), number(9, 8)).otherwise(node)
+    return Texts(nodes.withColumn("node", node), rows.select(node.alias("node"), "text"))
+
+
+def repeated_texts(texts: Texts, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that have a copy or a similar text, with their `component`.
 
     Postings are (bucket, node, probes, listed). Two nodes are candidates if one probes a bucket in which the
     other is listed.
@@ -48,11 +67,11 @@ def repeated_texts(texts: DataFrame, postings: DataFrame, similarity: Similarity
     near_chiefs = component_labels(_links(_chiefs_against_followers(chiefs), candidates, similarity))
     further = _links(_unsettled_sides(members, chiefs, near_chiefs), candidates, similarity)
     labels = component_labels(further.union(near_chiefs.where("node <> component")))
-    labelled = texts.drop("text").join(labels, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    labelled = texts.nodes.join(labels, "node", "left").where("copies > 1 OR component IS NOT NULL")
     return stored(labelled.withColumn("component", F.coalesce("component", "node")))
 
 
-def similar_nodes(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+def similar_nodes(texts: Texts, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Every similar pair (src < dst, jaccard) among the candidates, for callers who need more than components."""
     members = _with_leaders(postings)
     roles = members.selectExpr("*", "stack(2, true, probes, false, listed) AS (is_left, applies)").where("applies")
@@ -62,8 +81,10 @@ def similar_nodes(texts: DataFrame, postings: DataFrame, similarity: Similarity)
     return pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard").distinct()
 
 
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    return stored(texts.select("node", "size", "text").join(members.select("node").distinct(), "node"))
+def _texts_of(members: DataFrame, texts: Texts) -> DataFrame:
+    """The stored (node, text, size) of the members: the only texts that are ever fetched."""
+    wanted = lookup_few(texts.rows, stored(members.select("node").distinct()), "node", "left_semi")
+    return stored(wanted.dropDuplicates(["node"]).withColumn("size", F.octet_length("text")))
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:

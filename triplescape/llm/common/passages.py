@@ -1,13 +1,15 @@
-"""Verbatim passages that documents share, wherever their paragraphs begin and end.
+"""Verbatim passages that repeat, wherever their paragraphs begin and end, and which of them can go without loss.
 
 Each window of words is signed with a single MinHash value: the least hash of its half-length shingles.
 Neighbouring windows mostly share that value, so a text has few signatures, and equal windows always collide.
 Only windows whose signature collides are compared.
+
+A window's keeper is its first occurrence that has lost no word yet, and its other occurrences are surplus. A keeper
+may overlap another window's surplus, though. So surplus goes only if its keeper touches none, and is sure to stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,50 +18,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.llm.common.arrays import bounds_of, flattened, mixed, positions_in, ranges, run_starts, stretch_hashes
-from triplescape.llm.common.batches import Columns
-from triplescape.llm.common.collisions import Entries, Sieve, Signatures, colliding, shard_count, sifted
-from triplescape.llm.common.corpus import DOC_KEY, doc_key, plain, workspace
+from triplescape.llm.common.batches import Columns, map_slices
+from triplescape.llm.common.collisions import Entries, colliding_entries
+from triplescape.llm.common.corpus import workspace
+from triplescape.llm.common.filters import lookup_few
 from triplescape.llm.common.words import Shingles, Words
+from triplescape.operators.numbering import numbered
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
-_LAST = 2**63 - 1
-
-# The document with the least value keeps what it shares with others.
-SENIORITY = f"coalesce(doc_key.doc_id, {_LAST})"
+_WINDOW = "hash bigint, check int, doc bigint, start int, may_keep boolean"
+_RUN = "doc bigint, start int, last int, keeper bigint, shift int, cut_last int"
 
 
-def repeated_passages(documents: DataFrame, width: int) -> DataFrame:
-    """(doc_key, runs) of the windows of `width` words that an earlier document also has.
+def surplus_passages(texts: DataFrame, lost: DataFrame, width: int) -> DataFrame:
+    """(doc_key, passages): stretches (start, n_words) of windows of `width` words, each of which stays elsewhere.
 
-    A run is `count` consecutive windows from the word `start` on. Only a window's first occurrence is listed.
+    `texts` are (doc_key, text), with keys free of nulls; a smaller key comes first. `lost` are (doc_key, lost): the
+    stretches (start, n_words) that go anyway. An occurrence that overlaps its keeper is not surplus.
     """
-    texts = documents.select(doc_key(), plain().alias("text"))
-    # Should two documents share a node, they merely have each other's signatures checked as well.
-    texts = texts.withColumns({"node": F.xxhash64("doc_key"), "size": F.octet_length("text")})
-    with workspace(documents.sparkSession) as save:
-        shards = shard_count(texts)
-        collisions = colliding(texts, partial(_signatures, width=width), shards)
-        suspects = lookup(texts, stored(collisions.groupBy("node").agg(F.collect_set("key").alias("keys"))), "node")
-        columns = ["key", "window", "seniority", "has_id", "text_hash", "start"]
-        windows_of = partial(_suspect_windows, width=width)
-        sieve = Sieve(columns, windows_of, _juniors, f"{DOC_KEY}, start int, count int", _runs)
-        later = sifted(suspects.sortWithinPartitions("node"), sieve, shards)
-        return save(later.groupBy("doc_key").agg(F.collect_set(F.struct("start", "count")).alias("runs")))
-
-
-def passage_stretches(texts: pa.Array, runs: pa.ListArray, width: int) -> Iterator[tuple[int, int, int]]:
-    """(row, start, n_words) of the stretches that hold every occurrence of the windows from `repeated_passages`."""
-    rows = np.flatnonzero(runs.is_valid())
-    windows = Shingles(Words(texts.take(rows)), width, short=False)
-    hashes = windows.hashes() + mixed(windows.owners)
-    listed, counts = (field.to_numpy() for field in runs.flatten().flatten())
-    listed = listed + np.repeat(bounds_of(windows.counts)[:-1], runs.take(rows).value_lengths().to_numpy())
-    found = positions_in(np.sort(hashes[ranges(listed, counts)]), hashes) >= 0
-    owners, starts = windows.owners[found], ranges(0, windows.counts)[found]
-    firsts = np.flatnonzero(run_starts(starts - np.arange(len(starts))) | run_starts(owners))
-    lengths = np.diff(firsts, append=len(starts)) + width - 1
-    return zip(rows[owners[firsts]].tolist(), starts[firsts].tolist(), lengths.tolist(), strict=True)
+    with workspace(texts.sparkSession) as save:
+        collisions = colliding_entries(texts, partial(_signatures, width=width))
+        keys = collisions.groupBy(F.expr("struct(node AS doc_id, tag AS text_hash) AS doc_key"))
+        suspects = keys.agg(F.collect_set("key").alias("keys")).join(lost, "doc_key", "left")
+        suspects = numbered(stored(suspects), ["doc_key"], name="doc")
+        suspect_texts = lookup_few(texts, suspects, "doc_key").dropDuplicates(["doc_key"])
+        windows = stored(map_slices(suspect_texts, partial(_suspect_windows, width=width), _WINDOW))
+        safe = _with_whole_keepers(stored(_surplus_runs(windows, width)), width)
+        passages = safe.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
+        return save(passages.join(suspects, "doc").select("doc_key", "passages"))
+
+
+def _surplus_runs(windows: DataFrame, width: int) -> DataFrame:
+    """The surplus windows from `start` to `last` in a `doc`, whose keepers lie `shift` words later in `keeper`."""
+    keepers = windows.groupBy("hash", "check").agg(
+        F.expr("min(doc) FILTER (WHERE may_keep) AS keeper"),
+        F.expr("min_by(start, doc) FILTER (WHERE may_keep) AS kept_at"),
+        F.expr("count(*) > 1 AS repeats"),
+    )
+    keepers = stored(keepers.where("repeats AND keeper IS NOT NULL").drop("repeats"))
+    surplus = lookup(windows, keepers, ["hash", "check"]).where(f"doc <> keeper OR abs(kept_at - start) >= {width}")
+    surplus = surplus.selectExpr("doc", "start", "keeper", "kept_at - start AS shift").repartition("doc")
+    return map_slices(surplus.sortWithinPartitions("doc", "start"), partial(_runs, width=width), _RUN)
+
+
+def _with_whole_keepers(runs: DataFrame, width: int) -> DataFrame:
+    """(doc, start, n_words) for the windows of the runs whose keepers overlap no surplus."""
+    cuts = runs.where("cut_last IS NOT NULL").groupBy(F.col("doc").alias("keeper"))
+    cuts = cuts.agg(F.expr("collect_list(struct(start, cut_last AS last)) AS cuts"))
+
+    def overlaps(first: str, last: str) -> str:
+        return f"cut -> cut.start < {last} + shift + {width} AND {first} + shift < cut.last + {width}"
+
+    judged = lookup(runs, stored(cuts), "keeper", "left")
+    judged = judged.withColumn("cuts", F.expr(f"filter(cuts, {overlaps('start', 'last')})"))
+    unharmed = f"filter(sequence(start, last), window -> NOT exists(cuts, {overlaps('window', 'window')}))"
+    singly = f"transform({unharmed}, window -> struct(window AS start, {width} AS n_words))"
+    at_once = f"array(struct(start, last - start + {width} AS n_words))"
+    return judged.selectExpr("doc", f"inline(if(array_size(cuts) > 0, {singly}, {at_once}))")
 
 
 def _min_hashes(windows: Shingles, word_hashes: np.ndarray) -> np.ndarray:
@@ -72,50 +88,57 @@ def _min_hashes(windows: Shingles, word_hashes: np.ndarray) -> np.ndarray:
     return least[windows.starts]
 
 
-def _signatures(texts: pa.Array, width: int) -> Signatures:
-    """Each text's distinct signatures, so that a text does not collide with itself."""
-    windows = Shingles(Words(texts), width, short=False)
-    keys = _min_hashes(windows, windows.words.hashes())
-    fresh = np.flatnonzero(run_starts(keys) | run_starts(windows.owners))
-    fresh = fresh[np.argsort(keys[fresh], kind="stable")]
-    fresh = fresh[run_starts(keys[fresh]) | run_starts(windows.owners[fresh])]
-    return Signatures(keys[fresh], windows.owners[fresh])
-
-
-def _suspect_windows(batch: pa.RecordBatch, width: int) -> Entries:
-    """The first occurrence in each text of every window whose signature collides."""
+def _signatures(batch: pa.RecordBatch, width: int) -> Entries:
+    """Each text's distinct signatures. One that recurs a window or more later also gets a stand-in to collide with."""
     windows = Shingles(Words(batch["text"]), width, short=False)
-    word_hashes = windows.words.hashes()
+    keys = _min_hashes(windows, windows.words.hashes())
+    fresh = run_starts(keys) | run_starts(windows.owners)
+    ends = np.flatnonzero(fresh | np.roll(fresh, -1))
+    ends = ends[np.argsort(keys[ends], kind="stable")]
+    first = run_starts(keys[ends]) | run_starts(windows.owners[ends])
+    firsts, lasts = ends[first], ends[np.roll(first, -1)]
+    signed = np.concatenate([firsts, firsts[lasts - firsts >= width]])
+    ids, text_hashes = (part.to_numpy()[windows.owners[signed]] for part in batch["doc_key"].flatten())
+    return {"key": keys[signed], "node": ids, "tag": text_hashes + (np.arange(len(signed)) >= len(firsts))}
+
+
+def _suspect_windows(batch: pa.RecordBatch, width: int) -> Columns:
+    """The windows whose signature collides, unless lost whole. A text's first one without a loss `may_keep`."""
+    words = Words(batch["text"])
+    windows, word_hashes = Shingles(words, width, short=False), words.hashes()
     signatures = _min_hashes(windows, word_hashes)
-    chosen = np.flatnonzero(positions_in(np.sort(flattened(batch["keys"])[0].view(np.uint64)), signatures) >= 0)
-    hashes = stretch_hashes(mixed(word_hashes), windows.starts[chosen], width)
-    firsts = np.sort(np.unique(hashes + mixed(windows.owners[chosen]), return_index=True)[1])
-    chosen, (ids, text_hashes) = chosen[firsts], batch["doc_key"].flatten()
-    owners = windows.owners[chosen]
+    lost_before = bounds_of(_lost_words(words, batch["lost"]))
+    losses = lost_before[windows.starts + width] - lost_before[windows.starts]
+    collides = positions_in(np.sort(flattened(batch["keys"])[0].view(np.uint64)), signatures) >= 0
+    chosen = np.flatnonzero(collides & (losses < width))
+    hashes, owners = stretch_hashes(mixed(word_hashes), windows.starts[chosen], width), windows.owners[chosen]
+    whole, may_keep = np.flatnonzero(losses[chosen] == 0), np.zeros(len(chosen), bool)
+    may_keep[whole[np.unique((hashes + mixed(owners))[whole], return_index=True)[1]]] = True
     return {
-        "key": signatures[chosen],
-        "window": hashes[firsts],
-        "seniority": ids.fill_null(_LAST).to_numpy()[owners],
-        "has_id": ids.is_valid().cast(pa.int64()).to_numpy()[owners],
-        "text_hash": text_hashes.to_numpy()[owners],
-        "start": windows.starts[chosen] - windows.words.bounds[owners],
+        "hash": hashes,
+        "check": signatures[chosen].astype(np.int32),
+        "doc": batch["doc"].to_numpy()[owners],
+        "start": windows.starts[chosen] - words.bounds[owners],
+        "may_keep": may_keep,
     }
 
 
-def _juniors(windows: Entries) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows an earlier document has too, and which not. Equal ones agree in both of their hashes."""
-    order = np.lexsort((windows["seniority"], windows["window"]))
-    fresh = run_starts(windows["key"][order]) | run_starts(windows["window"][order])
-    seniority, junior = windows["seniority"][order], np.empty(len(order), bool)
-    junior[order] = seniority > seniority[fresh][np.cumsum(fresh) - 1]
-    return junior, ~junior
+def _lost_words(words: Words, stretches: pa.ListArray) -> np.ndarray:
+    starts, lengths = (stretches.flatten().field(name).to_numpy() for name in ("start", "n_words"))
+    offsets = np.repeat(words.bounds[:-1], stretches.value_lengths().fill_null(0).to_numpy())
+    lost = np.zeros(len(words.codes), bool)
+    lost[ranges(offsets + starts, lengths)] = True
+    return lost
 
 
-def _runs(windows: Entries) -> Columns:
-    """Windows that follow each other in a text share a signature and so arrive in a row. Report them as one."""
-    has_id, text_hash, seniority, start = (windows[name] for name in ("has_id", "text_hash", "seniority", "start"))
-    breaks = [run_starts(part) for part in (has_id, text_hash, seniority, start - np.arange(len(start)))]
-    firsts = np.flatnonzero(np.any(breaks, axis=0))
-    ids = pa.array(seniority[firsts], mask=has_id[firsts] == 0)
-    keys = pa.StructArray.from_arrays([ids, text_hash[firsts]], ["doc_id", "text_hash"])
-    return {"doc_key": keys, "start": start[firsts], "count": np.diff(firsts, append=len(start))}
+def _runs(batch: pa.RecordBatch, width: int) -> Columns:
+    """Windows that follow each other, and whose keepers do too, as one row.
+
+    Runs that overlap or touch make one cut. The first of them also tells the cut's last window, as `cut_last`.
+    """
+    doc, start, keeper, shift = (column.to_numpy() for column in batch.columns)
+    first = np.any([run_starts(part) for part in (doc, keeper, shift, start - np.arange(len(start)))], axis=0)
+    opens_cut = run_starts(doc) | (np.diff(start, prepend=0) > width)
+    cut_last = start[np.roll(opens_cut, -1)][np.cumsum(opens_cut) - 1]
+    runs = {name: batch[name].filter(first) for name in batch.column_names}
+    return runs | {"last": start[np.roll(first, -1)], "cut_last": pa.array(cut_last[first], mask=~opens_cut[first])}

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from triplescape.llm.common.arrays import bounds_of, flattened, mixed, owners_of, ranges, run_starts, sorted_distinct
-from triplescape.llm.common.batches import Columns
+from triplescape.llm.common.batches import Columns, whole_groups
 from triplescape.llm.common.components import local_components
 from triplescape.llm.common.words import LOWER_CASE, Shingles, Words, renumbered
 
@@ -53,7 +53,7 @@ def verified_pairs(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
     A left and a right row of a block are compared if they share a bucket and differ in their component.
     """
     numerator, denominator = similarity.ratio
-    for rows in _whole_blocks(batches):
+    for rows in whole_groups(batches, "block"):
         _, first_rows, texts = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
         components = rows["component"].to_numpy()[first_rows]
         sets = _Sets(Shingles(Words(rows["text"].take(first_rows), LOWER_CASE), similarity.shingle_words))
@@ -68,20 +68,6 @@ def verified_pairs(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
             yield {"src": src, "dst": dst, "jaccard": shared[similar] / united[similar]}
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches so that none ends within a block."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        blocks = batch["block"].to_numpy()
-        last_start = int(np.flatnonzero(run_starts(blocks))[-1])
-        if last_start or (pending and pending[-1]["block"][-1].as_py() != blocks[0]):
-            yield pa.concat_batches([*pending, batch.slice(0, last_start)])
-            pending = []
-        pending.append(batch.slice(last_start))
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _candidates(rows: pa.RecordBatch, texts: np.ndarray) -> Iterator[np.ndarray]:
     """Portions of the pairs of `texts` whose rows meet in a bucket, as two rows sorted by the first."""
     buckets, sizes = flattened(rows["buckets"])

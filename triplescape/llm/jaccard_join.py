@@ -19,7 +19,8 @@ from triplescape.llm.common.arrays import bounds_of, mixed, owners_of, ranges, s
 from triplescape.llm.common.batches import SLICE_ROWS, annotate
 from triplescape.llm.common.collisions import Signatures, colliding
 from triplescape.llm.common.corpus import digest, doc_key, plain, texts_of, workspace
-from triplescape.llm.common.linking import distinct_texts, repeated_texts, similar_nodes
+from triplescape.llm.common.filters import lookup_few
+from triplescape.llm.common.linking import Texts, distinct_texts, repeated_texts, similar_nodes
 from triplescape.llm.common.similarity import Similarity
 from triplescape.llm.common.words import LOWER_CASE, WORD_PATTERN, Shingles, Words
 from triplescape.operators.graph.structure import with_ends
@@ -47,7 +48,7 @@ def jaccard_components(
 
     A null or blank text has no shingles and is its own component. Texts of any length are compared whole. Each
     of several rows with one id is judged by its own text. A null id is linked like any other but never names a
-    component, so `component_id` is null only if all of its ids are. Other columns are ignored.
+    component, so `component_id` is null only if all of its ids are. Other columns are ignored. No rows give no rows.
     """
 
     def set_sizes(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -72,9 +73,10 @@ def jaccard_pairs(
     named = documents.where("doc_id IS NOT NULL")
     with workspace(documents.sparkSession) as save:
         texts, postings = _indexed(named, similarity, deletion_share)
-        ends = with_ends(stored(similar_nodes(texts, postings, similarity)), texts.selectExpr("node AS id", "first_id"))
+        pairs = stored(similar_nodes(texts, postings, similarity))
+        ends = with_ends(pairs, texts.nodes.selectExpr("node AS id", "first_id"))
         ids = (f"{pick}(source_first_id, target_first_id)" for pick in ("greatest", "least"))
-        copied = texts.where("copies > 1").select("digest", "first_id")
+        copied = texts.nodes.where("copies > 1").select("digest", "first_id")
         copies = lookup(stored(named.select("doc_id", digest(plain()))), copied, "digest")
         links = copies.selectExpr("doc_id", "first_id AS other_id", "1d AS jaccard", "true AS is_copy")
         return save(links.union(ends.selectExpr(*ids, "jaccard", "false")).where("doc_id <> other_id").distinct())
@@ -94,18 +96,18 @@ def drop_near_duplicates(
         first = F.min(F.struct(F.col("doc_key.doc_id").isNull(), "doc_key"))["doc_key"]
         keepers = members.groupBy("component").agg(first.alias("doc_key")).select("doc_key", F.lit(True).alias("stays"))
         fates = save(members.groupBy("doc_key").agg(F.count("*").alias("rows")).join(keepers, "doc_key", "left"))
-        judged = lookup(documents.select(F.struct("*").alias("row"), doc_key()), fates, "doc_key", "left", like=keys)
+    judged = lookup_few(documents.select(F.struct("*").alias("row"), doc_key()), fates, "doc_key", "left")
     single = judged.where("rows IS NULL OR stays AND rows = 1").select("row.*")
     if fates.where("stays AND rows > 1").isEmpty():
         return single
     return single.union(judged.where("stays AND rows > 1").dropDuplicates(["doc_key"]).select("row.*"))
 
 
-def _indexed(documents: DataFrame, similarity: Similarity, deletion_share: float) -> tuple[DataFrame, DataFrame]:
+def _indexed(documents: DataFrame, similarity: Similarity, deletion_share: float) -> tuple[Texts, DataFrame]:
     """The distinct texts that have words, each with its `first_id`, and their postings."""
     worded = texts_of(documents).where(F.col("text").rlike(WORD_PATTERN))
-    texts = distinct_texts(worded, F.min("doc_id").alias("first_id"))
-    return texts, _allocated(stored(colliding(texts, Partitioning(similarity, deletion_share).signatures)))
+    texts = distinct_texts(worded.select("*", digest()), F.min("doc_id").alias("first_id"))
+    return texts, _allocated(stored(colliding(texts.rows, Partitioning(similarity, deletion_share).signatures)))
 
 
 def _groups(documents: DataFrame, similarity: Similarity, deletion_share: float) -> DataFrame:

@@ -1,71 +1,35 @@
 """Removal of repeated paragraphs and passages from documents.
 
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard index and clustered by connected
-components. A verbatim passage that starts or ends within a paragraph may be invisible at that
-level, so `passages` looks for those as well.
+components. A verbatim passage that starts or ends within a paragraph may be invisible at that level, so
+`passages` then looks for those in what the paragraphs leave.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.llm.common.arrays import as_lists, bounds_of, mixed, owners_of, run_starts
+from triplescape.llm.common.arrays import as_lists, bounds_of, owners_of, run_starts
 from triplescape.llm.common.batches import Columns, annotate, map_slices
-from triplescape.llm.common.collisions import Signatures, colliding
-from triplescape.llm.common.corpus import DOC_KEY, digest, doc_key, plain, workspace
+from triplescape.llm.common.collisions import colliding
+from triplescape.llm.common.corpus import DOC_KEY, digest, doc_id, doc_key, plain, unwrapped, workspace, wrapped
+from triplescape.llm.common.filters import lookup_few
 from triplescape.llm.common.linking import distinct_texts, repeated_texts
-from triplescape.llm.common.passages import SENIORITY, passage_stretches, repeated_passages
+from triplescape.llm.common.minhash import Banding
+from triplescape.llm.common.passages import surplus_passages
 from triplescape.llm.common.similarity import Similarity
-from triplescape.llm.common.words import LOWER_CASE, WORD_PATTERN, Shingles, Words, word_counts
+from triplescape.llm.common.spans import cut_out, merged
+from triplescape.llm.common.words import word_counts
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
-_REPORT = ("removed_paragraphs", "removed_spans", "n_removed_words")
-
-
-@dataclass(frozen=True)
-class Banding:
-    """MinHash signatures of `bands` times `rows` values. Texts collide if they agree in a whole band."""
-
-    shingle_words: int
-    bands: int
-    rows: int
-
-    @classmethod
-    def tuned(cls, similarity: Similarity, recall: float, max_hashes: int) -> Banding:
-        """The most selective banding within `max_hashes` that finds a pair right at the threshold with `recall`."""
-        if not 0 < recall < 1:
-            raise ValueError("the recall must lie between 0 and 1")
-        for rows in range(max_hashes, 0, -1):
-            for bands in range(1, max_hashes // rows + 1):
-                if (banding := cls(similarity.shingle_words, bands, rows)).recall(similarity.threshold) >= recall:
-                    return banding
-        raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at {similarity.threshold}")
-
-    def recall(self, jaccard: float) -> float:
-        return 1 - math.pow(1 - jaccard**self.rows, self.bands)
-
-    def signatures(self, texts: pa.Array) -> Signatures:
-        """One key per band for each text; every text must have a word."""
-        shingles = Shingles(Words(texts, LOWER_CASE), self.shingle_words)
-        values, starts = shingles.hashes().astype(np.uint32), bounds_of(shingles.counts)[:-1]
-        seeds = mixed(np.arange(2 * self.bands * self.rows)).astype(np.uint32).reshape(self.bands, self.rows, 2)
-        keys, permuted = np.empty((self.bands, len(texts)), np.uint64), np.empty_like(values)
-        for band, permutations in enumerate(seeds):
-            keys[band] = band << 32
-            for mask, factor in permutations:
-                np.multiply(np.bitwise_xor(values, mask, out=permuted), factor | 1, out=permuted)
-                keys[band] = mixed(keys[band] ^ np.minimum.reduceat(permuted, starts))
-        return Signatures(keys.T.ravel(), np.repeat(np.arange(len(texts)), self.bands))
+_LAST_ID = 2**63 - 1
 
 
 def remove_repeats(
@@ -77,103 +41,93 @@ def remove_repeats(
 ) -> DataFrame:
     """Every row of `documents`, with repeats of `min_words` words or more cut out of its `text`.
 
-    A paragraph is a line of at least `min_words` words, or a whole run of shorter lines, which goes by its first line.
-    Of each cluster of similar paragraphs the first stays, in order of doc_id and then of line;
-    of a verbatim passage, the occurrences in the first document stay. Three columns are added, replacing
-    any of the same name; all other columns pass through. Lines and words of the original text count from 0.
+    A paragraph is a line of at least `min_words` words, or so many words in shorter lines up to a blank one, or
+    whatever lies between two such paragraphs. Of each cluster of similar paragraphs the first stays, in order of
+    doc_id and then of line. Of a verbatim passage, the first occurrence that lost no word that way stays, and the
+    others go if it stays whole: every passage that is cut is left somewhere. Both rules also hold within a document.
+
+    Three columns are added, replacing any of the same name; all other columns pass through. Lines and words of the
+    original text count from 0.
 
     - `removed_paragraphs`: (line, start, n_words, kept_doc_id, kept_line);
     - `removed_spans`: (start, n_words) of everything that was cut, paragraphs and passages merged;
     - `n_removed_words`: the words in those spans.
 
     A text without repeats comes back unchanged, also if it is null or empty; one made only of repeats comes back
-    without words. Texts and lines of any length are processed whole. Rows with one id count as one document, so
-    repeated rows get equal results; rows with a null id count as one last document. No rows give no rows.
+    without words. Texts and lines of any length are processed whole. Repeated rows count once and get equal results.
+    Different texts with one id are ordered by their hashes, and a null id comes last. No rows give no rows.
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
-    paragraphs = _paragraph_removals(documents, min_words, similarity, Banding.tuned(similarity, recall, max_hashes))
-    removals = paragraphs.join(repeated_passages(documents, min_words), "doc_key", "full")
-    documents = documents.drop(*_REPORT)
-    text = F.when(F.isnotnull("text"), plain()).alias("text")
-    rows = documents.select(F.struct("*").dropFields("text").alias("others"), doc_key(), text)
+    texts = documents.select(_seniority(), doc_id(), plain().alias("text"))
+    with workspace(documents.sparkSession) as save:
+        paragraphs = _paragraph_removals(texts, min_words, similarity, Banding.tuned(similarity, recall, max_hashes))
+        passages = surplus_passages(texts.drop("doc_id"), paragraphs.toDF("doc_key", "lost"), min_words)
+        removals = save(paragraphs.join(passages, "doc_key", "full"))
+    marked = lookup_few(wrapped(documents, _seniority()), removals, "doc_key", "left")
     added = "text string, removed_spans array<struct<start: int, n_words: int>>, n_removed_words bigint"
-    marked = lookup(rows, removals, "doc_key", "left")
-    finished = annotate(marked, partial(_cut, width=min_words), added, drop=["runs"])
-    columns = (name if name == "text" else F.col("others")[name].alias(name) for name in documents.columns)
-    return finished.select(*columns, *_REPORT)
+    finished = annotate(marked, _cut, added, drop=["passages"])
+    return unwrapped(finished, documents, "removed_paragraphs", "removed_spans", "n_removed_words")
+
 
+def _seniority() -> Column:
+    """A `doc_key` without nulls. The document with the least one keeps what it shares with others."""
+    return doc_key().withField("doc_id", F.coalesce(doc_id(), F.lit(_LAST_ID))).alias("doc_key")
 
-def _paragraph_removals(documents: DataFrame, min_words: int, similarity: Similarity, banding: Banding) -> DataFrame:
+
+def _paragraph_removals(texts: DataFrame, min_words: int, similarity: Similarity, banding: Banding) -> DataFrame:
     """(doc_key, removed_paragraphs) for the documents that lose a paragraph."""
     split = partial(_paragraphs, min_words=min_words)
-    schema = f"{DOC_KEY}, line int, start int, n_words int, text string"
-    paragraphs = map_slices(documents.select(doc_key(), plain().alias("text")), split, schema)
-    with workspace(documents.sparkSession) as save:
-        texts = distinct_texts(paragraphs)
-        collisions = colliding(texts, banding.signatures)
+    schema = f"{DOC_KEY}, doc_id bigint, line int, start int, n_words int, text string"
+    with workspace(texts.sparkSession) as save:
+        paragraphs = stored(map_slices(texts, split, schema).select("*", digest()))
+        distinct = distinct_texts(paragraphs)
+        collisions = colliding(distinct.rows, banding.signatures)
         buckets = collisions.selectExpr("key AS bucket", "node", "true AS probes", "true AS listed")
-        clusters = repeated_texts(texts, buckets, similarity).select("digest", "component")
-        places = stored(paragraphs.withColumn("digest", digest()).drop("text"))
-        order = F.expr(f"struct({SENIORITY}, line, doc_key.doc_id)")
-        members = stored(lookup(places, clusters, "digest").withColumn("order", order))
+        clusters = repeated_texts(distinct, buckets, similarity).select("digest", "component")
+        places = paragraphs.drop("text").withColumn("order", F.struct("doc_key", "line", "doc_id"))
+        members = stored(lookup(places, clusters, "digest"))
         firsts = stored(members.groupBy("component").agg(F.min("order").alias("first")))
         removal = F.expr("struct(line, start, n_words, first.doc_id AS kept_doc_id, first.line AS kept_line)")
-        later = lookup(members, firsts, "component").where("order <> first")
+        later = lookup(members, firsts, "component").where("doc_key <> first.doc_key OR line <> first.line")
         return save(later.groupBy("doc_key").agg(F.sort_array(F.collect_set(removal)).alias("removed_paragraphs")))
 
 
 def _paragraphs(batch: pa.RecordBatch, min_words: int) -> Columns:
-    """The long lines, and the runs of short lines that are long enough to count together."""
+    """The paragraphs that are long enough to count."""
     split = pc.split_pattern(batch["text"], "\n")
     lines, first_lines = split.flatten(), split.offsets.to_numpy()
     counts, owners = word_counts(lines), owners_of(np.diff(first_lines))
-    long, words_before = counts >= min_words, bounds_of(counts)
-    bounds = np.append(np.flatnonzero(long | run_starts(long) | run_starts(owners)), len(lines))
+    words_before = bounds_of(counts)
+
+    def gathered(bounds: np.ndarray, breaks: np.ndarray | bool) -> np.ndarray:
+        """Join the neighbouring groups of lines that are too short to stand alone, except at the `breaks`."""
+        long = np.diff(words_before[bounds]) >= min_words
+        return bounds[np.append(long | run_starts(long) | run_starts(owners[bounds[:-1]]) | breaks, True)]
+
+    blocks = gathered(np.arange(len(lines) + 1), breaks=run_starts(counts == 0))
+    bounds = gathered(blocks, breaks=False)
     sizes = np.diff(words_before[bounds])
     chosen = np.flatnonzero(sizes >= min_words)
     firsts = bounds[chosen]
-    owners = owners[firsts]
+    rows = owners[firsts]
     return {
-        "doc_key": batch["doc_key"].take(owners),
-        "line": firsts - first_lines[owners],
-        "start": words_before[firsts] - words_before[first_lines[owners]],
+        "doc_key": batch["doc_key"].take(rows),
+        "doc_id": batch["doc_id"].take(rows),
+        "line": firsts - first_lines[rows],
+        "start": words_before[firsts] - words_before[first_lines[rows]],
         "n_words": sizes[chosen],
         "text": pc.binary_join(as_lists(lines, np.diff(bounds)).take(chosen), pa.scalar("\n", lines.type)),
     }
 
 
-def _cut(batch: pa.RecordBatch, width: int) -> Columns:
-    paragraphs = batch["removed_paragraphs"].to_pylist()
-    stretches = [[(found["start"], found["n_words"]) for found in own or []] for own in paragraphs]
-    for row, start, length in passage_stretches(batch["text"], batch["runs"], width):
-        stretches[row].append((start, length))
-    removed = list(map(_merged, stretches))
-    texts = zip(batch["text"].to_pylist(), removed, strict=True)
+def _cut(batch: pa.RecordBatch) -> Columns:
+    paragraphs, passages = ([own or [] for own in batch[name].to_pylist()] for name in ("removed_paragraphs", "passages"))
+    stretches = map(list.__add__, paragraphs, passages)
+    removed = [merged((stretch["start"], stretch["n_words"]) for stretch in own) for own in stretches]
     return {
-        "text": [_without(text, spans) if spans else text for text, spans in texts],
-        "removed_paragraphs": [own or [] for own in paragraphs],
+        "text": list(map(cut_out, batch["text"].to_pylist(), removed)),
+        "removed_paragraphs": paragraphs,
         "removed_spans": removed,
         "n_removed_words": [sum(length for _, length in spans) for spans in removed],
     }
-
-
-def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join the stretches (start, length) that overlap or touch."""
-    spans: list[list[int]] = []
-    for start, length in sorted(stretches):
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], start + length)
-        else:
-            spans.append([start, start + length])
-    return [(start, end - start) for start, end in spans]
-
-
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
-    """Drop spans of words. Of the two gaps around a span one stays: the text's own edge, or else a line break."""
-    parts = re.split(f"({WORD_PATTERN})", text)
-    for start, length in spans:
-        first, last = 2 * start, 2 * (start + length)
-        keeps_last = start and (last == len(parts) - 1 or parts[last].count("\n") > parts[first].count("\n"))
-        parts[first : last + 1] = [parts[last if keeps_last else first]] + [""] * (last - first)
-    return "".join(parts)
