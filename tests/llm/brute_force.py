@@ -78,7 +78,7 @@ def words_left_by_dedup(documents, min_words, width=5, threshold=0.8):
     owners, words, lost = zip(*corpus, strict=True)
     windows = {n: own for n, own in enumerate(windows_of(words, min_words)) if owners[n] == owners[n + min_words - 1]}
     keepers = {own: start for start, own in reversed(windows.items()) if not any(lost[start : start + min_words])}
-    surplus = {start: keepers[own] for start, own in windows.items() if abs(keepers.get(own, start) - start) >= min_words}
+    surplus = {n: keepers[own] for n, own in windows.items() if abs(keepers.get(own, n) - n) >= min_words}
 
     def covered(starts):
         return {start + step for start in starts for step in range(min_words)}
@@ -142,6 +142,17 @@ def best_fit_loads(sizes, capacity, limit):
     return before
 
 
+def logistic_regression(features, targets, penalty, counts=1.0, prior=0.0):
+    """The weights and then the bias, by plain Newton steps on a dense matrix."""
+    rows, origin = np.column_stack([features, np.ones(len(features))]), np.append(prior + 0 * features[0], 0)
+    point = 0 * origin
+    for _ in range(40):
+        chances = 1 / (1 + np.exp(-rows @ point))
+        curvature = rows.T * counts * chances * (1 - chances) @ rows + penalty * np.eye(len(point))
+        point -= np.linalg.solve(curvature, rows.T @ (counts * (chances - targets)) + penalty * (point - origin))
+    return point
+
+
 def periodic_runs(words, min_words=6, min_repeats=4):
     """(start, length, period) by start and period, from comparing the words with themselves at every lag."""
     codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}

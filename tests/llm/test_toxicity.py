@@ -1,13 +1,19 @@
 """Voters, the label model and the classifier. The abuse in these texts is made up for the tests."""
 
+import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import DOCUMENTS, LABELS, awkward_documents, prose, with_clashes
-from tests.support import frame
+from tests.llm import brute_force
+from tests.llm.support import DOCUMENTS, LABELS, awkward_documents, edited, prose, with_clashes
+from tests.support import Tables, frame
+from triplescape.llm.common.words import ALPHANUMERIC, Words
+from triplescape.llm.queries import toxicity_scores
 from triplescape.llm.toxicity.classifier import WeakSupervision, fit_toxicity, score_toxicity
 from triplescape.llm.toxicity.label_model import UNLABELLED, fit_label_model
 from triplescape.llm.toxicity.voters import LEXICONS, PATTERNS, Terms, Voters, hashed_lexicons
@@ -22,10 +28,19 @@ def corpus(insults):
     return [(id, " ".join([prose(40, id), *draw.sample(insults, 0 if id % 5 else 3)])) for id in range(100, 700)]
 
 
+def known_to(model, words):
+    found, _ = Terms.of(Words(pa.array(words), ALPHANUMERIC)).among(model.terms)
+    return [words[place] for place in found]
+
+
+def scores_of(spark, model, texts):
+    return [score for _, score in sorted(score_toxicity(frame(spark, DOCUMENTS, enumerate(texts)), model).collect())]
+
+
 def test_voters_fire_on_whole_words_and_on_phrases():
     voters = Voters(hashed_lexicons(LEXICONS), PATTERNS)
     texts = pa.array(["a dumbbell in Scunthorpe", "", "\u201cMORON\u201d", "You are such a loser, shut up", "sh1t"])
-    votes = voters.votes(texts, Terms(texts))
+    votes = voters.votes(texts, Terms.of(Words(texts, ALPHANUMERIC)))
     fired = [{name for bit, name in enumerate(voters.names) if vote >> bit & 1} for vote in votes]
     assert fired == [set(), set(), {"stupidity"}, {"contempt", "name_calling", "dismissal"}, {"masked_word"}]
 
@@ -66,7 +81,7 @@ def test_the_given_voters_suffice_without_labels(spark):
     assert all((score > 0.5) == (id % 5 == 0) for id, score in scores)
 
 
-def test_unknown_insults_are_mined_from_a_bounded_sample_and_found_in_any_text(spark):
+def test_unknown_insults_are_mined_and_found_in_any_text(spark):
     labels = with_clashes(spark, LABELS, [(id, None, int(id % 5 == 0)) for id in range(100, 500)] + [(None, 1, 1)])
     documents = with_clashes(spark, DOCUMENTS, corpus(INVENTED) + awkward_documents())
     model = fit_toxicity(documents, labels, WeakSupervision(max_training_rows=300))
@@ -82,14 +97,14 @@ def test_copies_of_long_toxic_texts_do_not_crowd_out_insults(spark):
     copies = [" ".join([*text, f"edit{max(copy, 150)}"]) for text in texts for copy in range(300)]
     documents = frame(spark, DOCUMENTS, corpus(ENGLISH) + list(enumerate(copies, 1000)))
     model = fit_toxicity(documents, frame(spark, LABELS, []))
-    assert np.isin(Terms(pa.array([*ENGLISH, *map(" ".join, texts)])).hashes(), model.terms).all()
+    assert known_to(model, [*ENGLISH, *texts[0][:-3], *texts[1][:-3]]) == ENGLISH
     assert all((score > 0.5) == (id % 5 == 0 or id >= 1000) for id, score in score_toxicity(documents, model).collect())
 
 
 def test_a_copied_text_counts_once_for_its_terms(spark):
     copies = [(id, f"teapot {' '.join(ENGLISH[:3])}") for id in range(1000, 1300)]
     model = fit_toxicity(frame(spark, DOCUMENTS, corpus(ENGLISH) + copies), frame(spark, LABELS, []))
-    assert set(model.terms) == set(Terms(pa.array(ENGLISH)).hashes())
+    assert known_to(model, ["teapot", *ENGLISH]) == ENGLISH and np.count_nonzero(model.terms.blocks) == len(ENGLISH)
 
 
 def test_rare_insults_get_a_weight_in_a_corpus_far_larger_than_the_sample(spark):
@@ -98,7 +113,7 @@ def test_rare_insults_get_a_weight_in_a_corpus_far_larger_than_the_sample(spark)
     documents = frame(spark, DOCUMENTS, corpus(ENGLISH) + insulting)
     labels = frame(spark, LABELS, [(id, None, int(id % 5 == 0 or id >= 1000)) for id in range(600, 1010)])
     model = fit_toxicity(documents, labels, WeakSupervision(max_training_rows=25))
-    assert np.isin(Terms(pa.array(rare)).hashes(), model.terms).all()
+    assert known_to(model, rare) == rare
     assert all((score > 0.5) == (id % 5 == 0 or id >= 1000) for id, score in score_toxicity(documents, model).collect())
 
 
@@ -109,3 +124,46 @@ def test_abusive_phrases_of_harmless_words_reach_the_score(spark):
     documents = frame(spark, DOCUMENTS, rows)
     scores = score_toxicity(documents, fit_toxicity(documents, frame(spark, LABELS, []))).collect()
     assert {id for id, score in scores if score > 0.5} == set(range(0, 600, 5))
+
+
+def test_near_copies_of_an_abusive_reply_do_not_taint_the_article_that_they_quote(spark):
+    article = [f"harmless{number}" for number in range(500)]
+    replies = [(1000 + 5 * seed, f"{edited(article, 10, seed)} {' '.join(INVENTED[:3])}") for seed in range(30)]
+    clean, scores = [" ".join(article), *(prose(40, id) for id in range(50))], []
+    for rows in (corpus(INVENTED), corpus(INVENTED) + replies):
+        labels = frame(spark, LABELS, [(id, None, int(id % 5 == 0)) for id, _ in rows])
+        model = fit_toxicity(frame(spark, DOCUMENTS, rows), labels)
+        assert known_to(model, article + INVENTED) == INVENTED
+        scores.append(scores_of(spark, model, clean))
+    assert scores[1] == pytest.approx(scores[0], abs=1e-3) and max(scores[1]) < 0.01
+
+
+def test_the_classifier_equals_a_dense_fit_and_trusts_voters_that_never_fired(spark):
+    texts = [text for _, text in corpus([*ENGLISH, INVENTED[0]])]
+    model = fit_toxicity(frame(spark, DOCUMENTS, enumerate(texts)), frame(spark, LABELS, []))
+    unseen = ["", "I will hurt you", "bullshit", INVENTED[0]]
+    terms = [set(re.findall(r"\w+", text.lower())) for text in texts + unseen]
+    lexicon_votes = [[not own.isdisjoint(words) for words in LEXICONS.values()] for own in terms]
+    pattern_votes = [[bool(re.search(pattern, text)) for pattern in PATTERNS.values()] for text in texts + unseen]
+    fired = np.hstack([lexicon_votes, pattern_votes])
+    votes = fired[: len(texts)] @ 2 ** np.arange(8)
+    patterns, counts = np.unique(votes, return_counts=True)
+    posteriors = fit_label_model(patterns, np.full(len(patterns), UNLABELLED), counts, voters=16).posteriors(votes)
+    margins = Counter()
+    for own, posterior in zip(terms, posteriors, strict=False):
+        margins.update(dict.fromkeys(own, 2 * posterior - 1))
+    telling = [term for term, margin in margins.items() if margin > 3]
+    features = np.hstack([[[term in own for term in telling] for own in terms], fired]).astype(float)
+    prior = np.repeat([0, WeakSupervision.voter_prior], [len(telling), 8])
+    *weights, bias = brute_force.logistic_regression(features[: len(texts)], posteriors, 0.05, prior=prior)
+    scores = scores_of(spark, model, texts + unseen)
+    assert scores == pytest.approx(1 / (1 + np.exp(-features @ weights - bias)), abs=0.01)
+    assert scores[-4] < 0.01 < 0.5 < min(scores[-3:-1])
+
+
+def test_held_out_recall_and_precision(spark):
+    tables = Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    tables.register("result", toxicity_scores(spark, tables.folder).toArrow())
+    rates = "avg(predicted) FILTER (toxic = 1), avg(toxic) FILTER (predicted = 1)"
+    recall, precision = tables.row(f"SELECT {rates} FROM result JOIN labels USING (doc_id) WHERE held_out")
+    assert recall >= 0.9 and precision >= 0.97

@@ -38,7 +38,9 @@ class HashFilter:
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the hashes that may be in the filter."""
-        blocks, passed = self.blocks[self.block_of(hashes)], np.arange(len(hashes))
+        blocks = self.blocks[self.block_of(hashes)]
+        passed = np.flatnonzero(blocks)
+        blocks, hashes = blocks[passed], hashes[passed]
         for shift in _BIT_SHIFTS:
             still = np.flatnonzero(blocks >> (hashes >> shift & 63) & 1)
             blocks, hashes, passed = blocks[still], hashes[still], passed[still]

@@ -41,13 +41,18 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: SparseRows, targets: np.ndarray, penalty: float, counts: np.ndarray | float = 1.0
+    features: SparseRows,
+    targets: np.ndarray,
+    penalty: float,
+    counts: np.ndarray | float = 1.0,
+    prior: np.ndarray | float = 0.0,
 ) -> LinearModel:
     """Minimise cross-entropy against `targets` in [0, 1], plus a ridge `penalty`, by truncated Newton steps.
 
-    Each row stands for as many examples as `counts` says.
+    Each row stands for as many examples as `counts` says. The penalty shrinks the weights towards `prior`.
     The bias is penalised too, so a single class gives a finite model, and no rows give probability one half.
     """
+    origin = np.append(np.broadcast_to(prior, features.shape[1]), 0.0)
 
     def margins(point: np.ndarray) -> np.ndarray:
         return features.times(point[:-1]) + point[-1]
@@ -57,13 +62,13 @@ def fit_logistic(
         return np.append(features.transposed_times(weighted), weighted.sum()) + penalty * point
 
     def loss(point: np.ndarray) -> float:
-        scores = margins(point)
-        return np.sum(counts * (np.logaddexp(0, scores) - targets * scores)) + penalty * np.sum(point * point) / 2
+        scores, shift = margins(point), point - origin
+        return np.sum(counts * (np.logaddexp(0, scores) - targets * scores)) + penalty * np.sum(shift * shift) / 2
 
-    point = np.zeros(features.shape[1] + 1)
+    point = origin.copy()
     while True:
         predicted = sigmoid(margins(point))
-        gradient = gathered(predicted - targets, point)
+        gradient = gathered(predicted - targets, point - origin)
         if np.abs(gradient).max() < _GRADIENT_TOLERANCE:
             break
         curvature = predicted * (1 - predicted)

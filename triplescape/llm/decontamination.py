@@ -88,7 +88,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamin
 
 
 def _windows(benchmark: DataFrame, rule: Contamination) -> tuple[DataFrame, DataFrame]:
-    """The stored distinct windows (words, width, shingles, item_set, window), and the (item_set, item_id) of their items.
+    """The stored distinct windows (words, width, shingles, item_set, window), and their items (item_set, item_id).
 
     `width` is the number of words per shingle. Windows that the same items hold have the same `item_set`.
     """

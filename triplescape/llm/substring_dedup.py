@@ -122,8 +122,8 @@ def _paragraphs(batch: pa.RecordBatch, min_words: int) -> Columns:
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:
-    paragraphs, passages = ([own or [] for own in batch[name].to_pylist()] for name in ("removed_paragraphs", "passages"))
-    stretches = map(list.__add__, paragraphs, passages)
+    paragraphs = [own or [] for own in batch["removed_paragraphs"].to_pylist()]
+    stretches = (own + (more or []) for own, more in zip(paragraphs, batch["passages"].to_pylist(), strict=True))
     removed = [merged((stretch["start"], stretch["n_words"]) for stretch in own) for own in stretches]
     return {
         "text": list(map(cut_out, batch["text"].to_pylist(), removed)),

@@ -1,52 +1,70 @@
-"""Training a linear toxicity classifier on the posterior labels of a panel of voters, and scoring with it."""
+"""Training a linear toxicity classifier on the posterior labels of a panel of voters, and scoring with it.
+
+Terms are rated by Spark and never listed outside it. Those that qualify are marked in a filter of fixed width, whose
+blocks are also the classifier's features, so a model has the same size for any vocabulary.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import uniform
-from triplescape.llm.common.arrays import as_lists, bounds_of, flattened, owners_of
+from triplescape.llm.common.arrays import as_lists, bounds_of, flattened, mixed, owners_of
 from triplescape.llm.common.batches import Columns, annotate, map_slices
-from triplescape.llm.common.corpus import binary_labels, bounded_sample, texts_of, workspace
+from triplescape.llm.common.corpus import texts_of, workspace
+from triplescape.llm.common.filters import HashFilter, block_sql
 from triplescape.llm.common.logistic import LinearModel, SparseRows, fit_logistic
+from triplescape.llm.common.words import ALPHANUMERIC, Words
 from triplescape.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model
-from triplescape.llm.toxicity.voters import LEXICONS, PATTERNS, Terms, Voters, hashed_lexicons
+from triplescape.llm.toxicity.profiles import profiles_of
+from triplescape.llm.toxicity.voters import LEXICONS, MAX_VOTERS, PATTERNS, Terms, Voters, hashed_lexicons
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
-# A toxic text vouches only for its best-attested terms, or a much copied one would bring in all its rare words.
-_TERMS_VOUCHED_PER_TEXT = 3
+PerText = Callable[[pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True)
 class WeakSupervision:
-    """The given `lexicons` and `patterns` vote, and so do `mined_voters` lexicons found in labelled documents.
+    """The given `lexicons` and `patterns` vote, and so do `mined_voters` lexicons found in all labelled documents.
+
+    A term is mined if `mined_precision` of the texts that have it are toxic, even with one more clean one, and if no
+    more than `chance_terms` of all terms would look as toxic by chance. The label model sees the votes on all texts,
+    and the classifier's terms are rated on all texts. Every term that qualifies is kept, hashed into `features`.
+    Throughout, a group of copies and near copies counts about once.
 
-    A term is mined if `mined_precision` of the documents that have it are toxic, even with one more clean one.
-    Mining reads at most `max_training_rows` labelled documents. The label model sees the votes on all documents,
-    and the classifier's terms are rated on all distinct texts. Every term that qualifies is kept. Texts with equal
-    votes and terms make one example; beyond `max_training_rows` examples, a weighted draw of about so many is fitted.
+    Texts with equal votes and features make one example; beyond `max_training_rows` examples, a weighted draw of
+    about so many is fitted. The `penalty` shrinks a term's weight towards 0, but a given voter's towards
+    `voter_prior`, in log odds: one that never fired in training is trusted.
     """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
     mined_voters: int = 8
     mined_precision: float = 0.75
+    chance_terms: float = 10.0
+    features: int = 2**18
     max_training_rows: int = 50_000
     penalty: float = 0.05
+    voter_prior: float = 8.0
+
+    def __post_init__(self) -> None:
+        if len(self.lexicons) + len(self.patterns) + self.mined_voters > MAX_VOTERS:
+            raise ValueError(f"a panel has at most {MAX_VOTERS} voters")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over which of the sorted `terms` occur and which `voters` fire, and what is known of those."""
+    """A logistic model over which `terms` occur and which of the given `voters` fire, and what is known of voters."""
 
-    terms: np.ndarray
+    terms: HashFilter
     voters: Voters
     linear: LinearModel
     voter_accuracies: dict[str, float]
@@ -56,29 +74,29 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, settings: WeakSupervision = WeakSupervision()
 ) -> ToxicityModel:
-    """Learn from `documents` and however few `labels` (doc_id, toxic) they have.
+    """Learn from `documents` and however few `labels` (doc_id, toxic) they have. No text is read twice or shuffled.
 
     Labels serve to mine lexicons and to anchor the label model; the classifier sees posteriors only. Null and
-    contradictory labels are ignored. Without any, the given voters work alone.
+    contradictory labels are ignored. Without any, or without documents, the given voters work alone.
     """
+    given = Voters(hashed_lexicons(settings.lexicons), settings.patterns)
+    names = [*given.names, *(f"mined_{part}" for part in range(settings.mined_voters))]
     with workspace(documents.sparkSession):
-        labels = stored(binary_labels(labels, "toxic"))
-        mined = _mined_lexicons(documents, labels, settings)
-        voters = Voters(hashed_lexicons(settings.lexicons) | mined, settings.patterns)
-        votes, known, counts = _vote_counts(documents, labels, voters)
-        label_model = fit_label_model(votes, known, counts, len(voters.names))
-        texts = _with_shares(documents)
-        terms, frequencies = _telling_terms(texts, voters, label_model)
-        sample = _stratified(_examples(texts, voters, terms, frequencies), settings.max_training_rows)
+        profiles = profiles_of(documents, labels, given)
+        all_votes = _with_mined_voters(_mined_terms(profiles, settings), len(given.names), settings.mined_voters)
+        votes, known, counts = _vote_counts(profiles, all_votes)
+        label_model = fit_label_model(votes, known, counts, len(names))
+        terms, frequencies = _telling_terms(profiles, all_votes, label_model, settings.features)
+        sample = _stratified(_examples(profiles, all_votes, terms, frequencies), settings.max_training_rows)
     columns, sizes = flattened(sample["terms"].combine_chunks())
-    sample_votes = sample["votes"].to_numpy()
+    sample_votes, weights = sample["votes"].to_numpy(), sample["weight"].to_numpy()
     # Mined words count as terms. Their voters would draw weight away from related words that were not mined.
-    given = sum(1 << bit for bit, name in enumerate(voters.names) if name not in mined)
-    features = _features(terms, voters, owners_of(sizes), columns, sample_votes & given)
-    linear = fit_logistic(features, label_model.posteriors(sample_votes), settings.penalty, sample["weight"].to_numpy())
-    accuracies = dict(zip(voters.names, label_model.accuracies(votes, counts).tolist(), strict=True))
-    parents = {voters.names[i]: voters.names[parent] for i, parent in enumerate(label_model.parents) if parent >= 0}
-    return ToxicityModel(terms, voters, linear, accuracies, parents)
+    features = _features(terms, given, owners_of(sizes), columns, sample_votes)
+    prior = np.repeat([0, settings.voter_prior], [len(terms.blocks), len(given.names)])
+    linear = fit_logistic(features, label_model.posteriors(sample_votes), settings.penalty, weights, prior)
+    accuracies = dict(zip(names, label_model.accuracies(votes, counts).tolist(), strict=True))
+    parents = {names[voter]: names[parent] for voter, parent in enumerate(label_model.parents) if parent >= 0}
+    return ToxicityModel(terms, given, linear, accuracies, parents)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,7 +108,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batch: pa.RecordBatch) -> Columns:
-        found = Terms(batch["text"])
+        found = Terms.of(Words(batch["text"], ALPHANUMERIC))
         votes = model.voters.votes(batch["text"], found)
         features = _features(model.terms, model.voters, *found.among(model.terms), votes)
         return {"score": model.linear.probabilities(features)}
@@ -99,85 +117,88 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _features(
-    terms: np.ndarray, voters: Voters, owners: np.ndarray, positions: np.ndarray, votes: np.ndarray
+    terms: HashFilter, voters: Voters, owners: np.ndarray, blocks: np.ndarray, votes: np.ndarray
 ) -> SparseRows:
-    """A column per term, then one per voter, through which phrases of harmless words count too."""
+    """A column per block of terms, then one per voter, through which phrases of harmless words count too."""
     flagged, firing = np.nonzero(votes[:, None] >> np.arange(len(voters.names)) & 1)
-    shape = (len(votes), len(terms) + len(voters.names))
-    return SparseRows(shape, np.concatenate([owners, flagged]), np.concatenate([positions, len(terms) + firing]))
+    shape = (len(votes), len(terms.blocks) + len(voters.names))
+    return SparseRows(shape, np.concatenate([owners, flagged]), np.concatenate([blocks, len(terms.blocks) + firing]))
 
 
-def _term_lists(terms: Terms) -> pa.ListArray:
-    return as_lists(terms.hashes(), terms.counts)
+def _tallies(profiles: DataFrame, belief: PerText) -> DataFrame:
+    """(term, toxic, total): the shares of the texts that have each term, with and without the `belief` as a factor."""
 
+    def tally(batch: pa.RecordBatch) -> Columns:
+        terms, shares = Terms(*flattened(batch["terms"])), batch["share"].to_numpy()
+        codes, (toxic, total) = terms.totals(shares * belief(batch), shares)
+        return {"term": mixed(codes), "toxic": toxic, "total": total}
 
-def _mined_lexicons(documents: DataFrame, labels: DataFrame, settings: WeakSupervision) -> dict[str, np.ndarray]:
-    sample = F.broadcast(bounded_sample(labels, settings.max_training_rows, "doc_id"))
-    labelled = texts_of(documents).join(sample, "doc_id").select(F.xxhash64("text").alias("text_hash"), "label", "text")
-    listed = annotate(labelled, lambda batch: {"terms": _term_lists(Terms(batch["text"]))}, "terms array<bigint>")
-    mentions = stored(listed.dropDuplicates(["text_hash", "label"])).select("*", F.explode("terms").alias("term"))
-    counts = mentions.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-    telling = stored(counts.where(f"toxic >= {settings.mined_precision} * (total + 1)"))
-    place = F.row_number().over(Window.partitionBy("text_hash").orderBy(F.desc("toxic"), "term"))
-    ranked = lookup(mentions.where("label = 1"), telling, "term").withColumn("place", place)
-    vouched = ranked.where(F.col("place") <= _TERMS_VOUCHED_PER_TEXT).select("term").distinct()
-    terms = vouched.toArrow()["term"].to_numpy()
-    return {f"mined_{part}": terms[terms % settings.mined_voters == part] for part in range(settings.mined_voters)}
+    tallies = map_slices(profiles, tally, "term bigint, toxic double, total double")
+    return tallies.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "total")))
 
 
-def _vote_counts(documents: DataFrame, labels: DataFrame, voters: Voters) -> list[np.ndarray]:
-    """The vote patterns of all documents, their labels, and how many documents have each combination."""
+def _mined_terms(profiles: DataFrame, settings: WeakSupervision) -> HashFilter:
+    labelled = profiles.where("label IS NOT NULL").selectExpr("terms", "label", "labelled_share AS share")
+    usual = labelled.agg(F.expr("(coalesce(sum(share * label), 0) + 1) / (coalesce(sum(share), 0) + 2)")).first()[0]
+    rated = _tallies(labelled, lambda batch: batch["label"].to_numpy())
+    rated = stored(rated.where(f"total >= {settings.mined_precision} * (total + 1)"))
+    # By Chernoff's bound, a harmless term looks this toxic with a probability of at most exp(-surprise).
+    sides = (("toxic", usual), ("(total - toxic)", 1 - usual))
+    surprise = " + ".join(f"coalesce({texts} * ln({texts} / total / {expected!r}d), 0)" for texts, expected in sides)
+    precise = rated.where(f"toxic >= {settings.mined_precision} * (total + 1) AND toxic > {usual!r}d * total")
+    mined = precise.where(F.expr(surprise) >= math.log((rated.count() + 1) / settings.chance_terms))
+    return HashFilter.of(mined, "term", settings.features)
 
-    def vote(batch: pa.RecordBatch) -> Columns:
-        return {"votes": voters.votes(batch["text"], Terms(batch["text"]))}
 
-    texts = texts_of(documents)
-    voted = lookup(annotate(texts, vote, "votes bigint"), labels, "doc_id", "left", like=texts)
-    counts = voted.fillna({"label": UNLABELLED}).groupBy("votes", "label").count()
-    return [column.to_numpy() for column in counts.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])]
+def _with_mined_voters(mined: HashFilter, given_voters: int, mined_voters: int) -> PerText:
+    """The votes of the whole panel on some profiles. The mined terms are dealt to their voters by their hashes."""
 
+    def votes_on(batch: pa.RecordBatch) -> np.ndarray:
+        votes, (owners, blocks) = batch["votes"].to_numpy().copy(), Terms(*flattened(batch["terms"])).among(mined)
+        for voter in range(mined_voters):
+            votes[owners[blocks % mined_voters == voter]] |= 1 << given_voters + voter
+        return votes
 
-def _with_shares(documents: DataFrame) -> DataFrame:
-    """(text, share) for each row. The shares of a text's copies add up to 1, so that it counts once."""
-    texts = texts_of(documents).select("text", F.xxhash64("text").alias("text_hash"))
-    copied = stored(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
-    return lookup(texts, copied, "text_hash", "left").selectExpr("text", "1 / coalesce(copies, 1) AS share")
+    return votes_on
 
 
-def _telling_terms(texts: DataFrame, voters: Voters, label_model: LabelModel) -> list[np.ndarray]:
-    """The sorted terms that go with high posteriors, and how many distinct texts have each."""
+def _vote_counts(profiles: DataFrame, all_votes: PerText) -> list[np.ndarray]:
+    """The vote patterns of all documents, their labels, and the summed shares of each combination."""
+    voted = annotate(profiles, lambda batch: {"votes": all_votes(batch)}, "votes bigint", drop=["terms"])
+    counts = voted.fillna({"label": UNLABELLED}).groupBy("votes", "label").sum("share")
+    return [column.to_numpy() for column in counts.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])]
 
-    def tally(batch: pa.RecordBatch) -> Columns:
-        terms, shares = Terms(batch["text"]), batch["share"].to_numpy()
-        posteriors = label_model.posteriors(voters.votes(batch["text"], terms))
-        return {"term": terms.vocabulary, "toxic": terms.totals(shares * posteriors), "total": terms.totals(shares)}
 
-    tallies = map_slices(texts, tally, "term bigint, toxic double, total double")
-    counts = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.round(F.sum("total")).alias("total"))
+def _telling_terms(
+    profiles: DataFrame, all_votes: PerText, label_model: LabelModel, width: int
+) -> tuple[HashFilter, np.ndarray]:
+    """The terms that go with high posteriors, and about how many texts have those of each block."""
+    rated = _tallies(profiles, lambda batch: label_model.posteriors(all_votes(batch)))
     # Three made-up clean documents per term keep out rare terms that go with high posteriors by chance.
-    telling = counts.where("round(toxic / (total + 3), 6) > 0.5").select("term", "total")
-    return [column.to_numpy() for column in telling.toArrow().sort_by("term")]
+    telling = stored(rated.where("toxic / (total + 3) > 0.5"))
+    terms = HashFilter.of(telling, "term", width)
+    by_block = telling.groupBy(F.expr(block_sql("term", len(terms.blocks))))
+    blocks, totals = by_block.agg(F.round(F.sum("total"))).toArrow().columns
+    return terms, np.bincount(blocks.to_numpy(), totals.to_numpy(), len(terms.blocks))
 
 
-def _examples(texts: DataFrame, voters: Voters, terms: np.ndarray, frequencies: np.ndarray) -> DataFrame:
-    """The stored (votes, terms, texts): how many distinct texts have those votes and term positions, rarest first."""
+def _examples(profiles: DataFrame, all_votes: PerText, terms: HashFilter, frequencies: np.ndarray) -> DataFrame:
+    """The stored (votes, terms, texts): the summed shares of the texts with those votes and blocks, rarest first."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        found = Terms(batch["text"])
-        owners, positions = found.among(terms)
-        positions = positions[np.lexsort((positions, frequencies[positions], owners))]
-        sizes = np.bincount(owners, minlength=len(batch))
-        return {"votes": voters.votes(batch["text"], found), "terms": as_lists(positions, sizes)}
+        owners, blocks = Terms(*flattened(batch["terms"])).among(terms)
+        blocks = blocks[np.lexsort((blocks, frequencies[blocks], owners))]
+        return {"votes": all_votes(batch), "terms": as_lists(blocks, np.bincount(owners, minlength=len(batch)))}
 
-    described = annotate(texts, describe, "votes bigint, terms array<int>")
-    return stored(described.groupBy("votes", "terms").agg(F.round(F.sum("share")).alias("texts")))
+    described = annotate(profiles, describe, "votes bigint, terms array<int>")
+    return stored(described.groupBy("votes", "terms").agg(F.sum("share").alias("texts")))
 
 
 def _stratified(examples: DataFrame, size: int) -> pa.Table:
     """(votes, terms, weight) of all examples, or of about `size` whose weights make up for the others.
 
-    An example's stratum is its rarest term, or else its votes. Small strata are taken whole and the others share
-    the remaining places equally, so that rare signs of abuse are not left to chance.
+    An example's stratum is its rarest block of terms, or else its votes, so the strata are bounded in number. Small
+    ones are taken whole and the others share the remaining places equally: rare signs of abuse are not left to chance.
     """
     examples = examples.withColumn("stratum", F.expr("coalesce(get(terms, 0), ~votes)"))
     strata = stored(examples.groupBy("stratum").agg(F.count("*").alias("members"), F.sum("texts").alias("total")))

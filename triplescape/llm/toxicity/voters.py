@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from triplescape.llm.common.arrays import owners_of, positions_in, sorted_distinct
-from triplescape.llm.common.words import ALPHANUMERIC, Words, string_hashes
+from triplescape.llm.common.arrays import mixed, owners_of, positions_in, sorted_distinct
+from triplescape.llm.common.filters import HashFilter
+from triplescape.llm.common.words import Words, string_hashes
 
 # Common English abuse by theme. Voters for other languages and slang are mined from labelled documents.
 LEXICONS = {
@@ -34,31 +35,31 @@ _TYPOGRAPHIC_MARKS = "‘’‚“”„«»‹›¡¿…–—\u00a0"
 
 
 class Terms:
-    """The distinct words of each text, in lower case and without punctuation, as 64-bit hashes."""
+    """The distinct words of each text, in lower case and without punctuation, hashed to 32-bit `codes`."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        words = Words(texts, ALPHANUMERIC)
-        encoded = pa.array(term_hashes(words.vocabulary)).dictionary_encode()
-        pairs = sorted_distinct(owners_of(words.counts) << 32 | encoded.indices.to_numpy()[words.codes])
-        self.vocabulary, self._codes = encoded.dictionary.to_numpy(), pairs & 2**32 - 1
-        self.owners = pairs >> 32
-        self.counts = np.bincount(self.owners, minlength=len(texts))
+    def __init__(self, codes: np.ndarray, counts: np.ndarray) -> None:
+        self.codes, self.counts, self.owners = codes, counts, owners_of(counts)
 
-    def hashes(self) -> np.ndarray:
-        return self.vocabulary[self._codes]
+    @classmethod
+    def of(cls, words: Words) -> Terms:
+        codes = term_hashes(words.vocabulary).view(np.uint32)[words.codes]
+        pairs = sorted_distinct(owners_of(words.counts) << 32 | codes)
+        return cls(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(words.counts)))
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """For each term of the `vocabulary`, the sum of the `values` of the texts that have it."""
-        return np.bincount(self._codes, values[self.owners], len(self.vocabulary))
+    def totals(self, *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The distinct codes, and for each the sums of the `values` of the texts that have it."""
+        encoded = pa.array(self.codes).dictionary_encode()
+        return encoded.dictionary.to_numpy(), [np.bincount(encoded.indices, own[self.owners]) for own in values]
 
-    def among(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each term that is in the sorted `table`: its text, and its position in the table."""
-        positions = positions_in(table, self.vocabulary)[self._codes]
-        return self.owners[positions >= 0], positions[positions >= 0]
+    def among(self, known: HashFilter) -> tuple[np.ndarray, np.ndarray]:
+        """For each term whose mixed code is `known`: its text, and its block in the filter."""
+        hashes = mixed(self.codes)
+        found = known.passing(hashes)
+        return self.owners[found], known.block_of(hashes[found])
 
 
 def term_hashes(words: pa.Array) -> np.ndarray:
-    return string_hashes(pc.utf8_lower(pc.utf8_trim(words, _TYPOGRAPHIC_MARKS))).view(np.int64)
+    return string_hashes(pc.utf8_lower(pc.utf8_trim(words, _TYPOGRAPHIC_MARKS))).astype(np.int32)
 
 
 def hashed_lexicons(lexicons: Mapping[str, Iterable[str]]) -> dict[str, np.ndarray]:
@@ -70,10 +71,8 @@ class Voters:
 
     def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]) -> None:
         self.names = [*lexicons, *patterns]
-        if len(self.names) > MAX_VOTERS:
-            raise ValueError(f"a panel has at most {MAX_VOTERS} voters")
         self._patterns = dict(enumerate(patterns.values(), len(lexicons)))
-        self._terms = sorted_distinct(np.concatenate([np.empty(0, np.int64), *lexicons.values()]))
+        self._terms = sorted_distinct(np.concatenate([np.empty(0, np.int32), *lexicons.values()]))
         self._term_votes = np.zeros(len(self._terms), np.int64)
         for voter, terms in enumerate(lexicons.values()):
             self._term_votes[positions_in(self._terms, terms)] |= 1 << voter
@@ -81,8 +80,8 @@ class Voters:
     def votes(self, texts: pa.Array, terms: Terms) -> np.ndarray:
         """Per text, an integer whose bit i says whether voter i fires."""
         votes = np.zeros(len(texts), np.int64)
-        owners, positions = terms.among(self._terms)
-        np.bitwise_or.at(votes, owners, self._term_votes[positions])
+        found = np.flatnonzero(pc.is_in(terms.codes, pa.array(self._terms)).to_numpy(zero_copy_only=False))
+        np.bitwise_or.at(votes, terms.owners[found], self._term_votes[positions_in(self._terms, terms.codes[found])])
         for voter, pattern in self._patterns.items():
             votes[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= 1 << voter
         return votes
