@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,15 +24,24 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Over TCP, every Python task stalls for some 40 ms. A cluster's temporary paths can be too long for these sockets.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": os.name == "posix"}
+
 
 def build_session(
     name: str = "triplescape", master: str | None = None, settings: Mapping[str, object] | None = None
 ) -> SparkSession:
     """A session with the library's defaults. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and is_local(master) else {})
+    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether the master runs all tasks within the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply `settings` to the session for the length of a block, then put the old values back."""
