@@ -36,6 +36,15 @@ def core_numbers(ids, edges):
     return cores
 
 
+def strong_components(ids, edges):
+    """For ids from 0 on, the smallest one that each both reaches and is reached from."""
+    reaches = np.eye(len(ids), dtype=bool)
+    reaches[tuple(np.array(edges).T)] = True
+    for middle in ids:
+        reaches |= reaches[:, [middle]] & reaches[middle]
+    return list(enumerate((reaches & reaches.T).argmax(axis=1).tolist()))
+
+
 def pushes(points, k, radius=math.inf):
     """For points (size, x, y): each one's summed push, and the summed lengths of the pushes on it."""
     points = np.array(points, float).reshape(-1, 3)
@@ -49,6 +58,22 @@ def pushes(points, k, radius=math.inf):
     return forces, lengths
 
 
+def layout(points, edges, side, iterations):
+    """The final (x, y) of points (size, x, y), at rate 10 and coefficient 0.3 and without a margin."""
+    points, k = np.array(points, float), 0.3 * side / math.sqrt(len(points))
+    for iteration in range(1, iterations + 1):
+        forces, _ = pushes(points, k)
+        for a, b in edges:
+            delta = points[a, 1:] - points[b, 1:]
+            pull = delta * (math.hypot(*delta) - 2 * (points[a, 0] + points[b, 0])) / k
+            forces[a] -= pull
+            forces[b] += pull
+        lengths = np.linalg.norm(forces, axis=1, keepdims=True)
+        steps = forces / lengths * np.minimum(lengths, side / 10 * (1 - iteration / iterations))
+        points[:, 1:] = np.clip(points[:, 1:] + steps, 0, side)
+    return points[:, 1:]
+
+
 def crossing_share(segments):
     def separates(line, other):
         (x1, y1, x2, y2), ends = line, (other[:2], other[2:])

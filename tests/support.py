@@ -1,6 +1,8 @@
 """Helpers to build small frames and to compare results with DuckDB."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,19 @@ def lines_frame(spark, lines, dataset="d"):
     return frame(spark, "line_id bigint, dataset string, file_name string, line string", rows)
 
 
+@contextmanager
+def jobs_of(spark):
+    """Yields a list that holds the ids of the block's Spark jobs once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

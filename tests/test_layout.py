@@ -1,6 +1,7 @@
 """Forces and the layout loop."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 from itertools import product
 
@@ -8,16 +9,18 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, graph, rows_of
+from tests.support import assert_same_rows, frame, graph, jobs_of, rows_of
 from triplescape.jobs.resumable import SAVED_POINTS, OtherRunError, resumable_layout
 from triplescape.operators.drawing.proximity import overlaps
-from triplescape.operators.layout.canvas import on_canvas, scattered
-from triplescape.operators.layout.force_directed import TASK_VERTICES, LayoutSettings, lay_out
-from triplescape.operators.layout.forces import with_attraction, with_repulsion
+from triplescape.operators.layout.canvas import bodies, on_canvas, scattered
+from triplescape.operators.layout.force_directed import LayoutSettings, lay_out, layout_run
+from triplescape.operators.layout.forces import springs, with_attraction, with_repulsion
 from triplescape.operators.layout.islands import pack_islands
 from triplescape.operators.layout.multilevel import multilevel_layout
 from triplescape.operators.layout.overlap_removal import CanvasTooFullError, remove_overlaps
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
+from triplescape.operators.layout.shards import AcrossTasks, WithinTasks
+from triplescape.operators.layout.step import Step
 from triplescape.runtime.session import MIN_TASK_ROWS, overridden
 from triplescape.sources.folder import FolderTarget
 
@@ -37,6 +40,11 @@ def by_id(rows, *columns):
     return np.array(rows_of(rows.select("id", *columns)))[:, 1:]
 
 
+def columns_of(points, repulsion):
+    table = repulsion.measured(points.select(bodies())).toArrow()
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
 @pytest.fixture(scope="module")
 def crowd():
     """Scattered points, tight clusters, a stack on one point, two that just touch, giants and strays."""
@@ -52,9 +60,9 @@ def crowd():
     ("repulsion", "radius", "error"),
     [
         (ExactRepulsion(), math.inf, 1e-12),
-        (ExactRepulsion(sources_per_block=150), math.inf, 1e-12),
-        (CutoffRepulsion(radius=3, sources_per_block=50), 3, 1e-12),
-        (GridRepulsion.accurate(sources_per_block=150), math.inf, 0.01),
+        (ExactRepulsion(targets_per_block=150, sources_per_block=150), math.inf, 1e-12),
+        (CutoffRepulsion(radius=3, targets_per_block=100, sources_per_block=50), 3, 1e-12),
+        (GridRepulsion.accurate(targets_per_block=400, sources_per_block=150), math.inf, 0.01),
         (GridRepulsion(), math.inf, 0.1),
     ],
     ids=["exact", "exact in blocks", "cutoff", "accurate grid", "fast grid"],
@@ -68,27 +76,41 @@ def test_repulsion_matches_the_sum_over_all_pairs(spark, crowd, repulsion, radiu
 
 
 def test_cutting_crowded_tiles_changes_no_force(spark, crowd):
-    points, grid, forces = points_frame(spark, crowd, SIDE), GridRepulsion(), []
+    points, forces = points_frame(spark, crowd, SIDE), []
     for rows in (50, 30_000):
+        step = Step(GridRepulsion(targets_per_block=rows, sources_per_block=rows))
+        crowded = step.answer(step.load_vertices(columns_of(points, step.repulsion)))["crowded"]
+        assert (len(crowded["tile"]) > 0) == (rows == 50)
         with overridden(spark, {MIN_TASK_ROWS: rows}):
-            assert bool(grid.crowded_tiles(points)) == (rows == 50)
-            forces.append(by_id(with_repulsion(points, grid), "fx", "fy"))
+            forces.append(by_id(with_repulsion(points, step.repulsion), "fx", "fy"))
     assert np.allclose(*forces, rtol=1e-9, atol=1e-6)
 
 
+def test_a_crowded_tile_is_spread_over_all_tasks_and_a_stack_is_sent_as_one_row(spark):
+    spots = [*np.random.default_rng(0).normal(20_000, 5, (3000, 2)), *[(70_000, 70_000)] * 3000]
+    step = Step(CutoffRepulsion(targets_per_block=500, sources_per_block=500), tasks=8)
+    points = columns_of(points_frame(spark, [(10, *spot) for spot in spots], SIDE), step.repulsion)
+    mail = step.load_vertices(points | {"iteration": np.zeros(6000), "iterations": np.full(6000, 2)})
+    probes = step.send(mail | step.answer(mail))["probes"]
+    assert np.sum(probes["x"] == 70_000) == 1
+    assert max(Counter(probes["block"]).values()) < 700 and np.bincount(probes["task"]).max() < len(probes["x"]) / 6
+
+
 @pytest.mark.parametrize("count", [30, 1024, 1025])
 def test_the_grid_groups_far_vertices_in_graphs_of_any_size(spark, count):
     spots = np.random.default_rng(0).uniform(0, SIDE, (count, 2))
-    _, sources = GridRepulsion().meetings(points_frame(spark, [(10, *spot) for spot in spots], SIDE))
-    assert not sources.where("weight > 1").isEmpty()
+    grid = GridRepulsion()
+    _, sources = grid.meetings(columns_of(points_frame(spark, [(10, *spot) for spot in spots], SIDE), grid))
+    assert sources["weight"].max() > 1
 
 
 def test_large_nodes_meet_only_the_vertices_around_them_singly(spark):
     def pairs(large_size):
         vertices = spark.range(40_000).selectExpr("id", f"if(id % 120 = 0, {large_size}d, 10d) AS size")
-        sides = GridRepulsion.accurate().meetings(scattered(on_canvas(vertices, 10 * SIDE), seed=0))
-        targets, sources = (side.groupBy("tile").count().toDF("tile", name) for side, name in zip(sides, "ab"))
-        return targets.join(sources, "tile").selectExpr("sum(a * b)").first()[0]
+        grid = GridRepulsion.accurate()
+        sides = grid.meetings(columns_of(scattered(on_canvas(vertices, 10 * SIDE), seed=0), grid))
+        targets, sources = (Counter(side["tile"].tolist()) for side in sides)
+        return sum(count * sources[tile] for tile, count in targets.items())
 
     # Meeting all vertices both ways would add 2 * 334 * 40,000 pairs.
     assert 0 < abs(pairs(large_size=150) - pairs(large_size=10)) < 0.01 * 2 * 334 * 40_000
@@ -139,22 +161,48 @@ def test_a_single_vertex_needs_no_iterations(spark):
     assert rows_of(alone.select("x", "y", "width")) == [(3, 4, 4000)]
 
 
-def test_a_graph_moves_alike_within_a_task_and_across_the_cluster(spark):
+@pytest.mark.parametrize("schedule", [AcrossTasks(iterations_per_job=3), WithinTasks()], ids=["across", "within"])
+def test_both_schedules_follow_the_definition(spark, tiny_tasks, schedule):
+    start = np.random.default_rng(1).uniform((1, 0, 0), (9, 4000, 4000), (40, 3))
+    edges = [*((id, id // 3) for id in range(30)), *((id, 7) for id in range(20))]
+    settings = LayoutSettings(iterations=7, margin=0, repulsion=ExactRepulsion(), schedule=schedule)
+    found = lay_out(points_frame(spark, start), edges_frame(spark, [*edges, (0, 99)]), settings)
+    assert np.allclose(by_id(found, "x", "y"), brute_force.layout(start, edges, 4000, 7), rtol=0, atol=1e-4)
+
+
+@pytest.mark.parametrize("repulsion", [ExactRepulsion(), GridRepulsion()], ids=["exact", "grid"])
+def test_a_graph_moves_alike_within_a_task_and_across_the_cluster(spark, repulsion):
     vertices = spark.range(260).selectExpr("id", "id < 250 AS large", "5d + id % 9 AS size", "1 + id % 3 AS mass")
     points = scattered(on_canvas(vertices, 3000, 2000, by=["large"]), seed=2).selectExpr("*", "id % 7 = 0 AS pinned")
     edges = edges_frame(spark, [*((id, id // 4) for id in range(150)), (1, 0), (250, 251)])
-    settings = LayoutSettings(iterations=3, gravity=0.1, seed=5, repulsion=ExactRepulsion())
-    within_tasks = by_id(lay_out(points, edges, settings), "x", "y")
-    with overridden(spark, {TASK_VERTICES: 10}):
-        assert np.allclose(by_id(lay_out(points, edges, settings), "x", "y"), within_tasks, rtol=0, atol=1e-3)
+    settings = LayoutSettings(iterations=3, gravity=0.1, seed=5, repulsion=repulsion)
+    within_tasks = by_id(lay_out(points, edges, replace(settings, schedule=WithinTasks())), "x", "y")
+    assert np.allclose(by_id(lay_out(points, edges, settings), "x", "y"), within_tasks, rtol=0, atol=1e-3)
 
 
-def test_a_layout_of_the_default_length_ends_in_balance(spark):
+@pytest.mark.parametrize(
+    "settings",
+    [LayoutSettings(), LayoutSettings(repulsion=ExactRepulsion(), schedule=WithinTasks())],
+    ids=["all defaults", "exact within a task"],
+)
+def test_a_layout_of_the_default_length_ends_in_balance(spark, settings):
     points = scattered(points_frame(spark, [(10, 0, 0)] * 3), seed=0)
     triangle = edges_frame(spark, [(0, 1), (1, 2), (2, 0)])
-    corners = by_id(lay_out(points, triangle, LayoutSettings(repulsion=ExactRepulsion())), "x", "y")
+    with jobs_of(spark) as jobs:
+        corners = by_id(lay_out(points, triangle, settings), "x", "y")
     gaps = np.linalg.norm(corners - np.roll(corners, 1, axis=0), axis=1) - 40
     assert np.allclose(gaps, 0.3 * 4000 / math.sqrt(3), rtol=0.01)
+    assert len(jobs) < 500 * math.log(3) / 5
+
+
+def test_ten_iterations_are_one_job_that_shuffles_twice_for_each(spark):
+    points, edges = scattered(points_frame(spark, [(10, 0, 0)] * 50), seed=0), edges_frame(spark, [(0, 1)])
+    with layout_run(points, springs(edges), LayoutSettings(iterations=20)) as layout:
+        layout.advance(1)
+        with jobs_of(spark) as jobs:
+            layout.advance(10)
+    (job,), tracker = jobs, spark.sparkContext.statusTracker()
+    assert sum(tracker.getStageInfo(id).numCompletedTasks > 0 for id in tracker.getJobInfo(job).stageIds) == 2 * 10 + 2
 
 
 def test_start_points_depend_on_the_seed_and_not_on_the_row_order(spark):

@@ -18,6 +18,7 @@ from triplescape.operators.layout.canvas import COEFFICIENT
 from triplescape.operators.layout.force_directed import LayoutSettings
 from triplescape.operators.layout.incremental import SETTLING_ITERATIONS
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
+from triplescape.operators.layout.shards import AcrossTasks, WithinTasks
 from triplescape.plans import curation, drawing, entities, graph, layout, learning, loading, ranking, releases, streams
 from triplescape.runtime.scratch import scratch_scope, stored
 from triplescape.runtime.session import build_session
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 PASSWORD_VARIABLE = "TRIPLESCAPE_DB_PASSWORD"
 
 REPULSIONS = {"grid": GridRepulsion(), "exact": ExactRepulsion(), "cutoff": CutoffRepulsion()}
+SCHEDULES = {"across-tasks": AcrossTasks(), "within-tasks": WithinTasks()}
 
 STREAMS = {
     "counts": lines.keep_counting,
@@ -73,11 +75,12 @@ def _layout(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.replace and options.dataset is None:
         raise SystemExit("--replace needs --dataset")
     target = _target(spark, options)
+    method = {"repulsion": REPULSIONS[options.repulsion], "schedule": SCHEDULES[options.schedule]}
     draw(
         read_lines(spark, options.input, options.dataset),
         _catalog(spark, options, target),
         target,
-        LayoutSettings(options.iterations, options.rate, seed=options.seed, repulsion=REPULSIONS[options.repulsion]),
+        LayoutSettings(options.iterations, options.rate, seed=options.seed, **method),
         coefficient=options.coefficient,
         side=options.side,
         strict=options.strict,
@@ -155,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     lay_out.add_argument("--rate", type=float, default=LayoutSettings.rate, help="canvas side per longest step")
     lay_out.add_argument("--coefficient", type=float, default=COEFFICIENT, help="scales the distance of nodes")
     lay_out.add_argument("--repulsion", choices=REPULSIONS, default="grid")
+    lay_out.add_argument("--schedule", choices=SCHEDULES, default="across-tasks", help="within: for small datasets")
     lay_out.add_argument("--replace", action="store_true", help="replace the dataset's drawing instead of appending")
     lay_out.add_argument("--progress", help="a folder to save the layout to at intervals, and to continue from")
 

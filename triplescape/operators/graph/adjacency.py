@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from triplescape.runtime.scratch import checkpointed
 from triplescape.runtime.session import min_task_rows, overridden, partitions_for
@@ -25,6 +25,12 @@ _LOOP_SETTINGS = {
 }
 
 
+def tuned_for_loops(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """A block in which the same steps run again and again, on a known number of partitions."""
+    width = {"spark.sql.shuffle.partitions": partitions, "spark.sql.limit.initialNumPartitions": partitions}
+    return overridden(spark, _LOOP_SETTINGS | width)
+
+
 class Adjacency:
     """Edges partitioned by source, checkpointed and cached, so that a step shuffles only vertex values.
 
@@ -76,8 +82,7 @@ def adjacency(edges: DataFrame, other_rows: int = 0, extra_keys: Sequence[str] =
     edges = checkpointed(edges)
     edge_count = edges.count()
     partitions = partitions_for(spark, edge_count + other_rows)
-    width = {"spark.sql.shuffle.partitions": partitions, "spark.sql.limit.initialNumPartitions": partitions}
-    with overridden(spark, _LOOP_SETTINGS | width):
+    with tuned_for_loops(spark, partitions):
         prepared = Adjacency(edges, edge_count, partitions, extra_keys)
         try:
             yield prepared

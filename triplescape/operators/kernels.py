@@ -1,7 +1,7 @@
 """The two pairwise sums that run as array arithmetic inside tasks, so that pairs never become rows.
 
-Both take Arrow batches in which the rows of a `block` are adjacent. Spark forms the blocks and bounds their
-size; a task holds only a few at a time.
+Both take columns in which the rows of a `block` are adjacent. Blocks are bounded in size, and Spark brings the rows
+of each together.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 
 from triplescape.runtime.shipping import ship_with_tasks
 
@@ -24,13 +25,30 @@ _PAIRS_PER_STEP = 32_768
 Columns = dict[str, np.ndarray]
 
 
-def _select(columns: Columns, rows: np.ndarray) -> Columns:
+def select(columns: Columns, rows: np.ndarray) -> Columns:
     return {name: values[rows] for name, values in columns.items()}
 
 
+def distinct(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct key, in order of the keys, and each row's place among those."""
+    order = np.lexsort(keys[::-1])
+    firsts = np.any([_changes(key[order]) for key in keys], axis=0)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.cumsum(firsts) - 1
+    return order[firsts], places
+
+
+def hashed(*columns: np.ndarray) -> np.ndarray:
+    """A hash of each row of some columns of 64-bit numbers."""
+    bits = np.uint64(len(columns))
+    for column in columns:
+        bits = hash_array(bits + column.view(np.uint64))
+    return bits.view(np.int64)
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """True where a run of equal values starts."""
-    return np.r_[True, values[1:] != values[:-1]][: len(values)]
+    return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -53,28 +71,7 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield columns(waiting)
 
 
-def summed_pushes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each target row, the summed push (id, fx, fy) of the source rows in its block.
-
-    Targets with the same `probe` have the same point and size, and share one sum. If they have an offset from
-    that point, the sum's slope carries it over.
-    """
-    for rows in _whole_blocks(batches):
-        sources = _select(rows, rows["is_source"])
-        targets = _select(rows, ~rows["is_source"])
-        targets = _select(targets, np.lexsort((targets["probe"], targets["block"])))
-        opens_probe = _changes(targets["block"]) | _changes(targets["probe"])
-        probe = np.cumsum(opens_probe) - 1
-        offsets = targets["offset_x"] + 1j * targets["offset_y"] if "offset_x" in targets else np.zeros(len(probe))
-        probes = _select(targets, opens_probe) | {"needs_slope": np.bincount(probe, offsets != 0) > 0}
-        with np.errstate(all="ignore"):
-            push, slope = _field(probes, sources)[:, probe]
-            push += np.where(offsets != 0, slope * offsets.conj(), 0)
-            fx, fy = np.nan_to_num(np.stack([push.real, push.imag]) * targets["weight"])
-        yield pa.record_batch({"id": targets["id"], "fx": fx, "fy": fy})
-
-
-def _field(probes: Columns, sources: Columns) -> np.ndarray:
+def push_field(probes: Columns, sources: Columns) -> np.ndarray:
     """The push per unit of weight at each probe from the sources in its block, and its slope, as complex numbers.
 
     Probes are taken in strips, and strips with a similar number of sources are padded into one array, so
@@ -111,7 +108,7 @@ def _pushes(probes: Columns, on: np.ndarray, sources: Columns, by: np.ndarray, f
         across, up = (probes[axis][on] - sources[axis][by] for axis in ("below_x", "below_y"))
         strength *= (across | up).view(np.uint32) > 1
     push = np.vecdot(dx, strength) + 1j * np.vecdot(dy, strength)
-    if not probes["needs_slope"][on].any():
+    if not probes["shared"][on].any():
         return [push, np.zeros_like(push)]
     # From afar a push is 1 / conj(delta), which changes by -conj(offset) / conj(delta)^2.
     strength /= np.maximum(distance * distance, TOUCHING_GAP)

@@ -61,6 +61,12 @@ def on_canvas(
     return vertices.withColumns(values).drop("_group")
 
 
+def bodies() -> list[Column]:
+    """The columns of points on a canvas that forces depend on, as 64-bit numbers."""
+    names = ("id", "size", "x", "y", "mass", *MEASURES)
+    return [F.col(name).cast("bigint" if name in ("id", "graph", "vertex_count") else "double") for name in names]
+
+
 def scattered(vertices: DataFrame, seed: int) -> DataFrame:
     """Give vertices on a canvas uniformly random points that depend only on the seed and their id."""
     return vertices.withColumns(

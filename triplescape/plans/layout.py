@@ -12,6 +12,7 @@ from triplescape.operators.layout.canvas import among_neighbours, on_canvas, pla
 from triplescape.operators.layout.force_directed import LayoutSettings, lay_out_edges, lay_out_from, lay_out_in_full
 from triplescape.operators.layout.forces import with_all_forces, with_attraction, with_repulsion
 from triplescape.operators.layout.repulsion import CutoffRepulsion, ExactRepulsion, GridRepulsion
+from triplescape.operators.layout.shards import WithinTasks
 from triplescape.plans.inputs import (
     GRAPH_CTE,
     KEPT_CTE,
@@ -145,9 +146,9 @@ SELECT id, excerpt_id, name, p.size, p.x, p.y FROM at_5 p JOIN excerpt_vertices
 
 
 def full_length_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Let every excerpt settle from a random start, for the full number of iterations that its size calls for."""
+    """Let every excerpt settle from a random start, for all of its 500 ln V iterations; each stays within a task."""
     vertices, edges = EXCERPT_VERTICES.read(spark, folder), EXCERPT_EDGES.read(spark, folder)
-    settled = lay_out_in_full(vertices, edges, by=["excerpt_id"])
+    settled = lay_out_in_full(vertices, edges, by=["excerpt_id"], schedule=WithinTasks())
     return settled.selectExpr("id", "excerpt_id", "side", "iterations AS rounds", "x", "y")
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
+import pickle
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 
@@ -10,6 +13,20 @@ from pyspark import cloudpickle
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not have the package.
 
-    Such functions may call their own module and third-party packages, but no other module of this one.
+    Such functions may call third-party packages and modules sent in this way, but no other module of this one.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class PickledOnce:
+    """A function for the many stages of a loop. Pickling all that it ships anew would cost more than a small stage."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+        self.__signature__ = inspect.signature(function)
+
+    def __call__(self, *arguments: object) -> object:
+        return self._function(*arguments)
+
+    def __reduce__(self) -> tuple[Callable, tuple[bytes]]:
+        return pickle.loads, (self._pickled,)
