@@ -20,17 +20,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     remaining = graph.save(links(vertices, edges))
     while not remaining.isEmpty():
         merges.append(_flattened(remaining.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("component"))))
-        remaining = graph.save(undirected(_followed(remaining, merges[-1], "src", "dst")).distinct())
+        remaining = graph.save(undirected(after_merges(remaining, merges[-1], "src", "dst")).distinct())
     moved = vertices.select("id", F.col("id").alias("component")).where("false")
     for merged in reversed(merges):
-        moved = stored(_followed(merged, moved, "component").unionByName(moved))
+        moved = stored(after_merges(merged, moved, "component").unionByName(moved))
     members = vertices.select("id").join(moved, "id", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "id")))
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
     return lookup(members, sizes, "component").select("id", "component", "component_size")
 
 
-def _followed(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+def after_merges(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
     """Replace each id in `columns` by the id it was merged into, if any."""
     followed = rows
     for column in columns:
@@ -45,5 +45,5 @@ def _flattened(merges: DataFrame) -> DataFrame:
     state = LoopState()
     merges = state.save(merges.withColumn("before", F.col("id")))
     while not merges.where("component <> before").isEmpty():
-        merges = state.save(_followed(merges.withColumn("before", F.col("component")), merges, "component"))
+        merges = state.save(after_merges(merges.withColumn("before", F.col("component")), merges, "component"))
     return merges.select("id", "component")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import seeded_hash
 from triplescape.operators.graph.adjacency import adjacency
+from triplescape.operators.graph.components import after_merges
 from triplescape.operators.graph.structure import among, weighted, with_ends
-from triplescape.runtime.scratch import LoopState, checkpointed, stored
+from triplescape.runtime.scratch import LoopState, stored
 from triplescape.runtime.skew import lookup
 
 STEPS_PER_CHECK = 4
@@ -19,25 +20,29 @@ STEPS_PER_CHECK = 4
 def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, group_id): the smallest id among the vertices that each one both reaches and is reached from.
 
-    Vertices draw distinct random numbers, and each learns the least one upstream and the least one downstream.
-    If the two are equal, it belongs to the group of the vertex that drew it. An edge whose ends disagree lies on no
-    cycle and is dropped, so that the next draw meets a graph broken into smaller pieces.
+    The graph is contracted until no edge is left, by turns in two ways: unbranched paths become single edges, and
+    vertices that are proved to share a cycle become one. Both follow pointers by doubling, so their steps grow with
+    the log of a path's or cycle's length. A vertex that goes notes one `before` and one `after` it, and lies in
+    their group exactly if that is the same.
     """
-    graph = LoopState()
-    remaining = graph.save(among(edges.select("src", "dst").where("src <> dst").distinct(), vertices))
-    found = vertices.selectExpr("id", "id AS group_id").where("false")
+    graph, removals = LoopState(), []
+    remaining = graph.save(_simple(among(edges.select("src", "dst"), vertices)))
     for draw in count():
-        remaining = graph.save(_without_dead_ends(remaining))
+        remaining, on_paths = _without_paths(remaining)
+        remaining = graph.save(remaining)
+        removals.append(on_paths)
         if remaining.isEmpty():
             break
-        labels = _least_numbers(remaining, draw)
-        closed = labels.where("upstream = downstream")
-        names = stored(closed.groupBy("upstream").agg(F.min("id").alias("group_id")))
-        found = found.unionByName(lookup(closed, names, "upstream").select("id", "group_id"))
-        still_open = with_ends(remaining, labels.where("upstream <> downstream"))
-        agreeing = still_open.where("source_upstream = target_upstream AND source_downstream = target_downstream")
-        remaining = graph.save(agreeing.select("src", "dst"))
-    return vertices.select("id").join(found, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+        remaining, on_cycles = _without_cycles(remaining, draw)
+        remaining = graph.save(remaining)
+        removals.append(on_cycles)
+    groups = vertices.selectExpr("id", "id AS component").where("false")
+    for removed in reversed(removals):
+        enclosed = after_merges(removed, groups, "before", "after").where("before = after")
+        groups = stored(enclosed.selectExpr("id", "before AS component").union(groups))
+    members = stored(after_merges(vertices.selectExpr("id", "id AS component"), groups, "component"))
+    names = stored(members.groupBy("component").agg(F.min("id").alias("group_id")))
+    return lookup(members, names, "component").select("id", "group_id")
 
 
 def rank_traps(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -63,26 +68,98 @@ def rank_traps(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(groups, stored(totals), "group_id").select("id", *totals.columns)
 
 
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """The edges between vertices that have both an incoming and an outgoing one."""
-    ends = edges.selectExpr("stack(2, src, 1, dst, 2) AS (id, role)")
-    roles = ends.groupBy("id").agg(F.bit_or("role").alias("roles"))
-    return among(edges, stored(roles.where("roles = 3")))
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.toDF("src", "dst").where("src <> dst").distinct()
 
 
-def _least_numbers(edges: DataFrame, draw: int) -> DataFrame:
-    """The stored (id, upstream, downstream): the least number of any vertex that reaches it, and that it reaches."""
+def _without_paths(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges between junctions, with a shortcut for every path, and the (id, before, after) of the paths' vertices.
+
+    A vertex without an incoming or without an outgoing edge lies on no cycle, and simply goes.
+    """
+    ends = edges.selectExpr("stack(2, src, NULL, dst, dst, src, NULL) AS (id, before, after)")
+    summary = ["min(before) AS before", "min(after) AS after", "least(count(before), 2) * count(after) AS ways_through"]
+    vertices = stored(ends.groupBy("id").agg(*map(F.expr, summary)))
+    on_paths = _path_ends(vertices.where("ways_through = 1"))
+    return _simple(among(edges.union(on_paths.select("before", "after")), vertices.where("ways_through > 1"))), on_paths
+
+
+def _path_ends(inner: DataFrame) -> DataFrame:
+    """For vertices with one edge in and one out, the first other vertices (id, before, after) on either side.
+
+    Each keeps a pointer per direction, which is `open` while it ends at another such vertex and then takes over that
+    one's pointer. It also keeps the lowest id it has passed. Meeting that id again means a ring, which it names.
+    """
+    pointers = inner.selectExpr("id", "stack(2, false, before, true, after) AS (forward, end)")
+    returned = pointers.selectExpr("end AS id", "NOT forward AS forward", "id AS end", "true AS open")
+    pointers, state = pointers.join(returned, pointers.columns, "left").fillna({"open": False}), LoopState()
+    pointers = state.save(pointers.withColumn("lowest", F.col("id")))
+    while not pointers.where("open").isEmpty():
+        ahead = pointers.selectExpr("id AS end", "forward", "struct(end, open, lowest) AS next")
+        doubled = pointers.where("open").join(ahead, ["end", "forward"]).selectExpr(
+            "id",
+            "forward",
+            "if(lowest = next.lowest, lowest, next.end)",
+            "next.open AND lowest <> next.lowest",
+            "least(lowest, next.lowest)",
+        )
+        pointers = state.save(pointers.where("NOT open").union(doubled))
+    return stored(_by_direction(pointers, "end", forward="after", backward="before"))
+
+
+def _without_cycles(edges: DataFrame, draw: int) -> tuple[DataFrame, DataFrame]:
+    """The edges after merging vertices that share a cycle, and the (id, before, after) of those merged into another.
+
+    Vertices draw distinct random numbers, and each learns a small one from upstream and one from downstream. If the
+    two are equal, it lies on a cycle with the vertex that drew it. Once all know the very least ones, an edge whose
+    ends disagree lies on no cycle and is dropped, so that the next draw meets a graph broken into smaller pieces.
+    """
+    labels, settled = _least_numbers(edges, draw)
+    closed = labels.where("upstream = downstream")
+    names = stored(closed.groupBy("upstream").agg(F.min("id").alias("component")))
+    merges = stored(lookup(closed, names, "upstream").where("id <> component").select("id", "component"))
+    if settled:
+        still_open = with_ends(edges, labels.where("upstream <> downstream"))
+        edges = still_open.where("source_upstream = target_upstream AND source_downstream = target_downstream")
+    else:
+        edges = after_merges(edges, merges, "src", "dst")
+    return _simple(edges.select("src", "dst")), merges.selectExpr("id", "component AS before", "component AS after")
+
+
+def _least_numbers(edges: DataFrame, draw: int) -> tuple[DataFrame, bool]:
+    """The stored (id, upstream, downstream), and whether they are the least numbers that reach or are reached by each.
+
+    Numbers that changed travel along the edges. After every few steps, each vertex also takes over what the owner of
+    its number has learnt since. Where that gains little, as on a chain of two-way links, the search ends early and
+    merging takes over; every later draw searches longer.
+    """
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     # The hash is one-to-one on 64-bit ids, so no two vertices draw the same number.
     number = seeded_hash(draw, "pivot", "id").alias("n")
-    least = ids.select("id", F.expr("explode(array(true, false)) AS forward"), number)
+    least = ids.select("id", F.expr("explode(array(true, false)) AS forward"), number, F.lit(True).alias("changed"))
     steps = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
+    learnt = [F.min("n").alias("n"), F.expr("min(n) < min(n) FILTER (WHERE src = dst) AS changed")]
+    state = LoopState()
     with adjacency(steps.union(least.select("id", "id", "forward")), extra_keys=["forward"]) as graph:
-        totals = []
-        while len(totals) < 2 or totals[-1] != totals[-2]:
+        for _ in range(graph.edge_count.bit_length() + STEPS_PER_CHECK * draw):
             for _ in range(STEPS_PER_CHECK):
-                least = graph.send(least).groupBy(F.col("dst").alias("id"), "forward").agg(F.min("n").alias("n"))
-            least = checkpointed(least)
-            totals.append(least.agg(F.sum(F.col("n").cast("decimal(28)"))).first()[0])
-    both = ["min(n) FILTER (WHERE forward) AS upstream", "min(n) FILTER (WHERE NOT forward) AS downstream"]
-    return stored(least.groupBy("id").agg(*map(F.expr, both)))
+                news = graph.send(least).where("changed OR src = dst")
+                least = news.groupBy(F.col("dst").alias("id"), "forward").agg(*learnt)
+            known = state.save(least)
+            if settled := known.where("changed").isEmpty():
+                break
+            least = _doubled(known, number)
+    return stored(_by_direction(known, "n", forward="upstream", backward="downstream")), settled
+
+
+def _doubled(least: DataFrame, number: Column) -> DataFrame:
+    owners = least.select(number, "forward", F.col("n").alias("further"))
+    known = lookup(least, owners, ["n", "forward"])
+    return known.selectExpr("id", "forward", "further AS n", "changed OR further < n AS changed")
+
+
+def _by_direction(rows: DataFrame, value: str, forward: str, backward: str) -> DataFrame:
+    return rows.groupBy("id").agg(
+        F.expr(f"min({value}) FILTER (WHERE NOT forward) AS {backward}"),
+        F.expr(f"min({value}) FILTER (WHERE forward) AS {forward}"),
+    )
