@@ -1,9 +1,11 @@
 """The algorithms as their definitions state them, for graphs small enough to hold in memory."""
 
 import math
+import unicodedata
 from collections import defaultdict
 
 import numpy as np
+import regex
 
 
 def neighbours_of(edges):
@@ -45,6 +47,38 @@ def strong_components(ids, edges):
     return list(enumerate((reaches & reaches.T).argmax(axis=1).tolist()))
 
 
+def betweenness(ids, steps):
+    """In the order of `ids`, from the paths of every source at once; `steps` hold each link both ways."""
+    index, count = {id: place for place, id in enumerate(ids)}, len(ids)
+    linked, paths, dependency = np.zeros((count, count)), np.eye(count), np.zeros((count, count))
+    for a, b in steps:
+        linked[index[a], index[b]] = 1
+    levels = [paths > 0]
+    while levels[-1].any():
+        reached = (paths * levels[-1]) @ linked * (paths == 0)
+        paths += reached
+        levels.append(reached > 0)
+    for near, far in zip(levels[-2:0:-1], levels[:1:-1], strict=True):
+        dependency += near * paths * ((far * (1 + dependency) / np.maximum(paths, 1)) @ linked)
+    return dependency.sum(axis=0) / max((count - 1) * (count - 2), 1)
+
+
+def picture(lines, pixels):
+    """How many of the lines (x1, y1, x2, y2), in units of pixels, cover each pixel."""
+    counts = np.zeros((pixels, pixels), int)
+    for a, b in np.clip(np.floor(lines), 0, pixels - 1).reshape(-1, 2, 2, 1):
+        steps = np.abs(b - a).max()
+        x, y = np.floor(a + np.arange(steps + 1) * (b - a) / max(steps, 1) + 0.5).astype(int)
+        counts[y, x] += 1
+    return counts
+
+
+def search_terms(name):
+    words = regex.findall(r"[\p{L}\p{N}]+", regex.sub(r"\p{M}", "", unicodedata.normalize("NFKD", name)).lower())
+    stems = [word[n:] for word in words for n in range(len(word)) if n == 0 or regex.match(r"\p{Script=Han}", word[n])]
+    return {stem[: length + 1] for stem in stems for length in range(len(stem))}
+
+
 def pushes(points, k, radius=math.inf):
     """For points (size, x, y): each one's summed push, and the summed lengths of the pushes on it."""
     points = np.array(points, float).reshape(-1, 3)

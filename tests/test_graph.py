@@ -4,13 +4,16 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pytest
+
 from tests import brute_force
-from tests.support import frame, graph, rows_of
+from tests.support import frame, graph, jobs_of, rows_of
 from triplescape.operators.graph import cores, traversal
+from triplescape.operators.graph.betweenness import betweenness
 from triplescape.operators.graph.communities import communities, hierarchy
 from triplescape.operators.graph.components import connected_components
 from triplescape.operators.graph.cores import core_numbers
-from triplescape.operators.graph.cycles import rank_traps
+from triplescape.operators.graph.cycles import rank_traps, strong_components
 from triplescape.operators.hierarchy import closure
 
 
@@ -43,6 +46,43 @@ def test_only_the_last_of_a_chain_of_cycles_is_a_trap(spark):
     assert rows_of(groups) == [*rings, (40, 1, 0, 0, True), (41, 1, 1, 0, False)]
 
 
+def test_a_ring_and_a_chain_of_100_000_vertices_take_few_jobs(spark):
+    n = 100_000
+    shuffled = random.Random(0).sample(range(n), n)
+    vertices, edges = graph(spark, range(2 * n), [*pairwise(shuffled + shuffled[:1]), *pairwise(range(n, 2 * n))])
+    with jobs_of(spark) as jobs:
+        kinds = rank_traps(vertices, edges).groupBy("group_size", "edges_in", "edges_out", "trapped").count()
+    chain = [(1, 0, 1, False, 1), (1, 1, 0, False, 1), (1, 1, 1, False, n - 2)]
+    assert rows_of(kinds) == [*chain, (n, 0, 0, True, n)]
+    assert len(jobs) < 150
+
+
+def test_long_cycles_without_an_unbranched_path_take_few_jobs(spark):
+    n = 5000
+    thick_ring = [(id, (id + step) % n) for id in range(n) for step in (1, 2)]
+    two_way_chain = [edge for a, b in pairwise(range(n, 2 * n)) for edge in ((a, b), (b, a))]
+    with jobs_of(spark) as jobs:
+        groups = strong_components(*graph(spark, range(2 * n), [*thick_ring, *two_way_chain, (0, n)]))
+    assert rows_of(groups) == [(id, id - id % n) for id in range(2 * n)]
+    assert len(jobs) < 400
+
+
+@pytest.mark.parametrize("steps_per_check", [1, 4])
+def test_strong_components_equal_those_of_the_transitive_closure(spark, tiny_tasks, monkeypatch, steps_per_check):
+    monkeypatch.setattr("triplescape.operators.graph.cycles.STEPS_PER_CHECK", steps_per_check)
+    draw = random.Random(steps_per_check)
+    edges = [(id, id - id % 60 + (id + draw.randint(-2, 3)) % 60) for id in draw.choices(range(480), k=1100)]
+    edges += [(id, 480) for id in range(0, 480, 3)] + [(481, 482), (482, 481)]
+    found = strong_components(*graph(spark, range(484), edges))
+    assert rows_of(found) == brute_force.strong_components(range(484), edges)
+
+
+def test_betweenness_is_exact_when_every_vertex_is_a_source(spark, tiny_tasks):
+    edges = [(0, 1), (0, 2), (1, 3), (2, 3), (3, 4), (4, 3), (4, 4), *((4, id) for id in range(5, 20)), (20, 21)]
+    expected = brute_force.betweenness(range(23), [step for a, b in edges if a != b for step in ((a, b), (b, a))])
+    assert dict(betweenness(*graph(spark, range(23), edges)).collect()) == pytest.approx(dict(enumerate(expected)))
+
+
 def test_one_more_sweep_would_gain_next_to_nothing(spark):
     draw = random.Random(0)
     pairs = [(id, id - id % 25 + draw.randrange(25)) for id in [*range(400)] * 4]
