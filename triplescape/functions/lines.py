@@ -38,3 +38,8 @@ def fits_a_line(s: ColumnOrName, p: ColumnOrName, o: ColumnOrName) -> Column:
 
 def triple_line(s: ColumnOrName, p: ColumnOrName, o: ColumnOrName) -> Column:
     return F.concat_ws(TAB, s, p, o)
+
+
+def guarded_line(s: ColumnOrName, p: ColumnOrName, o: ColumnOrName) -> Column:
+    """A line for any triple that was read from one. An object that is empty or ends in CR gets a fourth field."""
+    return F.concat_ws(TAB, s, p, o, F.when((as_column(o) == "") | as_column(o).endswith("\r"), "."))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplescape.jobs.cards import ENTITY_CARDS, publish_cards
+from triplescape.jobs.merge import merge_entities
 from triplescape.operators import entities, estimates, hierarchy, similarity
+from triplescape.operators.triples import TRIPLE, parse
 from triplescape.plans.inputs import KEPT_CTE, TRIPLES_CTE, all_triples, fresh_target
-from triplescape.sources.tables import PREDICATE_CATALOG
+from triplescape.runtime.scratch import ScratchFolder
+from triplescape.sources.tables import PREDICATE_CATALOG, TRIPLE_LINES
+from triplescape.sources.text import read_lines
 
 
 def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +50,32 @@ FROM facts a JOIN facts b USING (dataset, p, o) WHERE a.s < b.s
 GROUP BY dataset, a.s, b.s, a.n, b.n HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))"""
 
 
+def merge_entities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite each dataset's triple files with one name per thing; return the distinct triples as they read back."""
+    files = ScratchFolder(spark).path
+    merge_entities(TRIPLE_LINES.read(spark, folder), files, fresh_target(spark))
+    return parse(read_lines(spark, files)).groupBy("dataset", *TRIPLE).agg(F.count("*").alias("copies"))
+
+
+MERGED_TRIPLES_SQL = f"""
+WITH RECURSIVE {TRIPLES_CTE},
+matches(dataset, a, b) AS MATERIALIZED (
+    SELECT dataset, name, canonical FROM ({NAME_VARIANTS_SQL})
+    UNION SELECT dataset, name_a, name_b FROM ({SIMILAR_ENTITIES_SQL}) WHERE name_a <> ''
+),
+steps AS (FROM matches UNION SELECT dataset, b, a FROM matches),
+joined AS (FROM steps UNION SELECT dataset, j.a, s.b FROM joined j JOIN steps s USING (dataset) WHERE j.b = s.a),
+best AS (
+    SELECT dataset, a AS name, first(b ORDER BY uses DESC, b) AS replacement
+    FROM joined JOIN (SELECT dataset, name AS b, count(*) AS uses FROM mentions GROUP BY ALL) USING (dataset, b)
+    GROUP BY ALL
+)
+SELECT t.dataset, coalesce(x.replacement, s) AS s, p, coalesce(y.replacement, o) AS o, count(*) AS copies
+FROM triples t
+LEFT JOIN best x ON x.dataset = t.dataset AND x.name = s LEFT JOIN best y ON y.dataset = t.dataset AND y.name = o
+GROUP BY ALL"""
+
+
 def approx_hub_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The hubs that will dominate ranking and layout, found without counting every entity."""
     return estimates.hub_entities(all_triples(spark, folder))
