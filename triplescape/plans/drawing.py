@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplescape.jobs.draw import publish
+from triplescape.jobs.serving import SEARCH_INDEX, SPATIAL_EDGES, publish_geometries, publish_search_index, render
 from triplescape.jobs.tiling import EDGE_TILES, cut_into_tiles
 from triplescape.operators.drawing import audit, bundling, edges, proximity, tiles
 from triplescape.plans.inputs import PLACED_CTE, STORED_DATASET, STORED_SIDE, fresh_target, stored_graph, working_copy
+from triplescape.runtime.scratch import ScratchFolder
 from triplescape.sources.tables import CANVAS_META, DRAWN_EDGES, PREDICATE_IDS, VERTICES
 
 _NUMBER = r"([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
@@ -52,6 +54,36 @@ def republish_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(DRAWN_EDGES)
 
 
+def publish_spatial_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the drawings with a binary geometry column for spatial tools; return the edges as they read back."""
+    target = fresh_target(spark)
+    publish_geometries(DRAWN_EDGES.read(spark, folder), target)
+    spelt = target.read(SPATIAL_EDGES).withColumn("geometry", F.hex("geometry"))
+    return spelt.withColumnRenamed("geometry", "geometry_hex")
+
+
+SPATIAL_EDGES_SQL = f"""
+WITH {SEGMENTS_CTE}
+SELECT dataset, source_id, target_id, source_label, target_label, source_size, target_size, edge_label,
+    '010200000002000000' || array_to_string(flatten(
+        [list_reverse(regexp_extract_all(hex(if(v = 0, 0, v)::BIT::BLOB), '..')) FOR v IN [x1, y1, x2, y2]]
+    ), '') AS geometry_hex,
+    least(x1, x2) AS min_x, least(y1, y2) AS min_y, greatest(x1, x2) AS max_x, greatest(y1, y2) AS max_y
+FROM segments"""
+
+
+def render_drawings(spark: SparkSession, folder: str) -> DataFrame:
+    """Render each published drawing as a PNG picture of 1024 by 1024 pixels; return the pictures row by row."""
+    return render(*_published(spark, folder), ScratchFolder(spark).path)
+
+
+def name_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The table behind a search box: for each beginning of a word, the ten most important nodes and their points."""
+    target = fresh_target(spark)
+    publish_search_index(VERTICES.read(spark, folder), target)
+    return target.read(SEARCH_INDEX)
+
+
 def labelled_edge_geometry(spark: SparkSession, folder: str) -> DataFrame:
     """Parallel edges merged into one weighted line, labelled with its main predicate."""
     return edges.labelled_lines(*stored_graph(spark, folder), PREDICATE_IDS.read(spark, folder))

@@ -34,7 +34,7 @@ _Statement = tuple[str, ...]
 
 
 class DatabaseTarget:
-    """Tables behind a JDBC URL. Writing creates missing tables, and fills spatial columns from their text.
+    """Tables behind a JDBC URL. Writing creates missing tables, and fills spatial columns from text or bytes.
 
     `options` are Spark's JDBC options, such as `user`, `password`, `batchsize` and `numPartitions` (the
     most connections at a time). `text_type` overrides the SQL type of text columns in created tables.
@@ -114,11 +114,12 @@ class DatabaseTarget:
             mark = connection.getMetaData().getIdentifierQuoteString()
             declared = _declared_columns(connection, name)
         columns, values = {}, []
-        for column in write.table.conform(write.rows).columns:
+        for column, spark_type in write.table.conform(write.rows).dtypes:
             spelling, sql_type = declared[column]
             columns[column] = f"{mark}{spelling}{mark}"
             spatial = any(kind in sql_type.upper() for kind in _SPATIAL_TYPES)
-            values.append(f"ST_GeomFromText({mark}{column}{mark})" if spatial else f"{mark}{column}{mark}")
+            parser = "ST_GeomFromWKB" if spark_type == "binary" else "ST_GeomFromText"
+            values.append(f"{parser}({mark}{column}{mark})" if spatial else f"{mark}{column}{mark}")
         insert = (f"INSERT INTO {name} ({', '.join(columns.values())}) SELECT {', '.join(values)} FROM {staged}",)
         if not isinstance(write, Replace):
             return [insert]
