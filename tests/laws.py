@@ -6,8 +6,10 @@ from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from tests import brute_force
+from tests.support import plain_rows
 from triplescape.plans.drawing import OVERLAPS_SQL, SEGMENTS_CTE
 from triplescape.plans.graph import COMPONENTS_SQL
 from triplescape.plans.inputs import GRAPH_CTE, KEPT_CTE, PLACED_CTE, STORED_SIDE, TRIPLES_CTE
@@ -270,6 +272,40 @@ def approx_reach(tables):
         assert sum(close) >= share * len(close)
 
 
+def approx_betweenness(tables):
+    tables.assert_same("SELECT id FROM result", "SELECT id FROM vertices")
+    ids, estimates = (column.to_numpy() for column in tables.arrow("FROM result ORDER BY betweenness DESC, id"))
+    truth = brute_force.betweenness(ids.tolist(), _steps(tables))
+    assert np.all(np.abs(estimates - truth) <= 0.25 * truth + 0.005) and not estimates[truth == 0].any()
+    assert estimates.sum() == pytest.approx(truth.sum(), rel=0.1)
+    if tables.lifelike:
+        assert np.sum(truth[:50] >= np.sort(truth)[-50]) >= 25
+
+
+def render_drawings(tables):
+    lines = defaultdict(list)
+    scaled = "[x1 * 1024 / w, y1 * 1024 / h, x2 * 1024 / w, y2 * 1024 / h]"
+    on_canvas = "segments JOIN extents USING (dataset) WHERE w > 0 AND h > 0"
+    for dataset, ends in tables.rows(f"WITH {SEGMENTS_CTE} SELECT dataset, {scaled} FROM {on_canvas}"):
+        lines[dataset].append(ends)
+    found = tables.arrow("FROM result ORDER BY dataset, pixel_y")
+    assert plain_rows(found.select([0, 1])) == [(dataset, y) for dataset in sorted(lines) for y in range(1024)]
+    for number, dataset in enumerate(sorted(lines)):
+        counts, shades = (np.concatenate(rows.slice(1024 * number, 1024).to_numpy()) for rows in found.columns[2:])
+        assert np.array_equal(counts, brute_force.picture(lines[dataset], 1024).ravel())
+        assert np.array_equal(shades == 0, counts == 0) and shades.max() == 255
+        assert np.all(np.diff(shades[np.argsort(counts)]) >= 0)
+
+
+def name_search_index(tables):
+    holders = defaultdict(list)
+    for vertex in tables.rows(f"WITH {PLACED_CTE} SELECT id, name, size, x, y FROM placed ORDER BY size DESC, id"):
+        for term in brute_force.search_terms(vertex[1]):
+            holders[term].append(vertex)
+    expected = [(term, n, len(own), *vertex) for term, own in holders.items() for n, vertex in enumerate(own[:10], 1)]
+    assert sorted(tables.rows("FROM result")) == sorted(expected)
+
+
 def communities(tables):
     tables.assert_same("SELECT id FROM result", "SELECT id FROM vertices")
     tables.assert_none(

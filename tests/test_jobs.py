@@ -7,8 +7,10 @@ from tests.support import frame, lines_frame, rows_of
 from triplescape.cli import main, ready_made_queries
 from triplescape.jobs import load, release
 from triplescape.jobs.draw import DRAWN_VERTICES, draw, publish
+from triplescape.jobs.merge import MERGED_NAMES
 from triplescape.jobs.quarantine import InvalidLineError
 from triplescape.jobs.tiling import cut_into_tiles
+from triplescape.operators import merging
 from triplescape.operators.catalog import curate
 from triplescape.operators.dictionary import decode
 from triplescape.operators.layout import incremental
@@ -66,6 +68,23 @@ def test_counts_are_appended_or_merged(spark, run, target):
         assert rows_of(target.read(tables.PREDICATE_CATALOG)) == merged
 
 
+def test_chains_of_matches_merge_into_the_most_used_name_and_twins_are_not_paired(spark, target, tmp_path, monkeypatch):
+    facts = {"ADA": range(5), "Countess": range(6), "Byron": range(1, 5), "": range(5)}
+    facts |= {f"twin{number}": range(10, 15) for number in range(300)}
+    triples = [(name, "has", str(fact)) for name, own in facts.items() for fact in own]
+    triples += [("Bo", "knows", " ada")] * 7 + [("Bo", "met", "Countess"), ("Bo", "says", ""), ("Bo", "says", "a\r")]
+    (tmp_path / "in.tsv").write_text("".join("\t".join(triple) + "\tmore\n" for triple in triples) + "too\tshort")
+    compared, similar = [], merging.similar_subjects
+    monkeypatch.setattr(merging, "similar_subjects", lambda *args: compared.append(args[0].count()) or similar(*args))
+    places = {"--input": "in.tsv", "--target": "target", "--output": "out"}
+    main(["merge", "--dataset", "d", *(f"{option}={tmp_path / name}" for option, name in places.items())])
+    new_name = {"ADA": " ada", "Countess": " ada"} | {f"twin{number}": "twin0" for number in range(1, 300)}
+    assert rows_of(target.read(MERGED_NAMES)) == sorted(("d", *pair) for pair in new_name.items())
+    written = parse(read_lines(spark, str(tmp_path / "out"))).select("s", "p", "o")
+    assert rows_of(written) == sorted((new_name.get(s, s), p, new_name.get(o, o)) for s, p, o in triples)
+    assert compared == [5 + 6 + 5] and target.read(tables.INVALID_LINES).count() == 1
+
+
 @pytest.mark.parametrize("command", ["count", "layout"])
 def test_a_strict_run_fails_on_an_invalid_line_and_writes_nothing(run, tmp_path, command):
     with pytest.raises(InvalidLineError, match="triples.tsv"):

@@ -205,6 +205,18 @@ def test_ten_iterations_are_one_job_that_shuffles_twice_for_each(spark):
     assert sum(tracker.getStageInfo(id).numCompletedTasks > 0 for id in tracker.getJobInfo(job).stageIds) == 2 * 10 + 2
 
 
+def test_a_layout_that_loses_all_cached_and_shuffled_data_ends_on_the_very_same_points(spark):
+    points = scattered(points_frame(spark, [(10, 0, 0)] * 200), seed=0)
+    edges, context = edges_frame(spark, [(id, id // 3) for id in range(200)]), spark.sparkContext._jsc
+    with layout_run(points, springs(edges), LayoutSettings(iterations=6)) as layout:
+        layout.advance(2)
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        layout.advance(4)
+    assert rows_of(layout.points) == rows_of(lay_out(points, edges, LayoutSettings(iterations=6))["id", "x", "y"])
+
+
 def test_start_points_depend_on_the_seed_and_not_on_the_row_order(spark):
     points = points_frame(spark, [(1, 0, 0)] * 50)
     assert rows_of(scattered(points, 1)) == rows_of(scattered(points.repartition(3), 1))

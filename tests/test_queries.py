@@ -28,6 +28,7 @@ STATED_IN_SQL = {
     curation.redundant_predicates: curation.REDUNDANT_PREDICATES_SQL,
     entities.entity_name_variants: entities.NAME_VARIANTS_SQL,
     entities.similar_entities: entities.SIMILAR_ENTITIES_SQL,
+    entities.merge_entities_job: entities.MERGED_TRIPLES_SQL,
     entities.approx_hub_entities: entities.HUB_ENTITIES_SQL,
     entities.dataset_overlap: entities.DATASET_OVERLAP_SQL,
     entities.class_summary_graph: entities.CLASS_SUMMARY_SQL,
@@ -53,6 +54,7 @@ STATED_IN_SQL = {
     layout.attraction_forces: layout.ATTRACTION_SQL,
     layout.net_forces: layout.NET_FORCES_SQL,
     layout.place_new_vertices: layout.NEIGHBOUR_PLACEMENT_SQL,
+    drawing.publish_spatial_edges: drawing.SPATIAL_EDGES_SQL,
     drawing.overview_subgraph: drawing.OVERVIEW_SQL,
     drawing.drawn_vertices: drawing.NODE_LIST_SQL,
     drawing.viewport_edges: drawing.VIEWPORT_SQL,
@@ -81,6 +83,7 @@ BOUND_BY_LAWS = {
     graph.core_numbers: laws.core_numbers,
     graph.communities: laws.communities,
     graph.approx_reach: laws.approx_reach,
+    graph.approx_betweenness: laws.approx_betweenness,
     layout.layout_job: laws.layout_job,
     layout.layout_refresh_job: laws.layout_refresh_job,
     layout.layout_given_canvas: laws.layout_given_canvas,
@@ -91,6 +94,8 @@ BOUND_BY_LAWS = {
     layout.full_length_layout: laws.full_length_layout,
     layout.pack_islands: laws.pack_islands,
     drawing.republish_dataset: laws.republish_dataset,
+    drawing.render_drawings: laws.render_drawings,
+    drawing.name_search_index: laws.name_search_index,
     drawing.labelled_edge_geometry: laws.labelled_edge_geometry,
     drawing.edge_bundling: laws.edge_bundling,
     drawing.approx_edge_crossings: laws.approx_edge_crossings,

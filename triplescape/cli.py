@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from triplescape.jobs.count import count_predicates, recount_predicates
 from triplescape.jobs.draw import draw, redraw
+from triplescape.jobs.merge import merge_entities
+from triplescape.jobs.serving import publish_geometries, render
 from triplescape.operators.drawing.edges import published_vertices
+from triplescape.operators.drawing.raster import PIXELS
 from triplescape.operators.layout.canvas import COEFFICIENT
 from triplescape.operators.layout.force_directed import LayoutSettings
 from triplescape.operators.layout.incremental import SETTLING_ITERATIONS
@@ -24,7 +27,7 @@ from triplescape.runtime.scratch import scratch_scope, stored
 from triplescape.runtime.session import build_session
 from triplescape.sources.database import DatabaseTarget
 from triplescape.sources.folder import FolderTarget
-from triplescape.sources.tables import DRAWN_EDGES, PREDICATE_CATALOG, VERTICES
+from triplescape.sources.tables import CANVAS_META, DRAWN_EDGES, PREDICATE_CATALOG, VERTICES
 from triplescape.sources.target import Target
 from triplescape.sources.text import read_lines
 from triplescape.streaming import changes, lines
@@ -63,6 +66,11 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    triple_lines = read_lines(spark, options.input, options.dataset)
+    merge_entities(triple_lines, options.output, _target(spark, options), options.strict)
+
+
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
     triple_lines, target = read_lines(spark, options.input, options.dataset), _target(spark, options)
     if options.merge:
@@ -105,6 +113,23 @@ def _redraw(spark: SparkSession, options: argparse.Namespace) -> None:
     redraw(options.dataset, triple_lines, catalog, earlier, options.side, target, **choices)
 
 
+def _spatial(spark: SparkSession, options: argparse.Namespace) -> None:
+    target = _target(spark, options)
+    publish_geometries(_drawing(target), target)
+
+
+@scratch_scope()
+def _render(spark: SparkSession, options: argparse.Namespace) -> None:
+    target = _target(spark, options)
+    render(_drawing(target), target.read(CANVAS_META), options.output, options.pixels)
+
+
+def _drawing(target: Target) -> DataFrame:
+    if not target.has(DRAWN_EDGES):
+        raise SystemExit("the target holds no drawing; run layout first")
+    return target.read(DRAWN_EDGES)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     feed = Feed(options.inbox, options.progress, options.files_per_batch, options.interval, options.dataset)
     wait_for(STREAMS[options.job](feed, FolderTarget(spark, options.target)))
@@ -146,6 +171,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    merge = command("merge", _merge, "Rewrite triple files so that each thing has one name.")
+    _add_job_options(merge)
+    merge.add_argument("--output", required=True, help="a new folder for the dataset=<name> folders of triples")
+
     count = command("count", _count, "Count triples per predicate into the catalog that curators flag.")
     _add_job_options(count)
     count.add_argument("--merge", action="store_true", help="replace earlier counts and keep their flags")
@@ -169,6 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--side", type=int, required=True, help="the canvas side of the earlier drawing")
     refresh.add_argument("--vertices", help="Parquet table of the earlier vertices; default: those of the drawing")
 
+    _add_target_options(command("spatial", _spatial, "Publish the target's drawings with a binary geometry column."))
+
+    pictures = command("render", _render, "Render each of the target's drawings as a PNG picture.")
+    _add_target_options(pictures)
+    pictures.add_argument("--output", required=True, help="a new folder for the pictures")
+    pictures.add_argument("--pixels", type=int, default=PIXELS, help="their width and height")
+
     stream = command("stream", _stream, "Keep a table current while files of lines or edits arrive.")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder that files arrive in")
@@ -190,8 +226,12 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--dataset", help="the name of the dataset; default: every dataset=<name> folder of the input")
     parser.add_argument("--input", required=True, help="a file, folder or glob of TAB-separated triples")
-    parser.add_argument("--target", required=True, help="a folder, or a JDBC URL")
     parser.add_argument("--strict", action="store_true", help="fail on an invalid line instead of quarantining it")
+    _add_target_options(parser)
+
+
+def _add_target_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--target", required=True, help="a folder, or a JDBC URL")
     database = parser.add_argument_group("database targets", f"The password is read from ${PASSWORD_VARIABLE}.")
     database.add_argument("--user")
     database.add_argument("--jdbc-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
