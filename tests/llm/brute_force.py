@@ -8,7 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -142,6 +142,50 @@ def best_fit_loads(sizes, capacity, limit):
     return before
 
 
+def isolation_scores(sample, points, trees, tree_rows):
+    """Anomaly scores from trees that are never stored: the points follow the sample through random splits."""
+    random, limit = np.random.default_rng(1), np.log2(tree_rows)
+
+    def usual_depth(count):
+        return 2 * sum(1 / n for n in range(1, count)) - 2 * (count - 1) / count
+
+    def depths(rows, places, depth):
+        if depth >= limit or len(rows) < 2:
+            return depth + usual_depth(len(rows))
+        feature = random.integers(rows.shape[1])
+        cut, found = random.uniform(rows[:, feature].min(), rows[:, feature].max()), np.empty(len(places))
+        for side in (np.less, np.greater_equal):
+            follow = side(places[:, feature], cut)
+            found[follow] = depths(rows[side(rows[:, feature], cut)], places[follow], depth + 1)
+        return found
+
+    lengths = [depths(random.permutation(sample)[:tree_rows], points, 0) for _ in range(trees)]
+    return 2 ** (-np.mean(lengths, axis=0) / usual_depth(tree_rows))
+
+
+def discriminant_scores(rows, labels, points, pooling, shrinkage):
+    classes = [rows[labels == label] for label in (0, 1)]
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / len(rows)
+
+    def log_joint(own):
+        blended = (1 - pooling) * np.cov(own.T, bias=True) + pooling * pooled
+        covariance = (1 - shrinkage) * blended + np.diag(shrinkage * np.diag(pooled) + 1e-6)
+        distances = np.array([offset @ np.linalg.solve(covariance, offset) for offset in points - own.mean(axis=0)])
+        return np.log(len(own) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2
+
+    bad, good = map(log_joint, classes)
+    return np.exp(good - np.logaddexp(bad, good))
+
+
+def url_ngrams(host, path):
+    """The weight of each (field, n-gram) of a URL, without any hashing."""
+    weights = Counter()
+    for (field, text), length in product(enumerate((f"^{host}$", f"^{path}$")), (3, 4, 5)):
+        for gram in (grams := windows_of(text, length)):
+            weights[field, gram] += len(grams) ** -0.5
+    return weights
+
+
 def logistic_regression(features, targets, penalty, counts=1.0, prior=0.0):
     """The weights and then the bias, by plain Newton steps on a dense matrix."""
     rows, origin = np.column_stack([features, np.ones(len(features))]), np.append(prior + 0 * features[0], 0)

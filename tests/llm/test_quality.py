@@ -6,8 +6,8 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, LABELS, awkward_documents, in_any_order, with_clashes, words
 from tests.support import frame
-from triplescape.llm.quality_classifier import Gaussian, score_quality
-from triplescape.llm.quality_rules import IsolationForest, drop_low_quality, judge_quality
+from triplescape.llm.quality_classifier import Gaussian, quality_features, score_quality
+from triplescape.llm.quality_rules import IsolationForest, QualityRules, drop_low_quality, judge_quality
 
 _JUNK = (" | ".join, lambda some: "!! ".join(some).upper(), "$$$ ".join)
 
@@ -46,6 +46,33 @@ def test_labels_move_the_threshold(spark, corpus):
     assert judge_quality(documents, all_good).where("NOT kept AND NOT base_failed").isEmpty()
 
 
+def test_no_threshold_costs_less_than_the_calibrated_one(spark, corpus):
+    # Made-up labels of which every tenth is wrong, so that no threshold is free.
+    labels = np.array([is_good(id) != (id % 10 == 3) for id in range(600)])
+    table = frame(spark, LABELS, [(id, int(label), 0) for id, label in enumerate(labels)])
+    judged = judge_quality(corpus[0], table, QualityRules(false_rejection_cost=0.2)).where("NOT base_failed")
+    ids, scores, kept = map(np.array, zip(*judged.select("doc_id", "anomaly_score", "kept").collect(), strict=True))
+
+    def cost(keeps):
+        return np.sum(keeps & ~labels[ids]) + 0.2 * np.sum(~keeps & labels[ids])
+
+    assert cost(kept) == pytest.approx(min(cost(scores <= step / 10_000) for step in range(10_001)))
+
+
+def test_the_forest_scores_like_plain_recursive_splitting():
+    draw = np.random.default_rng(0)
+    sample, points = draw.exponential(size=(1000, 3)), draw.exponential(2, size=(100, 3))
+    expected = brute_force.isolation_scores(sample, points, trees=600, tree_rows=64)
+    assert IsolationForest(sample, 600, 64, seed=0).scores(points) == pytest.approx(expected, abs=0.03)
+
+
+def test_the_discriminant_equals_its_formula_on_all_rows_at_once(corpus):
+    rows = np.array([features for _, features in sorted(quality_features(corpus[0]).collect())])
+    expected = brute_force.discriminant_scores(rows[:300], is_good(np.arange(300)), rows, pooling=0.9, shrinkage=0.4)
+    scores = [score for _, score in sorted(score_quality(*corpus, pooling=0.9, shrinkage=0.4).collect())]
+    assert scores == pytest.approx(expected, rel=1e-5, abs=1e-300)
+
+
 def test_outliers_have_the_shortest_paths():
     sample = np.random.default_rng(0).normal(size=(1000, 3))
     centre, rim, outlier = IsolationForest(sample, 100, 64, seed=0).scores(np.array([[0.0] * 3, [1.5] * 3, [6.0] * 3]))

@@ -72,6 +72,10 @@ def quality_scores(tables):
 
 def toxicity_scores(tables):
     _assert_predictions(tables, "toxic", 0.5)
+    if tables.lifelike:
+        counts = "sum(predicted * toxic), sum(predicted * (1 - toxic)), sum(toxic)"
+        found, wrong, toxic = tables.row(f"SELECT {counts} FROM result JOIN labels USING (doc_id) WHERE held_out")
+        assert 3 * found >= 2 * toxic and wrong == 0
 
 
 def contamination_report(tables):

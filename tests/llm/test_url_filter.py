@@ -1,7 +1,9 @@
 """URL rules and the n-gram model. All URLs are made up for the tests."""
 
+import numpy as np
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.support import in_any_order, with_clashes, words
 from tests.support import frame
 from triplescape.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
@@ -43,6 +45,18 @@ def test_the_model_blocks_unseen_urls_by_their_host_or_path(spark):
     assert judge_urls(frame(spark, URLS, []), model).collect() == []
 
 
+def test_scores_equal_those_of_a_dense_model_on_unhashed_ngrams(spark):
+    names, endings = ("bet", "book", "news", "betting"), ("io", "net", "org")
+    sites = [(f"{name}.{ending}", f"/{name[:size]}") for name in names for size, ending in enumerate(endings)]
+    urls, labels = [f"http://{host}{path}" for host, path in sites], np.array([1, 1, 0, 0, 0, 0, 0, 1, 0])
+    grams = [brute_force.url_ngrams(*site) for site in sites]
+    features = np.array([[own[gram] for gram in set().union(*grams)] for own in grams])
+    *weights, bias = brute_force.logistic_regression(features[:9], labels, penalty=0.1)
+    model = fit_url_model(frame(spark, LABELLED, zip(urls, labels.tolist(), strict=False)), dimensions=2**20)
+    scores = [row.block_score for row in sorted(judge_urls(frame(spark, URLS, enumerate(urls)), model).collect())]
+    assert scores == pytest.approx(1 / (1 + np.exp(-features @ weights - bias)), abs=1e-3)
+
+
 def test_an_unknown_verdict_is_refused():
     with pytest.raises(ValueError):
         UrlRule("maybe", "net")

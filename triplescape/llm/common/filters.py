@@ -48,7 +48,7 @@ class HashFilter:
 
 
 def lookup_few(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`lookup` for wide rows, such as documents, of which few are in the stored `table`.
+    """`lookup` for wide rows, such as documents, of which few are in the stored `table`. Both keys have one type.
 
     If the table is too large to broadcast, a filter of its keys is, and the rows that it rules out are not shuffled.
     """

@@ -70,7 +70,7 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, one that blocks. Without a rule, `rule` is null and
     a URL is blocked if its score exceeds `threshold`. A null or malformed URL is judged as an empty host and
     path, and long ones are read whole. Rows are judged one by one without a shuffle, so null and repeated ids
-    pass through and no host can be hot. Other columns are ignored.
+    pass through and no host can be hot. Other columns are ignored, and no rows give no rows.
     """
     scored = annotate(
         pages.select("page_id", *url_parts()),
