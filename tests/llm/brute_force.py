@@ -68,7 +68,7 @@ def paragraphs_of(text, min_words):
     return gathered(gathered((text or "").split("\n"), apart=lambda line: not words_of(line)))
 
 
-def words_left_by_dedup(documents, min_words, width=5, threshold=0.8):
+def words_left_by_dedup(documents, min_words, width=5, threshold=0.8, within_documents=False):
     """The remaining words by id, for documents with distinct ids."""
     parts = [(doc_id, part) for doc_id, text in sorted(documents) for part in paragraphs_of(text, min_words)]
     long = [index for index, (_, part) in enumerate(parts) if len(words_of(part)) >= min_words]
@@ -79,6 +79,7 @@ def words_left_by_dedup(documents, min_words, width=5, threshold=0.8):
     windows = {n: own for n, own in enumerate(windows_of(words, min_words)) if owners[n] == owners[n + min_words - 1]}
     keepers = {own: start for start, own in reversed(windows.items()) if not any(lost[start : start + min_words])}
     surplus = {n: keepers[own] for n, own in windows.items() if abs(keepers.get(own, n) - n) >= min_words}
+    surplus = {n: keeper for n, keeper in surplus.items() if within_documents or owners[n] != owners[keeper]}
 
     def covered(starts):
         return {start + step for start in starts for step in range(min_words)}

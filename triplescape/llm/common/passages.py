@@ -31,25 +31,26 @@ _WINDOW = "hash bigint, check int, doc bigint, start int, may_keep boolean"
 _RUN = "doc bigint, start int, last int, keeper bigint, shift int, cut_last int"
 
 
-def surplus_passages(texts: DataFrame, lost: DataFrame, width: int) -> DataFrame:
+def surplus_passages(texts: DataFrame, lost: DataFrame, width: int, within_texts: bool) -> DataFrame:
     """(doc_key, passages): stretches (start, n_words) of windows of `width` words, each of which stays elsewhere.
 
     `texts` are (doc_key, text), with keys free of nulls; a smaller key comes first. `lost` are (doc_key, lost): the
-    stretches (start, n_words) that go anyway. An occurrence that overlaps its keeper is not surplus.
+    stretches (start, n_words) that go anyway. An occurrence in its keeper's own text is surplus only if
+    `within_texts` is set and the two do not overlap.
     """
     with workspace(texts.sparkSession) as save:
-        collisions = colliding_entries(texts, partial(_signatures, width=width))
+        collisions = colliding_entries(texts, partial(_signatures, width=width, within_texts=within_texts))
         keys = collisions.groupBy(F.expr("struct(node AS doc_id, tag AS text_hash) AS doc_key"))
         suspects = keys.agg(F.collect_set("key").alias("keys")).join(lost, "doc_key", "left")
         suspects = numbered(stored(suspects), ["doc_key"], name="doc")
         suspect_texts = lookup_few(texts, suspects, "doc_key").dropDuplicates(["doc_key"])
         windows = stored(map_slices(suspect_texts, partial(_suspect_windows, width=width), _WINDOW))
-        safe = _with_whole_keepers(stored(_surplus_runs(windows, width)), width)
+        safe = _with_whole_keepers(stored(_surplus_runs(windows, width, within_texts)), width)
         passages = safe.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
         return save(passages.join(suspects, "doc").select("doc_key", "passages"))
 
 
-def _surplus_runs(windows: DataFrame, width: int) -> DataFrame:
+def _surplus_runs(windows: DataFrame, width: int, within_texts: bool) -> DataFrame:
     """The surplus windows from `start` to `last` in a `doc`, whose keepers lie `shift` words later in `keeper`."""
     keepers = windows.groupBy("hash", "check").agg(
         F.expr("min(doc) FILTER (WHERE may_keep) AS keeper"),
@@ -57,7 +58,8 @@ def _surplus_runs(windows: DataFrame, width: int) -> DataFrame:
         F.expr("count(*) > 1 AS repeats"),
     )
     keepers = stored(keepers.where("repeats AND keeper IS NOT NULL").drop("repeats"))
-    surplus = lookup(windows, keepers, ["hash", "check"]).where(f"doc <> keeper OR abs(kept_at - start) >= {width}")
+    apart = f"doc <> keeper OR {within_texts} AND abs(kept_at - start) >= {width}"
+    surplus = lookup(windows, keepers, ["hash", "check"]).where(apart)
     surplus = surplus.selectExpr("doc", "start", "keeper", "kept_at - start AS shift").repartition("doc")
     return map_slices(surplus.sortWithinPartitions("doc", "start"), partial(_runs, width=width), _RUN)
 
@@ -88,8 +90,8 @@ def _min_hashes(windows: Shingles, word_hashes: np.ndarray) -> np.ndarray:
     return least[windows.starts]
 
 
-def _signatures(batch: pa.RecordBatch, width: int) -> Entries:
-    """Each text's distinct signatures. One that recurs a window or more later also gets a stand-in to collide with."""
+def _signatures(batch: pa.RecordBatch, width: int, within_texts: bool) -> Entries:
+    """Each text's distinct signatures. `within_texts`, one that recurs a window later collides with a stand-in."""
     windows = Shingles(Words(batch["text"]), width, short=False)
     keys = _min_hashes(windows, windows.words.hashes())
     fresh = run_starts(keys) | run_starts(windows.owners)
@@ -97,7 +99,7 @@ def _signatures(batch: pa.RecordBatch, width: int) -> Entries:
     ends = ends[np.argsort(keys[ends], kind="stable")]
     first = run_starts(keys[ends]) | run_starts(windows.owners[ends])
     firsts, lasts = ends[first], ends[np.roll(first, -1)]
-    signed = np.concatenate([firsts, firsts[lasts - firsts >= width]])
+    signed = np.concatenate([firsts, firsts[within_texts & (lasts - firsts >= width)]])
     ids, text_hashes = (part.to_numpy()[windows.owners[signed]] for part in batch["doc_key"].flatten())
     return {"key": keys[signed], "node": ids, "tag": text_hashes + (np.arange(len(signed)) >= len(firsts))}
 

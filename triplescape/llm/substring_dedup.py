@@ -38,13 +38,17 @@ def remove_repeats(
     similarity: Similarity = Similarity(),
     recall: float = 0.999,
     max_hashes: int = 96,
+    passages_within_documents: bool = False,
 ) -> DataFrame:
     """Every row of `documents`, with repeats of `min_words` words or more cut out of its `text`.
 
     A paragraph is a line of at least `min_words` words, or so many words in shorter lines up to a blank one, or
     whatever lies between two such paragraphs. Of each cluster of similar paragraphs the first stays, in order of
     doc_id and then of line. Of a verbatim passage, the first occurrence that lost no word that way stays, and the
-    others go if it stays whole: every passage that is cut is left somewhere. Both rules also hold within a document.
+    others go if it stays whole: every passage that is cut is left somewhere.
+
+    Paragraphs also go if the first is in their own document. The document that keeps a passage keeps it as often as
+    it has it, as with a refrain, unless `passages_within_documents` is set.
 
     Three columns are added, replacing any of the same name; all other columns pass through. Lines and words of the
     original text count from 0.
@@ -62,7 +66,8 @@ def remove_repeats(
     texts = documents.select(_seniority(), doc_id(), plain().alias("text"))
     with workspace(documents.sparkSession) as save:
         paragraphs = _paragraph_removals(texts, min_words, similarity, Banding.tuned(similarity, recall, max_hashes))
-        passages = surplus_passages(texts.drop("doc_id"), paragraphs.toDF("doc_key", "lost"), min_words)
+        lost = paragraphs.toDF("doc_key", "lost")
+        passages = surplus_passages(texts.drop("doc_id"), lost, min_words, passages_within_documents)
         removals = save(paragraphs.join(passages, "doc_key", "full"))
     marked = lookup_few(wrapped(documents, _seniority()), removals, "doc_key", "left")
     added = "text string, removed_spans array<struct<start: int, n_words: int>>, n_removed_words bigint"
