@@ -97,10 +97,12 @@ def push_field(probes: Columns, sources: Columns) -> np.ndarray:
 def _pushes(probes: Columns, on: np.ndarray, sources: Columns, by: np.ndarray, filled: np.ndarray) -> list:
     """The sums over the last axis of the pushes `by` those sources `on` those probes, and of their slopes."""
     dx, dy = (probes[axis][on] - sources[axis][by] for axis in "xy")
-    distance = np.sqrt(dx * dx + dy * dy)
-    squared_gap = np.square(distance - (2 * probes["size"][on] + 2 * sources["size"][by]))
+    distance, gap = dx * dx, dy * dy
+    np.sqrt(np.add(distance, gap, out=distance), out=distance)
+    np.subtract(distance, np.add(2 * probes["size"][on], 2 * sources["size"][by], out=gap), out=gap)
+    squared_gap = np.square(gap, out=gap)
     squared_gap[squared_gap == 0] = TOUCHING_GAP**2
-    strength = sources["weight"][by] * filled / squared_gap
+    strength = np.divide(sources["weight"][by] * filled, squared_gap, out=squared_gap)
     if "reach" in probes:
         strength *= distance <= probes["reach"][on]
     if "below_x" in probes:
