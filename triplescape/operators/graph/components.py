@@ -11,23 +11,28 @@ from triplescape.runtime.skew import lookup
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component, component_size), where a component is named by its smallest id. Direction is ignored.
+    """(id, component, component_size), where a component is named by its smallest id. Direction is ignored."""
+    members = vertices.select("id").join(contracted(links(vertices, edges)), "id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "id")))
+    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
+    return lookup(members, sizes, "component").select("id", "component", "component_size")
+
+
+def contracted(simple_links: DataFrame) -> DataFrame:
+    """The stored (id, component) of the ends of distinct links (src < dst), except each component's smallest.
 
     Every vertex with a smaller neighbour merges into the smallest one, and the search goes on in the graph
     that is left. A vertex that neither merges nor is merged into has a smaller neighbour in the next step.
     """
     graph, merges = LoopState(), []
-    remaining = graph.save(links(vertices, edges))
+    remaining = graph.save(simple_links)
     while not remaining.isEmpty():
         merges.append(_flattened(remaining.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("component"))))
         remaining = graph.save(undirected(after_merges(remaining, merges[-1], "src", "dst")).distinct())
-    moved = vertices.select("id", F.col("id").alias("component")).where("false")
+    moved = merges.pop() if merges else remaining.toDF("id", "component")
     for merged in reversed(merges):
         moved = stored(after_merges(merged, moved, "component").unionByName(moved))
-    members = vertices.select("id").join(moved, "id", "left")
-    members = stored(members.withColumn("component", F.coalesce("component", "id")))
-    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
-    return lookup(members, sizes, "component").select("id", "component", "component_size")
+    return moved
 
 
 def after_merges(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
