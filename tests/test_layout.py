@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -181,18 +181,18 @@ def test_a_graph_moves_alike_within_a_task_and_across_the_cluster(spark, repulsi
 
 
 @pytest.mark.parametrize(
-    "settings",
-    [LayoutSettings(), LayoutSettings(repulsion=ExactRepulsion(), schedule=WithinTasks())],
+    ("count", "settings"),
+    [(2, LayoutSettings()), (3, LayoutSettings(repulsion=ExactRepulsion(), schedule=WithinTasks()))],
     ids=["all defaults", "exact within a task"],
 )
-def test_a_layout_of_the_default_length_ends_in_balance(spark, settings):
-    points = scattered(points_frame(spark, [(10, 0, 0)] * 3), seed=0)
-    triangle = edges_frame(spark, [(0, 1), (1, 2), (2, 0)])
+def test_a_layout_of_the_default_length_ends_in_balance(spark, count, settings):
+    points = scattered(points_frame(spark, [(10, 0, 0)] * count), seed=0)
+    clique = edges_frame(spark, combinations(range(count), 2))
     with jobs_of(spark) as jobs:
-        corners = by_id(lay_out(points, triangle, settings), "x", "y")
+        corners = by_id(lay_out(points, clique, settings), "x", "y")
     gaps = np.linalg.norm(corners - np.roll(corners, 1, axis=0), axis=1) - 40
-    assert np.allclose(gaps, 0.3 * 4000 / math.sqrt(3), rtol=0.01)
-    assert len(jobs) < 500 * math.log(3) / 5
+    assert np.allclose(gaps, 0.3 * 4000 / math.sqrt(count), rtol=0.01)
+    assert len(jobs) < 500 * math.log(count) / 5
 
 
 def test_ten_iterations_are_one_job_that_shuffles_twice_for_each(spark):
