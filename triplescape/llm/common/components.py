@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.llm.common.batches import Columns, map_partitions
-from triplescape.operators.graph.components import connected_components
+from triplescape.operators.graph.components import after_merges, contracted
+from triplescape.operators.graph.structure import undirected
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.session import shuffle_partitions
-from triplescape.runtime.skew import lookup
 
 TASK_LINKS = "spark.triplescape.llm.linksPerTask"
 
@@ -41,14 +41,13 @@ def component_labels(links: DataFrame) -> DataFrame:
     links = stored(links)
     shares = math.ceil(links.count() / int(links.sparkSession.conf.get(TASK_LINKS, "1000000")))
     tasks = max(shares, shuffle_partitions(links.sparkSession))
-    stars = stored(map_partitions(links.repartition(tasks), _contracted, "node bigint, component bigint"))
-    least = stored(stars.groupBy("node").agg(F.min("component").alias("id")))
-    seams = stars.join(least, "node").selectExpr("component AS src", "id AS dst")
-    roots = stored(stars.selectExpr("component AS id").distinct())
-    return stored(lookup(least, stored(connected_components(roots, seams)), "id").select("node", "component"))
+    stars = stored(map_partitions(links.repartition(tasks), _stars, "node bigint, component bigint"))
+    least = stars.groupBy("node").agg(F.min("component").alias("root"))
+    seams = undirected(stars.join(least, "node").selectExpr("component AS src", "root AS dst")).distinct()
+    return stored(after_merges(least, contracted(seams), "root").selectExpr("node", "root AS component"))
 
 
-def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     if share := list(batches):
         links = pa.Table.from_batches(share)
         nodes, components = local_components(links["src"].to_numpy(), links["dst"].to_numpy())

@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.runtime.scratch import stored
 from triplescape.runtime.session import fits_broadcast
 from triplescape.runtime.skew import lookup
 
@@ -55,7 +54,7 @@ def lookup_few(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     if fits_broadcast(table):
         return lookup(rows, table, key, how)
     hashed, size = f"xxhash64({key})", min(table.count() // 4 + 1, _MAX_BROADCAST_BLOCKS)
-    blocks = F.broadcast(stored(_used_blocks(table, hashed, size)))
+    blocks = F.broadcast(_used_blocks(table, hashed, size))
     tested = rows.join(blocks, F.expr(f"_filter_block = {block_sql(hashed, size)}"), "left")
     passes = F.expr(f"~coalesce(_filter_bits, 0L) & ({_bits_sql(hashed)}) = 0")
     joined = lookup(tested.where(passes).select(*rows.columns), table, key, how)

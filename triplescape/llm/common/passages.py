@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from triplescape.llm.common.arrays import bounds_of, flattened, mixed, positions_in, ranges, run_starts, stretch_hashes
 from triplescape.llm.common.batches import Columns, map_slices
 from triplescape.llm.common.collisions import Entries, colliding_entries
-from triplescape.llm.common.corpus import workspace
 from triplescape.llm.common.filters import lookup_few
 from triplescape.llm.common.words import Shingles, Words
 from triplescape.operators.numbering import numbered
@@ -38,16 +37,15 @@ def surplus_passages(texts: DataFrame, lost: DataFrame, width: int, within_texts
     stretches (start, n_words) that go anyway. An occurrence in its keeper's own text is surplus only if
     `within_texts` is set and the two do not overlap.
     """
-    with workspace(texts.sparkSession) as save:
-        collisions = colliding_entries(texts, partial(_signatures, width=width, within_texts=within_texts))
-        keys = collisions.groupBy(F.expr("struct(node AS doc_id, tag AS text_hash) AS doc_key"))
-        suspects = keys.agg(F.collect_set("key").alias("keys")).join(lost, "doc_key", "left")
-        suspects = numbered(stored(suspects), ["doc_key"], name="doc")
-        suspect_texts = lookup_few(texts, suspects, "doc_key").dropDuplicates(["doc_key"])
-        windows = stored(map_slices(suspect_texts, partial(_suspect_windows, width=width), _WINDOW))
-        safe = _with_whole_keepers(stored(_surplus_runs(windows, width, within_texts)), width)
-        passages = safe.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
-        return save(passages.join(suspects, "doc").select("doc_key", "passages"))
+    collisions = colliding_entries(texts, partial(_signatures, width=width, within_texts=within_texts))
+    keys = collisions.groupBy(F.expr("struct(node AS doc_id, tag AS text_hash) AS doc_key"))
+    suspects = keys.agg(F.collect_set("key").alias("keys")).join(lost, "doc_key", "left")
+    suspects = numbered(stored(suspects), ["doc_key"], name="doc")
+    suspect_texts = lookup_few(texts, suspects, "doc_key").dropDuplicates(["doc_key"])
+    windows = stored(map_slices(suspect_texts, partial(_suspect_windows, width=width), _WINDOW))
+    safe = _with_whole_keepers(stored(_surplus_runs(windows, width, within_texts)), width)
+    passages = safe.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
+    return passages.join(suspects, "doc").select("doc_key", "passages")
 
 
 def _surplus_runs(windows: DataFrame, width: int, within_texts: bool) -> DataFrame:
@@ -72,7 +70,7 @@ def _with_whole_keepers(runs: DataFrame, width: int) -> DataFrame:
     def overlaps(first: str, last: str) -> str:
         return f"cut -> cut.start < {last} + shift + {width} AND {first} + shift < cut.last + {width}"
 
-    judged = lookup(runs, stored(cuts), "keeper", "left")
+    judged = lookup(runs, cuts, "keeper", "left")
     judged = judged.withColumn("cuts", F.expr(f"filter(cuts, {overlaps('start', 'last')})"))
     unharmed = f"filter(sequence(start, last), window -> NOT exists(cuts, {overlaps('window', 'window')}))"
     singly = f"transform({unharmed}, window -> struct(window AS start, {width} AS n_words))"

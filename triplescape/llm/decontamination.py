@@ -107,13 +107,12 @@ def _windows(benchmark: DataFrame, rule: Contamination) -> tuple[DataFrame, Data
         }
 
     items = benchmark.select(F.col("item_id").cast("string"), plain().alias("text")).distinct()
-    held = map_slices(items, split, "item_id string, words array<string>, width int, shingles array<bigint>")
-    held = stored(held.distinct())
+    held = stored(map_slices(items, split, "item_id string, words array<string>, width int, shingles array<bigint>"))
     item_set = F.expr("array(bit_xor(xxhash64(1, item_id)), bit_xor(xxhash64(2, item_id))) AS item_set")
-    windows = held.groupBy("words", "width", "shingles").agg(item_set)
+    windows = held.distinct().groupBy("words", "width", "shingles").agg(item_set)
     windows = stored(windows.withColumn("window", F.monotonically_increasing_id()))
     members = lookup(held.select("words", "item_id"), windows.select("words", "item_set"), "words")
-    return windows, stored(members.select("item_set", "item_id").distinct())
+    return windows, members.select("item_set", "item_id").distinct()
 
 
 def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int], rule: Contamination) -> DataFrame:
@@ -172,7 +171,7 @@ def _occurrences(sightings: DataFrame, prefixes: DataFrame, rule: Contamination)
     Few places in a window are possible, however many windows have a shingle in their prefix.
     """
     place = ["shingle", "offset", "length"]
-    placed = lookup(sightings, stored(prefixes.select(*place).distinct()), "shingle")
+    placed = lookup(sightings, prefixes.select(*place).distinct(), "shingle")
     stretch = "if(start >= 0 AND start + length <= n_words, slice(context, start - first + 1, length), NULL)"
     placed = placed.withColumn("start", F.expr("position - offset"))
     candidates = placed.selectExpr("doc_key", "start", *place, f"{stretch} AS stretch").where("stretch IS NOT NULL")
