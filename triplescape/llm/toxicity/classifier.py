@@ -74,7 +74,7 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, settings: WeakSupervision = WeakSupervision()
 ) -> ToxicityModel:
-    """Learn from `documents` and however few `labels` (doc_id, toxic) they have. No text is read twice or shuffled.
+    """Learn from `documents` and however few `labels` (doc_id, toxic) they have. No text is shuffled.
 
     Labels serve to mine lexicons and to anchor the label model; the classifier sees posteriors only. Null and
     contradictory labels are ignored. Without any, or without documents, the given voters work alone.

@@ -1,4 +1,4 @@
-"""All that training needs of a corpus, from one scan of its texts: votes, terms, and a weight for each text."""
+"""All that training needs of a corpus, without its texts: votes, terms, and a weight for each document."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triplescape.llm.common.arrays import as_lists
 from triplescape.llm.common.batches import Columns, annotate
-from triplescape.llm.common.corpus import binary_labels, texts_of, workspace
+from triplescape.llm.common.corpus import binary_labels, doc_key, texts_of, workspace
 from triplescape.llm.common.minhash import Banding
 from triplescape.llm.common.words import ALPHANUMERIC, Words
 from triplescape.llm.toxicity.voters import Terms, Voters
@@ -29,29 +29,34 @@ def profiles_of(documents: DataFrame, labels: DataFrame, voters: Voters) -> Data
     over that bucket's size. So a group counts about once, however large it is. `labelled_share` is the same among
     labelled texts.
     """
+    texts = texts_of(documents, doc_key())
     with workspace(documents.sparkSession) as save:
-        added = "votes bigint, terms array<int>, bands array<bigint>"
-        scanned = annotate(texts_of(documents), partial(_described, voters=voters), added)
-        scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()))
-        known = stored(binary_labels(labels, "toxic"))
-        banded = stored(lookup(scanned.select("row", "doc_id", "bands"), known, "doc_id", "left"))
-        members = banded.select("row", "label", F.explode("bands").alias("bucket"))
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("texts"), F.count("label").alias("labelled"))
-        grouped = lookup(members.drop("label"), stored(sizes.where("texts > 1")), "bucket")
-        shares = grouped.unionByName(banded.select("row", "label"), allowMissingColumns=True).groupBy("row")
-        shares = shares.agg(
+        banded = stored(annotate(texts, _bands, "bands array<bigint>"))
+        weights = stored(_weights(lookup(banded, stored(binary_labels(labels, "toxic")), "doc_id", "left")))
+        described = annotate(texts.drop("doc_id"), partial(_described, voters=voters), "votes bigint, terms array<int>")
+        return save(lookup(described, weights, "doc_key", like=banded).drop("doc_key"))
+
+
+def _weights(banded: DataFrame) -> DataFrame:
+    members = banded.select("doc_key", "label", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("texts"), F.count("label").alias("labelled"))
+    grouped = lookup(members.drop("label"), stored(sizes.where("texts > 1")), "bucket")
+    return (
+        grouped.unionByName(banded.select("doc_key", "label"), allowMissingColumns=True)
+        .groupBy("doc_key")
+        .agg(
             F.max("label").alias("label"),
             F.expr("1 / greatest(max(texts), 1) AS share"),
             F.expr("1 / greatest(max(labelled), 1) AS labelled_share"),
         )
-        return save(scanned.select("row", "votes", "terms").join(shares, "row").drop("row"))
+    )
+
+
+def _bands(batch: pa.RecordBatch) -> Columns:
+    keys = _NEAR_COPIES.keys(Words(batch["text"], ALPHANUMERIC))
+    return {"bands": as_lists(keys.ravel().view(np.int64), np.full(len(batch), _NEAR_COPIES.bands))}
 
 
 def _described(batch: pa.RecordBatch, voters: Voters) -> Columns:
-    words = Words(batch["text"], ALPHANUMERIC)
-    terms, bands = Terms.of(words), _NEAR_COPIES.keys(words)
-    return {
-        "votes": voters.votes(batch["text"], terms),
-        "terms": as_lists(terms.codes, terms.counts),
-        "bands": as_lists(bands.ravel().view(np.int64), np.full(len(batch), _NEAR_COPIES.bands)),
-    }
+    terms = Terms.of(Words(batch["text"], ALPHANUMERIC))
+    return {"votes": voters.votes(batch["text"], terms), "terms": as_lists(terms.codes, terms.counts)}
