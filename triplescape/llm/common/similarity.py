@@ -51,15 +51,20 @@ def verified_pairs(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
     """(src, dst, jaccard) between components, from rows (block, is_left, node, component, buckets, text) by block.
 
     A left and a right row of a block are compared if they share a bucket and differ in their component.
+
+    A shingle that only one text at hand has is in no overlap. Similar texts have at most (1 - t) / t such shingles
+    between them for each common one, so two texts that each use over half of that allowance are never paired. That
+    settles a block of pages from one template, each with its own filling, in linear time.
     """
     numerator, denominator = similarity.ratio
     for rows in whole_groups(batches, "block"):
         _, first_rows, texts = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
         components = rows["component"].to_numpy()[first_rows]
         sets = _Sets(Shingles(Words(rows["text"].take(first_rows), LOWER_CASE), similarity.shingle_words))
-        for pairs in _candidates(rows, texts):
-            sizes = sets.sizes[pairs]
-            possible = denominator * sizes.min(axis=0) >= numerator * sizes.max(axis=0)
+        distinctive = 2 * numerator * (sets.sizes - sets.sharable) > (denominator - numerator) * sets.sharable
+        for pairs in _candidates(rows, texts, distinctive):
+            most_shared = sets.sharable[pairs].min(axis=0)
+            possible = denominator * most_shared >= numerator * (sets.sizes[pairs].sum(axis=0) - most_shared)
             pairs = pairs[:, possible & (components[pairs[0]] != components[pairs[1]])]
             shared = sets.overlaps(*pairs)
             united = sets.sizes[pairs].sum(axis=0) - shared
@@ -68,16 +73,17 @@ def verified_pairs(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
             yield {"src": src, "dst": dst, "jaccard": shared[similar] / united[similar]}
 
 
-def _candidates(rows: pa.RecordBatch, texts: np.ndarray) -> Iterator[np.ndarray]:
-    """Portions of the pairs of `texts` whose rows meet in a bucket, as two rows sorted by the first."""
+def _candidates(rows: pa.RecordBatch, texts: np.ndarray, distinctive: np.ndarray) -> Iterator[np.ndarray]:
+    """Portions of the pairs of `texts` that meet in a bucket, unless both are `distinctive`, sorted by the first."""
     buckets, sizes = flattened(rows["buckets"])
     owners = owners_of(sizes)
-    keys = mixed(rows["block"].to_numpy())[owners] + buckets.view(np.uint64)
+    # The last bit puts a bucket's distinctive texts at its end, where a distinctive partner stops short of them.
+    keys = (mixed(rows["block"].to_numpy())[owners] + buckets.view(np.uint64)) << 1 | distinctive[texts[owners]]
     is_left = rows["is_left"].to_numpy(zero_copy_only=False)[owners]
     lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
     rights = rights[np.argsort(keys[rights])]
-    starts = np.searchsorted(keys[rights], keys[lefts])
-    counts = np.searchsorted(keys[rights], keys[lefts], "right") - starts
+    starts = np.searchsorted(keys[rights], keys[lefts] >> 1 << 1)
+    counts = np.searchsorted(keys[rights], keys[lefts] ^ 1, "right") - starts
     left_texts, right_texts = texts[owners[lefts]], texts[owners[rights]]
     for portion in _runs(bounds_of(counts)[:-1] // _PAIRS_AT_ONCE):
         partners = right_texts[ranges(starts[portion], counts[portion])]
@@ -90,13 +96,14 @@ def _runs(values: np.ndarray) -> Iterator[slice]:
 
 
 class _Sets:
-    """The shingle sets of a batch of texts, none of them empty."""
+    """The shingle sets of a batch of texts, none of them empty. `sharable` counts those that another text has too."""
 
     def __init__(self, shingles: Shingles) -> None:
         ids, self.sizes = shingles.sets()
         self._ids, universe = renumbered(ids)
         self._bounds = bounds_of(self.sizes)
         self._marked = np.zeros(universe, bool)
+        self.sharable = np.add.reduceat((np.bincount(self._ids) > 1)[self._ids], self._bounds[:-1], dtype=np.int64)
 
     def overlaps(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         shared = np.empty(len(lefts), np.int64)
