@@ -1,5 +1,6 @@
 """Token ids, their ORC files, and their packing into sequences."""
 
+import math
 import os
 from itertools import accumulate
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, awkward_documents, in_any_order, prose, with_clashes
 from tests.support import frame
-from triplescape.llm.common.tokens import Encoder
+from triplescape.llm.common.tokens import Encoder, encoding_tasks
 from triplescape.llm.packing import OpenBins, pack_documents, sequences
 from triplescape.llm.queries import tokenizer_file
 from triplescape.llm.token_files import read_token_files, write_token_files
@@ -38,11 +39,17 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, name):
     check()
 
 
-def test_awkward_rows_read_back_in_order_from_several_shards(spark, tmp_path, tiny_slices):
+@pytest.mark.parametrize(("text_bytes", "tasks"), [(0, 1), (10, 1), (11, 2), (400, 4), (401, 5), (10**8, 10**6)])
+def test_tasks_follow_the_shuffle_width_between_their_least_and_largest_size(spark, text_bytes, tasks):
+    assert encoding_tasks(spark, text_bytes, min_task_bytes=10, max_task_bytes=100) == tasks
+
+
+@pytest.mark.parametrize(("limit", "files"), [("min_shard_bytes", 4), ("max_shard_bytes", 9)])
+def test_awkward_rows_read_back_in_order_from_several_shards(spark, tmp_path, tiny_slices, limit, files):
     rows, folder = awkward_documents() + [(1000 - id, prose(id, id)) for id in range(200)], str(tmp_path / "tokens")
-    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
-        write_token_files(with_clashes(spark, DOCUMENTS, rows), folder, tokenizer_file(), end_id=1)
-    assert len(list(tmp_path.glob("tokens/*.orc"))) == 4
+    ninth = math.ceil(sum(len(text.encode()) for _, text in rows if text) / 9)
+    write_token_files(with_clashes(spark, DOCUMENTS, rows), folder, tokenizer_file(), end_id=1, **{limit: ninth})
+    assert len(list(tmp_path.glob("tokens/*.orc"))) == files
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     encoded = brute_force.token_ids([text for _, text in rows], tokenizer_file())
     expected = [(id, len(ids), ids) for (id, _), ids in zip(rows, encoded, strict=True)]
@@ -91,6 +98,15 @@ def test_open_bins_equal_a_plain_best_fit_that_closes_the_fullest(sizes, limit):
     assert offsets == brute_force.best_fit_loads(sizes, 20, limit)
 
 
+def test_a_corpus_too_large_for_the_shuffle_width_gets_more_lanes(spark):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "repeat('a ', 50) AS text")
+    pieces = pack_documents(documents, tokenizer_file(), end_id=1, max_lane_bytes=20_000)
+    found = pieces.select(F.spark_partition_id().alias("lane"), "doc_id", "sequence_id", "offset").collect()
+    per_lane = np.bincount([row.lane for row in found])
+    assert len(per_lane) == 10 and per_lane.max() < 260
+    assert len({row.doc_id for row in found}) == len({row[2:] for row in found}) == len(found) == 2000
+
+
 def test_awkward_rows_are_packed_whole_tightly_and_repeatably(spark, tiny_slices):
     rows = awkward_documents() + [(100 + id, prose(id * id % 97, id)) for id in range(900)]
     rows += [(id, "a " * id) for id in (255, 256, 511)]

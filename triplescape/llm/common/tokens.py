@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 import string
 from array import array
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from triplescape.llm.common.arrays import bounds_of, ranges, sums
 from triplescape.llm.common.words import Words
+from triplescape.runtime.session import shuffle_partitions
 
 _CACHED_WORDS = 600_000
 
@@ -69,6 +71,14 @@ class Encoder:
         return np.insert(ids, bounds_of(counts)[1:], self._end_id), counts + 1
 
 
+def encoding_tasks(spark: SparkSession, text_bytes: int, min_task_bytes: int, max_task_bytes: int) -> int:
+    """The session's shuffle width, but fewer tasks if they would be too small, and more if too costly to lose."""
+    if min_task_bytes < 1 or max_task_bytes < 1:
+        raise ValueError("a task takes at least one byte of text")
+    worthwhile = min(math.ceil(text_bytes / min_task_bytes), shuffle_partitions(spark))
+    return max(1, worthwhile, math.ceil(text_bytes / max_task_bytes))
+
+
 def _load(definition: str) -> _ByText | _ByWord:
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()

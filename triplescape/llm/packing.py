@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from triplescape.llm.common.arrays import bounds_of, owners_of, ranges
 from triplescape.llm.common.batches import Columns, map_partitions
 from triplescape.llm.common.corpus import texts_of
-from triplescape.llm.common.tokens import Encoder
-from triplescape.runtime.session import shuffle_partitions
+from triplescape.llm.common.tokens import Encoder, encoding_tasks
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -72,6 +71,7 @@ def pack_documents(
     capacity: int = 4096,
     open_bins: int = 1024,
     min_lane_bytes: int = 16 * 2**20,
+    max_lane_bytes: int = 2**30,
 ) -> DataFrame:
     """(doc_id, piece, start, length, sequence_id, offset, ids) for each piece of each document.
 
@@ -80,9 +80,10 @@ def pack_documents(
     little-endian unsigned 32-bit integers, as training loaders read them.
 
     Documents are dealt by hash into lanes, one per task, each with its own `open_bins`. A lane ends with a few
-    unfilled sequences, so there is at most one per `min_lane_bytes` of text. It offers its documents in waves of
-    about `open_bins`, longest first, so that short ones arrive while the gaps they fit are still open. The order
-    depends on the rows alone, so a retried task packs alike.
+    unfilled sequences, so there is at most one per `min_lane_bytes` of text. A lost lane is packed again, so there is
+    always one per `max_lane_bytes`. A lane offers its documents in waves of about `open_bins`, longest first, so that
+    short ones arrive while the gaps they fit are still open. The order depends on the rows alone, so a retried task
+    packs alike.
 
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated id. Other
     columns are ignored, and no rows give no pieces.
@@ -91,7 +92,7 @@ def pack_documents(
         raise ValueError("the capacity and the number of open bins must be positive")
     spark, texts = documents.sparkSession, texts_of(documents)
     rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    lanes = min(max(math.ceil((size or 0) / min_lane_bytes), 1), shuffle_partitions(spark))
+    lanes = encoding_tasks(spark, size or 0, min_lane_bytes, max_lane_bytes)
     waves = max(math.ceil(rows / (lanes * open_bins)), 1)
     dealt = texts.withColumn("draw", F.xxhash64("doc_id", "text")).repartitionById(lanes, F.hash("draw"))
     queued = dealt.sortWithinPartitions(F.pmod("draw", F.lit(waves)), F.desc(F.octet_length("text")), "draw")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from triplescape.llm.common.arrays import as_lists, bounds_of, flattened
 from triplescape.llm.common.batches import Columns, annotate, map_partitions
 from triplescape.llm.common.corpus import texts_of
-from triplescape.llm.common.tokens import Encoder
+from triplescape.llm.common.tokens import Encoder, encoding_tasks
 from triplescape.runtime.files import Location
 
 _FILE_COLUMNS = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, ids array<int>"
@@ -33,11 +33,14 @@ def write_token_files(
     stripe_bytes: int = 16 * 2**20,
     index_stride: int = 1000,
     bloom_false_positives: float = 0.01,
+    min_shard_bytes: int = 4 * 2**20,
+    max_shard_bytes: int = 2**30,
 ) -> None:
     """Encode each whole text, append `end_id`, and write the ids to a new `folder` in ascending order of doc_id.
 
     Each shard is one ORC file over a range of ids. Integers are run-length encoded (RLE v2). Every stripe has a
-    row index with an entry and a Bloom filter of doc_ids per `index_stride` rows.
+    row index with an entry and a Bloom filter of doc_ids per `index_stride` rows. There is at most one shard per
+    `min_shard_bytes` of text, but always one per `max_shard_bytes`, which limits what a lost task has to repeat.
 
     A null or empty text is the end id alone. Every row is written, also repeated ones; rows with one id are
     ordered by a hash of their text, and null ids come last. Other columns are ignored. No rows give a corpus that
@@ -47,7 +50,9 @@ def write_token_files(
     # The last key lets even identical rows be divided between shards.
     texts = texts_of(documents).withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    shards = encoding_tasks(spark, size or 0, min_shard_bytes, max_shard_bytes)
+    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
     encoded = map_partitions(ordered, partial(_shard, encoder=Encoder(spark, tokenizer_file, end_id)), _FILE_COLUMNS)
     options = {
         "compression": "zstd",
