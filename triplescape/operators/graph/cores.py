@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from triplescape.operators.graph.adjacency import Adjacency, adjacency
 from triplescape.operators.graph.structure import both_ways, links
-from triplescape.runtime.scratch import checkpointed
+from triplescape.runtime.scratch import LoopState, checkpointed
+
+# A checkpoint keeps its plan's size estimate, a product that has four times as many digits after every step and would
+# soon fill the driver. A table has its true size.
+_STEPS_PER_TABLE = 3
 
 
 def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,10 +24,14 @@ def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     with adjacency(both_ways(links(vertices, edges))) as graph:
         degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
         cores = checkpointed(degrees.selectExpr("*", "neighbours AS core", f"{graph.edge_count}L AS before"))
+        table, steps = LoopState(), 0
         while not cores.where("core < before").isEmpty():
             lowered = _h_indexes(_heard_by_unsettled(graph, cores))
             updated = cores.join(lowered.hint("shuffle_hash"), "id", "left")
-            cores = checkpointed(updated.selectExpr("id", "neighbours", "least(core, h) AS core", "core AS before"))
+            updated = updated.selectExpr("id", "neighbours", "least(core, h) AS core", "core AS before")
+            if (steps := steps + 1) % _STEPS_PER_TABLE == 0:
+                updated = table.save(updated).repartition(graph.partitions, "id")
+            cores = checkpointed(updated)
     found = vertices.select("id").join(cores, "id", "left").fillna(0)
     return found.select("id", "neighbours", F.col("core").cast("int"))
 
