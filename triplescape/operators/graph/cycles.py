@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplescape.functions.columns import seeded_hash
-from triplescape.operators.graph.adjacency import adjacency
+from triplescape.operators.graph.blocks import Block, edge_blocks, in_blocks
 from triplescape.operators.graph.components import after_merges
 from triplescape.operators.graph.structure import among, weighted, with_ends
+from triplescape.runtime.parcels import columns_of, packed, unpacked
 from triplescape.runtime.scratch import LoopState, stored
+from triplescape.runtime.shipping import ship_with_tasks
 from triplescape.runtime.skew import lookup
 
+ship_with_tasks(__name__)
+
 STEPS_PER_CHECK = 4
 
 
@@ -133,25 +139,54 @@ def _least_numbers(edges: DataFrame, draw: int) -> tuple[DataFrame, bool]:
     its number has learnt since. Where that gains little, as on a chain of two-way links, the search ends early and
     merging takes over; every later draw searches longer.
     """
-    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    ids = edges.selectExpr("explode(array(bigint(src), bigint(dst))) AS id").distinct()
     # The hash is one-to-one on 64-bit ids, so no two vertices draw the same number.
     number = seeded_hash(draw, "pivot", "id").alias("n")
     least = ids.select("id", F.expr("explode(array(true, false)) AS forward"), number, F.lit(True).alias("changed"))
     steps = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
-    learnt = [F.min("n").alias("n"), F.expr("min(n) < min(n) FILTER (WHERE src = dst) AS changed")]
-    state = LoopState()
-    with adjacency(steps.union(least.select("id", "id", "forward")), extra_keys=["forward"]) as graph:
+    steps = steps.union(least.select("id", "id", "forward"))
+    state, pass_on, as_rows = LoopState(), in_blocks(_pass_on), in_blocks(_number_rows)
+    with edge_blocks(steps.selectExpr("src", "dst", "forward AS src_tag", "forward AS dst_tag")) as graph:
         for _ in range(graph.edge_count.bit_length() + STEPS_PER_CHECK * draw):
+            news = graph.dealt(least.withColumnRenamed("forward", "tag"))
             for _ in range(STEPS_PER_CHECK):
-                news = graph.send(least).where("changed OR src = dst")
-                least = news.groupBy(F.col("dst").alias("id"), "forward").agg(*learnt)
-            known = state.save(least)
+                news = graph.stage(news, pass_on)
+            learnt = graph.stage(news, as_rows, "n bigint, changed boolean")
+            known = state.save(learnt.selectExpr("id", "tag = 1 AS forward", "n", "changed"))
             if settled := known.where("changed").isEmpty():
                 break
             least = _doubled(known, number)
     return stored(_by_direction(known, "n", forward="upstream", backward="downstream")), settled
 
 
+def _learnt(block: Block, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each vertex's least number and whether that has just changed, from saved rows or the last step's parcels."""
+    if "n" in rows.column_names:
+        saved = columns_of(rows)
+        order = np.argsort(block.find(saved))
+        return saved["n"][order], saved["changed"][order]
+    mail = unpacked(rows)
+    routes, numbers = block.inbox.arrived(mail.get("news"))
+    least = mail["known"]["n"].copy()
+    np.minimum.at(least, block.inbox.ends(routes), numbers)
+    return least, least < mail["known"]["n"]
+
+
+def _pass_on(block: Block, rows: pa.Table) -> pa.Table:
+    least, changed = _learnt(block, rows)
+    edges, nothing = np.flatnonzero(changed[block.edges["vertex"]]), np.iinfo(np.int64).max
+    news = np.full(block.receiver_count, nothing)
+    np.minimum.at(news, block.edges["receiver"][edges], least[block.edges["vertex"][edges]])
+    routes = np.flatnonzero((news < nothing)[block.outbox.end])
+    sent = block.outbox.sent(routes, news[block.outbox.ends(routes)])
+    return packed({"known": {"n": least}, "news": sent}, block.task)
+
+
+def _number_rows(block: Block, parcels: pa.Table) -> pa.Table:
+    least, changed = _learnt(block, parcels)
+    return block.rows(n=least, changed=changed)
+
+
 def _doubled(least: DataFrame, number: Column) -> DataFrame:
     owners = least.select(number, "forward", F.col("n").alias("further"))
     known = lookup(least, owners, ["n", "forward"])
