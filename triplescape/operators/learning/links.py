@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from triplescape.operators.graph.structure import both_ways, neighbour_counts, undirected, with_ends
 from triplescape.operators.numbering import numbered, top_rows
 from triplescape.runtime.scratch import stored
-from triplescape.runtime.session import shuffle_partitions
+from triplescape.runtime.session import overridden, partitions_for, shuffle_partitions
 from triplescape.runtime.skew import lookup
 
 POPULARITY_WEIGHT = 10.0
 _PLACES_PER_TASK = 4096
+# A task sorts and groups its candidates at the same time, so each counts as this many ordinary rows.
+_CANDIDATE_LOAD = 4
 
 
 def suggest_links(simple_links: DataFrame, count: int = 10) -> DataFrame:
@@ -42,16 +44,24 @@ def suggest_links(simple_links: DataFrame, count: int = 10) -> DataFrame:
     global_reads = degrees.selectExpr(
         "id", "0d AS closeness", f"least(neighbours + {count + 1}, {vertex_count}) AS depth"
     )
-    candidates = (
-        lookup(_positions(local_reads), local, ["via", "position"])
-        .drop("via")
-        .unionByName(lookup(_positions(global_reads), everyone, "position"))
-        .where("id <> suggested_id")
+    spark, depths = simple_links.sparkSession, local_reads.select("depth").union(global_reads.select("depth"))
+    tasks = partitions_for(spark, depths.agg(F.sum("depth")).first()[0] or 0, _CANDIDATE_LOAD)
+    # Candidates compress so well that Spark, which goes by shuffled bytes, would give a task far too many.
+    sized = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with overridden(spark, sized):
+        candidates = lookup(_positions(local_reads), local, ["via", "position"]).drop("via")
+        candidates = candidates.unionByName(lookup(_positions(global_reads), everyone, "position"))
+        return stored(_best(candidates, simple_links, link_ends, count))
+
+
+def _best(candidates: DataFrame, simple_links: DataFrame, link_ends: int | None, count: int) -> DataFrame:
+    scored = (
+        candidates.where("id <> suggested_id")
         .groupBy("id", "suggested_id")
         .agg(F.max(F.col("closeness") - POPULARITY_WEIGHT / (link_ends or 1) * F.col("rarity")).alias("score"))
         .join(both_ways(simple_links).toDF("id", "suggested_id"), ["id", "suggested_id"], "left_anti")
     )
-    best = top_rows(candidates, count, order=[F.desc("score"), "suggested_id"], within=["id"])
+    best = top_rows(scored, count, order=[F.desc("score"), "suggested_id"], within=["id"])
     return best.select("id", "place", "suggested_id", "score")
 
 

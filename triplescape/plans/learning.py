@@ -41,7 +41,7 @@ def suggest_links(spark: SparkSession, folder: str) -> DataFrame:
     """Ten probably missing links per vertex, tested on the links whose ids end in the same digit."""
     known = stored(structure.links(*stored_graph(spark, folder)))
     held_out = F.expr("abs(src % 10) = abs(dst % 10)")
-    suggestions = stored(links.suggest_links(known.where(~held_out)))
+    suggestions = links.suggest_links(known.where(~held_out))
     found = links.share_found(suggestions, known.where(held_out))
     return _reporting(suggestions, "score", "held_out_share_found", found)
 
