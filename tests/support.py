@@ -59,6 +59,13 @@ def rows_of(result):
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_bytes(spark, jobs):
+    """How much the `jobs` wrote to shuffles."""
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
