@@ -1,13 +1,29 @@
-"""Neighbourhood sizes from HyperLogLog sketches (Boldi, Rosa and Vigna, 2011)."""
+"""Neighbourhood sizes from HyperLogLog sketches (Boldi, Rosa and Vigna, 2011).
+
+A sketch is a row of one-byte registers. A hop is one shuffle along packed edges, in which all sketches from one task
+to another are compressed together. Vertices near the same hubs have nearly the same sketches, which then cost little.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.operators.graph.adjacency import adjacency
+from triplescape.operators.graph.blocks import Block, edge_blocks, in_blocks
 from triplescape.operators.graph.structure import both_ways, links
-from triplescape.runtime.scratch import checkpointed
+from triplescape.operators.kernels import hashed
+from triplescape.runtime.parcels import packed_bytes, unpacked_bytes
+from triplescape.runtime.scratch import stored
+from triplescape.runtime.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Sketches are merged, compressed and estimated so many registers at a time.
+_PIECE = 2**22
 
 _NARROW_ROW_BYTES = 32
 
@@ -18,15 +34,78 @@ def reach(vertices: DataFrame, edges: DataFrame, precision: int = 10) -> DataFra
     Vertices pass on sketches of 2^`precision` registers instead of sets, so a path through a hub costs no
     more than any other. The default has a standard error of 3.3%.
     """
-    steps = both_ways(links(vertices, edges)).unionByName(vertices.selectExpr("id AS src", "id AS dst"))
-    receiver = F.col("dst").alias("id")
-    merged = F.hll_union_agg("sketch")
-    own = {name: F.expr(f"max(if(src = dst, {name}, NULL))").alias(name) for name in ("within_one", "within_two")}
-    with adjacency(steps, other_rows=vertices.count() * 2**precision // _NARROW_ROW_BYTES) as graph:
-        one = graph.edges.groupBy(receiver).agg(
-            F.count("*").alias("within_one"), F.hll_sketch_agg("src", precision).alias("sketch")
-        )
-        two = graph.send(one).groupBy(receiver).agg(own["within_one"], merged.alias("sketch"))
-        two = two.withColumn("within_two", F.greatest("within_one", F.hll_sketch_estimate("sketch")))
-        three = graph.send(two).groupBy(receiver).agg(*own.values(), F.hll_sketch_estimate(merged).alias("estimate"))
-        return checkpointed(three.select("id", *own, F.greatest("within_two", "estimate").alias("within_three")))
+    if not 4 <= precision <= 21:
+        raise ValueError(f"precision must lie between 4 and 21, not {precision}")
+    loops = vertices.where("id IS NOT NULL").selectExpr("id AS src", "id AS dst")
+    steps = stored(both_ways(links(vertices, edges)).unionByName(loops))
+    with edge_blocks(steps, other_rows=loops.count() * 2**precision // _NARROW_ROW_BYTES) as graph:
+        parcels = graph.dealt(loops.selectExpr("src AS id", "0 AS tag"))
+        for hop in (1, 2, 3):
+            parcels = graph.stage(parcels, in_blocks(_pass_on, precision, hop))
+        sizes = stored(graph.stage(parcels, in_blocks(_sizes, precision), "two bigint, three bigint"))
+    exact = steps.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("within_one"))
+    return exact.join(sizes, "id").selectExpr(
+        "id", "within_one", "greatest(within_one, two) AS within_two", "greatest(within_one, two, three) AS within_three"
+    )
+
+
+def _pass_on(precision: int, hop: int, block: Block, parcels: pa.Table) -> pa.Table:
+    """Send the sketches over one more link. Before the last hop, a task also keeps their estimates."""
+    sketches = _singletons(block, precision) if hop == 1 else _received(block, parcels, precision)
+    kept = [(block.task, "two", _estimates(sketches))] if hop == 3 else []
+    return pa.concat_tables(packed_bytes(part, block.task) for part in (kept, _pieces(block, sketches)))
+
+
+def _sizes(precision: int, block: Block, parcels: pa.Table) -> pa.Table:
+    ((_, _, two),) = unpacked_bytes(parcels, "two")
+    return block.rows(two=two.view(np.int64), three=_estimates(_received(block, parcels, precision)))
+
+
+def _singletons(block: Block, precision: int) -> np.ndarray:
+    """Each vertex's sketch of itself. The low bits of its hash pick a register, which gets the rank of the high ones."""
+    hashes = hashed(block.vertices["id"]).view(np.uint64)
+    sketches = np.zeros((block.vertex_count, 2**precision), np.uint8)
+    sketches[np.arange(len(hashes)), hashes % 2**precision] = 44 - np.frexp(hashes >> 21)[1]
+    return sketches
+
+
+def _pieces(block: Block, sketches: np.ndarray) -> Iterator[tuple[int, str, np.ndarray]]:
+    """For each task at their other side, the sketches of the outbox's routes in order, a bounded number at a time."""
+    senders = block.edges["vertex"][np.argsort(block.edges["receiver"], kind="stable")]
+    counts = np.bincount(block.edges["receiver"], minlength=block.receiver_count)
+    firsts, length = np.cumsum(counts) - counts, max(_PIECE // sketches.shape[1], 1)
+    for task, receivers in block.outbox.by_peer():
+        for start in range(0, len(receivers), length):
+            own = receivers[start : start + length]
+            yield task, f"sketches {start}", _unions(sketches, senders, firsts[own], counts[own])
+
+
+def _unions(sketches: np.ndarray, senders: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One sketch for each stretch of `senders`. Short stretches are merged side by side, and long ones singly."""
+    unions, short = sketches[senders[firsts]], min(counts.max(), 32)
+    for place in range(1, short):
+        rows = np.flatnonzero(counts > place)
+        unions[rows] = np.maximum(unions[rows], sketches[senders[firsts[rows] + place]])
+    for row in np.flatnonzero(counts > short):
+        unions[row] = sketches[senders[firsts[row] : firsts[row] + counts[row]]].max(axis=0)
+    return unions
+
+
+def _received(block: Block, parcels: pa.Table, precision: int) -> np.ndarray:
+    """Each vertex's union of the sketches that were sent to it. A task sends a vertex one at most."""
+    sketches, routes = np.zeros((block.vertex_count, 2**precision), np.uint8), dict(block.inbox.by_peer())
+    for sender, kind, registers in unpacked_bytes(parcels, "sketches"):
+        start, piece = int(kind.split()[1]), registers.reshape(-1, 2**precision)
+        own = routes[sender][start : start + len(piece)]
+        sketches[own] = np.maximum(sketches[own], piece)
+    return sketches
+
+
+def _estimates(sketches: np.ndarray) -> np.ndarray:
+    """The sizes of sets that are not empty, by the estimator of Ertl (2017), which suits small and large ones alike."""
+    width, terms = sketches.shape[1], np.r_[0, 0.5 ** np.arange(1, 64)]
+    pieces = np.array_split(sketches, sketches.size // _PIECE + 1)
+    filled = np.concatenate([terms[piece].sum(axis=1) for piece in pieces])
+    empty = np.concatenate([(piece == 0).mean(axis=1) for piece in pieces])
+    sigma = empty + sum(empty ** (2.0**power) * 2.0 ** (power - 1) for power in range(1, 32))
+    return np.rint(width**2 / (2 * np.log(2) * (width * sigma + filled))).astype(np.int64)
