@@ -21,9 +21,18 @@ def _composed_lower_case(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name).lower())
 
 
+def mention_counts(triples: DataFrame) -> DataFrame:
+    """The stored (dataset, name, mentions): how often each name is a subject or an object."""
+    return stored(mentions(triples).groupBy("dataset", "name").agg(F.count("*").alias("mentions")))
+
+
 def name_variants(triples: DataFrame) -> DataFrame:
     """Names that differ only in case, spacing or Unicode form, each with the most used `canonical` one."""
-    names = stored(mentions(triples).groupBy("dataset", "name").agg(F.count("*").alias("mentions")))
+    return variants_among(mention_counts(triples))
+
+
+def variants_among(names: DataFrame) -> DataFrame:
+    """The `name_variants` of names whose `mention_counts` are at hand."""
     # Spark cannot normalise Unicode, but only the few names beyond ASCII need to go through Python.
     is_ascii = F.octet_length("name") == F.length("name")
     plain = names.where(is_ascii).withColumn("folded", F.lower("name"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplescape.operators.entities import name_variants
+from triplescape.operators.entities import mention_counts, variants_among
 from triplescape.operators.graph.components import connected_components
 from triplescape.operators.numbering import numbered
 from triplescape.operators.similarity import SUBJECT, similar_subjects
-from triplescape.operators.triples import TRIPLE, mentions
+from triplescape.operators.triples import TRIPLE
 from triplescape.runtime.scratch import stored
 from triplescape.runtime.skew import lookup
 
@@ -22,10 +22,11 @@ def replacements(triples: DataFrame, threshold: float = 0.8, min_facts: int = 5)
     Names match if they are `name_variants`, or non-empty `similar_subjects`. Of all names that a chain of matches
     joins, the one with the most mentions stays, or else the first.
     """
-    spellings = name_variants(triples).where("name <> canonical").select("dataset", "name", "canonical")
+    counts = mention_counts(triples)
+    spellings = variants_among(counts).where("name <> canonical").select("dataset", "name", "canonical")
     matches = stored(_alike_subjects(triples.where("s <> ''"), threshold, min_facts).union(spellings))
     matched = stored(matches.selectExpr("dataset", "explode(array(name_a, name_b)) AS name").distinct())
-    counted = mentions(triples).groupBy(*_NAME).agg((-F.count("*")).alias("rarity")).join(matched, _NAME)
+    counted = counts.selectExpr(*_NAME, "-mentions AS rarity").join(matched, _NAME)
     # Numbered by their claim to stay, so that the smallest id of a component is the replacement.
     names = numbered(stored(counted), ["rarity", "name", "dataset"]).select(*_NAME, "id")
     edges = lookup(matches, names.toDF("dataset", "name_a", "src"), ["dataset", "name_a"])
@@ -56,4 +57,4 @@ def _alike_subjects(triples: DataFrame, threshold: float, min_facts: int) -> Dat
     firsts = stored(subjects.groupBy("dataset", "facts").agg(F.min("s").alias("first")))
     twins = lookup(subjects, firsts, ["dataset", "facts"]).where("s <> first").select("dataset", "first", "s")
     compared = lookup(facts, firsts.selectExpr("dataset", "first AS s"), SUBJECT, "left_semi")
-    return similar_subjects(compared, threshold, min_facts).select("dataset", "name_a", "name_b").union(twins)
+    return similar_subjects(compared, threshold, min_facts, True).select("dataset", "name_a", "name_b").union(twins)

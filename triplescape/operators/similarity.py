@@ -26,22 +26,28 @@ FACT = ["dataset", "p", "o"]
 _SMALL_SLACK = 4
 _SIGNATURE_FACTS = 4
 
-_RAREST_FIRST = ["holders", "p", "o"]
+_RAREST_FIRST = ["holders", "fact"]
 _ABOUT_SUBJECT = [*SUBJECT, "size", "spare_as_larger", "spare_as_smaller"]
 
 
-def similar_subjects(triples: DataFrame, threshold: float | Fraction = 0.8, min_facts: int = 5) -> DataFrame:
-    """All pairs of a dataset's subjects, with `min_facts` distinct (p, o) each, at or above a Jaccard threshold."""
+def similar_subjects(
+    triples: DataFrame, threshold: float | Fraction = 0.8, min_facts: int = 5, are_distinct: bool = False
+) -> DataFrame:
+    """All pairs of a dataset's subjects, with `min_facts` distinct (p, o) each, at or above a Jaccard threshold.
+
+    Triples that `are_distinct` already are spared a shuffle.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     threshold = Fraction(threshold).limit_denominator(10_000)
-    facts = _shareable_facts(triples, threshold, min_facts)
+    facts = triples.select("s", *FACT)
+    facts = _shareable_facts(stored(facts if are_distinct else facts.distinct()), threshold, min_facts)
     candidates = stored(_candidates(facts, threshold, min_facts))
-    own = facts.select("dataset", F.col("s").alias("smaller"), "p", "o")
-    other = facts.select("dataset", F.col("s").alias("larger"), "p", "o")
+    own = facts.select("dataset", F.col("s").alias("smaller"), "fact")
+    other = facts.select("dataset", F.col("s").alias("larger"), "fact")
     return (
         match(candidates, own, ["dataset", "smaller"])
-        .join(other, ["larger", *FACT], "left_semi")
+        .join(other, ["dataset", "larger", "fact"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_facts"))
         .where(f"shared_facts >= {_share_of(threshold, 'both_sizes - shared_facts')}")
@@ -60,16 +66,20 @@ def _share_of(share: Fraction, amount: str) -> str:
     return f"(({share.numerator} * ({amount}) + {share.denominator - 1}) div {share.denominator})"
 
 
-def _shareable_facts(triples: DataFrame, threshold: Fraction, min_facts: int) -> DataFrame:
+def _shareable_facts(facts: DataFrame, threshold: Fraction, min_facts: int) -> DataFrame:
     """The facts that have several `holders`, for the subjects that have enough of those to be similar to any.
 
-    `spare_as_larger` and `spare_as_smaller` say how many of them the subject can miss in either role.
+    `spare_as_larger` and `spare_as_smaller` say how many of them the subject can miss in either role. From here
+    on a `fact` is a number of its own, so that its texts are shuffled no more.
     """
-    facts = stored(triples.select("s", *FACT).distinct())
-    facts = stored(lookup(facts, facts.groupBy(*FACT).agg(F.count("*").alias("holders")), FACT))
-    subjects = (
+    subjects = facts.groupBy(*SUBJECT).agg(F.count("*").alias("size"))
+    shared = facts.groupBy(*FACT).agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = stored(shared.withColumn("fact", F.monotonically_increasing_id()))
+    facts = stored(lookup(facts, shared, FACT).select(*SUBJECT, *_RAREST_FIRST))
+    subjects = stored(
         facts.groupBy(*SUBJECT)
-        .agg(F.count("*").alias("size"), F.count_if(F.col("holders") > 1).alias("shareable"))
+        .agg(F.count("*").alias("shareable"))
+        .join(subjects, SUBJECT)
         .selectExpr(
             *SUBJECT,
             "size",
@@ -78,7 +88,7 @@ def _shareable_facts(triples: DataFrame, threshold: Fraction, min_facts: int) ->
         )
         .where(f"size >= {min_facts} AND spare_as_larger >= 0")
     )
-    return stored(lookup(facts.where("holders > 1"), subjects, SUBJECT))
+    return stored(lookup(facts, subjects, SUBJECT))
 
 
 def _candidates(facts: DataFrame, threshold: Fraction, min_facts: int) -> DataFrame:
@@ -105,13 +115,13 @@ def _candidates(facts: DataFrame, threshold: Fraction, min_facts: int) -> DataFr
 def _single_signatures(facts: DataFrame) -> DataFrame:
     """Each fact as a signature, with the number of facts `missed` if it is the first one shared."""
     ordered = numbered(facts, order=_RAREST_FIRST, within=SUBJECT, name="missed")
-    return ordered.select(*_ABOUT_SUBJECT, "missed", F.xxhash64("p", "o").alias("signature"))
+    return ordered.select(*_ABOUT_SUBJECT, "missed", F.xxhash64("fact").alias("signature"))
 
 
 def _joint_signatures(facts: DataFrame, width: int) -> DataFrame:
     """Each choice of `width` leading facts as a signature, with the number of facts it passes over."""
     leading = top_rows(facts, _SMALL_SLACK + width, order=_RAREST_FIRST, within=SUBJECT)
-    hashes = F.sort_array(F.collect_list(F.struct("place", F.xxhash64("p", "o").alias("hash"))))["hash"]
+    hashes = F.sort_array(F.collect_list(F.struct("place", F.xxhash64("fact").alias("hash"))))["hash"]
     places = [str(place) for place in range(_SMALL_SLACK + width)]
     choices = ", ".join(f"array({', '.join(choice)})" for choice in combinations(places, width))
     return (
